@@ -1,0 +1,179 @@
+"""Run the gate on CSV datasets, register exceptions, and look at what runs have found."""
+
+import argparse
+import logging
+import os
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
+from decimal import Decimal, InvalidOperation
+from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallygate import schemas
+from tallygate.jobs.report import describe_run
+from tallygate.jobs.run import RunOptions, run_files
+from tallygate.jobs.warehouse import Published, Warehouse
+from tallygate.operators.compare import Tolerance
+from tallygate.plans import audit, history
+from tallygate.queries.catalog import all_queries
+from tallygate.rules import ERROR, EXIT_CODES, MISSING_ORDER
+from tallygate.session import build_session, local_rows
+
+logger = logging.getLogger(__name__)
+
+VIEWS: dict[str, Callable[[Published], DataFrame]] = {
+    "runs": lambda seen: audit.newest_runs(seen.runs()),
+    "checks": lambda seen: history.check_history(seen.test_results()).orderBy("position"),
+    "metrics": lambda seen: history.metric_history(seen.recon_summary()).orderBy("position"),
+    "mismatches": lambda seen: history.recent_mismatches(seen.recon_row_mismatches()),
+    "revenue": lambda seen: seen.fact_revenue_daily().orderBy("data_dir", "day"),
+    "exceptions": lambda seen: seen.recon_exceptions().orderBy("expires_at"),
+}
+
+
+def _run(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Take datasets through the gate. Exits with 0 on SUCCESS, 1 on FAIL and 2 on ERROR."""
+    warehouse = Warehouse(spark, args.warehouse)
+    options = RunOptions(
+        strict=not args.quarantine,
+        tolerance=Tolerance(args.tolerance, pass_zero_baseline=not args.fail_zero_baseline),
+        time_zone=args.time_zone,
+        as_of=args.as_of,
+        git_sha=args.git_sha,
+    )
+    folders = {folder.rstrip("/"): folder for folder in args.datasets}
+    runs = run_files(warehouse, folders, options).collect()
+    published = warehouse.published()
+    for run in sorted(runs, key=lambda run: run.data_dir):
+        print(*describe_run(published, run), sep="\n")
+    return max(run.exit_code for run in runs)
+
+
+def _suppress(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Tolerate known mismatches under a ticket, from the next run until they expire."""
+    now = datetime.now(UTC)
+    requests = [
+        (number, args.type, key, args.expires, args.ticket, args.reason, now)
+        for number, key in enumerate(args.keys)
+    ]
+    registry = Warehouse(spark, args.warehouse).exceptions
+    entries = registry.apply(local_rows(spark, requests, schemas.EXCEPTION_REQUESTS))
+    entries.show(len(requests), truncate=False)
+
+
+def _show(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show one of the usual views of a warehouse."""
+    _present(VIEWS[args.view](Warehouse(spark, args.warehouse).published()), args)
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run Spark SQL on the published tables of a warehouse."""
+    Warehouse(spark, args.warehouse).published().create_views()
+    _present(spark.sql(args.statement), args)
+
+
+def _faults(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List what ended a run in ERROR: its refused lines, or else its rows that break a rule."""
+    warehouse = Warehouse(spark, args.warehouse)
+    refused = warehouse.refused_lines(args.run_id)
+    _present(warehouse.broken_rows(args.run_id) if refused.isEmpty() else refused, args)
+
+
+def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders of a warehouse that later runs have replaced. Nothing is deleted."""
+    for folder in Warehouse(spark, args.warehouse).superseded_folders():
+        print(folder)
+
+
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a ready-made job or report on a folder of Parquet tables."""
+    _present(all_queries()[args.name](spark, args.folder), args)
+
+
+def _present(rows: DataFrame, args: argparse.Namespace) -> None:
+    if args.save:
+        rows.write.parquet(args.save)
+    else:
+        rows.show(args.rows, truncate=False)
+
+
+def _instant(text: str) -> datetime:
+    try:
+        instant = datetime.fromisoformat(text)
+    except ValueError:
+        raise argparse.ArgumentTypeError(f"{text!r} is not an ISO 8601 date or time") from None
+    return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
+
+
+def _fraction(text: str) -> Decimal:
+    try:
+        return Tolerance(Decimal(text)).fraction
+    except (InvalidOperation, ValueError):
+        raise argparse.ArgumentTypeError(f"{text!r} is not a fraction such as 0.01") from None
+
+
+def _zone(text: str) -> str:
+    try:
+        return ZoneInfo(text).key
+    except (ZoneInfoNotFoundError, ValueError):
+        raise argparse.ArgumentTypeError(f"{text!r} is not a zone such as Asia/Kolkata") from None
+
+
+def _parser() -> argparse.ArgumentParser:
+    stored = argparse.ArgumentParser(add_help=False)
+    stored.add_argument("-w", "--warehouse", required=True, help="folder of the gate's output")
+    shown = argparse.ArgumentParser(add_help=False)
+    shown.add_argument("--rows", type=int, default=50, help="rows to print (default: 50)")
+    shown.add_argument("--save", metavar="FOLDER", help="write all rows to a new folder instead")
+
+    parser = argparse.ArgumentParser(prog="tallygate", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def command(name: str, action: Callable, *shared: argparse.ArgumentParser) -> Callable:
+        summary = action.__doc__
+        subparser = commands.add_parser(name, help=summary, description=summary, parents=shared)
+        subparser.set_defaults(action=action)
+        return subparser.add_argument
+
+    option = command("run", _run, stored)
+    option("datasets", nargs="+", metavar="DATASET", help="folder with orders and payments as CSV")
+    option("--tolerance", type=_fraction, default="0", help="of daily amounts; 0.01 is one percent")
+    option("--fail-zero-baseline", action="store_true", help="fail amounts on days without orders")
+    option("--quarantine", action="store_true", help="set broken rows aside instead of stopping")
+    option("--time-zone", type=_zone, help="whose calendar days to compare (default: UTC)")
+    option("--as-of", type=_instant, help="when exceptions must be live (default: now)")
+    option("--git-sha", default=os.environ.get("GITHUB_SHA"), help="code version to record")
+
+    option = command("suppress", _suppress, stored)
+    option("keys", nargs="+", metavar="KEY", help="key of a mismatch, such as a payment id")
+    option("--ticket", required=True, help="id of the ticket that tracks the cause")
+    option("--reason", required=True, help="why the mismatch can be tolerated")
+    option("--expires", type=_instant, help="end of the exception (default: in seven days)")
+    option("--type", default=MISSING_ORDER, help="type of mismatch (default: %(default)s)")
+
+    option = command("show", _show, stored, shown)
+    option("view", choices=VIEWS)
+
+    option = command("sql", _sql, stored, shown)
+    option("statement", help=f"a query on {', '.join(Published.TABLES)}")
+
+    option = command("faults", _faults, stored, shown)
+    option("run_id", help="as printed by `run` and by `show runs`")
+
+    command("superseded", _superseded, stored)
+
+    option = command("query", _query, shown)
+    option("name", choices=all_queries(), metavar="NAME", help="one of %(choices)s")
+    option("folder", help="folder that holds each input table as <name>.parquet")
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Carry out a command and return its exit code. A crash is never mistaken for a FAIL."""
+    args = _parser().parse_args(arguments)
+    try:
+        return args.action(SparkSession.getActiveSession() or build_session(), args) or 0
+    except Exception:
+        logger.exception("the command did not finish")
+        return EXIT_CODES[ERROR]

@@ -57,8 +57,9 @@ class LatestOrders:
         """Upsert the orders that raw rows change; return those with the version they `replaced`."""
         state = F.struct(*self._STATE)
         stored = self.table.read(matching=delivered).withColumn("replaced", state)
-        winners = staging.judge_orders(
-            union_all([stored, delivered.withColumnRenamed("loaded_ts", "first_loaded_ts")]),
+        arrived = delivered.withColumnRenamed("loaded_ts", "first_loaded_ts")
+        winners = staging.summarize_orders(
+            union_all([stored, staging.with_key(arrived, ORDERS)]),
             first_loaded_ts=F.min("first_loaded_ts"),
             replaced=F.first("replaced", ignorenulls=True),
         )
@@ -76,8 +77,8 @@ class LatestOrders:
 def clean_order_changes(merged: DataFrame) -> DataFrame:
     """From `LatestOrders.merge`, the clean rows that it added (`sign` 1) and withdrew (-1)."""
     replaced = merged.where(F.isnotnull("replaced")).select("order_id", "replaced.*")
-    judged = replaced.withColumn("reason", staging.violation(ORDERS))
-    return stack("sign", {1: staging.accepted(merged, ORDERS), -1: staging.accepted(judged, ORDERS)})
+    withdrawn = staging.accepted(replaced.withColumn("reason", staging.violation(ORDERS)), ORDERS)
+    return stack("sign", {1: staging.accepted(merged, ORDERS), -1: withdrawn})
 
 
 class RevenueMart:
@@ -100,9 +101,8 @@ class RevenueMart:
             parse_amount("amount").alias("amount"),
             counts.cast("int").alias("sign"),
         )
-        known = self.bookings.read(matching=delivered).select(
-            "payment_id", F.struct("day", "amount", (-F.col("sign")).alias("sign")).alias("reversal")
-        )
+        reversal = F.struct("day", "amount", (-F.col("sign")).alias("sign")).alias("reversal")
+        known = self.bookings.read(matching=delivered).select("payment_id", reversal)
         bookings = (
             staging.judge_payment_ids(delivered)
             .join(known, "payment_id", "left")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallygate import schemas
 from tallygate.plans.exceptions import missing_column, requested_entries
 from tallygate.plans.reconcile import MISMATCH_KEY
+from tallygate.session import concurrently
 from tallygate.sources.table import Table
 
 
@@ -21,8 +22,13 @@ class ExceptionRegistry:
             key=["request_id"],
         )
 
-    def apply(self, requests: DataFrame) -> None:
-        """Create and renew exceptions. Applying the same requests again changes nothing."""
+    def apply(self, requests: DataFrame) -> DataFrame:
+        """Create and renew exceptions, and return those. Repeating a request changes nothing."""
         judged = requests.withColumn("missing_column", missing_column())
-        self.rejected.upsert(judged.where(F.isnotnull("missing_column")).distinct())
-        self.entries.upsert(requested_entries(self.entries.read(), requests))
+        rejected = judged.where(F.isnotnull("missing_column")).distinct()
+        entries, _ = concurrently(
+            self.entries.spark,
+            lambda: self.entries.upsert(requested_entries(self.entries.read(), requests)),
+            lambda: self.rejected.upsert(rejected),
+        )
+        return entries

@@ -14,9 +14,9 @@ from tallygate.jobs.warehouse import Warehouse, run_id_in
 from tallygate.operators.compare import Tolerance
 from tallygate.operators.reshape import Tally, count_together, union_all
 from tallygate.plans import quality, reconcile, revenue, staging
-from tallygate.plans.audit import stamp
+from tallygate.plans.audit import exit_code, stamp
 from tallygate.plans.ledger import Ledger
-from tallygate.rules import ERROR, EXIT_CODES, FAIL, ORDERS, PAYMENTS, RUNNING, SUCCESS, Feed
+from tallygate.rules import ERROR, FAIL, ORDERS, PAYMENTS, RUNNING, SUCCESS, Feed
 from tallygate.session import concurrently, local_rows
 from tallygate.sources import csv_feeds
 from tallygate.sources.table import Table
@@ -118,10 +118,8 @@ class RunBatch:
 
     def finish(self) -> DataFrame:
         """Record each run's verdict, counted from what it stored; return the audit rows."""
-        tests, mismatches, metrics = (
-            table.read_tagged(self._id)
-            for table in (self._warehouse.tests, self._warehouse.mismatches, self._warehouse.metrics)
-        )
+        results = (self._warehouse.tests, self._warehouse.mismatches, self._warehouse.metrics)
+        tests, mismatches, metrics = (table.read_tagged(self._id) for table in results)
         ledger = self._ledger()
         tallies = [
             Tally(tests, failed_tests=~F.col("passed")),
@@ -169,10 +167,8 @@ class RunBatch:
         return self._stamp(local_rows(self._spark, rows, schema))
 
     def _record_finish(self, runs: DataFrame) -> DataFrame:
-        exit_codes = F.map_from_arrays(F.lit(list(EXIT_CODES)), F.lit(list(EXIT_CODES.values())))
         finished = runs.withColumn("finished_ts", F.lit(datetime.now(UTC)))
-        recorded = self._warehouse.audit.record(finished)
-        return recorded.withColumn("exit_code", exit_codes[F.col("status")])
+        return self._warehouse.audit.record(finished).withColumn("exit_code", exit_code())
 
     def _stamp(self, rows: DataFrame) -> DataFrame:
         return stamp(rows, run_id_in(self._id), self._started)

@@ -18,7 +18,7 @@ from tallygate.operators.joins import lookup_join
 from tallygate.operators.reshape import union_all
 from tallygate.plans.audit import completed_runs, current_runs
 from tallygate.plans.history import MISMATCH_DEFAULTS
-from tallygate.rules import FEEDS, ORDERS, PAYMENTS, Feed
+from tallygate.rules import FEEDS, ORDERS, PAYMENTS, RUNNING, Feed
 from tallygate.sources import csv_feeds
 from tallygate.sources.table import Table
 
@@ -31,6 +31,16 @@ def run_id_in(batch_id: str) -> Column:
     return F.concat_ws("-", F.lit(batch_id), "dataset_no")
 
 
+def _written_by(table: Table, run_id: str) -> DataFrame:
+    """The rows that one run wrote to a table, whether or not they were published."""
+    return table.read_tagged(run_id.partition("-")[0]).where(F.col("run_id") == run_id)
+
+
+def _runs_per_batch(runs: DataFrame) -> dict[str, int]:
+    """How many of the runs each batch has. A batch is one folder per table, so they are few."""
+    return dict(runs.groupBy(F.substring_index("run_id", "-", 1)).count().collect())
+
+
 class Warehouse:
     """The raw, staging, quality and mart tables under one root. Missing tables are empty."""
 
@@ -59,13 +69,30 @@ class Warehouse:
 
     def refused_lines(self, run_id: str) -> DataFrame:
         """The CSV lines that made a run's load fail, with file, line number and reason."""
-        parsed = self.raw.read_tagged(run_id.partition("-")[0])
-        return csv_feeds.refused_lines(parsed.where(F.col("run_id") == run_id))
+        return csv_feeds.refused_lines(_written_by(self.raw, run_id))
+
+    def broken_rows(self, run_id: str) -> DataFrame:
+        """The rows in which a run found a constraint broken, also if that ended it in ERROR."""
+        tables = self.staging.values()
+        rows = union_all(staged.quarantine(_written_by(staged.table, run_id)) for staged in tables)
+        return rows.drop("dataset_no", "run_id")
 
     def published(self) -> "Published":
         """What readers see now."""
         return Published(self)
 
+    def superseded_folders(self) -> list[str]:
+        """The raw, staging and mart folders that no reader will be sent to again.
+
+        Nothing here deletes them; that is left to whoever manages the storage.
+        """
+        runs = self.audit.read()
+        running = runs.where(F.col("status") == RUNNING)
+        tables = [self.raw, *(staged.table for staged in self.staging.values()), self.revenue]
+        needed = _runs_per_batch(union_all([current_runs(runs), running]))
+        finished_with = _runs_per_batch(runs).keys() - needed.keys()
+        return [folder for table in tables for folder in table.folders(*finished_with)]
+
 
 class _RunOutput:
     """Reads what a set of runs wrote, opening only the folders of their batches."""
@@ -74,14 +101,14 @@ class _RunOutput:
         self._runs = runs.select("data_dir", "run_id")
 
     @cached_property
-    def _runs_per_batch(self) -> dict[str, int]:
-        return dict(self._runs.groupBy(F.substring_index("run_id", "-", 1)).count().collect())
+    def _batches(self) -> dict[str, int]:
+        return _runs_per_batch(self._runs)
 
     def stored(self, table: Table) -> DataFrame:
-        return table.read_tagged(*self._runs_per_batch)
+        return table.read_tagged(*self._batches)
 
     def visible(self, rows: DataFrame) -> DataFrame:
-        size = sum(self._runs_per_batch.values()) * RUN_NAME_BYTES
+        size = sum(self._batches.values()) * RUN_NAME_BYTES
         joined = lookup_join(rows, self._runs, ["run_id"], size)
         return joined.select("data_dir", *rows.columns).drop("dataset_no")
 

@@ -38,7 +38,7 @@ def _observations(ledger: Ledger) -> DataFrame:
 
 
 def _with_share(rows: DataFrame, observations: DataFrame, name: str, count: int) -> DataFrame:
-    """Add the share of all payments in a row's day part or lag band, of which there are under 130."""
+    """Add the share of all payments in a row's day part or lag band. There are under 130 such."""
     shares = observations.groupBy(name).agg((F.count("*") / count).alias(f"{name}_share"))
     return rows.join(F.broadcast(shares), name)
 

@@ -88,5 +88,8 @@ def diff_snapshots(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataF
         .when(F.col("old") != F.col("new"), "updated")
         .otherwise("unchanged")
     )
-    sides = (F.col(side)[name].alias(f"{side}_{name}") for name in values for side in ("old", "new"))
-    return paired.select(*keys, change.alias("change_type"), *sides)
+    return paired.select(
+        *keys,
+        change.alias("change_type"),
+        *(F.col(side)[name].alias(f"{side}_{name}") for name in values for side in ("old", "new")),
+    )

@@ -2,24 +2,31 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygate.operators.joins import skew_join
 
 
 def latest_per_key(
-    rows: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    values: Sequence[str],
-    **aggregates: Column,
+    rows: DataFrame, keys: Sequence[str], time: str, values: Sequence[str]
 ) -> DataFrame:
-    """One row per key, with the time and values of its latest row and any further aggregates.
+    """One row per key, with the time and values of its latest row.
 
     A null time counts as latest. Ties go to the smallest values in the order given, nulls last,
-    so the result doesn't depend on row order. Each task sends on only its own best row of a key.
+    so the result doesn't depend on row order. Spark applies the rank limit within every task
+    before it shuffles, so however hot a key is, each task sends on just one row of it.
     """
+    latest_first = [F.desc_nulls_first(time), *map(F.asc_nulls_last, values)]
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*latest_first))
+    ranked = rows.select(*keys, time, *values, rank.alias("_rank"))
+    return ranked.where(F.col("_rank") == 1).drop("_rank")
+
+
+def latest_with_aggregates(
+    rows: DataFrame, keys: Sequence[str], time: str, values: Sequence[str], **aggregates: Column
+) -> DataFrame:
+    """The rows of `latest_per_key`, with aggregates over all of a key's rows from the same pass."""
     precedence = [(-F.unix_micros(time)).alias("_age")]
     for name in values:
         precedence += [F.isnull(name).alias(f"_no_{name}"), F.col(name)]

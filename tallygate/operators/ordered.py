@@ -21,6 +21,9 @@ _BLOCK = "_block"
 _PLACE = "_place"
 _GROUP = "_group"
 
+# The lower 33 bits of `monotonically_increasing_id` number the rows of a partition.
+_RECORD_NUMBER_MASK = 2**33 - 1
+
 
 @dataclass(frozen=True)
 class Fold:
@@ -83,24 +86,25 @@ def any_in_group(condition: Column) -> Fold:
 
 
 def _sorted_blocks(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Store the rows in order, each with the number of its block and its place there, from 0."""
+    place = F.monotonically_increasing_id().bitwiseAND(_RECORD_NUMBER_MASK)
     return materialize(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .withColumns({_BLOCK: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()})
+        .withColumns({_BLOCK: F.spark_partition_id(), _PLACE: place})
     )
 
 
+def _cut_groups(blocks: DataFrame) -> DataFrame:
+    """The rows of those groups that open a block. No other group can span several."""
+    openers = blocks.where(F.col(_PLACE) == 0).select(_GROUP)
+    return blocks.join(F.broadcast(openers), _GROUP, "left_semi")
+
+
 def _carried(blocks: DataFrame, folds: dict[str, Fold]) -> DataFrame:
-    """What the first and last group of each block, the only ones that can be cut, are owed."""
-    edges = (
-        blocks.groupBy(_BLOCK)
-        .agg(F.array(F.min(_GROUP), F.max(_GROUP)).alias("edges"))
-        .select(_BLOCK, F.explode("edges").alias(_GROUP))
-    )
-    summaries = (
-        blocks.join(F.broadcast(edges), [_BLOCK, _GROUP], "left_semi")
-        .groupBy(_BLOCK, _GROUP)
-        .agg(*(fold.block_summary.alias(name) for name, fold in folds.items()))
+    """What each block's part of a group is owed by that group's parts in other blocks."""
+    summaries = blocks.groupBy(_BLOCK, _GROUP).agg(
+        *(fold.block_summary.alias(name) for name, fold in folds.items())
     )
     in_order = Window.partitionBy(_GROUP).orderBy(_BLOCK)
     owed = (fold.across_blocks(name, in_order).alias(name) for name, fold in folds.items())
@@ -122,7 +126,8 @@ def scan(
         return blocks.withColumns(local).drop(_BLOCK, _PLACE)
 
     group = F.struct(*keys) if keys else F.lit(0)
-    carried = _carried(blocks.withColumn(_GROUP, group), folds)
+    grouped = blocks.withColumn(_GROUP, group)
+    carried = _carried(_cut_groups(grouped) if keys else grouped, folds)
     combined = (
         fold.combine(F.col(name), F.col("_carried")[name]).alias(name)
         for name, fold in folds.items()
@@ -138,11 +143,10 @@ def scan(
 def number_rows(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """All rows with their `position` in an order, from 1 and without gaps, in a single shuffle."""
     blocks = _sorted_blocks(rows, order)
-    sizes = blocks.groupBy(_BLOCK).agg(F.count("*").alias("size"), F.min(_PLACE).alias("first"))
-    rows_before = F.sum("size").over(Window.orderBy(_BLOCK)) - F.col("size")
-    offsets = sizes.select(_BLOCK, (rows_before - F.col("first") + 1).alias("_offset"))
+    rows_before = F.sum("count").over(Window.orderBy(_BLOCK)) - F.col("count")
+    offsets = blocks.groupBy(_BLOCK).count().select(_BLOCK, rows_before.alias("_offset"))
     return blocks.join(F.broadcast(offsets), _BLOCK).select(
-        (F.col(_PLACE) + F.col("_offset")).alias("position"), *rows.columns
+        (F.col("_offset") + F.col(_PLACE) + 1).alias("position"), *rows.columns
     )
 
 

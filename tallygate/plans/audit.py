@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygate.operators.joins import skew_join
-from tallygate.operators.ordered import running_count, scan, top_rows
+from tallygate.operators.ordered import previous, running_count, scan, top_rows
 from tallygate.operators.reshape import Tally, count_together
-from tallygate.rules import ERROR, FAIL, RUNNING, SUCCESS
+from tallygate.rules import ERROR, EXIT_CODES, FAIL, RUNNING, SUCCESS
 
 RUN_ORDER = ["started_ts", "run_id"]
 STUCK_AFTER = timedelta(hours=24)
@@ -32,6 +32,12 @@ def stamp(rows: DataFrame, run_id: Column | str, run_ts: datetime) -> DataFrame:
     return rows.withColumns({"run_id": F.lit(run_id), "run_ts": F.lit(run_ts)})
 
 
+def exit_code() -> Column:
+    """The exit code that goes with a finished run's `status`; the greater, the worse."""
+    codes = F.map_from_arrays(F.lit(list(EXIT_CODES)), F.lit(list(EXIT_CODES.values())))
+    return codes[F.col("status")]
+
+
 def completed_runs(runs: DataFrame) -> DataFrame:
     """The runs that reached a verdict. Only their output counts as published."""
     return runs.where(F.col("status").isin(SUCCESS, FAIL))
@@ -142,3 +148,31 @@ def dataset_health(runs: DataFrame, tests: DataFrame, as_of: datetime) -> DataFr
         .join(_most_failed_tests(completed, tests), "data_dir", "left")
         .fillna({"longest_fail_streak": 0})
     )
+
+
+def code_version_verdicts(runs: DataFrame) -> DataFrame:
+    """Per `git_sha`, its runs' verdicts and how often a dataset's verdict turned on moving to it.
+
+    A dataset moves to a version when its previous finished run had another. `worse_count` counts
+    the moves towards ERROR by way of FAIL, and `better_count` those towards SUCCESS. Runs that are
+    unfinished or name no version are ignored.
+    """
+    status = F.col("status")
+    finished = runs.where(status.isin(*EXIT_CODES) & F.isnotnull("git_sha")).select(
+        "data_dir", *RUN_ORDER, "git_sha", "status", exit_code().alias("severity")
+    )
+    has_moved = F.col("git_sha") != F.col("last.git_sha")
+    turn = F.col("severity") - F.col("last.severity")
+    return (
+        scan(finished, ["data_dir"], RUN_ORDER, last=previous(F.struct("git_sha", "severity")))
+        .groupBy("git_sha")
+        .agg(
+            F.min("started_ts").alias("first_run_ts"),
+            F.count_if(status == SUCCESS).alias("success_count"),
+            F.count_if(status == FAIL).alias("fail_count"),
+            F.count_if(status == ERROR).alias("error_count"),
+            F.count_if(has_moved).alias("move_count"),
+            F.count_if(has_moved & (turn > 0)).alias("worse_count"),
+            F.count_if(has_moved & (turn < 0)).alias("better_count"),
+        )
+    )

@@ -22,7 +22,8 @@ def monthly_key_sketches(raw: DataFrame, feed: Feed) -> DataFrame:
     """A sketch of each of a feed's two id columns per month of delivery."""
     month = [calendar_month("loaded_ts").alias("month")]
     names = (feed.key, feed.ref)
-    return stack("column_name", {n: sketches.distinct_sketches(_ids(raw, n), n, month) for n in names})
+    by_column = {name: sketches.distinct_sketches(_ids(raw, name), name, month) for name in names}
+    return stack("column_name", by_column)
 
 
 def key_cardinalities(monthly: DataFrame) -> DataFrame:
@@ -48,7 +49,8 @@ def amount_quantiles(
 def payment_lag(ledger: Ledger, percentiles: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Percentiles of the seconds from a PAID order to its PAID payments, per month of payment."""
     lags = ledger.join_orders(paid(ledger.orders).select("order_id", "order_ts")).select(
-        calendar_month("paid_ts").alias("month"), seconds_between("order_ts", "paid_ts").alias("lag")
+        calendar_month("paid_ts").alias("month"),
+        seconds_between("order_ts", "paid_ts").alias("lag"),
     )
     return sketches.quantiles(lags, "lag", ["month"], percentiles).select(
         "month",

@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallygate.functions.money import total
 from tallygate.functions.times import shifted
 from tallygate.plans.ledger import Ledger
 from tallygate.plans.reconcile import MISMATCH_KEY, as_mismatches
@@ -39,13 +40,18 @@ def requested_entries(registry: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
+def _with_covered_amount(registry: DataFrame, ledger: Ledger) -> DataFrame:
+    """Add the amount of the orphan payment that an entry names, or null if there is none."""
+    covered = as_mismatches(ledger.orphans()).select(
+        *MISMATCH_KEY, F.col("amount").alias("covered_amount")
+    )
+    return registry.join(covered, MISMATCH_KEY, "left")
+
+
 def registry_review(
     registry: DataFrame, ledger: Ledger, mismatch_history: DataFrame, as_of: datetime
 ) -> DataFrame:
     """Each entry's state, the orphan payment that it covers now, and how often it was used."""
-    covered = as_mismatches(ledger.orphans()).select(
-        *MISMATCH_KEY, F.col("amount").alias("covered_amount")
-    )
     used = mismatch_history.where("suppressed").groupBy(*MISMATCH_KEY).count()
     state = (
         F.when(F.col("expires_at") <= as_of, "expired")
@@ -53,7 +59,7 @@ def registry_review(
         .otherwise("live")
     )
     return (
-        registry.join(covered, MISMATCH_KEY, "left")
+        _with_covered_amount(registry, ledger)
         .join(used, MISMATCH_KEY, "left")
         .select(
             *MISMATCH_KEY,
@@ -65,3 +71,24 @@ def registry_review(
             F.coalesce("count", F.lit(0)).alias("past_suppressions"),
         )
     )
+
+
+def ticket_exposure(registry: DataFrame, ledger: Ledger, as_of: datetime) -> DataFrame:
+    """Per ticket, the orphans that it suppresses, those that it no longer does, and what is next.
+
+    `next_lapse_ts` is when one more of the ticket's orphans will begin to fail runs.
+    """
+    covers, is_live = F.isnotnull("covered_amount"), F.col("expires_at") > as_of
+    return (
+        _with_covered_amount(registry, ledger)
+        .groupBy("ticket_id")
+        .agg(
+            F.count("*").alias("entry_count"),
+            F.count_if(covers & is_live).alias("suppressed_count"),
+            total("covered_amount", is_live).alias("suppressed_amount"),
+            F.count_if(covers & ~is_live).alias("lapsed_count"),
+            total("covered_amount", ~is_live).alias("lapsed_amount"),
+            F.min(F.when(covers & is_live, F.col("expires_at"))).alias("next_lapse_ts"),
+            (~F.bool_or(covers)).alias("can_close"),
+        )
+    )

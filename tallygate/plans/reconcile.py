@@ -43,11 +43,10 @@ def suppress(mismatches: DataFrame, exceptions: DataFrame, as_of: datetime) -> D
 
 def row_mismatches(ledger: Ledger, exceptions: DataFrame, as_of: datetime) -> DataFrame:
     """One mismatch per PAID payment without an order, flagged if an exception covers it."""
-    details = F.concat(
-        F.lit("order_id="), "order_id", F.lit(", amount="), format_amount("amount", "amount_decimals")
-    )
-    found = as_mismatches(ledger.orphans())
-    return suppress(found.select(*ledger.by, *MISMATCH_KEY, details.alias("details")), exceptions, as_of)
+    amount = format_amount("amount", "amount_decimals")
+    details = F.concat(F.lit("order_id="), "order_id", F.lit(", amount="), amount).alias("details")
+    found = as_mismatches(ledger.orphans()).select(*ledger.by, *MISMATCH_KEY, details)
+    return suppress(found, exceptions, as_of)
 
 
 def mismatch_sample(mismatches: DataFrame, size: int = 20) -> DataFrame:

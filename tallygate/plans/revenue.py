@@ -56,7 +56,8 @@ def net_revenue(payments: DataFrame) -> DataFrame:
         )
     )
     grain = F.when(F.isnotnull("day"), "day").when(F.isnotnull("month"), "month").otherwise("total")
-    period = F.coalesce(F.col("day").cast("string"), F.date_format("month", "yyyy-MM"), F.lit("all"))
+    month_text = F.date_format("month", "yyyy-MM")
+    period = F.coalesce(F.col("day").cast("string"), month_text, F.lit("all"))
     return rolled_up.select(grain.alias("grain"), period.alias("period"), "*").drop("month", "day")
 
 

@@ -11,9 +11,14 @@ from pyspark.sql import functions as F
 
 from tallygate.functions.money import is_malformed, parse_amount, written_decimals
 from tallygate.functions.text import is_blank
-from tallygate.operators.keys import collapse_keys, flag_repeats, latest_per_key
+from tallygate.operators.keys import (
+    collapse_keys,
+    flag_repeats,
+    latest_per_key,
+    latest_with_aggregates,
+)
 from tallygate.operators.reshape import stack
-from tallygate.rules import ORDERS, PAYMENTS, RECORD_COLUMNS, Feed
+from tallygate.rules import ORDERS, PAYMENTS, Feed
 
 DUPLICATE_KEY = "duplicate_key"
 NULL_REQUIRED = "null_required"
@@ -44,16 +49,21 @@ def typed_columns(feed: Feed) -> list[Column]:
     return [*unchanged, F.upper("status").alias("status"), parse_amount("amount").alias("amount")]
 
 
-def judge_orders(raw: DataFrame, by: Sequence[str] = (), **aggregates: Column) -> DataFrame:
+def judge_orders(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The latest raw version of every order, judged. Faults of older versions don't count."""
-    latest = latest_per_key(
-        with_key(raw, ORDERS), [ORDERS.key, *by], ORDERS.time, ORDER_TIE_BREAKERS, **aggregates
-    )
+    rows = with_key(raw, ORDERS)
+    latest = latest_per_key(rows, [ORDERS.key, *by], ORDERS.time, ORDER_TIE_BREAKERS)
     return latest.withColumn("reason", violation(ORDERS))
 
 
+def summarize_orders(raw: DataFrame, **aggregates: Column) -> DataFrame:
+    """The latest raw version of every order id, judged, with aggregates over all its versions."""
+    rows = latest_with_aggregates(raw, [ORDERS.key], ORDERS.time, ORDER_TIE_BREAKERS, **aggregates)
+    return rows.withColumn("reason", violation(ORDERS))
+
+
 def judge_payments(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Every raw payment, judged. Payments have no versions, so a repeated id faults all its rows."""
+    """Every raw payment, judged. Payments have no versions: a repeated id faults all its rows."""
     rows = with_key(raw, PAYMENTS).select(*by, *PAYMENTS.columns)
     reason = F.when(F.col("is_repeated"), DUPLICATE_KEY).otherwise(violation(PAYMENTS))
     return flag_repeats(rows, [PAYMENTS.key, *by]).withColumn("reason", reason).drop("is_repeated")
@@ -72,7 +82,7 @@ def accepted(judged: DataFrame, feed: Feed, *extra: Column | str) -> DataFrame:
 
 def quarantined(judged: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFrame:
     """The judged rows that break a constraint, as received, in columns common to both feeds."""
-    shared = (F.col(own).alias(name) for own, name in zip(feed.columns, RECORD_COLUMNS, strict=True))
+    shared = (F.col(own).alias(name) for name, own in feed.record_columns.items())
     return judged.where(F.isnotnull("reason")).select(
         *keep, F.lit(feed.name).alias("feed"), *shared, "reason"
     )
@@ -114,9 +124,7 @@ def _funnel(per_id: DataFrame, feed: Feed, judged_rows: Column) -> DataFrame:
 
 def row_funnel(orders_raw: DataFrame, payments_raw: DataFrame) -> DataFrame:
     """Per feed, how many raw rows are dropped, superseded, quarantined and staged."""
-    orders = latest_per_key(
-        orders_raw, [ORDERS.key], ORDERS.time, ORDER_TIE_BREAKERS, row_count=F.count("*")
-    )
+    orders = summarize_orders(orders_raw, row_count=F.count("*"))
     payments = collapse_keys(payments_raw, [PAYMENTS.key])
     funnels = {
         ORDERS.name: _funnel(orders, ORDERS, F.lit(1)),

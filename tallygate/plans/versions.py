@@ -56,7 +56,7 @@ def payments_as_of(payments: DataFrame, versions: DataFrame) -> DataFrame:
         .when(~F.col("version_amount").eqNullSafe(F.col("amount")), "amount_differs")
         .otherwise("agrees")
     )
-    judged = as_of_join(paid(payments).select(*columns), stood, ["order_id"], "paid_ts", "version_ts")
-    return judged.select(
+    made = paid(payments).select(*columns)
+    return as_of_join(made, stood, ["order_id"], "paid_ts", "version_ts").select(
         *columns, "version_ts", "version_status", "version_amount", outcome.alias("outcome")
     )

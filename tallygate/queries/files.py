@@ -61,7 +61,11 @@ def files_to_findings(spark: SparkSession, folder: str, as_of: datetime = AS_OF)
     warehouse, _ = _run(spark, folder, as_of)
     published = warehouse.published()
     tests = published.test_results().select(
-        "data_dir", F.col("test_name").alias("name"), F.lit("").alias("subject"), "passed", "details"
+        "data_dir",
+        F.col("test_name").alias("name"),
+        F.lit("").alias("subject"),
+        "passed",
+        "details",
     )
     mismatches = published.recon_row_mismatches().select(
         "data_dir",

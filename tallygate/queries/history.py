@@ -26,6 +26,12 @@ def exception_review(spark: SparkSession, folder: str, as_of: datetime = AS_OF)
     return exceptions.registry_review(registry, read_ledger(spark, folder), past, as_of)
 
 
+def ticket_exposure(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """How much money each ticket keeps from failing runs, until when, and whether it can close."""
+    registry = read_input(spark, folder, "recon_exceptions")
+    return exceptions.ticket_exposure(registry, read_ledger(spark, folder), as_of)
+
+
 def merge_run_updates(spark: SparkSession, folder: str) -> DataFrame:
     """Merge start and finish messages into the stored audit table, and return that table."""
     runs = AuditTable(spark, scratch_path(spark, "runs"))
@@ -50,6 +56,11 @@ def dataset_health(spark: SparkSession, folder: str, as_of: datetime = AS_OF) ->
     return audit.dataset_health(*read_inputs(spark, folder, "run_audit", "past_tests"), as_of)
 
 
+def code_version_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """The verdicts under each code version, to tell a bad release from a spell of bad data."""
+    return audit.code_version_verdicts(read_input(spark, folder, "run_audit"))
+
+
 def current_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     """The mismatches that are open now, in each dataset's last completed run."""
     return history.current_mismatches(*read_inputs(spark, folder, "run_audit", "past_mismatches"))

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallygate import schemas
 from tallygate.operators.compare import Tolerance
-from tallygate.plans import drift, reconcile
-from tallygate.queries.common import AS_OF, read_ledger, record
+from tallygate.plans import drift, orphans, reconcile
+from tallygate.queries.common import AS_OF, read_ledger, read_raw, record
 from tallygate.sources.inputs import read_input
 
 ONE_PERCENT = Tolerance(Decimal("0.01"))
@@ -31,6 +31,16 @@ def mismatch_sample(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -
     return reconcile.mismatch_sample(row_mismatches(spark, folder, as_of))
 
 
+def orphan_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """For each orphan payment, whether its order is quarantined, misspelt, unnamed or missing."""
+    return orphans.orphan_causes(*read_raw(spark, folder))
+
+
+def order_wait_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each day's payments waited for their order, and so how long alerts should wait."""
+    return orphans.order_waits(*read_raw(spark, folder))
+
+
 def recon_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Record for each day whether payments and orders agree in paid amount and in paid count."""
     metrics = reconcile.daily_metrics(_daily_totals(spark, folder))

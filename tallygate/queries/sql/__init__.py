@@ -6,10 +6,15 @@ line `-- uses: a, b` makes the results of `a.sql` and `b.sql` available under th
 
 import re
 from importlib import resources
+from importlib.resources.abc import Traversable
+
+
+def _file(name: str) -> Traversable:
+    return resources.files(__package__) / f"{name}.sql"
 
 
 def _text(name: str) -> str:
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    return _file(name).read_text(encoding="utf-8")
 
 
 def _dependencies(name: str) -> list[str]:
@@ -23,3 +28,8 @@ def statement(name: str) -> str:
     """The self-contained SELECT statement of that name."""
     steps = ",\n".join(f"{step} AS (\n{_text(step)})" for step in _dependencies(name))
     return f"WITH {steps}\nSELECT * FROM {name}"
+
+
+def has_statement(name: str) -> bool:
+    """Whether there is a statement of that name."""
+    return _file(name).is_file()

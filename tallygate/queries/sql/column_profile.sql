@@ -4,7 +4,8 @@ WITH text_columns AS (
     UNION ALL
     SELECT 'payments', unnest(['payment_id', 'order_id', 'status', 'amount'])
 ), commonest AS (
-    SELECT DISTINCT ON (feed, column_name) feed, column_name, text AS top_value, count(*) AS top_count
+    SELECT DISTINCT ON (feed, column_name)
+           feed, column_name, text AS top_value, count(*) AS top_count
     FROM raw_texts
     WHERE text IS NOT NULL
     GROUP BY feed, column_name, text

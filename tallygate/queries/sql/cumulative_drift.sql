@@ -8,5 +8,6 @@ WITH series AS (
 SELECT day, delta,
        (sum(delta) OVER (ORDER BY day ROWS 6 PRECEDING))::DECIMAL(28, 2) AS week_delta,
        (sum(delta) OVER (ORDER BY day))::DECIMAL(28, 2) AS running_delta,
-       (count(*) FILTER (delta <> 0) OVER (PARTITION BY level_days ORDER BY day))::INT AS drift_streak
+       (count(*) FILTER (delta <> 0) OVER (PARTITION BY level_days ORDER BY day))::INT
+           AS drift_streak
 FROM (SELECT *, count(*) FILTER (delta = 0) OVER (ORDER BY day) AS level_days FROM series)

@@ -1,7 +1,8 @@
 -- uses: completed_runs
 WITH streaks AS (
     SELECT data_dir, count(*) AS failures
-    FROM (SELECT data_dir, run_no - row_number() OVER (PARTITION BY data_dir ORDER BY run_no) AS streak
+    FROM (SELECT data_dir,
+                 run_no - row_number() OVER (PARTITION BY data_dir ORDER BY run_no) AS streak
           FROM completed_runs WHERE status = 'FAIL')
     GROUP BY data_dir, streak
 ), failed_tests AS (

@@ -5,8 +5,8 @@ WITH lives AS (
            count(*) FILTER (suppressed) AS runs_suppressed,
            count(*) FILTER (run_no > last_run_no + 1) AS reopen_count, max(run_no) + 1 AS run_no
     FROM (
-        SELECT *, lag(run_no) OVER (PARTITION BY data_dir, mismatch_type, mismatch_key ORDER BY run_no)
-                      AS last_run_no
+        SELECT *, lag(run_no) OVER (PARTITION BY data_dir, mismatch_type, mismatch_key
+                                    ORDER BY run_no) AS last_run_no
         FROM past_mismatches JOIN completed_runs USING (run_id)
     )
     GROUP BY data_dir, mismatch_type, mismatch_key

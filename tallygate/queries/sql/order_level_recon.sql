@@ -1,6 +1,7 @@
 -- uses: clean_orders, paid_payments
 SELECT order_id, o.status AS order_status, o.amount AS order_amount,
-       coalesce(sum(p.amount), 0)::DECIMAL(28, 2) AS paid_amount, count(payment_id) AS payment_count,
+       coalesce(sum(p.amount), 0)::DECIMAL(28, 2) AS paid_amount,
+       count(payment_id) AS payment_count,
        (paid_amount - if(o.status = 'PAID', o.amount, 0))::DECIMAL(28, 2) AS difference,
        CASE WHEN o.status IS NULL THEN 'order_missing'
             WHEN o.status <> 'PAID' THEN 'order_not_paid'

@@ -12,6 +12,7 @@ FROM (
            order_ts::TIMESTAMP AS event_ts, status, amount, loaded_ts::TIMESTAMP AS loaded_ts
     FROM orders_raw
     UNION ALL
-    SELECT 'payments', payment_id, order_id, paid_ts::TIMESTAMP, status, amount, loaded_ts::TIMESTAMP
+    SELECT 'payments', payment_id, order_id, paid_ts::TIMESTAMP, status, amount,
+           loaded_ts::TIMESTAMP
     FROM payments_raw
 )

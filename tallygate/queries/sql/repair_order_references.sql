@@ -5,7 +5,8 @@ WITH ids AS (
     UNION
     SELECT upper(trim(order_id, ' ')) FROM unpaid_orders
 ), around AS (
-    SELECT id, left(id, place) AS head, unnest([substr(id, place + 1), substr(id, place + 2)]) AS tail
+    SELECT id, left(id, place) AS head,
+           unnest([substr(id, place + 1), substr(id, place + 2)]) AS tail
     FROM (SELECT id, unnest(generate_series(0, length(id))) AS place FROM ids WHERE id <> '')
 ), near AS (
     SELECT DISTINCT a.id AS stated, b.id AS actual FROM around a JOIN around b USING (head, tail)

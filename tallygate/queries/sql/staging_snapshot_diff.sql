@@ -12,7 +12,8 @@ SELECT order_id,
             ELSE 'updated' END AS change_type,
        a.customer_id AS old_customer_id, b.customer_id AS new_customer_id,
        a.order_ts AS old_order_ts, b.order_ts AS new_order_ts,
-       a.status AS old_status, b.status AS new_status, a.amount AS old_amount, b.amount AS new_amount
+       a.status AS old_status, b.status AS new_status,
+       a.amount AS old_amount, b.amount AS new_amount
 FROM earlier a FULL JOIN clean_orders b USING (order_id)
 WHERE (a.customer_id, a.order_ts, a.status, a.amount)
       IS DISTINCT FROM (b.customer_id, b.order_ts, b.status, b.amount)

@@ -1,4 +1,4 @@
--- uses: orphan_payments, live_exceptions, upsert_exceptions, quarantine_verdict
+-- uses: orphan_payments, live_exceptions, upsert_exceptions, quarantine_run
 WITH tickets AS (
     SELECT 1 AS run_no, * FROM live_exceptions
     UNION ALL
@@ -10,6 +10,6 @@ SELECT run_no, mismatch_key, ticket_id IS NOT NULL AS suppressed,
        ticket_id AS exception_ticket_id, expires_at AS exception_expires_at,
        if(bool_and(ticket_id IS NOT NULL) OVER (PARTITION BY run_no)
           AND (SELECT tests_ok AND failing_metric_count + quarantined_count = 0
-               FROM quarantine_verdict), 'SUCCESS', 'FAIL') AS run_status
+               FROM quarantine_run), 'SUCCESS', 'FAIL') AS run_status
 FROM (SELECT payment_id AS mismatch_key, unnest([1, 2]) AS run_no FROM orphan_payments)
 LEFT JOIN tickets USING (run_no, mismatch_key)

@@ -9,5 +9,6 @@ WITH writes AS (
 SELECT mismatch_type, mismatch_key, expires_at::TIMESTAMP AS expires_at, ticket_id, reason,
        (first(created_ts) OVER in_turn)::TIMESTAMP AS created_ts
 FROM writes
-WINDOW in_turn AS (PARTITION BY mismatch_type, mismatch_key ORDER BY stage, requested_ts, request_id)
+WINDOW in_turn AS (PARTITION BY mismatch_type, mismatch_key
+                   ORDER BY stage, requested_ts, request_id)
 QUALIFY lead(stage) OVER in_turn IS NULL

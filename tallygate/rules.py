@@ -19,6 +19,9 @@ FAIL = "FAIL"
 ERROR = "ERROR"
 EXIT_CODES = {SUCCESS: 0, FAIL: 1, ERROR: 2}
 
+# What `Feed.columns` are called in tables that hold records of both feeds.
+RECORD_COLUMNS = ("record_id", "ref_id", "event_ts", "status", "amount")
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -34,10 +37,12 @@ class Feed:
     def columns(self) -> tuple[str, ...]:
         return (self.key, self.ref, self.time, "status", "amount")
 
+    @property
+    def record_columns(self) -> dict[str, str]:
+        """The feed's own name for each of the `RECORD_COLUMNS`."""
+        return dict(zip(RECORD_COLUMNS, self.columns, strict=True))
+
 
 ORDERS = Feed("orders", "order_id", "customer_id", "order_ts", (PAID, CANCELLED))
 PAYMENTS = Feed("payments", "payment_id", "order_id", "paid_ts", (PAID, REFUND))
 FEEDS = (ORDERS, PAYMENTS)
-
-# What `Feed.columns` are called in tables that hold records of both feeds.
-RECORD_COLUMNS = ("record_id", "ref_id", "event_ts", "status", "amount")

@@ -60,17 +60,17 @@ def column_positions(header: ColumnOrName) -> Column:
 
 def parse_records(lines: DataFrame) -> DataFrame:
     """Add the record columns and a `reason` for refusal to rows of `line_text` and `positions`."""
-    fields = {name: F.get("_fields", F.col("positions")[i]) for i, name in enumerate(RECORD_COLUMNS)}
-    lacks_column = F.array_contains(
-        F.array(*(F.col("positions")[i].isNull() for i in range(len(RECORD_COLUMNS)))), True
-    )
+    positions = {name: F.col("positions")[i] for i, name in enumerate(RECORD_COLUMNS)}
+    fields = {name: F.get("_fields", position) for name, position in positions.items()}
+    lacks_column = F.array_contains(F.array(*map(F.isnull, positions.values())), True)
     has_bad_time = F.isnotnull("_time_text") & F.isnull("event_ts")
+    reason = F.when(lacks_column, MISSING_COLUMN).when(has_bad_time, BAD_TIMESTAMP)
     return (
         lines.withColumn("_fields", split_csv("line_text"))
         .withColumns(fields)
         .withColumns({name: unquote_csv(name) for name in RECORD_COLUMNS})
         .withColumns({"_time_text": F.col("event_ts"), "event_ts": parse_instant("event_ts")})
-        .withColumn("reason", F.when(lacks_column, MISSING_COLUMN).when(has_bad_time, BAD_TIMESTAMP))
+        .withColumn("reason", reason)
         .drop("positions", "_fields", "_time_text")
     )
 
@@ -143,7 +143,7 @@ def read_feeds(spark: SparkSession, feeds: Sequence[FeedPath]) -> DataFrame:
 
 def loaded_records(parsed: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFrame:
     """The raw table of one feed, under that feed's own column names."""
-    named = (F.col(name).alias(own) for name, own in zip(RECORD_COLUMNS, feed.columns, strict=True))
+    named = (F.col(name).alias(own) for name, own in feed.record_columns.items())
     return parsed.where(F.col("loaded") & (F.col("feed") == feed.name)).select(*keep, *named)
 
 

@@ -73,7 +73,7 @@ class Table:
         return self._write(rows, DELTA, tag)
 
     def upsert(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
-        """Insert or update rows by key, writing only those rows except for a periodic compaction."""
+        """Insert or update rows by key. Only they are written, but for a periodic compaction."""
         if not self.key:
             raise ValueError(f"{self.path} has no key to upsert by")
         if len(self._live()) >= MAX_UNCOMPACTED_COMMITS and not self.has(tag):
@@ -99,13 +99,20 @@ class Table:
 
     def read_tagged(self, *tags: str) -> DataFrame:
         """The rows written under these tags. No other folder is listed or opened."""
-        wanted = set(tags)
-        return self._scan([c for c in self._commits() if c.tag in wanted]).drop("commit")
+        return self._scan(self._tagged(tags)).drop("commit")
 
     def has(self, tag: str | None) -> bool:
         """Whether a write with this tag is committed."""
         return any(commit.tag == tag for commit in self._commits())
 
+    def folders(self, *tags: str) -> list[str]:
+        """Where the rows written under these tags lie."""
+        return [self._folder(commit) for commit in self._tagged(tags)]
+
+    def _tagged(self, tags: Sequence[str]) -> list[_Commit]:
+        wanted = set(tags)
+        return [commit for commit in self._commits() if commit.tag in wanted]
+
     def _commits(self) -> list[_Commit]:
         names = filesystem.children(self.spark, f"{self.path}/_commits")
         return [_Commit(*name.split("-")) for name in names]
@@ -123,7 +130,8 @@ class Table:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._fields)
             return self.spark.range(0).limit(0).select(*nulls, F.lit("").alias("commit"))
         reader = self.spark.read.schema(f"{self.schema}, commit string")
-        rows = reader.option("basePath", self.path).parquet(*map(self._folder, commits))
+        folders = (filesystem.escape_glob(self._folder(commit)) for commit in commits)
+        rows = reader.option("basePath", self.path).parquet(*folders)
         rows = rows.select(*self._fields.names, "commit")
         return rows.fillna(self.defaults) if self.defaults else rows
 

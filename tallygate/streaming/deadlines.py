@@ -30,7 +30,9 @@ class PaymentDeadlines(StreamJob):
         super().__init__(spark, folder)
         self.deadline = deadline
         self.clock = StreamClock(spark, f"{folder}/clock")
-        self.payment_times = Table(spark, f"{folder}/payment_times", "order_id string, ts timestamp")
+        self.payment_times = Table(
+            spark, f"{folder}/payment_times", "order_id string, ts timestamp"
+        )
         self.watches = Table(
             spark,
             f"{folder}/watches",
@@ -46,7 +48,8 @@ class PaymentDeadlines(StreamJob):
         orders = staging.with_key(orders_raw, ORDERS)
         payments = staging.with_key(payments_raw, PAYMENTS)
         valid = payments.where(staging.violation(PAYMENTS).isNull())
-        return stack("is_order", {True: events(orders, "order_ts"), False: events(valid, "paid_ts")})
+        sides = {True: events(orders, "order_ts"), False: events(valid, "paid_ts")}
+        return stack("is_order", sides)
 
     def commit(self, batch: DataFrame, tag: str) -> None:
         self.clock.advance(batch, tag)

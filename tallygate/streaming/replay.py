@@ -13,7 +13,7 @@ from tallygate.streaming.job import StreamJob
 
 
 def split_in_waves(rows: DataFrame, number: Column, waves: int) -> list[Column]:
-    """Conditions that split all rows into consecutive, equally wide ranges of a non-null integer."""
+    """Conditions that split all rows into equally wide ranges of a non-null integer, in order."""
     least, greatest = rows.agg(F.min(number), F.max(number)).first()
     if least is None:
         return []
@@ -31,7 +31,8 @@ def replay(job: StreamJob, tables: Sequence[DataFrame], landing: str, waves: int
         rows.write.mode("append").parquet(folder)
 
     for wave in split_in_waves(union_all(tables), F.unix_micros("loaded_ts"), waves):
-        concurrently(spark, *(partial(land, table.where(wave), folder) for table, folder in sources))
+        landings = [partial(land, table.where(wave), folder) for table, folder in sources]
+        concurrently(spark, *landings)
         job.catch_up(
             *(spark.readStream.schema(table.schema).parquet(folder) for table, folder in sources)
         )
