@@ -1,6 +1,7 @@
 """Folder operations through Hadoop, so that they work on every store that Spark can read."""
 
 import re
+from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -11,13 +12,27 @@ def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def _visible_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    store, path = _resolve(spark, folder)
+    statuses = store.listStatus(path) if store.exists(path) else ()
+    names = (status.getPath().getName() for status in statuses)
+    return (name for name in names if not name.startswith(("_", ".")))
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names in a folder, without those that Spark hides; none if it doesn't exist."""
-    store, path = _resolve(spark, folder)
-    if not store.exists(path):
-        return []
-    names = (status.getPath().getName() for status in store.listStatus(path))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    return sorted(_visible_names(spark, folder))
+
+
+def has_content(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a file, or a folder with anything in it that Spark doesn't hide."""
+    return any(_visible_names(spark, path))
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a file, as opposed to a folder or nothing."""
+    store, hadoop_path = _resolve(spark, path)
+    return store.isFile(hadoop_path)
 
 
 def uri(spark: SparkSession, path: str) -> str:

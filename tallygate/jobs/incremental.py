@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallygate import schemas
-from tallygate.functions.money import AMOUNT, parse_amount
+from tallygate.functions.money import AMOUNT
 from tallygate.functions.times import calendar_day
 from tallygate.operators.reshape import stack, union_all
 from tallygate.plans import staging
@@ -95,16 +95,15 @@ class RevenueMart:
 
     def refresh(self, delivered: DataFrame, delivery: str) -> None:
         """Apply raw payments. A retry under the same delivery name only does what is left to do."""
-        counts = F.isnull("reason") & (F.upper("status") == PAID)
         first_booking = F.struct(
             calendar_day("paid_ts").alias("day"),
-            parse_amount("amount").alias("amount"),
-            counts.cast("int").alias("sign"),
+            "amount",
+            F.col("qualifies").cast("int").alias("sign"),
         )
         reversal = F.struct("day", "amount", (-F.col("sign")).alias("sign")).alias("reversal")
         known = self.bookings.read(matching=delivered).select("payment_id", reversal)
         bookings = (
-            staging.judge_payment_ids(delivered)
+            staging.payments_by_id(delivered, PAID)
             .join(known, "payment_id", "left")
             .where(F.isnull("reversal") | (F.col("reversal.sign") == -1))
             .select("payment_id", F.coalesce("reversal", first_booking).alias("booking"))

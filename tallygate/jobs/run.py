@@ -5,6 +5,8 @@ import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from tallygate.jobs.load import describe_faults, load_failures
 from tallygate.jobs.warehouse import Warehouse, run_id_in
 from tallygate.operators.compare import Tolerance
-from tallygate.operators.reshape import Tally, count_together, union_all
+from tallygate.operators.reshape import Tally, count_together
 from tallygate.plans import quality, reconcile, revenue, staging
 from tallygate.plans.audit import exit_code, stamp
 from tallygate.plans.ledger import Ledger
@@ -47,6 +49,13 @@ class RunOptions:
         return warehouse.exceptions.entries.read() if self.exceptions is None else self.exceptions
 
 
+class Staged(NamedTuple):
+    """What cleaning stored for the datasets of a batch that are not in ERROR."""
+
+    ledger: Ledger
+    quarantine: DataFrame
+
+
 class RunBatch:
     """One independent run per dataset, all computed by the same Spark jobs.
 
@@ -75,57 +84,60 @@ class RunBatch:
             csv_feeds.loaded_records(loadable, PAYMENTS, _BY),
         )
 
-    def stage(self, orders_raw: DataFrame, payments_raw: DataFrame) -> None:
+    def stage(self, orders_raw: DataFrame, payments_raw: DataFrame) -> Staged:
         """Clean both feeds into staging and quarantine, and enforce the constraints if strict."""
 
-        def write(feed: Feed, judged: DataFrame) -> None:
+        def write(feed: Feed, judged: DataFrame) -> tuple[DataFrame, DataFrame]:
             staged = self._warehouse.staging[feed]
-            staged.table.append(staged.layout(self._stamp(judged)), self._id)
+            stored = staged.table.append(staged.layout(self._stamp(judged)), self._id)
+            return staged.clean(stored, "amount_decimals"), staged.quarantine(stored)
 
-        concurrently(
+        (orders, broken_orders), (payments, broken_payments) = concurrently(
             self._spark,
             lambda: write(ORDERS, staging.judge_orders(orders_raw, _BY)),
             lambda: write(PAYMENTS, staging.judge_payments(payments_raw, _BY)),
         )
+        broken = broken_orders.unionByName(broken_payments)
         if self._options.strict:
             self._errors |= describe_faults(
-                self._quarantine(),
+                broken,
                 "rows that break a constraint",
                 F.struct("feed", "record_id"),
                 F.format_string("%s in %s record '%s'", "reason", "feed", "record_id"),
             )
+        orders, payments, broken = map(self._without_failed, (orders, payments, broken))
+        return Staged(Ledger(orders, payments, _BY), broken)
 
-    def check(self) -> None:
-        """Record the four quality checks."""
-        ledger = self._ledger()
+    def check(self, ledger: Ledger) -> DataFrame:
+        """Record and return the four quality checks."""
         groups = self._without_failed(self._runs())
         results = quality.check_suite(ledger.orders, ledger.payments, _BY, groups)
-        self._store(self._warehouse.tests, results)
+        return self._store(self._warehouse.tests, results)
 
-    def reconcile_rows(self) -> None:
-        """Record the payments without an order."""
+    def reconcile_rows(self, ledger: Ledger) -> DataFrame:
+        """Record and return the payments without an order."""
         exceptions = self._options.exceptions_for(self._warehouse)
         as_of = self._options.as_of or self._started
-        mismatches = reconcile.row_mismatches(self._ledger(), exceptions, as_of)
-        self._store(self._warehouse.mismatches, mismatches)
+        mismatches = reconcile.row_mismatches(ledger, exceptions, as_of)
+        return self._store(self._warehouse.mismatches, mismatches)
 
-    def reconcile_days(self) -> None:
-        """Record the daily metrics and, whatever they say, build the revenue mart from them."""
-        totals = reconcile.daily_totals(self._ledger(), self._options.time_zone)
+    def reconcile_days(self, ledger: Ledger) -> DataFrame:
+        """Record and return the daily metrics and, whatever they say, build the revenue mart."""
+        totals = reconcile.daily_totals(ledger, self._options.time_zone)
         metrics = reconcile.daily_metrics(totals, self._options.tolerance, _BY)
         stored = self._store(self._warehouse.metrics, metrics)
         self._store(self._warehouse.revenue, revenue.revenue_from_metrics(stored, _BY))
+        return stored
 
-    def finish(self) -> DataFrame:
+    def finish(
+        self, staged: Staged, tests: DataFrame, mismatches: DataFrame, metrics: DataFrame
+    ) -> DataFrame:
         """Record each run's verdict, counted from what it stored; return the audit rows."""
-        results = (self._warehouse.tests, self._warehouse.mismatches, self._warehouse.metrics)
-        tests, mismatches, metrics = (table.read_tagged(self._id) for table in results)
-        ledger = self._ledger()
         tallies = [
             Tally(tests, failed_tests=~F.col("passed")),
-            Tally(ledger.orders, clean_order_count=True),
-            Tally(ledger.payments, clean_payment_count=True),
-            Tally(self._quarantine(), quarantined_count=True),
+            Tally(staged.ledger.orders, clean_order_count=True),
+            Tally(staged.ledger.payments, clean_payment_count=True),
+            Tally(staged.quarantine, quarantined_count=True),
             *reconcile.findings(mismatches, metrics),
         ]
         counters = count_together(tallies, _BY).withColumns(
@@ -136,9 +148,8 @@ class RunBatch:
         verdicts = self._runs().join(counters, list(_BY), "left").withColumn("status", status)
         return self._record_finish(verdicts)
 
-    def abort(self, error: Exception) -> DataFrame:
-        """Record every run as ERROR; return the audit rows."""
-        message = f"{type(error).__name__}: {error}"
+    def abort(self, message: str = "") -> DataFrame:
+        """Record every run as ERROR, with this message unless it has its own; return the rows."""
         self._errors = dict.fromkeys(range(len(self._datasets)), message) | self._errors
         return self._record_finish(self._runs().withColumn("status", F.lit(ERROR)))
 
@@ -148,13 +159,15 @@ class RunBatch:
         A failed check stops nothing. An exception is logged and becomes the verdict ERROR.
         """
         try:
-            self.stage(*read_raw())
-            if len(self._errors) < len(self._datasets):
-                concurrently(self._spark, self.check, self.reconcile_rows, self.reconcile_days)
-            return self.finish()
+            staged = self.stage(*read_raw())
+            if len(self._errors) == len(self._datasets):
+                return self.abort()
+            steps = (self.check, self.reconcile_rows, self.reconcile_days)
+            results = concurrently(self._spark, *(partial(step, staged.ledger) for step in steps))
+            return self.finish(staged, *results)
         except Exception as error:
             logger.exception("batch %s did not finish", self._id)
-            return self.abort(error)
+            return self.abort(f"{type(error).__name__}: {error}")
 
     def _runs(self) -> DataFrame:
         rows = [
@@ -179,19 +192,6 @@ class RunBatch:
     def _without_failed(self, rows: DataFrame) -> DataFrame:
         return rows.where(~F.col("dataset_no").isin(*self._errors)) if self._errors else rows
 
-    def _staged(self, feed: Feed) -> DataFrame:
-        return self._without_failed(self._warehouse.staging[feed].table.read_tagged(self._id))
-
-    def _ledger(self) -> Ledger:
-        tables = self._warehouse.staging
-        orders = tables[ORDERS].clean(self._staged(ORDERS))
-        payments = tables[PAYMENTS].clean(self._staged(PAYMENTS), "amount_decimals")
-        return Ledger(orders, payments, _BY)
-
-    def _quarantine(self) -> DataFrame:
-        tables = self._warehouse.staging
-        return union_all(table.quarantine(self._staged(feed)) for feed, table in tables.items())
-
 
 def run_files(
     warehouse: Warehouse, folders: Mapping[str, str], options: RunOptions = RunOptions()

@@ -163,36 +163,47 @@ class Published:
         return self._current.visible(staged.clean(self._current.stored(staged.table)))
 
     def orders_raw(self) -> DataFrame:
+        """Orders as loaded from CSV. A run on tables has none, since it copies nothing."""
         return self._raw(ORDERS)
 
     def payments_raw(self) -> DataFrame:
+        """Payments as loaded from CSV. A run on tables has none, since it copies nothing."""
         return self._raw(PAYMENTS)
 
     def orders_clean(self) -> DataFrame:
+        """The latest version of every sound order, typed."""
         return self._clean(ORDERS)
 
     def payments_clean(self) -> DataFrame:
+        """Every sound payment, typed."""
         return self._clean(PAYMENTS)
 
     def quarantined_rows(self) -> DataFrame:
+        """The rows that a quarantining run set aside, with their reasons."""
         tables = self._warehouse.staging.values()
         rows = union_all(staged.quarantine(self._current.stored(staged.table)) for staged in tables)
         return self._current.visible(rows)
 
     def fact_revenue_daily(self) -> DataFrame:
+        """Gross revenue per day."""
         return self._current.read(self._warehouse.revenue)
 
     def test_results(self) -> DataFrame:
+        """One row per run and check."""
         return self._completed.read(self._warehouse.tests)
 
     def recon_row_mismatches(self) -> DataFrame:
+        """One row per run and mismatch, suppressed or not."""
         return self._completed.read(self._warehouse.mismatches)
 
     def recon_summary(self) -> DataFrame:
+        """One row per run, day and metric, passing or not."""
         return self._completed.read(self._warehouse.metrics)
 
     def recon_exceptions(self) -> DataFrame:
+        """The registry of exceptions, expired ones included."""
         return self._warehouse.exceptions.entries.read()
 
     def runs(self) -> DataFrame:
+        """The audit table, with the runs that are unfinished or ended in ERROR too."""
         return self._runs

@@ -17,7 +17,7 @@ PRIOR_UNPAID_ORDERS = 1.0
 
 def labelled_orders(ledger: Ledger) -> DataFrame:
     """The PAID orders, with `is_unpaid` saying that no PAID payment names them."""
-    named = paid(ledger.payments).groupBy("order_id").agg(F.lit(False).alias("is_unpaid"))
+    named = ledger.paid_payments.groupBy("order_id").agg(F.lit(False).alias("is_unpaid"))
     return paid(ledger.orders).join(named, "order_id", "left").fillna({"is_unpaid": True})
 
 

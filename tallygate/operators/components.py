@@ -27,7 +27,7 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     of a smaller problem of the same kind. Drawing afresh at each level shrinks even a long chain
     by a constant factor, so the number of levels is logarithmic.
     """
-    levels = [_with_lead(memberships.select("item", "group").distinct(), 0)]
+    levels = [_with_lead(materialize(memberships.select("item", "group").distinct()), 0)]
     while not (bridges := levels[-1].where("is_bridge")).isEmpty():
         contracted = bridges.select(F.col("group").alias("item"), F.col("lead").alias("group"))
         levels.append(_with_lead(contracted.distinct(), len(levels)))

@@ -6,9 +6,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygate.functions.times import micros, period_number, shifted
+from tallygate.functions.times import shifted
 from tallygate.operators.joins import skew_join
-from tallygate.operators.ordered import previous, running_count, running_sum, scan
+from tallygate.operators.ordered import least_from_here, previous, running_count, running_sum, scan
 from tallygate.scratch import materialize
 
 RANGE_CHUNK = 65_536
@@ -106,36 +106,25 @@ def interval_join(intervals: DataFrame, points: DataFrame, keys: Sequence[str])
     )
 
 
-def window_links(
+def number_chains(
     events: DataFrame, keys: Sequence[str], is_earlier: Column, within: timedelta
 ) -> DataFrame:
-    """Say which events have a partner on the other side, without listing the partners.
+    """Add a `chain` number that events of equal keys share if a chain of partners connects them.
 
-    Partners have equal keys, and the `ts` of the later side follows that of the earlier side by
-    at most `within`. Time is cut into periods of that length, so partners meet in a `cell` that
-    is either one period or the border of two. Each event is returned for both of its cells, with
-    `is_linked` saying whether it has a partner there. The extreme times of a cell settle that,
-    and through those extremes all linked events of a cell are connected with each other.
+    Events have a unique `id` and a `ts`. Partners have equal keys and opposite sides, and the later
+    side follows the earlier by at most `within`. Any event between two partners is a partner of
+    one of them, so a chain is an unbroken stretch of the timeline. It breaks where no partners
+    span the gap, which the nearest event of each side decides; no pair is ever formed.
     """
-    period = period_number("ts", within)
-    offset = F.pmod(F.unix_micros("ts"), F.lit(micros(within)))
-    border = 2 * period + F.when(is_earlier, 1).otherwise(-1)
-    # In either kind of cell, partners are those where the earlier side's mark isn't the greater.
-    cells = F.array(
-        F.struct((2 * period).alias("cell"), offset.alias("_mark")),
-        F.struct(border.alias("cell"), (-offset).alias("_mark")),
-    )
-    marked = events.select("*", F.inline(cells))
-    mark = F.col("_mark")
-    extremes = (
-        marked.groupBy(*keys, "cell")
-        .agg(
-            F.min(F.when(is_earlier, mark)).alias("_least"),
-            F.max(F.when(~is_earlier, mark)).alias("_greatest"),
-        )
-        .where(F.col("_least") <= F.col("_greatest"))
-    )
-    is_linked = F.coalesce(mark.between(F.col("_least"), F.col("_greatest")), F.lit(False))
-    return skew_join(marked, extremes, [*keys, "cell"], "left").select(
-        *events.columns, "cell", is_linked.alias("is_linked")
+    timeline = events.withColumn("_is_later", ~is_earlier)
+    order = ["ts", "_is_later", "id"]
+    neighbours = scan(
+        timeline,
+        keys,
+        order,
+        _opened=previous(F.when(is_earlier, F.col("ts"))),
+        _closes=least_from_here(F.when(~is_earlier, F.col("ts"))),
     )
+    is_spanned = F.col("_closes") <= shifted("_opened", within)
+    breaks = running_count(~is_spanned.eqNullSafe(True))
+    return scan(neighbours, keys, order, chain=breaks).select(*events.columns, "chain")

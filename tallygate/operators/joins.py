@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SAMPLE_FRACTION = 0.01
@@ -16,23 +16,28 @@ def _partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys that are too frequent for one task, estimated from a sample.
+def frequent_in_sample(rows: DataFrame, value: Column) -> DataFrame:
+    """Each `value` that a sample shows to be too frequent for one task.
 
-    At most one key per shuffle partition is returned, since no more than that many can each
-    exceed a partition's fair share. The estimate decides balance only, never a result.
+    At most one per shuffle partition is returned, since no more than that many can each exceed a
+    partition's fair share.
     """
     partitions = _partitions(rows)
-    frequent = (
-        rows.select(*keys)
+    return (
+        rows.select(value.alias("value"))
         .sample(SAMPLE_FRACTION, seed=0)
-        .groupBy(F.xxhash64(*keys).alias("key_hash"))
+        .groupBy("value")
         .count()
         .where(F.col("count") >= max(MIN_SAMPLED_ROWS, partitions))
         .orderBy(F.desc("count"))
         .limit(partitions)
+        .drop("count")
     )
-    return [row.key_hash for row in frequent.collect()]
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """Hashes of the keys that are too frequent for one task. They decide balance, never results."""
+    return [row.value for row in frequent_in_sample(rows, F.xxhash64(*keys)).collect()]
 
 
 def skew_join(

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallygate.operators.joins import skew_join
+from tallygate.operators.joins import frequent_in_sample
 
 
 def latest_per_key(
@@ -49,9 +49,20 @@ def collapse_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def flag_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Every row, with `is_repeated` saying whether another row has the same key."""
-    repeated = rows.groupBy(*keys).agg((F.count("*") > 1).alias("is_repeated")).where("is_repeated")
-    return skew_join(rows, repeated, keys, "left").fillna({"is_repeated": False})
+    """Every row, with `is_repeated` saying whether another row has the same key.
+
+    A key that is frequent in a sample is certainly repeated, so its rows need not meet to find
+    that out. They stay apart by input partition, and all other keys are counted in one shuffle.
+    """
+    key = F.struct(*keys)
+    hot = frequent_in_sample(rows, key).withColumnRenamed("value", "_hot_key")
+    is_hot = F.isnotnull("_spread")
+    copies = F.count("*").over(Window.partitionBy(*keys, "_spread"))
+    return (
+        rows.join(F.broadcast(hot), key == F.col("_hot_key"), "left")
+        .withColumn("_spread", F.when(F.isnotnull("_hot_key"), F.spark_partition_id()))
+        .select(*rows.columns, (is_hot | (copies > 1)).alias("is_repeated"))
+    )
 
 
 def repeated_keys(

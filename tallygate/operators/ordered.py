@@ -74,6 +74,21 @@ def following(value: ColumnOrName) -> Fold:
     )
 
 
+def least_from_here(value: ColumnOrName) -> Fold:
+    """The least non-null value among each row and the rows after it."""
+
+    def backwards(window: WindowSpec, order: str) -> WindowSpec:
+        # Spark extends a growing frame row by row, but recomputes a shrinking one for every row.
+        return window.orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, 0)
+
+    return Fold(
+        lambda rows: F.min(value).over(backwards(rows, _PLACE)),
+        F.min(value),
+        lambda summary, blocks: F.min(summary).over(_earlier(backwards(blocks, _BLOCK))),
+        F.least,
+    )
+
+
 def any_in_group(condition: Column) -> Fold:
     """Whether any row of the group, earlier or later, meets a condition."""
     everything = (Window.unboundedPreceding, Window.unboundedFollowing)

@@ -20,10 +20,8 @@ def aged_unpaid_orders(ledger: Ledger, today: date) -> DataFrame:
 
 def order_balances(ledger: Ledger) -> DataFrame:
     """What was due and what was paid for every order id that has either, with an `outcome`."""
-    received = (
-        paid(ledger.payments)
-        .groupBy("order_id")
-        .agg(total("amount").alias("paid_amount"), F.count("*").alias("payment_count"))
+    received = ledger.paid_payments.groupBy("order_id").agg(
+        total("amount").alias("paid_amount"), F.count("*").alias("payment_count")
     )
     orders = ledger.orders.select(
         "order_id", F.col("status").alias("order_status"), F.col("amount").alias("order_amount")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallygate.functions.money import AMOUNT, TOTAL, total
 from tallygate.functions.times import calendar_day
 from tallygate.operators.reshape import fill_calendar
-from tallygate.plans.ledger import Ledger, paid
+from tallygate.plans.ledger import Ledger
 from tallygate.plans.reconcile import (
     EXACT,
     amount_delta,
@@ -41,11 +41,8 @@ def root_causes(ledger: Ledger) -> DataFrame:
     Payments are summed per order and day before they meet their order, so the busiest order
     brings one row per calendar day to the join. Each joined row posts to up to three causes.
     """
-    payments = (
-        paid(ledger.payments)
-        .groupBy("order_id", calendar_day("paid_ts").alias("paid_day"))
-        .agg(total("amount").alias("received"))
-    )
+    per_day = ["order_id", calendar_day("paid_ts").alias("paid_day")]
+    payments = ledger.paid_payments.groupBy(*per_day).agg(total("amount").alias("received"))
     orders = ledger.orders.select(
         "order_id", "status", "amount", calendar_day("order_ts").alias("order_day")
     )

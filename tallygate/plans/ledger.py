@@ -50,6 +50,13 @@ class Ledger:
     def order_key(self) -> list[str]:
         return ["order_id", *self.by]
 
+    @cached_property
+    def paid_payments(self) -> DataFrame:
+        """The PAID payments, by the cheapest way there is."""
+        if self.payments_raw is None:
+            return paid(self.payments)
+        return staging.clean_payments(self.payments_raw, PAID)
+
     @cached_property
     def _hot_orders(self) -> list[int]:
         source = self.payments if self.payments_raw is None else self.payments_raw
@@ -57,7 +64,7 @@ class Ledger:
 
     def join_orders(self, orders: DataFrame, how: str = "inner") -> DataFrame:
         """Join PAID payments to order rows, however many payments name the same order."""
-        return skew_join(paid(self.payments), orders, self.order_key, how, self._hot_orders)
+        return skew_join(self.paid_payments, orders, self.order_key, how, self._hot_orders)
 
     def orphans(self) -> DataFrame:
         """PAID payments whose `order_id` no order has. An order of any status is a match."""

@@ -10,8 +10,9 @@ from tallygate.functions.money import AMOUNT, TOTAL, total
 from tallygate.functions.text import normalize_id
 from tallygate.functions.times import HOUR, calendar_day, seconds_between, shifted
 from tallygate.operators.components import connected_components
-from tallygate.operators.intervals import closest_pairs, interval_join, window_links
+from tallygate.operators.intervals import closest_pairs, interval_join, number_chains
 from tallygate.operators.joins import skew_join
+from tallygate.operators.keys import flag_repeats
 from tallygate.operators.reshape import stack
 from tallygate.operators.similarity import within_one_edit
 from tallygate.plans.ledger import Ledger
@@ -24,6 +25,7 @@ MATCH_WINDOW = HOUR
 
 
 def is_order() -> Column:
+    """True for an unpaid order, false for an orphan payment."""
     return F.col("item_type") == ORDER
 
 
@@ -133,24 +135,40 @@ def split_payments(items: OpenItems, within: timedelta = MATCH_WINDOW) -> DataFr
     )
 
 
+def _connected_chains(members: DataFrame) -> DataFrame:
+    """The `component` of each `chain` that has an order id which several items state."""
+    stated = members.select("chain", normalize_id("order_id").alias("id")).where(F.col("id") != "")
+    shared = flag_repeats(stated, ["id"]).where("is_repeated")
+    memberships = shared.select("chain", F.concat(F.lit("id:"), "id")).toDF("item", "group")
+    return connected_components(memberships).withColumnRenamed("item", "chain")
+
+
 def cases(items: OpenItems, within: timedelta = MATCH_WINDOW) -> DataFrame:
-    """Every open item with its case: all that it is tied to by amount and time, or by order id."""
-    labelled = items.rows.withColumn("item", item_label())
-    by_time = (
-        window_links(labelled, ["amount"], is_order(), within)
-        .where("is_linked")
-        .select("item", F.concat_ws(":", F.lit("time"), "amount", "cell").alias("group"))
-    )
-    stated = normalize_id("order_id")
-    by_id = labelled.where(stated != "").select("item", F.concat(F.lit("id:"), stated).alias("group"))
+    """Every open item with its case: all that it is tied to by amount and time, or by order id.
+
+    Ties in time, however long their chains, are settled along the timeline. Only the few order
+    ids that join such chains are left for a search of the graph.
+    """
+    labelled = items.rows.withColumn("id", item_label())
+    chain = F.concat_ws(":", F.lit("chain"), "amount", "chain").alias("chain")
     members = materialize(
-        labelled.join(connected_components(by_time.unionByName(by_id)), "item", "left").select(
-            "item_type", "item_id", "amount", F.coalesce("component", "item").alias("component")
+        number_chains(labelled, ["amount"], is_order(), within).select(*items.rows.columns, chain)
+    )
+    chains = materialize(
+        members.groupBy("chain")
+        .agg(
+            F.min(item_label()).alias("first_item"),
+            F.count("*").alias("size"),
+            total(signed_amount()).alias("balance"),
         )
+        .join(_connected_chains(members), "chain", "left")
+        .withColumn("component", F.coalesce("component", "chain"))
+    )
+    summaries = chains.groupBy("component").agg(
+        F.min("first_item").alias("case_id"),
+        F.sum("size").alias("case_size"),
+        total("balance").alias("case_balance"),
     )
-    summaries = members.groupBy("component").agg(
-        F.min(item_label()).alias("case_id"),
-        F.count("*").alias("case_size"),
-        total(signed_amount()).alias("case_balance"),
+    return skew_join(members, skew_join(chains, summaries, ["component"]), ["chain"]).select(
+        "item_type", "item_id", "case_id", "case_size", "case_balance"
     )
-    return skew_join(members, summaries, ["component"]).drop("component", "amount")

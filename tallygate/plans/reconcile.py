@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallygate.functions.money import TOTAL, format_amount
 from tallygate.functions.times import calendar_day
 from tallygate.operators.compare import Tolerance, align_totals, comparison
+from tallygate.operators.joins import skew_join
 from tallygate.operators.ordered import top_rows
 from tallygate.operators.reshape import Tally, count_together
 from tallygate.plans.ledger import Ledger, paid
@@ -26,14 +27,19 @@ def as_mismatches(orphans: DataFrame) -> DataFrame:
     )
 
 
-def suppress(mismatches: DataFrame, exceptions: DataFrame, as_of: datetime) -> DataFrame:
-    """Flag the mismatches that have an exception expiring after `as_of`. None is removed."""
+def suppress(
+    mismatches: DataFrame, exceptions: DataFrame, as_of: datetime, hot: Sequence[int] = ()
+) -> DataFrame:
+    """Flag the mismatches that have an exception expiring after `as_of`. None is removed.
+
+    Where mismatches can share a key, as they can in a stream, pass their `hot_keys`.
+    """
     live = exceptions.where(F.col("expires_at") > as_of).select(
         *MISMATCH_KEY,
         F.col("ticket_id").alias("exception_ticket_id"),
         F.col("expires_at").alias("exception_expires_at"),
     )
-    return mismatches.join(live, MISMATCH_KEY, "left").select(
+    return skew_join(mismatches, live, MISMATCH_KEY, "left", hot).select(
         *mismatches.columns,
         F.isnotnull("exception_expires_at").alias("suppressed"),
         "exception_ticket_id",
@@ -66,7 +72,7 @@ def daily_totals(
 ) -> DataFrame:
     """PAID payments and PAID orders, each on its own `day`, side by side as in `align_totals`."""
     return align_totals(
-        paid(ledger.payments).withColumn("day", calendar_day("paid_ts", zone)),
+        ledger.paid_payments.withColumn("day", calendar_day("paid_ts", zone)),
         paid(ledger.orders).withColumn("day", calendar_day("order_ts", zone)),
         [*ledger.by, "day", *within],
     )
@@ -114,7 +120,7 @@ def local_day_totals(ledger: Ledger, zones: Sequence[str]) -> DataFrame:
     zone = F.explode(F.lit(list(zones)))
     zoned = Ledger(
         ledger.orders.withColumn("time_zone", zone),
-        ledger.payments.withColumn("time_zone", zone),
+        ledger.paid_payments.withColumn("time_zone", zone),
         (*ledger.by, "time_zone"),
     )
     agrees = (F.col("a_count") == F.col("b_count")) & EXACT.allows(amount_delta(), "b_amount")

@@ -2,12 +2,12 @@
 
 Among enough items, some subset adds up to any total by chance, so a search of all subsets would
 be both infeasible and meaningless. Sets are formed by rules that make them plausible instead.
-Neither rule limits the size of a set, and each finds all the sets that it describes.
+No rule limits the size of a set, and each finds all the sets that it describes.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygate.functions.money import total
@@ -20,7 +20,6 @@ from tallygate.operators.reshape import stack
 from tallygate.plans import matching
 from tallygate.plans.matching import MATCH_WINDOW, ORDER, PAYMENT, OpenItems, is_order
 from tallygate.scratch import materialize
-from tallygate.session import concurrently
 
 _ITEM = ["item_type", "item_id"]
 
@@ -31,34 +30,27 @@ def _both_sides(pairs: DataFrame, order: str, payment: str, name: str) -> DataFr
     return pairs.select(F.explode(sides).alias("item_type", name), F.col(order).alias("set_id"))
 
 
-def unmatched_items(items: OpenItems, within: timedelta = MATCH_WINDOW) -> OpenItems:
-    """The items of positive amount that no pair and no unambiguous split payment clears."""
-    pairs, splits = concurrently(
-        items.rows.sparkSession,
-        lambda: matching.one_to_one(items, within),
-        lambda: matching.split_payments(items, within).where(~F.col("ambiguous")),
-    )
-    paired = _both_sides(pairs, "order_id", "payment_id", "item_id")
-    split = _both_sides(splits, "order_id", "stated_order_id", "order_id")
+def unpaired_items(items: OpenItems, within: timedelta = MATCH_WINDOW) -> OpenItems:
+    """The items of positive amount that one-to-one matching leaves."""
+    paired = _both_sides(matching.one_to_one(items, within), "order_id", "payment_id", "item_id")
     positive = items.rows.where(F.col("amount") > 0)
-    unsplit = skew_join(positive, split, ["item_type", "order_id"], "left_anti")
-    return OpenItems(materialize(unsplit.join(paired, _ITEM, "left_anti")))
+    return OpenItems(materialize(positive.join(paired, _ITEM, "left_anti")))
 
 
-def balanced_bundles(items: OpenItems, within: timedelta = MATCH_WINDOW) -> DataFrame:
-    """The items of bundles that have the same total, with a `set_id` per pair of bundles.
+def _balanced_bundles(items: OpenItems, order_bundle: Column, within: timedelta) -> DataFrame:
+    """The items of order and payment bundles with the same total, with a `set_id` per pair.
 
-    A bundle of orders is what one customer ordered on one day. A bundle of payments is what was
-    paid on one day under one stated id or, stating none, in instalments of the same whole amount.
-    Bundles are paired like single items, by the time between their first members.
+    A bundle of payments is what was paid under one stated id or, stating none, on one day in parts
+    of the same whole amount. Bundles are paired like single items, by the time between their
+    first members.
     """
     stated = normalize_id("order_id")
-    trait = (
-        F.when(is_order(), F.col("customer_id"))
+    bundle = (
+        F.when(is_order(), order_bundle)
         .when(stated != "", F.concat(F.lit("id:"), stated))
-        .otherwise(F.concat(F.lit("size:"), F.floor("amount")))
+        .otherwise(F.concat_ws(":", calendar_day("ts"), F.floor("amount")))
     )
-    members = items.rows.withColumn("id", F.concat_ws(":", calendar_day("ts"), trait))
+    members = items.rows.withColumn("id", bundle)
     bundles = members.groupBy("item_type", "id").agg(
         total("amount").alias("total"), F.min("ts").alias("ts")
     )
@@ -67,6 +59,16 @@ def balanced_bundles(items: OpenItems, within: timedelta = MATCH_WINDOW) -> Data
     return skew_join(members, matched, ["item_type", "id"]).drop("id")
 
 
+def paid_in_instalments(items: OpenItems, within: timedelta = MATCH_WINDOW) -> DataFrame:
+    """Single orders and the bundles of payments that add up to them, each with a `set_id`."""
+    return _balanced_bundles(items, F.col("item_id"), within)
+
+
+def paid_together(items: OpenItems, within: timedelta = MATCH_WINDOW) -> DataFrame:
+    """A customer's orders of one day and the payments that add up to them, each with a `set_id`."""
+    return _balanced_bundles(items, F.concat_ws(":", calendar_day("ts"), "customer_id"), within)
+
+
 def balanced_stretches(items: OpenItems, within: timedelta = MATCH_WINDOW) -> DataFrame:
     """The items of short stretches of the timeline that add up to nothing, each with a `set_id`.
 
@@ -100,18 +102,27 @@ def balanced_stretches(items: OpenItems, within: timedelta = MATCH_WINDOW) -> Da
     )
 
 
+# The ways of forming sets, from the strongest evidence to the weakest.
+RULES = {
+    "instalments": paid_in_instalments,
+    "customer_day": paid_together,
+    "stretch": balanced_stretches,
+}
+
+
 def many_to_many(items: OpenItems, within: timedelta = MATCH_WINDOW) -> DataFrame:
     """One row per item in a settlement: orders and payments whose totals agree exactly.
 
-    Only `unmatched_items` take part, each in at most one settlement. `rule` is 'bundle' or
-    'stretch'; bundles come first, being the stronger evidence.
+    Only `unpaired_items` take part. Each of the `RULES` works on what those before it have left,
+    so an item is in at most one settlement.
     """
-    remaining = unmatched_items(items, within)
-    bundled = materialize(balanced_bundles(remaining, within))
-    unbundled = OpenItems(remaining.rows.join(bundled, _ITEM, "left_anti"))
-    settled = materialize(
-        stack("rule", {"bundle": bundled, "stretch": balanced_stretches(unbundled, within)})
-    )
+    remaining = unpaired_items(items, within)
+    found = {}
+    for rule, find_sets in RULES.items():
+        found[rule] = materialize(find_sets(remaining, within))
+        remaining = OpenItems(remaining.rows.join(found[rule], _ITEM, "left_anti"))
+
+    settled = stack("rule", found)
     settlements = settled.groupBy("rule", "set_id").agg(
         F.min(matching.item_label()).alias("settlement_id"),
         total("amount", is_order()).alias("settled_amount"),

@@ -69,12 +69,6 @@ def judge_payments(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return flag_repeats(rows, [PAYMENTS.key, *by]).withColumn("reason", reason).drop("is_repeated")
 
 
-def judge_payment_ids(raw: DataFrame) -> DataFrame:
-    """As `judge_payments`, with any one row for a repeated id, which takes no join."""
-    reason = F.when(F.col("row_count") > 1, DUPLICATE_KEY).otherwise(violation(PAYMENTS))
-    return collapse_keys(with_key(raw, PAYMENTS), [PAYMENTS.key]).withColumn("reason", reason)
-
-
 def accepted(judged: DataFrame, feed: Feed, *extra: Column | str) -> DataFrame:
     """The judged rows that break no constraint, typed."""
     return judged.where(F.isnull("reason")).select(*typed_columns(feed), *extra)
@@ -98,9 +92,24 @@ def clean_orders(raw: DataFrame) -> DataFrame:
     return accepted(judge_orders(raw), ORDERS)
 
 
-def clean_payments(raw: DataFrame) -> DataFrame:
-    """One typed row, with `amount_decimals`, per sound payment whose id occurs once."""
-    return accepted(judge_payment_ids(raw), PAYMENTS, amount_decimals())
+def payments_by_id(raw: DataFrame, status: str | None = None) -> DataFrame:
+    """One typed row per payment id. It `qualifies` if it is clean and has the status, if any.
+
+    Rows are typed first, so that a plan that needs only times and amounts shuffles no text but
+    the id, and aggregates by hashing instead of sorting.
+    """
+    is_wanted = violation(PAYMENTS).isNull() & (F.upper("status") == status if status else True)
+    typed = with_key(raw, PAYMENTS).select(
+        *typed_columns(PAYMENTS), amount_decimals(), is_wanted.alias("qualifies")
+    )
+    qualifies = F.col("qualifies") & (F.col("row_count") == 1)
+    return collapse_keys(typed, [PAYMENTS.key]).withColumn("qualifies", qualifies).drop("row_count")
+
+
+def clean_payments(raw: DataFrame, status: str | None = None) -> DataFrame:
+    """The sound payments whose id occurs once, with `amount_decimals`; optionally of one status."""
+    payments = payments_by_id(raw, status).where("qualifies").drop("qualifies")
+    return payments.withColumn("status", F.lit(status)) if status else payments
 
 
 def _funnel(per_id: DataFrame, feed: Feed, judged_rows: Column) -> DataFrame:

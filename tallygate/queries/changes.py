@@ -9,6 +9,7 @@ from tallygate.jobs.incremental import LatestOrders, RevenueMart
 from tallygate.operators.compare import diff_snapshots
 from tallygate.plans import staging, versions
 from tallygate.queries.common import LAST_QUARTER, publish, read_payments
+from tallygate.rules import PAID
 from tallygate.scratch import scratch_path
 from tallygate.sources.inputs import read_input
 
@@ -70,4 +71,4 @@ def order_version_history(spark: SparkSession, folder: str) -> DataFrame:
 def payment_order_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """Each payment against its order as it stood when paid, which later versions hide."""
     order_versions = versions.order_versions(read_input(spark, folder, "orders_raw"))
-    return versions.payments_as_of(read_payments(spark, folder), order_versions)
+    return versions.payments_as_of(read_payments(spark, folder, PAID), order_versions)

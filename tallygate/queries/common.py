@@ -27,9 +27,9 @@ def read_ledger(spark: SparkSession, folder: str) -> Ledger:
     return Ledger.from_raw(*read_raw(spark, folder))
 
 
-def read_payments(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean payments."""
-    return staging.clean_payments(read_input(spark, folder, "payments_raw"))
+def read_payments(spark: SparkSession, folder: str, status: str | None = None) -> DataFrame:
+    """Clean payments, optionally of one status."""
+    return staging.clean_payments(read_input(spark, folder, "payments_raw"), status)
 
 
 def publish(rows: DataFrame, name: str) -> DataFrame:

@@ -11,6 +11,7 @@ from tallygate.jobs.warehouse import Warehouse
 from tallygate.operators.reshape import stack
 from tallygate.queries.common import AS_OF, publish
 from tallygate.scratch import scratch_path
+from tallygate.session import concurrently
 from tallygate.sources import archive
 from tallygate.sources.inputs import read_input
 
@@ -18,8 +19,9 @@ from tallygate.sources.inputs import read_input
 def _restore(spark: SparkSession, folder: str) -> dict[str, str]:
     """Restore the archived files, and return the datasets' folders by name."""
     lines, root = read_input(spark, folder, "feed_lines"), scratch_path(spark, "datasets")
-    archive.restore_files(lines, root)
-    datasets = archive.restored_datasets(lines).collect()
+    datasets, _ = concurrently(
+        spark, archive.restored_datasets(lines).collect, lambda: archive.restore_files(lines, root)
+    )
     return {name: f"{root}/{dataset}" for name, dataset in sorted(datasets)}
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallygate.models import match_scores, payment_anomalies, revenue_baseline, unpaid_risk
 from tallygate.plans.revenue import daily_revenue
 from tallygate.queries.common import LAST_QUARTER, read_ledger, read_payments
+from tallygate.rules import PAID
 from tallygate.scratch import materialize, scratch_path
 from tallygate.sources.inputs import read_input
 
@@ -39,7 +40,7 @@ def learned_revenue_baseline(
     spark: SparkSession, folder: str, cut: datetime = LAST_QUARTER
 ) -> DataFrame:
     """Each day's revenue against a forecast, for days on which both feeds are wrong together."""
-    mart = materialize(daily_revenue(read_payments(spark, folder)))
+    mart = materialize(daily_revenue(read_payments(spark, folder, PAID)))
     is_past = F.col("day") < cut.date()
     later = mart.where(~is_past).select("day", "paid_amount")
     residual = F.col("paid_amount") - F.col("expected_amount")

@@ -26,7 +26,7 @@ def match_split_payments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def match_many_to_many(spark: SparkSession, folder: str) -> DataFrame:
-    """Sets of the remaining orphans and unpaid orders whose totals agree, one row per member."""
+    """Sets of unpaired orphans and unpaid orders whose totals agree, with one row per member."""
     return settlements.many_to_many(_open_items(spark, folder))
 
 

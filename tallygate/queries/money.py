@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallygate.plans import balances, revenue
 from tallygate.queries.common import AS_OF, publish, read_ledger, read_payments
+from tallygate.rules import PAID
 
 AUDIT_INTERVAL = Decimal("10000.00")
 
 
 def revenue_mart(spark: SparkSession, folder: str) -> DataFrame:
     """Build the table of gross revenue per UTC day."""
-    return publish(revenue.daily_revenue(read_payments(spark, folder)), "fact_revenue_daily")
+    return publish(revenue.daily_revenue(read_payments(spark, folder, PAID)), "fact_revenue_daily")
 
 
 def net_revenue_rollup(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,7 +24,7 @@ def net_revenue_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_sample(spark: SparkSession, folder: str, interval: Decimal = AUDIT_INTERVAL) -> DataFrame:
     """A repeatable sample of revenue for auditors, with one pick per `interval` of money."""
-    return revenue.monetary_unit_sample(read_payments(spark, folder), interval)
+    return revenue.monetary_unit_sample(read_payments(spark, folder, PAID), interval)
 
 
 def unpaid_orders(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -43,7 +44,7 @@ def customer_balances(spark: SparkSession, folder: str) -> DataFrame:
 
 def double_charges(spark: SparkSession, folder: str) -> DataFrame:
     """Payments that repeat another's order and amount within ten minutes under a new id."""
-    return balances.double_charges(read_payments(spark, folder))
+    return balances.double_charges(read_payments(spark, folder, PAID))
 
 
 def over_refunds(spark: SparkSession, folder: str) -> DataFrame:

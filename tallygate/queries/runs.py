@@ -108,8 +108,7 @@ def restart_after_stop(spark: SparkSession, folder: str, as_of: datetime = AS_OF
     """Abandon a run after its checks and start again; readers see only the second run's output."""
     gate = _Gate(spark, folder, as_of)
     abandoned = RunBatch(gate.warehouse, [gate.dataset], gate.options)
-    abandoned.stage(*map(only_dataset, gate.raw))
-    abandoned.check()
+    abandoned.check(abandoned.stage(*map(only_dataset, gate.raw)).ledger)
 
     published = gate.run()
     counted = {

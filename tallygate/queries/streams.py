@@ -1,4 +1,8 @@
-"""The streaming jobs, fed a folder's tables in waves and stopped and restarted between waves."""
+"""The streaming jobs, run on a folder's tables until they have caught up.
+
+With one wave, a job streams the tables' files where they lie. With more, the rows are replayed in
+order of delivery, and the job is stopped after each wave and resumes from its checkpoint.
+"""
 
 from datetime import datetime
 
@@ -9,7 +13,7 @@ from tallygate.plans import staging
 from tallygate.queries.common import AS_OF
 from tallygate.scratch import materialize, scratch_path
 from tallygate.sources import archive
-from tallygate.sources.inputs import read_input, read_inputs
+from tallygate.sources.inputs import read_input, read_inputs, stream_input
 from tallygate.streaming.deadlines import PaymentDeadlines
 from tallygate.streaming.files import FileIngest
 from tallygate.streaming.job import StreamJob
@@ -19,8 +23,12 @@ from tallygate.streaming.payments import ClosedRevenue, LiveRevenue, OrphanAlert
 from tallygate.streaming.replay import replay, split_in_waves
 
 
-def _feed(job: StreamJob, folder: str, *tables: str) -> None:
-    replay(job, read_inputs(job.spark, folder, *tables), scratch_path(job.spark, "landing"))
+def _feed(job: StreamJob, folder: str, waves: int, *tables: str) -> None:
+    spark = job.spark
+    if waves == 1:
+        job.catch_up(*(stream_input(spark, folder, table) for table in tables))
+    else:
+        replay(job, read_inputs(spark, folder, *tables), scratch_path(spark, "landing"), waves)
 
 
 def stream_file_ingest(spark: SparkSession, folder: str, waves: int = 2) -> DataFrame:
@@ -43,61 +51,63 @@ def stream_file_ingest(spark: SparkSession, folder: str, waves: int = 2) -> Data
     return archive.restored_datasets(lines).join(files, "dataset").drop("dataset")
 
 
-def stream_payment_intake(spark: SparkSession, folder: str) -> DataFrame:
+def stream_payment_intake(spark: SparkSession, folder: str, waves: int = 1) -> DataFrame:
     """Validate and type a payment stream, accepting redeliveries once and diverting bad rows."""
     job = PaymentIntake(spark, scratch_path(spark, "intake"))
-    _feed(job, folder, "payments_raw")
+    _feed(job, folder, waves, "payments_raw")
     return job.accepted.read()
 
 
-def stream_latest_orders(spark: SparkSession, folder: str) -> DataFrame:
+def stream_latest_orders(spark: SparkSession, folder: str, waves: int = 3) -> DataFrame:
     """Keep the staging orders current from a stream of late and repeated versions."""
     job = LiveOrders(spark, scratch_path(spark, "orders"))
-    _feed(job, folder, "orders_raw")
+    _feed(job, folder, waves, "orders_raw")
     return job.orders.read().drop("first_loaded_ts")
 
 
-def stream_revenue_mart(spark: SparkSession, folder: str) -> DataFrame:
+def stream_revenue_mart(spark: SparkSession, folder: str, waves: int = 3) -> DataFrame:
     """Keep daily gross revenue current, correcting old days when their payments come late."""
     job = LiveRevenue(spark, scratch_path(spark, "revenue"))
-    _feed(job, folder, "payments_raw")
+    _feed(job, folder, waves, "payments_raw")
     return job.mart.read()
 
 
-def stream_daily_recon(spark: SparkSession, folder: str) -> DataFrame:
+def stream_daily_recon(spark: SparkSession, folder: str, waves: int = 1) -> DataFrame:
     """Keep the daily metrics current as orders change and payments arrive."""
     job = LiveReconciliation(spark, scratch_path(spark, "reconciliation"))
-    _feed(job, folder, "orders_raw", "payments_raw")
+    _feed(job, folder, waves, "orders_raw", "payments_raw")
     return job.summary.read()
 
 
-def stream_orphan_alerts(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+def stream_orphan_alerts(
+    spark: SparkSession, folder: str, waves: int = 1, as_of: datetime = AS_OF
+) -> DataFrame:
     """Raise an alert for each PAID payment that streams in and matches no staged order."""
     orders = staging.clean_orders(read_input(spark, folder, "orders_raw"))
     order_ids = materialize(orders.select("order_id"))
     exceptions = read_input(spark, folder, "recon_exceptions")
     job = OrphanAlerts(spark, scratch_path(spark, "alerts"), order_ids, exceptions, as_of)
-    _feed(job, folder, "payments_raw")
+    _feed(job, folder, waves, "payments_raw")
     return job.alerts.read().drop("status")
 
 
-def stream_payment_deadline(spark: SparkSession, folder: str) -> DataFrame:
+def stream_payment_deadline(spark: SparkSession, folder: str, waves: int = 1) -> DataFrame:
     """Match both streams in event time, and alert on PAID orders not paid within a day."""
     job = PaymentDeadlines(spark, scratch_path(spark, "deadlines"))
-    _feed(job, folder, "orders_raw", "payments_raw")
+    _feed(job, folder, waves, "orders_raw", "payments_raw")
     job.close()
     return job.alerts()
 
 
-def stream_check_windows(spark: SparkSession, folder: str) -> DataFrame:
+def stream_check_windows(spark: SparkSession, folder: str, waves: int = 1) -> DataFrame:
     """Count the faults of both incoming feeds over 24-hour windows that start every six hours."""
     job = QualityMonitor(spark, scratch_path(spark, "monitor"))
-    _feed(job, folder, "orders_raw", "payments_raw")
+    _feed(job, folder, waves, "orders_raw", "payments_raw")
     return job.windows.read()
 
 
-def stream_late_payments(spark: SparkSession, folder: str) -> DataFrame:
+def stream_late_payments(spark: SparkSession, folder: str, waves: int = 2) -> DataFrame:
     """Close each revenue day after 48 hours, and book what comes later as adjustments."""
     job = ClosedRevenue(spark, scratch_path(spark, "closing"))
-    _feed(job, folder, "payments_raw")
+    _feed(job, folder, waves, "payments_raw")
     return job.days.read()

@@ -10,9 +10,6 @@ PAYMENTS_RAW = """
 
 FEED_LINES = "file_id bigint, line_no bigint, data_dir string, feed string, line_text string"
 
-ORDERS_CLEAN = """
-    order_id string, customer_id string, order_ts timestamp, status string, amount decimal(18,2)"""
-
 PAYMENTS_CLEAN = """
     payment_id string, order_id string, paid_ts timestamp, status string, amount decimal(18,2)"""
 

@@ -41,4 +41,4 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(filesystem.escape_glob(path))

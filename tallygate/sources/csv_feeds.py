@@ -117,7 +117,7 @@ def find_feeds(spark: SparkSession, folders: Sequence[str]) -> list[FeedPath]:
         for dataset_no, folder in enumerate(folders)
         for name in filesystem.children(spark, folder)
         if (entry := re.fullmatch(FEED_ENTRY, name))
-        and filesystem.children(spark, f"{folder}/{name}")
+        and filesystem.has_content(spark, f"{folder}/{name}")
     ]
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallygate import schemas
+from tallygate import filesystem, schemas
 
 INPUT_SCHEMAS = {
     "orders_raw": schemas.ORDERS_RAW,
@@ -18,6 +18,9 @@ INPUT_SCHEMAS = {
     "past_mismatches": schemas.ROW_MISMATCHES,
 }
 
+# A backlog is worked off in batches of this size, so that a restart repeats little.
+MAX_BATCH_BYTES = 2**40
+
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the gate's tables under its fixed schema, or any other under the schema it has."""
@@ -28,3 +31,13 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_inputs(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     """Several tables of a folder, in the order named."""
     return [read_input(spark, folder, name) for name in names]
+
+
+def stream_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One of the gate's tables as a stream of its files, those added later included."""
+    path = f"{folder}/{name}.parquet"
+    if filesystem.is_file(spark, path):
+        # Spark streams a folder or a pattern, but not a file.
+        path = f"{folder}/{{{name}}}.parquet"
+    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
+    return reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(path)

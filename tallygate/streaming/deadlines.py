@@ -2,15 +2,15 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygate.functions.times import DAY, period_number, shifted
-from tallygate.operators.intervals import window_links
+from tallygate.operators.joins import skew_join
 from tallygate.operators.reshape import stack, union_all
 from tallygate.plans import staging
 from tallygate.rules import ORDERS, PAID, PAYMENTS
-from tallygate.session import cached
+from tallygate.session import concurrently
 from tallygate.sources.table import Table
 from tallygate.streaming.job import StreamClock, StreamJob
 
@@ -26,12 +26,16 @@ class PaymentDeadlines(StreamJob):
     versions that were unpaid on arrival, and each order's first and last payment per period.
     """
 
+    is_stateful = False
+
     def __init__(self, spark: SparkSession, folder: str, deadline: timedelta = DAY) -> None:
         super().__init__(spark, folder)
         self.deadline = deadline
         self.clock = StreamClock(spark, f"{folder}/clock")
         self.payment_times = Table(
-            spark, f"{folder}/payment_times", "order_id string, ts timestamp"
+            spark,
+            f"{folder}/payment_times",
+            "order_id string, period bigint, first_ts timestamp, last_ts timestamp",
         )
         self.watches = Table(
             spark,
@@ -52,14 +56,19 @@ class PaymentDeadlines(StreamJob):
         return stack("is_order", sides)
 
     def commit(self, batch: DataFrame, tag: str) -> None:
-        self.clock.advance(batch, tag)
-        self.payment_times.append(self._extremes(batch.where(~F.col("is_order"))), tag)
-        watched = union_all([self._unsettled(), batch.where("is_order").select("order_id", "ts")])
-        payments = self.payment_times.read().join(
-            watched.select("order_id").distinct(), "order_id", "left_semi"
+        payment_times = (
+            batch.where(~F.col("is_order"))
+            .groupBy("order_id", self._period())
+            .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
         )
-        with cached(stack("is_order", {True: watched, False: payments})) as events:
-            self.watches.upsert(self._changed_watches(events), tag)
+        concurrently(
+            self.spark,
+            lambda: self.clock.advance(batch, tag),
+            lambda: self.payment_times.append(payment_times, tag),
+        )
+        unsettled = self.watches.read().where(F.col("state") != SETTLED)
+        watched = union_all([unsettled, batch.where("is_order").select("order_id", "ts")])
+        self.watches.upsert(self._changes(watched.select("*", self._period())), tag)
 
     def close(self) -> None:
         """Decide the versions that are still waiting, for when no more input will come."""
@@ -72,25 +81,39 @@ class PaymentDeadlines(StreamJob):
         deadline_ts = shifted("ts", self.deadline).alias("deadline_ts")
         return overdue.select("order_id", F.col("ts").alias("order_ts"), deadline_ts)
 
-    def _unsettled(self) -> DataFrame:
-        return self.watches.read().where(F.col("state") != SETTLED)
+    def _period(self) -> Column:
+        return period_number("ts", self.deadline).alias("period")
+
+    def _nearest_payments(self, watched: DataFrame) -> DataFrame:
+        """Per watched order and period, its `last_ts` of payment and the `next_ts` after it.
 
-    def _extremes(self, payments: DataFrame) -> DataFrame:
-        """A span as long as a period holds a payment of it only if it holds its first or last."""
+        A period is as long as the deadline. So if any payment is in time for a version, then so is
+        the last one in the version's own period, or else the first one in the next.
+        """
+        order_ids = watched.select("order_id").distinct()
+        is_own = F.col("periods_back") == 0
         return (
-            payments.groupBy("order_id", period_number("ts", self.deadline))
-            .agg(F.array_distinct(F.array(F.min("ts"), F.max("ts"))).alias("extremes"))
-            .select("order_id", F.explode("extremes").alias("ts"))
+            self.payment_times.read()
+            .join(order_ids, "order_id", "left_semi")
+            .withColumn("periods_back", F.explode(F.lit([0, 1])))
+            .groupBy("order_id", (F.col("period") - F.col("periods_back")).alias("period"))
+            .agg(
+                F.max(F.when(is_own, F.col("last_ts"))).alias("last_ts"),
+                F.min(F.when(~is_own, F.col("first_ts"))).alias("next_ts"),
+            )
         )
 
-    def _changed_watches(self, events: DataFrame) -> DataFrame:
-        is_past_due = (shifted("ts", self.deadline) < self.clock.now()) | (F.col("was") == OVERDUE)
+    def _changes(self, watched: DataFrame) -> DataFrame:
+        """The versions whose state changes. Those that arrive already paid are never stored."""
+        due = shifted("ts", self.deadline)
+        is_paid = ((F.col("last_ts") >= F.col("ts")) | (F.col("next_ts") <= due)).eqNullSafe(True)
+        is_past_due = (due < self.clock.now()) | (F.col("was") == OVERDUE)
         state = F.when(F.col("is_paid"), SETTLED).when(is_past_due, OVERDUE).otherwise(WAITING)
         return (
-            window_links(events, ["order_id"], F.col("is_order"), self.deadline)
-            .where("is_order")
+            skew_join(watched, self._nearest_payments(watched), ["order_id", "period"], "left")
+            .where(~is_paid | F.isnotnull("state"))
             .groupBy("order_id", "ts")
-            .agg(F.bool_or("is_linked").alias("is_paid"), F.max("state").alias("was"))
+            .agg(F.bool_or(is_paid).alias("is_paid"), F.max("state").alias("was"))
             .withColumn("state", state)
-            .where(F.col("state") != F.coalesce("was", F.lit(SETTLED)))
+            .where(~F.col("state").eqNullSafe(F.col("was")))
         )

@@ -19,6 +19,8 @@ class FileIngest(StreamJob):
     Files must appear whole, by a rename or an upload, because each is read only once.
     """
 
+    is_stateful = False
+
     def __init__(self, spark: SparkSession, folder: str, landing: str) -> None:
         super().__init__(spark, folder)
         self.landing = landing

@@ -45,6 +45,9 @@ class StreamJob(ABC):
     was cut short; its writes are tagged with its id, so those that had got through are skipped.
     """
 
+    # Whether `plan` keeps state in Spark's state store.
+    is_stateful = True
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.checkpoint = f"{folder}/checkpoint"
@@ -73,10 +76,15 @@ class StreamJob(ABC):
         self.start(*sources, availableNow=True).awaitTermination()
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        tag = f"batch_{batch_id}"
+        if not self.is_stateful:
+            self.commit(batch, tag)
+            return
+        # State must advance exactly once, and does so only if all of the batch is computed. That
+        # holds also if the batch is written several times, or if every write is skipped.
         with cached(batch):
-            # State advances only if all of the batch is computed, even when every write is skipped.
             batch.count()
-            self.commit(batch, f"batch_{batch_id}")
+            self.commit(batch, tag)
 
 
 class StreamClock:

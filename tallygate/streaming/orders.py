@@ -18,6 +18,8 @@ from tallygate.streaming.payments import first_deliveries
 class LiveOrders(StreamJob):
     """Keeps the latest version of every order in `orders`."""
 
+    is_stateful = False
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.orders = LatestOrders(spark, f"{folder}/orders")

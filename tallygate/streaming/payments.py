@@ -13,10 +13,11 @@ from tallygate import schemas
 from tallygate.functions.money import TOTAL, total
 from tallygate.functions.times import DAY, calendar_day, day_start, shifted
 from tallygate.jobs.incremental import DailyTotals
+from tallygate.operators.joins import hot_keys
 from tallygate.operators.reshape import one_side, side_by_side
 from tallygate.plans import staging
 from tallygate.plans.ledger import Ledger, paid
-from tallygate.plans.reconcile import as_mismatches, suppress
+from tallygate.plans.reconcile import MISMATCH_KEY, as_mismatches, suppress
 from tallygate.plans.revenue import daily_revenue
 from tallygate.rules import PAYMENTS
 from tallygate.sources.table import Table
@@ -145,4 +146,6 @@ class OrphanAlerts(StreamJob):
 
     def commit(self, batch: DataFrame, tag: str) -> None:
         orphans = as_mismatches(Ledger(self.orders, batch).orphans())
-        self.alerts.append(suppress(orphans, self.exceptions, self.as_of or datetime.now(UTC)), tag)
+        hot = hot_keys(as_mismatches(batch), MISMATCH_KEY)
+        as_of = self.as_of or datetime.now(UTC)
+        self.alerts.append(suppress(orphans, self.exceptions, as_of, hot), tag)

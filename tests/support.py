@@ -1,6 +1,7 @@
 """Building small inputs, and comparing results with what DuckDB or plain Python computes."""
 
-from collections import Counter, namedtuple
+from collections import Counter, defaultdict, namedtuple
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
@@ -14,6 +15,8 @@ from tallygate.session import local_rows
 ORDER_HEADER = "order_id,customer_id,order_ts,status,amount"
 PAYMENT_HEADER = "payment_id,order_id,paid_ts,status,amount"
 
+Result = namedtuple("Result", ["rows", "plan"])
+
 
 def at(text):
     """The instant that ISO text without an offset names in UTC."""
@@ -51,6 +54,25 @@ def rows(frame, *columns):
     return _records(table.column_names, zip(*table.to_pydict().values(), strict=True))
 
 
+@contextmanager
+def started(queries, *arguments):
+    """Start queries side by side, since one alone is too small to fill the cores.
+
+    Gives a function that waits for one of them and returns its result.
+    """
+    pool = ThreadPoolExecutor(5)
+    futures = {query: pool.submit(_computed, query, *arguments) for query in queries}
+    try:
+        yield lambda query: futures[query].result()
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def _computed(query, *arguments):
+    frame = query(*arguments)
+    return Result(rows(frame), plan_of(frame))
+
+
 def duck(folder, sql):
     """The rows that DuckDB gives for SQL on a folder's tables."""
     with duckdb.connect() as connection:
@@ -79,6 +101,23 @@ def assert_same(actual, expected):
     assert not (surplus or missing), f"surplus {list(surplus)[:3]}, missing {list(missing)[:3]}"
 
 
+def merged(groups):
+    """The sets that are left when all sets that share a member are joined."""
+    set_of = {}
+    for group in groups:
+        union = frozenset(group).union(*(set_of.get(member, ()) for member in group))
+        set_of.update(dict.fromkeys(union, union))
+    return set(set_of.values())
+
+
+def grouped(pairs):
+    """The sets of second values that share a first value."""
+    groups = defaultdict(set)
+    for key, member in pairs:
+        groups[key].add(member)
+    return [frozenset(group) for group in groups.values()]
+
+
 @contextmanager
 def setting(spark, name, value):
     """Change a session setting for the length of a block."""

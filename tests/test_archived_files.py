@@ -11,7 +11,7 @@ import pytest
 from tallygate.queries import files, streams
 from tallygate.rules import FEEDS
 from tests import tangled
-from tests.support import assert_same, duck, rows, stated
+from tests.support import assert_same, duck, started, stated
 
 COLUMNS = {feed.name: feed.columns for feed in FEEDS}
 TIME = r"\d{4}-\d\d-\d\d[T ](?!24)\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-](0\d|1[0-5]):[0-5]\d)?"
@@ -78,19 +78,33 @@ def sound_datasets(archive, folder, tmp_path_factory):
     return folders
 
 
-def test_load_errors(spark, folder, archive):
+@pytest.fixture(scope="module")
+def result_of(spark, folder):
+    queries = [
+        files.gated_run,
+        files.files_to_findings,
+        files.files_to_revenue_mart,
+        files.load_raw_layer,
+        files.load_errors,
+        streams.stream_file_ingest,
+    ]
+    with started(queries, spark, folder) as result_of:
+        yield result_of
+
+
+def test_load_errors(result_of, archive):
     expected = [(*line[:4], reason, line.line_text) for line, reason in archive.errors]
-    assert_same(rows(files.load_errors(spark, folder)), expected)
+    assert_same(result_of(files.load_errors).rows, expected)
 
 
-def test_load_raw_layer(spark, folder, archive):
+def test_load_raw_layer(result_of, archive):
     loadable = archive.loadable()
     records = [(line.data_dir, line.feed, *record) for line, record in archive.records]
     expected = [record for record in records if record[0] in loadable]
-    assert_same(rows(files.load_raw_layer(spark, folder)), expected)
+    assert_same(result_of(files.load_raw_layer).rows, expected)
 
 
-def test_stream_file_ingest(spark, folder, archive):
+def test_stream_file_ingest(result_of, archive):
     rejected = Counter(archive.file_of(line) for line, _ in archive.errors)
     times = defaultdict(list, {file: [] for file in rejected})
     for line, record in archive.records:
@@ -101,22 +115,22 @@ def test_stream_file_ingest(spark, folder, archive):
         return (*file, len(own), rejected[file], min(known), max(known))
 
     expected = [summary(*item) for item in times.items()]
-    assert_same(rows(streams.stream_file_ingest(spark, folder)), expected)
+    assert_same(result_of(streams.stream_file_ingest).rows, expected)
 
 
-def test_gated_run(spark, folder, archive, sound_datasets):
+def test_gated_run(result_of, archive, sound_datasets):
     expected = dict.fromkeys(archive.feeds, ("ERROR", None, None, None, None, None, 2))
     for name, own in sound_datasets.items():
         (verdict,) = stated(own, "quarantine_run")
         expected[name] = (*verdict[:6], int(verdict.status == "FAIL"))
 
-    runs = rows(files.gated_run(spark, folder))
+    runs = result_of(files.gated_run).rows
     assert {run.data_dir: run[2:9] for run in runs} == expected
     assert len({run.run_id for run in runs}) == len(expected)
     assert all((run.error_message is not None) == (run.status == "ERROR") for run in runs)
 
 
-def test_files_to_findings(spark, folder, sound_datasets):
+def test_files_to_findings(result_of, sound_datasets):
     def findings(own):
         for name, passed, details in stated(own, "check_suite"):
             yield ("test", name, "", passed, details, None, None)
@@ -126,14 +140,14 @@ def test_files_to_findings(spark, folder, sound_datasets):
             yield ("metric", name, str(day), passed, None, a, b)
 
     expected = [(name, *row) for name, own in sound_datasets.items() for row in findings(own)]
-    assert_same(rows(files.files_to_findings(spark, folder)), expected)
+    assert_same(result_of(files.files_to_findings).rows, expected)
 
 
-def test_files_to_revenue_mart(spark, folder, sound_datasets):
+def test_files_to_revenue_mart(result_of, sound_datasets):
     expected = [
         (name, *day, verdict.status)
         for name, own in sound_datasets.items()
         for verdict in stated(own, "quarantine_run")
         for day in stated(own, "revenue_mart")
     ]
-    assert_same(rows(files.files_to_revenue_mart(spark, folder)), expected)
+    assert_same(result_of(files.files_to_revenue_mart).rows, expected)

@@ -9,7 +9,21 @@ from tallygate.functions.times import SECOND
 from tallygate.operators import sketches
 from tallygate.queries import estimates
 from tallygate.rules import FEEDS
-from tests.support import duck, rows, stated
+from tests.support import duck, rows, started, stated
+
+
+@pytest.fixture(scope="module")
+def result_of(spark, folder):
+    queries = [
+        estimates.approx_distinct_keys,
+        estimates.approx_amount_quantiles,
+        estimates.approx_payment_lag,
+        estimates.approx_hot_keys,
+        estimates.approx_key_overlap,
+        estimates.approx_orphan_screen,
+    ]
+    with started(queries, spark, folder) as result_of:
+        yield result_of
 
 
 def id_values(folder):
@@ -35,62 +49,62 @@ def assert_percentiles(found, groups, percentiles):
         assert sum(other <= value for other in values) >= percentile / 100 * count - slack
 
 
-def test_distinct_keys(spark, folder):
+def test_distinct_keys(result_of, folder):
     groups = defaultdict(list)
     for feed, column, month, value in id_values(folder):
         for period in (month, "all") if value else ():
             groups[feed, column, period].append(value)
 
-    found = {row[:3]: row[3:] for row in rows(estimates.approx_distinct_keys(spark, folder))}
+    found = {row[:3]: row[3:] for row in result_of(estimates.approx_distinct_keys).rows}
     assert found == {
         group: (len(values), pytest.approx(len(set(values)), rel=0.05, abs=3))
         for group, values in groups.items()
     }
 
 
-def test_amount_quantiles(spark, folder):
+def test_amount_quantiles(result_of, folder):
     groups = defaultdict(list)
     for feed in FEEDS:
         for row in stated(folder, f"paid_{feed.name}"):
             groups[feed.name, row.day.replace(day=1)].append(row.amount)
-    found = rows(estimates.approx_amount_quantiles(spark, folder))
+    found = result_of(estimates.approx_amount_quantiles).rows
     assert_percentiles(found, groups, (1, 25, 50, 75, 99))
 
 
-def test_payment_lag(spark, folder):
+def test_payment_lag(result_of, folder):
     ordered = {order.order_id: order.order_ts for order in stated(folder, "paid_orders")}
     groups = defaultdict(list)
     for payment in stated(folder, "paid_payments"):
         if payment.order_id in ordered:
             lag = (payment.paid_ts - ordered[payment.order_id]) // SECOND
             groups[(payment.day.replace(day=1),)].append(lag)
-    assert_percentiles(rows(estimates.approx_payment_lag(spark, folder)), groups, (50, 90, 99))
+    assert_percentiles(result_of(estimates.approx_payment_lag).rows, groups, (50, 90, 99))
 
 
-def test_hot_keys(spark, folder):
+def test_hot_keys(result_of, folder):
     values = id_values(folder)
     sizes = Counter(row[:2] for row in values)
     counts = Counter((feed, column, value) for feed, column, _, value in values)
     frequent = {(*key, n, sizes[key[:2]]) for key, n in counts.items() if n * 200 >= sizes[key[:2]]}
-    assert sorted(rows(estimates.approx_hot_keys(spark, folder))) == sorted(frequent)
+    assert sorted(result_of(estimates.approx_hot_keys).rows) == sorted(frequent)
 
 
-def test_key_overlap(spark, folder):
+def test_key_overlap(result_of, folder):
     sql = "SELECT order_id FROM {}_raw WHERE order_id <> ''"
     a, b = (set(duck(folder, sql.format(feed.name))) for feed in FEEDS)
     sizes = tuple(map(len, (a, b, a & b, a - b, b - a)))
-    (found,) = rows(estimates.approx_key_overlap(spark, folder))
+    (found,) = result_of(estimates.approx_key_overlap).rows
     assert tuple(found) == pytest.approx(sizes, rel=0.03, abs=2)
 
 
-def test_orphan_screen(spark, folder):
+def test_orphan_screen(result_of, folder):
     exact = """
         SELECT order_id, count(*), min(payment_id)
         FROM payments_raw ANTI JOIN orders_raw USING (order_id)
         WHERE payment_id <> '' AND order_id <> '' AND upper(status) = 'PAID'
         GROUP BY order_id"""
     orphans = set(duck(folder, exact))
-    found = set(rows(estimates.approx_orphan_screen(spark, folder)))
+    found = set(result_of(estimates.approx_orphan_screen).rows)
     assert found <= orphans
     assert len(orphans - found) <= max(3, 0.05 * len(orphans))
 

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallygate.operators import joins, ordered
+from tallygate.operators.keys import flag_repeats
 from tests.support import assert_same, plan_of, rows, setting
 
 ROWS, TASKS = 48_000, 12
@@ -62,3 +63,10 @@ def test_a_lookup_is_broadcast_only_if_it_fits(spark, skewed):
 def test_a_scan_spreads_a_large_group(skewed, keys):
     scanned = ordered.scan(skewed, keys, ["id"], place=ordered.running_count())
     assert largest_task(scanned.where(F.col("place") > 0)) < 2 * FAIR_SHARE
+
+
+def test_repeats_are_flagged_without_gathering_the_hot_key(skewed):
+    key = F.when(F.col("id") % 3 == 0, -1).when(F.col("id") < 3, 0).otherwise(F.col("id"))
+    flagged = flag_repeats(skewed.withColumn("k", key), ["k"]).where("is_repeated")
+    assert sorted(row.id for row in rows(flagged)) == sorted([1, 2, *range(0, ROWS, 3)])
+    assert largest_task(flagged) < 2 * FAIR_SHARE

@@ -1,7 +1,6 @@
 """Clearing open items, against a look at every pair in plain Python."""
 
 import random
-from collections import defaultdict
 from datetime import timedelta
 from decimal import Decimal
 from itertools import product
@@ -15,24 +14,18 @@ from tallygate.plans import settlements
 from tallygate.plans.matching import OpenItems
 from tallygate.queries import matching
 from tallygate.session import local_rows
-from tests.support import assert_same, at, rows, stated
+from tests.support import assert_same, at, grouped, merged, rows, started, stated
 
 
-def merged(groups):
-    """The sets that are left when all sets that share a member are joined."""
-    set_of = {}
-    for group in groups:
-        union = frozenset(group).union(*(set_of.get(member, ()) for member in group))
-        set_of.update(dict.fromkeys(union, union))
-    return set(set_of.values())
-
-
-def grouped(pairs):
-    """The sets of second values that share a first value."""
-    groups = defaultdict(set)
-    for key, member in pairs:
-        groups[key].add(member)
-    return [frozenset(group) for group in groups.values()]
+@pytest.fixture(scope="module")
+def result_of(spark, folder):
+    queries = [
+        matching.match_orphans_one_to_one,
+        matching.open_item_cases,
+        matching.match_many_to_many,
+    ]
+    with started(queries, spark, folder) as result_of:
+        yield result_of
 
 
 def candidates(folder):
@@ -46,17 +39,17 @@ def candidates(folder):
     )
 
 
-def test_one_to_one_matches_are_the_greedy_ones(spark, folder):
+def test_one_to_one_matches_are_the_greedy_ones(result_of, folder):
     expected, payments, orders = [], set(), set()
     for gap, payment, order, amount in candidates(folder):
         if payment not in payments and order not in orders:
             payments.add(payment)
             orders.add(order)
             expected.append((payment, order, amount, gap // SECOND))
-    assert_same(rows(matching.match_orphans_one_to_one(spark, folder)), expected)
+    assert_same(result_of(matching.match_orphans_one_to_one).rows, expected)
 
 
-def test_cases_are_the_items_that_chains_of_links_connect(spark, folder):
+def test_cases_are_the_items_that_chains_of_links_connect(result_of, folder):
     items = {f"payment:{row.payment_id}": row for row in stated(folder, "orphan_payments")}
     items |= {f"order:{row.order_id}": row for row in stated(folder, "unpaid_orders")}
     by_time = [{f"payment:{pair[1]}", f"order:{pair[2]}"} for pair in candidates(folder)]
@@ -70,7 +63,7 @@ def test_cases_are_the_items_that_chains_of_links_connect(spark, folder):
         for case in merged(by_id + by_time)
         for name in case
     ]
-    assert_same(rows(matching.open_item_cases(spark, folder)), expected)
+    assert_same(result_of(matching.open_item_cases).rows, expected)
 
 
 def test_components_follow_long_chains_and_large_groups(spark):
@@ -126,6 +119,7 @@ def test_settlements_take_what_simpler_matches_leave(spark):
         ("A5", "cy", 301, 13),
         ("A6", "di", 600, 17),
         ("A7", "ed", 601, 19),
+        ("A8", "ann", 1430, 64),
     ]
     payments = [
         ("B1", "INV-1", 5, 50),
@@ -134,16 +128,18 @@ def test_settlements_take_what_simpler_matches_leave(spark):
         ("B4", "Y", 310, 20),
         ("B5", "Z", 311, 4),
         ("B6", "W", 700, 36),
+        ("B7", "V", 1435, 32),
+        ("B8", "V", 9000, 32),
     ]
     assert settle(spark, orders, payments) == [
-        ("bundle", "A1", "A2", "B1", "B2"),
+        ("customer_day", "A1", "A2", "B1", "B2"),
+        ("instalments", "A8", "B7", "B8"),
         ("stretch", "A4", "A5", "B4", "B5"),
     ]
 
 
-@pytest.mark.parametrize("folder", ["tangled", "empty"], indirect=True)
-def test_settlements_balance_and_use_each_item_once(spark, folder):
-    found = rows(matching.match_many_to_many(spark, folder))
+def test_settlements_balance_and_use_each_item_once(result_of):
+    found = result_of(matching.match_many_to_many).rows
     assert len({(row.item_type, row.item_id) for row in found}) == len(found)
     for members in grouped((row.settlement_id, row) for row in found):
         due = [row.amount for row in members if row.item_type == "order"]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallygate.functions.times import HOUR
 from tallygate.operators import intervals, ordered
 from tallygate.session import local_rows
-from tests.support import assert_same, at, rows, setting
+from tests.support import assert_same, at, grouped, merged, rows, setting
 
 EVENT = "k string, id int, ts timestamp"
 
@@ -43,6 +43,7 @@ def test_a_scan_equals_a_window_however_groups_are_cut(spark, keys, blocks):
         F.row_number().over(in_order),
         F.last(rare, True).over(in_order.rowsBetween(Window.unboundedPreceding, -1)),
         F.lead("n").over(in_order),
+        F.min(rare).over(in_order.rowsBetween(0, Window.unboundedFollowing)),
         F.bool_or(rare.isNotNull()).over(group),
     )
     with setting(spark, "spark.sql.shuffle.partitions", blocks):
@@ -54,6 +55,7 @@ def test_a_scan_equals_a_window_however_groups_are_cut(spark, keys, blocks):
             place=ordered.running_count(),
             last_rare=ordered.previous(rare),
             next_n=ordered.following("n"),
+            least_rare=ordered.least_from_here(rare),
             has_rare=ordered.any_in_group(rare.isNotNull()),
         )
         assert_same(rows(scanned), rows(expected))
@@ -119,16 +121,16 @@ def test_interval_join_finds_every_point_in_every_interval(spark):
     assert_same(rows(joined), [(*pair, per_span[pair[1]], per_point[pair[2]]) for pair in pairs])
 
 
-def test_window_links_mark_exactly_the_events_with_a_partner(spark):
+def test_chains_hold_exactly_the_events_that_partners_connect(spark):
     events = crowded_events(8, 120)
-    partnered = {
-        event[1]
+    partners = [
+        {a[1], b[1]}
         for a, b in product(events, events)
-        if a[0] == b[0] and a[1] < 60 <= b[1] and a[2] <= b[2] <= a[2] + HOUR
-        for event in (a, b)
-    }
-    links = intervals.window_links(local_rows(spark, events, EVENT), ["k"], F.col("id") < 60, HOUR)
-    assert {link.id for link in rows(links) if link.is_linked} == partnered
+        if a == b or (a[0] == b[0] and a[1] < 60 <= b[1] and a[2] <= b[2] <= a[2] + HOUR)
+    ]
+    timeline = local_rows(spark, events, EVENT)
+    chained = rows(intervals.number_chains(timeline, ["k"], F.col("id") < 60, HOUR))
+    assert set(grouped(((row.k, row.chain), row.id) for row in chained)) == merged(partners)
 
 
 def test_a_range_longer_than_a_chunk_is_expanded_whole(spark):

@@ -1,12 +1,10 @@
 """Every query that has a SQL statement returns what DuckDB returns for it."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from tallygate.queries.catalog import all_queries
 from tallygate.queries.sql import has_statement
-from tests.support import assert_same, plan_of, rows, stated
+from tests.support import assert_same, started, stated
 
 QUERIES = {name: query for name, query in all_queries().items() if has_statement(name)}
 
@@ -17,24 +15,16 @@ UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython",
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark, folder):
-    """The rows and plan of each selected query. They run side by side, being too small to fill
-    the cores one at a time."""
-
-    def run(name):
-        result = QUERIES[name](spark, folder)
-        return rows(result), plan_of(result)
-
-    tests = [item for item in request.session.items if item.module is request.module]
-    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
-    pool = ThreadPoolExecutor(5)
-    yield {name: pool.submit(run, name) for name in names}
-    pool.shutdown(cancel_futures=True)
+def result_of(request, spark, folder):
+    selected = [item for item in request.session.items if item.module is request.module]
+    queries = dict.fromkeys(QUERIES[test.callspec.params["name"]] for test in selected)
+    with started(queries, spark, folder) as result_of:
+        yield result_of
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_equals_its_statement(outcomes, folder, name):
-    actual, plan = outcomes[name].result()
+def test_query_equals_its_statement(result_of, folder, empty_folder, name):
+    actual, plan = result_of(QUERIES[name])
     expected = stated(folder, name)
 
     assert len(actual) == len(expected)
@@ -43,5 +33,5 @@ def test_query_equals_its_statement(outcomes, folder, name):
         assert set(actual[0]._fields) - UNSTATED_COLUMNS.get(name, set()) == set(columns)
         assert_same([[getattr(row, column) for column in columns] for row in actual], expected)
     else:
-        assert "empty" in folder, "the tables give this query nothing to find"
+        assert folder == empty_folder, "the tables give this query nothing to find"
     assert not [step for step in UNSCALABLE_STEPS if step in plan]

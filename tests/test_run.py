@@ -157,7 +157,7 @@ def test_only_a_completed_run_replaces_the_tables(warehouse, tmp_path, monkeypat
         return rows(run_files(warehouse, {"shop": folder}))[0]
 
     def run_until(error):
-        def finish(_):
+        def finish(*_):
             raise error
 
         with monkeypatch.context() as patch:

@@ -70,6 +70,20 @@ def test_streamed_orders_end_up_as_the_clean_orders(spark, folder):
     assert_same(rows(streams.stream_latest_orders(spark, folder)), stated(folder, "clean_orders"))
 
 
+def test_restarts_and_batch_boundaries_change_no_result(spark, tangled_folder):
+    queries = [
+        streams.stream_payment_intake,
+        streams.stream_daily_recon,
+        streams.stream_orphan_alerts,
+        streams.stream_payment_deadline,
+        streams.stream_check_windows,
+    ]
+    waves = 3
+    with started(queries, spark, tangled_folder, waves) as result_of:
+        for query in queries:
+            assert_same(result_of(query).rows, stated(tangled_folder, query.__name__))
+
+
 def test_a_faulty_newer_version_withdraws_an_order_for_good(spark, tmp_path):
     landing = Landing(spark, tmp_path, LiveOrders, schemas.ORDERS_RAW)
     assert landing.deliver([record("A1", "ann", 1, 1)]).orders.read().count() == 1
@@ -88,6 +102,7 @@ def test_intake_resumes_without_losing_or_doubling(spark, tmp_path, killed_befor
     job = landing.deliver([record("B1", "A1", 1, 9000, "10.00", "paid"), record("B1", "A2", 1, 3)])
     assert_same(rows(job.accepted.read(), "payment_id", "order_id"), [("B1", "A1"), ("B1", "A2")])
     assert rows(job.quarantine.read(), "payment_id", "reason") == [("B2", "null_required")]
+    assert any(tmp_path.rglob("*.changelog")), "the state is not kept in RocksDB"
 
 
 def test_a_moved_order_leaves_its_day_once_despite_a_crash(spark, tmp_path, killed_before_writing):
