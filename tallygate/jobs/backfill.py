@@ -15,7 +15,7 @@ from tallygate.plans.audit import RUN_ORDER, current_runs
 from tallygate.session import concurrently
 
 
-def backfill(
+def backfill_dates(
     warehouse: Warehouse,
     dataset: str,
     orders_raw: DataFrame,

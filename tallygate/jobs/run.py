@@ -1,9 +1,10 @@
 """The gated run: load, clean, check, reconcile, build the mart and record a verdict."""
 
 import logging
+import os
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import partial
 from typing import NamedTuple
@@ -11,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallygate import __version__
 from tallygate.jobs.load import describe_faults, load_failures
 from tallygate.jobs.warehouse import Warehouse, run_id_in
 from tallygate.operators.compare import Tolerance
@@ -28,6 +30,11 @@ logger = logging.getLogger(__name__)
 _BY = ("dataset_no",)
 
 
+def code_version() -> str:
+    """What a run records as its code: the commit under GitHub Actions, else the release."""
+    return os.environ.get("GITHUB_SHA") or f"v{__version__}"
+
+
 @dataclass(frozen=True)
 class RunOptions:
     """How a run judges its data.
@@ -42,7 +49,7 @@ class RunOptions:
     time_zone: str | None = None
     as_of: datetime | None = None
     exceptions: DataFrame | None = None
-    git_sha: str | None = None
+    git_sha: str = field(default_factory=code_version)
 
     def exceptions_for(self, warehouse: Warehouse) -> DataFrame:
         """The exceptions that apply to a run into this warehouse."""

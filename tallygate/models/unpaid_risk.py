@@ -3,13 +3,14 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallygate.functions.times import calendar_day, hour_of_day
+from tallygate.functions.times import hour_of_day
 from tallygate.models import classifier
 from tallygate.operators.joins import skew_join
 from tallygate.plans.ledger import Ledger, paid
 from tallygate.scratch import materialize
 
 FOLDS = 5
+DAY_PARTS = 8
 
 # A customer's own record outweighs the average once more unpaid orders than this were expected.
 PRIOR_UNPAID_ORDERS = 1.0
@@ -22,11 +23,11 @@ def labelled_orders(ledger: Ledger) -> DataFrame:
 
 
 def _features() -> list[Column]:
+    """The date is left out: outages strike single days, which a model would take for a pattern."""
     return [
         F.coalesce("customer_risk", F.lit(0.0)),
         F.log1p(F.abs("amount")),
-        *classifier.one_hot(F.floor(hour_of_day("order_ts") / 2), 12),
-        *classifier.one_hot(F.weekday(calendar_day("order_ts")), 7),
+        *classifier.one_hot(F.floor(hour_of_day("order_ts") * DAY_PARTS / 24), DAY_PARTS),
     ]
 
 

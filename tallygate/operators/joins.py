@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallygate.session import shuffle_partitions
+
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 50
 MAX_BROADCAST_BYTES = 64 * 2**20
@@ -12,17 +14,13 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 _SALT = "_salt"
 
 
-def _partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def frequent_in_sample(rows: DataFrame, value: Column) -> DataFrame:
     """Each `value` that a sample shows to be too frequent for one task.
 
     At most one per shuffle partition is returned, since no more than that many can each exceed a
     partition's fair share.
     """
-    partitions = _partitions(rows)
+    partitions = shuffle_partitions(rows.sparkSession)
     return (
         rows.select(value.alias("value"))
         .sample(SAMPLE_FRACTION, seed=0)
@@ -64,7 +62,8 @@ def skew_join(
     if not hot:
         return large.join(other, list(keys), how)
 
-    salts = F.when(F.xxhash64(*keys).isin(*hot), _partitions(large)).otherwise(1)
+    is_hot = F.xxhash64(*keys).isin(*hot)
+    salts = F.when(is_hot, shuffle_partitions(large.sparkSession)).otherwise(1)
     # Unlike a random salt, the input partition is the same when a lost task is run again.
     salted = large.withColumn(_SALT, F.pmod(F.spark_partition_id(), salts))
     copied = other.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallygate.functions.money import total
 from tallygate.jobs.audit_table import STAGING_COUNTERS
-from tallygate.jobs.backfill import backfill
+from tallygate.jobs.backfill import backfill_dates
 from tallygate.jobs.run import RunBatch, RunOptions, only_dataset, run_tables
 from tallygate.jobs.warehouse import Published, Warehouse
 from tallygate.operators.ordered import top_rows
@@ -151,5 +151,5 @@ def backfill_runs(
 ) -> DataFrame:
     """The verdict that the gate would have given at each period end, on what had arrived."""
     gate = _Gate(spark, folder, as_of=None)
-    verdicts = backfill(gate.warehouse, gate.dataset, *gate.raw, dates, gate.options)
+    verdicts = backfill_dates(gate.warehouse, gate.dataset, *gate.raw, dates, gate.options)
     return verdicts.select("as_of_date", *_VERDICT, "quarantined_count")

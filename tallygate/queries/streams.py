@@ -13,7 +13,7 @@ from tallygate.plans import staging
 from tallygate.queries.common import AS_OF
 from tallygate.scratch import materialize, scratch_path
 from tallygate.sources import archive
-from tallygate.sources.inputs import read_input, read_inputs, stream_input
+from tallygate.sources.inputs import read_input, read_inputs, stream_inputs
 from tallygate.streaming.deadlines import PaymentDeadlines
 from tallygate.streaming.files import FileIngest
 from tallygate.streaming.job import StreamJob
@@ -23,12 +23,12 @@ from tallygate.streaming.payments import ClosedRevenue, LiveRevenue, OrphanAlert
 from tallygate.streaming.replay import replay, split_in_waves
 
 
-def _feed(job: StreamJob, folder: str, waves: int, *tables: str) -> None:
+def _catch_up(job: StreamJob, folder: str, waves: int) -> None:
     spark = job.spark
     if waves == 1:
-        job.catch_up(*(stream_input(spark, folder, table) for table in tables))
+        job.catch_up(*stream_inputs(spark, folder, *job.inputs))
     else:
-        replay(job, read_inputs(spark, folder, *tables), scratch_path(spark, "landing"), waves)
+        replay(job, read_inputs(spark, folder, *job.inputs), scratch_path(spark, "landing"), waves)
 
 
 def stream_file_ingest(spark: SparkSession, folder: str, waves: int = 2) -> DataFrame:
@@ -39,7 +39,7 @@ def stream_file_ingest(spark: SparkSession, folder: str, waves: int = 2) -> Data
         archive.restore_files(lines.where(wave), job.landing)
         job.catch_up()
     files = (
-        job.records()
+        job.result()
         .groupBy("dataset", "feed", archive.restored_file_id("source_file").alias("file_id"))
         .agg(
             F.count_if("loaded").alias("loaded_rows"),
@@ -54,29 +54,29 @@ def stream_file_ingest(spark: SparkSession, folder: str, waves: int = 2) -> Data
 def stream_payment_intake(spark: SparkSession, folder: str, waves: int = 1) -> DataFrame:
     """Validate and type a payment stream, accepting redeliveries once and diverting bad rows."""
     job = PaymentIntake(spark, scratch_path(spark, "intake"))
-    _feed(job, folder, waves, "payments_raw")
-    return job.accepted.read()
+    _catch_up(job, folder, waves)
+    return job.result()
 
 
 def stream_latest_orders(spark: SparkSession, folder: str, waves: int = 3) -> DataFrame:
     """Keep the staging orders current from a stream of late and repeated versions."""
     job = LiveOrders(spark, scratch_path(spark, "orders"))
-    _feed(job, folder, waves, "orders_raw")
-    return job.orders.read().drop("first_loaded_ts")
+    _catch_up(job, folder, waves)
+    return job.result()
 
 
 def stream_revenue_mart(spark: SparkSession, folder: str, waves: int = 3) -> DataFrame:
     """Keep daily gross revenue current, correcting old days when their payments come late."""
     job = LiveRevenue(spark, scratch_path(spark, "revenue"))
-    _feed(job, folder, waves, "payments_raw")
-    return job.mart.read()
+    _catch_up(job, folder, waves)
+    return job.result()
 
 
 def stream_daily_recon(spark: SparkSession, folder: str, waves: int = 1) -> DataFrame:
     """Keep the daily metrics current as orders change and payments arrive."""
     job = LiveReconciliation(spark, scratch_path(spark, "reconciliation"))
-    _feed(job, folder, waves, "orders_raw", "payments_raw")
-    return job.summary.read()
+    _catch_up(job, folder, waves)
+    return job.result()
 
 
 def stream_orphan_alerts(
@@ -87,27 +87,27 @@ def stream_orphan_alerts(
     order_ids = materialize(orders.select("order_id"))
     exceptions = read_input(spark, folder, "recon_exceptions")
     job = OrphanAlerts(spark, scratch_path(spark, "alerts"), order_ids, exceptions, as_of)
-    _feed(job, folder, waves, "payments_raw")
-    return job.alerts.read().drop("status")
+    _catch_up(job, folder, waves)
+    return job.result()
 
 
 def stream_payment_deadline(spark: SparkSession, folder: str, waves: int = 1) -> DataFrame:
     """Match both streams in event time, and alert on PAID orders not paid within a day."""
     job = PaymentDeadlines(spark, scratch_path(spark, "deadlines"))
-    _feed(job, folder, waves, "orders_raw", "payments_raw")
+    _catch_up(job, folder, waves)
     job.close()
-    return job.alerts()
+    return job.result()
 
 
 def stream_check_windows(spark: SparkSession, folder: str, waves: int = 1) -> DataFrame:
     """Count the faults of both incoming feeds over 24-hour windows that start every six hours."""
     job = QualityMonitor(spark, scratch_path(spark, "monitor"))
-    _feed(job, folder, waves, "orders_raw", "payments_raw")
-    return job.windows.read()
+    _catch_up(job, folder, waves)
+    return job.result()
 
 
 def stream_late_payments(spark: SparkSession, folder: str, waves: int = 2) -> DataFrame:
     """Close each revenue day after 48 hours, and book what comes later as adjustments."""
     job = ClosedRevenue(spark, scratch_path(spark, "closing"))
-    _feed(job, folder, waves, "payments_raw")
-    return job.days.read()
+    _catch_up(job, folder, waves)
+    return job.result()

@@ -1,6 +1,8 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
+import atexit
 import functools
+import shutil
 import tempfile
 import uuid
 
@@ -12,6 +14,14 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 CLEAN_UP_SETTING = "spark.cleaner.referenceTracking.cleanCheckpoints"
 
 
+@functools.cache
+def _private_folder() -> str:
+    """A new folder on this machine that goes when the process ends."""
+    folder = tempfile.mkdtemp(prefix="tallygate-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -19,8 +29,7 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallygate-"))
-    return context.getCheckpointDir()
+    return _private_folder()
 
 
 @functools.lru_cache(maxsize=8)

@@ -34,6 +34,11 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("tallygate").config(map=merged).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many parts the session's shuffles divide their rows."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def local_rows(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str) -> DataFrame:
     """A DataFrame of a few parameter rows, which needs no Python worker to be read."""
     struct = StructType.fromDDL(schema)

@@ -1,14 +1,19 @@
 """CSV files that are archived as a table with one row per line (`schemas.FEED_LINES`)."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygate.functions import ColumnOrName
-from tallygate.operators.joins import skew_join
+from tallygate.operators.joins import lookup_join, skew_join
 from tallygate.rules import FEEDS
+from tallygate.session import shuffle_partitions
 from tallygate.sources.csv_feeds import column_positions, parse_records
 
-LINES_PER_FILE = 1_000_000
+MIN_LINES_PER_FILE = 25_000
+MAX_LINES_PER_FILE = 2_000_000
+
+# A header and the name of its file, with room to spare.
+HEADER_BYTES = 2048
 
 _FILE = ["data_dir", "feed", "file_id"]
 
@@ -21,22 +26,38 @@ def _first_line() -> Column:
     return F.min(F.struct("line_no", "line_text"))
 
 
-def restore_files(archive: DataFrame, folder: str, lines_per_file: int = LINES_PER_FILE) -> None:
+def _lines_per_file(spark: SparkSession, line_count: int) -> int:
+    """A quarter of a task's share, so that tasks get about the same although files differ."""
+    share = line_count // shuffle_partitions(spark)
+    return min(max(share // 4, MIN_LINES_PER_FILE), MAX_LINES_PER_FILE)
+
+
+def _in_parts(archive: DataFrame) -> DataFrame:
+    """The lines, with those of a long file dealt out to parts that each get the header."""
+    lines, line_count = _feed_lines(archive), archive.count()
+    limit = _lines_per_file(archive.sparkSession, line_count)
+    long_files = (
+        lines.groupBy(*_FILE)
+        .agg(_first_line().alias("header"), F.ceil(F.count("*") / limit).alias("parts"))
+        .where(F.col("parts") > 1)
+    )
+    is_record = F.col("line_no") > F.col("header.line_no")
+    part = F.when(is_record, F.pmod(F.xxhash64("line_no"), "parts")).otherwise(0)
+    dealt = lookup_join(lines, long_files, _FILE, line_count // limit * HEADER_BYTES, "left")
+    later_parts = F.explode(F.sequence(F.lit(1), F.col("parts") - 1))
+    return dealt.select(*_FILE, part.alias("part"), "line_no", "line_text").unionByName(
+        long_files.select(*_FILE, later_parts.alias("part"), "header.*")
+    )
+
+
+def restore_files(archive: DataFrame, folder: str) -> None:
     """Add the archived files to a folder, laid out as one dataset folder per `data_dir`.
 
-    A long file comes back as several, each with the header, so that no task writes all of it.
+    A long file comes back as several, so that no task writes all of it.
     """
-    lines = _feed_lines(archive).withColumn("part", F.floor(F.col("line_no") / lines_per_file))
-    repeated_headers = (
-        lines.groupBy(*_FILE, "part")
-        .agg(_first_line().alias("first"))
-        .withColumn("header", F.min("first").over(Window.partitionBy(*_FILE)))
-        .where(F.col("first.line_no") != F.col("header.line_no"))
-        .select(*_FILE, "part", "header.*")
-    )
     layout = ["dataset", "feed", "file_id", "part"]
     (
-        lines.unionByName(repeated_headers)
+        _in_parts(archive)
         .withColumn("dataset", F.md5("data_dir"))
         .repartition(*layout)
         .sortWithinPartitions(*layout, "line_no")

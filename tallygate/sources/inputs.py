@@ -33,8 +33,12 @@ def read_inputs(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
     return [read_input(spark, folder, name) for name in names]
 
 
-def stream_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of the gate's tables as a stream of its files, those added later included."""
+def stream_inputs(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+    """Some of the gate's tables as streams of their files, those added later included."""
+    return [_stream_input(spark, folder, name) for name in names]
+
+
+def _stream_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     path = f"{folder}/{name}.parquet"
     if filesystem.is_file(spark, path):
         # Spark streams a folder or a pattern, but not a file.

@@ -26,6 +26,7 @@ class PaymentDeadlines(StreamJob):
     versions that were unpaid on arrival, and each order's first and last payment per period.
     """
 
+    inputs = ("orders_raw", "payments_raw")
     is_stateful = False
 
     def __init__(self, spark: SparkSession, folder: str, deadline: timedelta = DAY) -> None:
@@ -75,7 +76,7 @@ class PaymentDeadlines(StreamJob):
         waiting = self.watches.read().where(F.col("state") == WAITING)
         self.watches.upsert(waiting.withColumn("state", F.lit(OVERDUE)))
 
-    def alerts(self) -> DataFrame:
+    def result(self) -> DataFrame:
         """The overdue order versions."""
         overdue = self.watches.read().where(F.col("state") == OVERDUE)
         deadline_ts = shifted("ts", self.deadline).alias("deadline_ts")

@@ -46,7 +46,7 @@ class FileIngest(StreamJob):
         """The lines set aside, with their place and reason."""
         return csv_feeds.refused_lines(self.lines.read(), ["dataset"])
 
-    def records(self) -> DataFrame:
+    def result(self) -> DataFrame:
         """Every record's file, whether it was `loaded`, and if so its `event_ts`."""
         file = ["dataset", "feed", "source_file"]
         loaded = self.lines.read().where("loaded").select(*file, "loaded", "event_ts")

@@ -45,7 +45,8 @@ class StreamJob(ABC):
     was cut short; its writes are tagged with its id, so those that had got through are skipped.
     """
 
-    # Whether `plan` keeps state in Spark's state store.
+    # The raw tables that `plan` takes, and whether it keeps state in Spark's state store.
+    inputs: tuple[str, ...] = ()
     is_stateful = True
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -60,6 +61,10 @@ class StreamJob(ABC):
     def commit(self, batch: DataFrame, tag: str) -> None:
         """Apply one batch to the job's tables, passing `tag` to every write."""
 
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """The job's main output, as of its last batch."""
+
     def start(self, *sources: DataFrame, **trigger: object) -> StreamingQuery:
         """Start on streaming sources, with a trigger such as `processingTime="1 minute"`."""
         writer = (

@@ -15,6 +15,8 @@ class QualityMonitor(StreamJob):
     Its state is one row per feed and window, small enough that no window ever has to be closed.
     """
 
+    inputs = ("orders_raw", "payments_raw")
+
     def __init__(
         self, spark: SparkSession, folder: str, length: str = "24 hours", slide: str = "6 hours"
     ) -> None:
@@ -44,3 +46,6 @@ class QualityMonitor(StreamJob):
 
     def commit(self, batch: DataFrame, tag: str) -> None:
         self.windows.upsert(batch, tag)
+
+    def result(self) -> DataFrame:
+        return self.windows.read()

@@ -18,6 +18,7 @@ from tallygate.streaming.payments import first_deliveries
 class LiveOrders(StreamJob):
     """Keeps the latest version of every order in `orders`."""
 
+    inputs = ("orders_raw",)
     is_stateful = False
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -30,10 +31,15 @@ class LiveOrders(StreamJob):
     def commit(self, batch: DataFrame, tag: str) -> None:
         self.orders.merge(batch, tag)
 
+    def result(self) -> DataFrame:
+        return self.orders.read().drop("first_loaded_ts")
+
 
 class LiveReconciliation(StreamJob):
     """Keeps the daily metrics in `summary`. A new order version withdraws the old from its day."""
 
+    inputs = ("orders_raw", "payments_raw")
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.orders = LatestOrders(spark, f"{folder}/orders")
@@ -61,3 +67,6 @@ class LiveReconciliation(StreamJob):
         )
         self.totals.add(union_all([payments, orders]), tag)
         self.summary.replace(daily_metrics(self.totals.read()), tag)
+
+    def result(self) -> DataFrame:
+        return self.summary.read()

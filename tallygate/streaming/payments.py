@@ -51,6 +51,8 @@ def first_deliveries(payments_raw: DataFrame) -> DataFrame:
 class PaymentIntake(StreamJob):
     """Appends valid payments to `accepted`, once each, and invalid rows to `quarantine`."""
 
+    inputs = ("payments_raw",)
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.accepted = Table(spark, f"{folder}/accepted", schemas.PAYMENTS_CLEAN)
@@ -66,10 +68,15 @@ class PaymentIntake(StreamJob):
         self.accepted.append(one_side(batch, "accepted"), tag)
         self.quarantine.append(one_side(batch, "invalid"), tag)
 
+    def result(self) -> DataFrame:
+        return self.accepted.read()
+
 
 class LiveRevenue(StreamJob):
     """Keeps daily gross revenue in `mart`. A late payment corrects its own day, however old."""
 
+    inputs = ("payments_raw",)
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.mart = DailyTotals(spark, f"{folder}/fact_revenue_daily", schemas.REVENUE_DAILY)
@@ -80,6 +87,9 @@ class LiveRevenue(StreamJob):
     def commit(self, batch: DataFrame, tag: str) -> None:
         self.mart.add(daily_revenue(batch), tag)
 
+    def result(self) -> DataFrame:
+        return self.mart.read()
+
 
 class ClosedRevenue(StreamJob):
     """Closes each revenue day after a grace period, and books later payments as `adjustments`.
@@ -88,6 +98,8 @@ class ClosedRevenue(StreamJob):
     as arriving no earlier than those before it, so a closed day's on-time figures never change.
     """
 
+    inputs = ("payments_raw",)
+
     def __init__(self, spark: SparkSession, folder: str, grace: timedelta = 2 * DAY) -> None:
         super().__init__(spark, folder)
         self.grace = grace
@@ -120,10 +132,15 @@ class ClosedRevenue(StreamJob):
         self.days.add(changes, tag)
         self.clock.advance(batch, tag)
 
+    def result(self) -> DataFrame:
+        return self.days.read()
+
 
 class OrphanAlerts(StreamJob):
     """Appends to `alerts` every PAID payment that a fixed table of clean orders doesn't know."""
 
+    inputs = ("payments_raw",)
+
     def __init__(
         self,
         spark: SparkSession,
@@ -149,3 +166,6 @@ class OrphanAlerts(StreamJob):
         hot = hot_keys(as_mismatches(batch), MISMATCH_KEY)
         as_of = self.as_of or datetime.now(UTC)
         self.alerts.append(suppress(orphans, self.exceptions, as_of, hot), tag)
+
+    def result(self) -> DataFrame:
+        return self.alerts.read().drop("status")

@@ -10,7 +10,8 @@ import pytest
 
 import tallygate
 from tallygate import cli
-from tests.support import assert_same, rows, stated, write_dataset
+from tallygate.cli.commands import VIEWS
+from tests.support import assert_same, at, raw_payments, rows, stated, write_dataset
 
 ORDER = "A1,ann,2024-05-06T09:00:00Z,PAID,80"
 STRAY_PAYMENT = "B1,A9,2024-05-06T09:05:00Z,PAID,80.40"
@@ -45,7 +46,7 @@ def test_run_investigate_suppress_and_run_again(command, tmp_path):
         "revenue": "80.40",
         "exceptions": "typing error",
     }
-    for view in cli.VIEWS:
+    for view in VIEWS:
         assert re.search(expected[view], command("show", view)[1]), view
     assert "|ann " in command("sql", "SELECT customer_id FROM orders_clean")[1]
 
@@ -67,6 +68,28 @@ def test_the_worst_dataset_decides_the_exit_code_and_faults_can_be_listed(comman
     assert command("superseded") == (0, "")
 
 
+def test_parquet_tables_can_be_run_and_backfilled(command, tangled_folder):
+    (verdict,) = stated(tangled_folder, "quarantine_run")
+    tickets = [f"--exceptions={tangled_folder}/recon_exceptions.parquet", "--as-of=2025-01-15"]
+    code, report = command("run", tangled_folder, "--parquet", "--quarantine", *tickets)
+    assert code == 1
+    assert f"{verdict.mismatch_count} active, {verdict.suppressed_mismatch_count} supp" in report
+    assert report.count("payment_order_missing") == 20
+
+    assert re.search("2020-01-01.*SUCCESS", command("backfill", tangled_folder, "2020-01-01")[1])
+
+
+def test_a_stream_catches_up_from_where_it_stopped(spark, command, tmp_path):
+    def deliver(*keys):
+        payments = [(key, "A1", at("2024-05-06"), "PAID", "10", at("2024-05-07")) for key in keys]
+        table = str(tmp_path / "payments_raw.parquet")
+        raw_payments(spark, *payments).write.mode("append").parquet(table)
+        return command("stream", "revenue", str(tmp_path))[1]
+
+    assert "|2024-05-06|10.00" in deliver("B1")
+    assert "|2024-05-06|20.00" in deliver("B1", "B2")
+
+
 @pytest.mark.parametrize("option", ["--tolerance", "--time-zone", "--as-of"])
 def test_a_bad_option_is_refused_before_anything_is_recorded(command, tmp_path, option):
     with pytest.raises(SystemExit, match="2"):

@@ -71,15 +71,15 @@ def test_a_misnamed_column_refuses_every_record_of_its_file(spark, tmp_path):
     assert rows(refused, "line_no", "reason") == [(3, "missing_column")]
 
 
-def test_a_long_archived_file_is_restored_in_parts_that_all_have_the_header(spark, tmp_path):
+def test_a_long_archived_file_is_restored_in_parts_with_headers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archive, "MAX_LINES_PER_FILE", 10)
     texts = [ORDER_HEADER, *(f"A{n},ann,{NOON},PAID,1" for n in range(25))]
-    lines = [(7, 9 + place, "shop", "orders", text) for place, text in enumerate(texts)]
-    archived = local_rows(spark, lines[::-1], schemas.FEED_LINES)
-    archive.restore_files(archived, str(tmp_path), lines_per_file=10)
+    lines = [(7, 10**9 * place, "shop", "orders", text) for place, text in enumerate(texts)]
+    archive.restore_files(local_rows(spark, lines[::-1], schemas.FEED_LINES), str(tmp_path))
 
-    parts = [path.read_text().splitlines() for path in sorted(tmp_path.rglob("part-*.txt"))]
-    assert [part[0] for part in parts] == [ORDER_HEADER] * 4
-    assert [line for part in parts for line in part[1:]] == texts[1:]
+    parts = [path.read_text().splitlines() for path in tmp_path.rglob("part-*.txt")]
+    assert [part[0] for part in parts] == [ORDER_HEADER] * 3
+    assert sorted(line for part in parts for line in part[1:]) == sorted(texts[1:])
 
 
 def test_a_dataset_loads_whole_or_not_at_all_and_a_reload_doubles_nothing(spark, tmp_path):

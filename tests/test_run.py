@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from tallygate import schemas
-from tallygate.jobs.backfill import backfill
+from tallygate.jobs.backfill import backfill_dates
 from tallygate.jobs.run import RunBatch, RunOptions, run_files
 from tallygate.jobs.warehouse import Warehouse
 from tallygate.operators.compare import Tolerance
@@ -186,15 +186,16 @@ def test_only_a_completed_run_replaces_the_tables(warehouse, tmp_path, monkeypat
 
 
 def test_a_backfill_sees_only_what_had_arrived_and_skips_finished_dates(spark, warehouse):
-    may_1, june_1, july_1, august_1 = (date(2024, month, 1) for month in range(5, 9))
+    dates = [date(2024, month, 1) for month in range(5, 9)]
+    may_1, june_1, july_1, august_1 = dates
     sale = at("2024-05-06")
     orders = raw_orders(spark, ("A1", "ann", sale, "PAID", "80", at("2024-07-01")))
     payments = raw_payments(spark, ("B1", "A1", sale, "PAID", "80", sale))
     ticket = (MISSING_ORDER, "B1", at("2025-01-01"), "T1", "", at("2024-06-01"))
     warehouse.exceptions.entries.replace(local_rows(spark, [ticket], schemas.EXCEPTIONS))
 
-    backfill(warehouse, "shop", orders, payments, [june_1])
-    verdicts = backfill(warehouse, "shop", orders, payments, [may_1, june_1, july_1, august_1])
+    backfill_dates(warehouse, "shop", orders, payments, [june_1])
+    verdicts = backfill_dates(warehouse, "shop", orders, payments, dates)
     assert {run[0]: run[1:] for run in rows(verdicts, "as_of_date", *VERDICT)} == {
         may_1: SUCCESS,
         june_1: ("FAIL", True, 1, 0, 1),

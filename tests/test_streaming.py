@@ -14,7 +14,7 @@ from tallygate.streaming.deadlines import PaymentDeadlines
 from tallygate.streaming.files import FileIngest
 from tallygate.streaming.orders import LiveOrders, LiveReconciliation
 from tallygate.streaming.payments import ClosedRevenue, PaymentIntake
-from tests.support import assert_same, at, rows, stated, write_dataset
+from tests.support import assert_same, at, rows, started, stated, write_dataset
 
 MONDAY, TUESDAY = date(2024, 5, 6), date(2024, 5, 7)
 
@@ -130,7 +130,7 @@ def test_a_payment_delivered_late_withdraws_its_deadline_alert(spark, tmp_path):
     landing = Landing(spark, tmp_path, PaymentDeadlines, schemas.ORDERS_RAW, schemas.PAYMENTS_RAW)
 
     def alerted(job):
-        return sorted(alert.order_id for alert in rows(job.alerts()))
+        return sorted(alert.order_id for alert in rows(job.result()))
 
     assert alerted(landing.deliver([record(key, "ann", 1, 1) for key in ("A1", "A2")], [])) == []
     assert alerted(landing.deliver([record("A3", "bo", 40, 40)], [])) == ["A1", "A2"]
