@@ -10,19 +10,25 @@ from tallygate.functions.times import shifted
 from tallygate.operators.joins import skew_join
 from tallygate.operators.ordered import least_from_here, previous, running_count, running_sum, scan
 from tallygate.scratch import materialize
+from tallygate.session import shuffle_partitions
 
 RANGE_CHUNK = 65_536
 
 
 def expand_range(rows: DataFrame, first: str, last: str, name: str) -> DataFrame:
-    """Each row once per integer from `first` to `last`. Long ranges are shared among tasks."""
+    """Each row once per integer from `first` to `last`. Long ranges are shared among tasks.
+
+    Spark takes the result to be as small as the input. So the number of tasks is stated, and a
+    hint keeps a later join from broadcasting the result.
+    """
     chunk_starts = F.sequence(first, last, F.lit(RANGE_CHUNK))
     chunk = F.sequence("_chunk", F.least(F.col("_chunk") + RANGE_CHUNK - 1, last))
     return (
         rows.where(F.col(first) <= F.col(last))
         .withColumn("_chunk", F.explode(chunk_starts))
-        .repartition(*rows.columns, "_chunk")
+        .repartition(shuffle_partitions(rows.sparkSession), *rows.columns, "_chunk")
         .select(*rows.columns, F.explode(chunk).alias(name))
+        .hint("merge")
     )
 
 

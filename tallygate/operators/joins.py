@@ -1,10 +1,12 @@
 """Equi-joins that never send all rows of a hot key to one task."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallygate.scratch import materialize
 from tallygate.session import shuffle_partitions
 
 SAMPLE_FRACTION = 0.01
@@ -13,9 +15,12 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 
 _SALT = "_salt"
 
+# Over how many salts to spread a key, by the key's hash.
+HotKeys = Mapping[int, int]
+
 
 def frequent_in_sample(rows: DataFrame, value: Column) -> DataFrame:
-    """Each `value` that a sample shows to be too frequent for one task.
+    """Each `value` that may be too frequent for one task, with its `count` in a sample.
 
     At most one per shuffle partition is returned, since no more than that many can each exceed a
     partition's fair share.
@@ -29,13 +34,42 @@ def frequent_in_sample(rows: DataFrame, value: Column) -> DataFrame:
         .where(F.col("count") >= max(MIN_SAMPLED_ROWS, partitions))
         .orderBy(F.desc("count"))
         .limit(partitions)
-        .drop("count")
     )
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys that are too frequent for one task. They decide balance, never results."""
-    return [row.value for row in frequent_in_sample(rows, F.xxhash64(*keys)).collect()]
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """The keys that are too frequent for one task. They decide balance only, never a result.
+
+    The partitions are shared out among them by frequency, so a join makes fewer than two copies
+    of partners per partition, however many keys are hot.
+    """
+    sampled = dict(frequent_in_sample(rows, F.xxhash64(*keys)).collect())
+    rows_per_salt = sum(sampled.values()) / shuffle_partitions(rows.sparkSession)
+    salts = {key_hash: math.ceil(count / rows_per_salt) for key_hash, count in sampled.items()}
+    return {key_hash: count for key_hash, count in salts.items() if count > 1}
+
+
+def _salt_count(keys: Sequence[str], hot: HotKeys) -> Column:
+    if not hot:
+        return F.lit(1)
+    key_hash = F.xxhash64(*keys)
+    salts = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    return F.when(key_hash.isin(*hot), salts[key_hash]).otherwise(1)
+
+
+def _salted_join(
+    large: DataFrame, other: DataFrame, keys: Sequence[str], how: str, hot: HotKeys
+) -> DataFrame:
+    if large.select(*keys).dtypes != other.select(*keys).dtypes:
+        raise ValueError("join keys must have the same types on both sides, to hash alike")
+    if not hot:
+        return large.join(other, list(keys), how)
+
+    salts = _salt_count(keys, hot)
+    # Unlike a random salt, the input partition is the same when a lost task is run again.
+    salted = large.withColumn(_SALT, F.pmod(F.spark_partition_id(), salts))
+    copied = other.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
 
 
 def skew_join(
@@ -43,7 +77,7 @@ def skew_join(
     other: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    hot: Sequence[int] | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """`large.join(other, keys, how)` for a left side in which some keys may be very frequent.
 
@@ -56,18 +90,28 @@ def skew_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copies of unmatched right rows")
-    if large.select(*keys).dtypes != other.select(*keys).dtypes:
-        raise ValueError("join keys must have the same types on both sides, to hash alike")
     hot = hot_keys(large, keys) if hot is None else hot
-    if not hot:
-        return large.join(other, list(keys), how)
+    return _salted_join(large, other, keys, how, hot)
 
-    is_hot = F.xxhash64(*keys).isin(*hot)
-    salts = F.when(is_hot, shuffle_partitions(large.sparkSession)).otherwise(1)
-    # Unlike a random salt, the input partition is the same when a lost task is run again.
-    salted = large.withColumn(_SALT, F.pmod(F.spark_partition_id(), salts))
-    copied = other.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
+
+def unmatched_rows(
+    large: DataFrame, unique: DataFrame, keys: Sequence[str], hot: HotKeys
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of each side that have no partner, from one join. `unique` has each key once.
+
+    A row of `unique` with a `hot` key is copied per salt, and unmatched only if all its copies are.
+    """
+
+    def packed(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(*keys, F.struct(*rows.drop(*keys).columns).alias(name))
+
+    joined = _salted_join(packed(large, "_large"), packed(unique, "_unique"), keys, "full", hot)
+    alone = materialize(joined.where(F.isnull("_large") | F.isnull("_unique")))
+    copies = alone.where(F.isnull("_large")).groupBy(*keys, "_unique").count()
+    return (
+        alone.where(F.isnull("_unique")).select(*keys, "_large.*"),
+        copies.where(F.col("count") == _salt_count(keys, hot)).select(*keys, "_unique.*"),
+    )
 
 
 def lookup_join(

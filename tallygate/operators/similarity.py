@@ -3,16 +3,23 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallygate.session import shuffle_partitions
+
 
 def _variants(texts: DataFrame, name: str) -> DataFrame:
-    """Each distinct text once whole (cut 0) and once without each of its characters."""
+    """Each distinct text once whole (cut 0) and once without each of its characters.
+
+    Spark can't foresee how many rows that makes, so it is told to spread and not to broadcast them.
+    """
     text, cut = F.col(name), F.col(f"_{name}_cut")
     variant = F.concat(F.left(text, cut - 1), F.substr(text, cut + 1))
     return (
         texts.select(name)
         .distinct()
+        .repartition(shuffle_partitions(texts.sparkSession), name)
         .withColumn(f"_{name}_cut", F.explode(F.sequence(F.lit(0), F.length(text))))
         .withColumn("_variant", F.xxhash64(variant))
+        .hint("merge")
     )
 
 

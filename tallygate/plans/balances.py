@@ -14,8 +14,18 @@ from tallygate.rules import PAID, REFUND
 
 def aged_unpaid_orders(ledger: Ledger, today: date) -> DataFrame:
     """Orders marked PAID for which no PAID payment came, with their age in UTC days."""
-    age = F.datediff(F.lit(today), calendar_day("order_ts"))
-    return ledger.unpaid_orders().drop("status").withColumn("age_days", age)
+    is_paid = F.col("status") == PAID
+    named = ledger.payments.groupBy(*ledger.order_key).agg(
+        F.count_if(is_paid).alias("paid_count"), F.count_if(~is_paid).alias("other_payment_count")
+    )
+    return (
+        paid(ledger.orders)
+        .join(named, ledger.order_key, "left")
+        .fillna({"paid_count": 0, "other_payment_count": 0})
+        .where(F.col("paid_count") == 0)
+        .withColumn("age_days", F.datediff(F.lit(today), calendar_day("order_ts")))
+        .drop("status", "paid_count")
+    )
 
 
 def order_balances(ledger: Ledger) -> DataFrame:

@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallygate.operators.joins import hot_keys, skew_join
+from tallygate.operators.joins import HotKeys, hot_keys, skew_join, unmatched_rows
 from tallygate.plans import staging
 from tallygate.rules import PAID
 from tallygate.scratch import materialize
@@ -58,7 +58,7 @@ class Ledger:
         return staging.clean_payments(self.payments_raw, PAID)
 
     @cached_property
-    def _hot_orders(self) -> list[int]:
+    def _hot_orders(self) -> HotKeys:
         source = self.payments if self.payments_raw is None else self.payments_raw
         return hot_keys(source, self.order_key)
 
@@ -70,17 +70,8 @@ class Ledger:
         """PAID payments whose `order_id` no order has. An order of any status is a match."""
         return self.join_orders(self.orders.select(*self.order_key), "left_anti")
 
-    def unpaid_orders(self) -> DataFrame:
-        """PAID orders that no PAID payment names, with the `other_payment_count` that do."""
-        is_paid = F.col("status") == PAID
-        named = self.payments.groupBy(*self.order_key).agg(
-            F.count_if(is_paid).alias("paid_count"),
-            F.count_if(~is_paid).alias("other_payment_count"),
-        )
-        return (
-            paid(self.orders)
-            .join(named, self.order_key, "left")
-            .fillna({"paid_count": 0, "other_payment_count": 0})
-            .where(F.col("paid_count") == 0)
-            .drop("paid_count")
-        )
+    def open_items(self) -> tuple[DataFrame, DataFrame]:
+        """The orphans, and the PAID orders that no PAID payment names, found in one pass."""
+        payments = self.paid_payments.drop("status", "amount_decimals")
+        orphans, unnamed = unmatched_rows(payments, self.orders, self.order_key, self._hot_orders)
+        return orphans, paid(unnamed)

@@ -56,9 +56,10 @@ class OpenItems:
             identity = F.col(key).alias("item_id")
             return rows.select(identity, "order_id", F.col(time).alias("ts"), "amount", *extra)
 
+        orphans, unpaid_orders = ledger.open_items()
         sides = {
-            PAYMENT: items(ledger.orphans(), "payment_id", "paid_ts"),
-            ORDER: items(ledger.unpaid_orders(), "order_id", "order_ts", "customer_id"),
+            PAYMENT: items(orphans, "payment_id", "paid_ts"),
+            ORDER: items(unpaid_orders, "order_id", "order_ts", "customer_id"),
         }
         return cls(materialize(stack("item_type", sides)))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallygate.functions.money import TOTAL, format_amount
 from tallygate.functions.times import calendar_day
 from tallygate.operators.compare import Tolerance, align_totals, comparison
-from tallygate.operators.joins import skew_join
+from tallygate.operators.joins import HotKeys, skew_join
 from tallygate.operators.ordered import top_rows
 from tallygate.operators.reshape import Tally, count_together
 from tallygate.plans.ledger import Ledger, paid
@@ -28,7 +28,7 @@ def as_mismatches(orphans: DataFrame) -> DataFrame:
 
 
 def suppress(
-    mismatches: DataFrame, exceptions: DataFrame, as_of: datetime, hot: Sequence[int] = ()
+    mismatches: DataFrame, exceptions: DataFrame, as_of: datetime, hot: HotKeys | None = None
 ) -> DataFrame:
     """Flag the mismatches that have an exception expiring after `as_of`. None is removed.
 
@@ -39,7 +39,7 @@ def suppress(
         F.col("ticket_id").alias("exception_ticket_id"),
         F.col("expires_at").alias("exception_expires_at"),
     )
-    return skew_join(mismatches, live, MISMATCH_KEY, "left", hot).select(
+    return skew_join(mismatches, live, MISMATCH_KEY, "left", hot or {}).select(
         *mismatches.columns,
         F.isnotnull("exception_expires_at").alias("suppressed"),
         "exception_ticket_id",

@@ -32,7 +32,10 @@ def incremental_order_merge(
 def incremental_mart_refresh(
     spark: SparkSession, folder: str, cut: datetime = LAST_QUARTER
 ) -> DataFrame:
-    """Publish revenue from deliveries before `cut`, apply the rest, and show each day's change."""
+    """Publish revenue from deliveries before `cut`, apply the rest, and show each day's change.
+
+    The result equals a rebuild, so a later row that repeats a payment id withdraws that payment.
+    """
     raw = read_input(spark, folder, "payments_raw")
     mart = RevenueMart(spark, scratch_path(spark, "revenue"))
     mart.refresh(raw.where(F.col("loaded_ts") < cut), "earlier")
@@ -69,6 +72,9 @@ def order_version_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def payment_order_as_of(spark: SparkSession, folder: str) -> DataFrame:
-    """Each payment against its order as it stood when paid, which later versions hide."""
+    """Each payment against its order as it stood when paid, which later versions hide.
+
+    The outcome is 'no_order', 'before_order', 'status_differs', 'amount_differs' or 'agrees'.
+    """
     order_versions = versions.order_versions(read_input(spark, folder, "orders_raw"))
     return versions.payments_as_of(read_payments(spark, folder, PAID), order_versions)

@@ -13,14 +13,21 @@ from tallygate.sources.inputs import read_input
 
 
 def clean_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Stage the latest version of every order, quarantining those that break a constraint."""
+    """Stage the latest version of every order, quarantining those that break a constraint.
+
+    A null time counts as latest. An order whose latest version is faulty is left out; an older
+    version doesn't stand in for it.
+    """
     table = StagingTable(spark, scratch_path(spark, "orders_clean"), ORDERS)
     judged = staging.judge_orders(read_input(spark, folder, "orders_raw"))
     return table.clean(table.replace(judged))
 
 
 def clean_payments(spark: SparkSession, folder: str) -> DataFrame:
-    """Stage the payments, quarantining repeated ids and rows that break a constraint."""
+    """Stage the payments, quarantining repeated ids and rows that break a constraint.
+
+    Payments have no versions, so all rows of a repeated id are quarantined, exact copies too.
+    """
     table = StagingTable(spark, scratch_path(spark, "payments_clean"), PAYMENTS)
     judged = staging.judge_payments(read_input(spark, folder, "payments_raw"))
     return table.clean(table.replace(judged))
@@ -68,10 +75,16 @@ def column_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
-    """Each feed's rows per day against the four weeks before, to catch missing or swollen days."""
+    """Each feed's rows per day against the four weeks before, to catch missing or swollen days.
+
+    The baseline is the median of those days. A day is 'low' under half of it and 'high' over twice.
+    """
     return per_feed(quality.volume_anomalies, *read_raw(spark, folder))
 
 
 def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """How late each business day's rows arrived, and so how long to wait before reconciling."""
+    """How late each business day's rows arrived, and so how long to wait before reconciling.
+
+    A row is late if it was loaded more than 24 hours after its own time, and early if before it.
+    """
     return quality.late_arrival_profile(*read_raw(spark, folder))

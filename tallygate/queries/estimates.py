@@ -19,7 +19,7 @@ def approx_distinct_keys(spark: SparkSession, folder: str) -> DataFrame:
 def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly percentiles of both feeds' amounts, which show shifts that totals hide."""
     ledger = read_ledger(spark, folder)
-    return per_feed(estimates.amount_quantiles, ledger.orders, ledger.payments)
+    return per_feed(estimates.amount_quantiles, ledger.orders, ledger.paid_payments)
 
 
 def approx_payment_lag(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,7 +38,11 @@ def approx_key_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_orphan_screen(spark: SparkSession, folder: str) -> DataFrame:
-    """An early list of order ids that payments name in vain, with no false alarm among them."""
+    """An early list of order ids that payments name in vain, with no false alarm among them.
+
+    Payments are looked up in a stored Bloom filter of the order ids, which misses about one in a
+    hundred of the absent ones.
+    """
     orders_raw, payments_raw = read_raw(spark, folder)
     orders = staging.with_key(orders_raw, ORDERS)
     order_ids = KeyFilter.build(orders, "order_id", scratch_path(spark, "order_ids"))

@@ -32,17 +32,29 @@ def _run(spark: SparkSession, folder: str, as_of: datetime) -> tuple[Warehouse,
 
 
 def load_raw_layer(spark: SparkSession, folder: str) -> DataFrame:
-    """Load every dataset's CSV files by header name, and return the records of those that load."""
+    """Load every dataset's CSV files by header name, and return the records of those that load.
+
+    Times are typed and everything else stays as written. A dataset that lacks a feed or has a line
+    that `load_errors` lists gives no rows at all.
+    """
     return load_datasets(spark, _restore(spark, folder), scratch_path(spark, "raw"))
 
 
 def load_errors(spark: SparkSession, folder: str) -> DataFrame:
-    """The CSV lines that stop a load, with their place and reason, for the sender to correct."""
+    """The CSV lines that stop a load, with their place and reason, for the sender to correct.
+
+    The reason is 'missing_column' if the file's header lacks one of the feed's five columns, and
+    'bad_timestamp' if the time is there but isn't an ISO 8601 instant.
+    """
     return publish(archive.unloadable_lines(read_input(spark, folder, "feed_lines")), "load_errors")
 
 
 def gated_run(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Take every dataset through a strict run, and return its verdict and exit code."""
+    """Take every dataset through a strict run, and return its verdict and exit code.
+
+    A dataset ends in ERROR if it doesn't load or breaks a constraint, in FAIL if a check or daily
+    metric fails or a mismatch is active, and otherwise in SUCCESS. No dataset affects another.
+    """
     _, verdicts = _run(spark, folder, as_of)
     return verdicts.select(
         "data_dir",
@@ -59,7 +71,11 @@ def gated_run(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> Data
 
 
 def files_to_findings(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Run every dataset, and list the checks, mismatches and metrics stored as its evidence."""
+    """Run every dataset, and list the checks, mismatches and metrics stored as its evidence.
+
+    `kind` is 'test', 'mismatch' or 'metric'. The `subject` of a mismatch is its payment id and that
+    of a metric its day. A mismatch counts as passed if it is suppressed.
+    """
     warehouse, _ = _run(spark, folder, as_of)
     published = warehouse.published()
     tests = published.test_results().select(

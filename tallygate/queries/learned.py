@@ -48,5 +48,9 @@ def learned_revenue_baseline(
 
 
 def learned_payment_anomalies(spark: SparkSession, folder: str) -> DataFrame:
-    """All payments that pass the checks, ranked by how unlike their customer's others they are."""
+    """All payments that pass the checks, ranked by how unlike their customer's others they are.
+
+    Only PAID payments that have an order are ranked. The score adds up how surprising the amount,
+    the time of day and the delay after the order are. No labels are needed, so there is no cut.
+    """
     return payment_anomalies.rank_payments(read_ledger(spark, folder))

@@ -16,20 +16,35 @@ def repair_order_references(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def match_orphans_one_to_one(spark: SparkSession, folder: str) -> DataFrame:
-    """Orphans paired with unpaid orders of the same amount, closest in time first."""
+    """Orphans paired with unpaid orders of the same amount, closest in time first.
+
+    A payment must follow its order by at most an hour, and each item is used once.
+    """
     return matching.one_to_one(_open_items(spark, folder))
 
 
 def match_split_payments(spark: SparkSession, folder: str) -> DataFrame:
-    """Instalments paid under one wrong order id that together settle an unpaid order."""
+    """Instalments paid under one wrong order id that together settle an unpaid order.
+
+    All instalments must come within an hour of the order. A match is `ambiguous` if its instalments
+    or its order fit another match as well.
+    """
     return matching.split_payments(_open_items(spark, folder))
 
 
 def match_many_to_many(spark: SparkSession, folder: str) -> DataFrame:
-    """Sets of unpaired orphans and unpaid orders whose totals agree, with one row per member."""
+    """Sets of unpaired orphans and unpaid orders whose totals agree, with one row per member.
+
+    The `rule` says what makes a set plausible: 'instalments' of one order, payments for a whole
+    'customer_day' of orders, or a 'stretch' of at most an hour in which everything cancels out.
+    """
     return settlements.many_to_many(_open_items(spark, folder))
 
 
 def open_item_cases(spark: SparkSession, folder: str) -> DataFrame:
-    """Related open items gathered into cases, so that one ticket can cover each tangle."""
+    """Related open items gathered into cases, so that one ticket can cover each tangle.
+
+    Items are related if they could be paired by amount and time, or state the same order id but for
+    case and padding. A case is everything that chains of such relations connect.
+    """
     return matching.cases(_open_items(spark, folder))

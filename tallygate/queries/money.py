@@ -33,7 +33,11 @@ def unpaid_orders(spark: SparkSession, folder: str, as_of: datetime = AS_OF) ->
 
 
 def order_level_recon(spark: SparkSession, folder: str) -> DataFrame:
-    """For every order id, what was due, what was paid, and how the two differ."""
+    """For every order id, what was due, what was paid, and how the two differ.
+
+    The outcome is 'order_missing', 'order_not_paid', 'unpaid', 'underpaid', 'overpaid' or
+    'matched'. Refunds are ignored, so the differences add up to the total drift.
+    """
     return balances.order_balances(read_ledger(spark, folder))
 
 

@@ -42,7 +42,11 @@ def order_wait_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recon_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Record for each day whether payments and orders agree in paid amount and in paid count."""
+    """Record for each day whether payments and orders agree in paid amount and in paid count.
+
+    Each side counts on the day of its own time, so a payment made the day after its order moves two
+    days. `delta_pct` is a fraction of the orders; an amount passes whenever that total is 0.
+    """
     metrics = reconcile.daily_metrics(_daily_totals(spark, folder))
     return record(metrics, "recon_summary", schemas.RECON_SUMMARY)
 

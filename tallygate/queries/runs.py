@@ -62,7 +62,11 @@ def _both_runs(published: Published) -> DataFrame:
 
 
 def quarantine_run(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Run the whole gate, setting aside rows that break a constraint; return verdict and counts."""
+    """Run the whole gate, setting aside rows that break a constraint; return verdict and counts.
+
+    A large feed nearly always has a few such rows, which would cost a strict run all its results.
+    Here every stage runs on the rest, and the verdict is FAIL if anything was set aside.
+    """
     return _Gate(spark, folder, as_of).run().runs().select("run_id", *_VERDICT, *STAGING_COUNTERS)
 
 

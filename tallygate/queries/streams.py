@@ -92,7 +92,11 @@ def stream_orphan_alerts(
 
 
 def stream_payment_deadline(spark: SparkSession, folder: str, waves: int = 1) -> DataFrame:
-    """Match both streams in event time, and alert on PAID orders not paid within a day."""
+    """Match both streams in event time, and alert on PAID orders not paid within a day.
+
+    A payment that was made in time but delivered late withdraws its alert. Orders that are still
+    waiting when the input ends are reported too.
+    """
     job = PaymentDeadlines(spark, scratch_path(spark, "deadlines"))
     _catch_up(job, folder, waves)
     job.close()

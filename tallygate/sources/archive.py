@@ -55,10 +55,10 @@ def restore_files(archive: DataFrame, folder: str) -> None:
 
     A long file comes back as several, so that no task writes all of it.
     """
-    layout = ["dataset", "feed", "file_id", "part"]
+    layout = ["dataset", "feed", "file"]
     (
         _in_parts(archive)
-        .withColumn("dataset", F.md5("data_dir"))
+        .withColumns({"dataset": F.md5("data_dir"), "file": F.concat_ws("_", "file_id", "part")})
         .repartition(*layout)
         .sortWithinPartitions(*layout, "line_no")
         .select(*layout, "line_text")
@@ -77,7 +77,7 @@ def restored_datasets(archive: DataFrame) -> DataFrame:
 
 def restored_file_id(path: ColumnOrName) -> Column:
     """The archive's `file_id` of a restored file."""
-    return F.regexp_extract(path, r"/file_id=(-?\d+)/part=[^/]+/[^/]+$", 1).cast("long")
+    return F.regexp_extract(path, r"/file=(-?\d+)_\d+/[^/]+$", 1).cast("long")
 
 
 def unloadable_lines(archive: DataFrame) -> DataFrame:

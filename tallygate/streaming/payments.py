@@ -20,6 +20,7 @@ from tallygate.plans.ledger import Ledger, paid
 from tallygate.plans.reconcile import MISMATCH_KEY, as_mismatches, suppress
 from tallygate.plans.revenue import daily_revenue
 from tallygate.rules import PAYMENTS
+from tallygate.session import cached
 from tallygate.sources.table import Table
 from tallygate.streaming.job import StreamClock, StreamJob
 
@@ -137,9 +138,13 @@ class ClosedRevenue(StreamJob):
 
 
 class OrphanAlerts(StreamJob):
-    """Appends to `alerts` every PAID payment that a fixed table of clean orders doesn't know."""
+    """Appends to `alerts` every PAID payment that a fixed table of clean orders doesn't know.
+
+    Only orphans need to be remembered, so redeliveries are recognised in `alerts` itself.
+    """
 
     inputs = ("payments_raw",)
+    is_stateful = False
 
     def __init__(
         self,
@@ -159,13 +164,15 @@ class OrphanAlerts(StreamJob):
         )
 
     def plan(self, payments_raw: DataFrame) -> DataFrame:
-        return paid(first_deliveries(payments_raw))
+        return paid(staging.accepted(_judged(payments_raw), PAYMENTS))
 
     def commit(self, batch: DataFrame, tag: str) -> None:
-        orphans = as_mismatches(Ledger(self.orders, batch).orphans())
-        hot = hot_keys(as_mismatches(batch), MISMATCH_KEY)
+        orphans = Ledger(self.orders, batch).orphans().distinct()
+        unreported = orphans.join(self.alerts.read(), list(PAYMENTS.columns), "left_anti")
         as_of = self.as_of or datetime.now(UTC)
-        self.alerts.append(suppress(orphans, self.exceptions, as_of, hot), tag)
+        with cached(as_mismatches(unreported)) as mismatches:
+            hot = hot_keys(mismatches, MISMATCH_KEY)
+            self.alerts.append(suppress(mismatches, self.exceptions, as_of, hot), tag)
 
     def result(self) -> DataFrame:
         return self.alerts.read().drop("status")

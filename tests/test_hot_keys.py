@@ -38,12 +38,30 @@ def test_a_salted_join_equals_a_plain_one(spark, skewed, how, hot_key_has_partne
     assert_same(rows(salted), rows(skewed.join(other, "k", how)))
 
 
+@pytest.mark.parametrize("hot_key_is_matched", [True, False])
+def test_a_copied_row_is_unmatched_only_if_every_copy_is(spark, skewed, hot_key_is_matched):
+    hot = joins.hot_keys(skewed, ["k"])
+    large = skewed.where(~F.col("k").eqNullSafe(0) | ((F.col("id") == 3) & hot_key_is_matched))
+    unique = spark.range(-5, 4000).select(F.col("id").alias("k"), F.lit("x").alias("v"))
+
+    left, right = joins.unmatched_rows(large, unique, ["k"], hot)
+    assert_same(rows(left), rows(large.join(unique, "k", "left_anti")))
+    assert_same(rows(right), rows(unique.join(large, "k", "left_anti")))
+
+
 def test_a_salted_join_spreads_the_hot_key(spark, skewed):
     unique = partners(spark).groupBy("k").count()
     assert largest_task(skewed.join(unique, "k")) > 4 * FAIR_SHARE
     assert largest_task(joins.skew_join(skewed, unique, ["k"])) < 2 * FAIR_SHARE
 
 
+def test_hot_keys_share_the_partitions_by_frequency(skewed):
+    key = F.when(F.col("id") % 3 == 0, "third").otherwise("two thirds")
+    fewer, more = sorted(joins.hot_keys(skewed.withColumn("k", key), ["k"]).values())
+    assert fewer < more
+    assert TASKS <= fewer + more <= TASKS + 1
+
+
 def test_joins_that_salting_would_falsify_are_refused(spark, skewed):
     with pytest.raises(ValueError, match="full"):
         joins.skew_join(skewed, partners(spark), ["k"], "full")
