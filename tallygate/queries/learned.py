@@ -1,6 +1,6 @@
 """The models, trained on the time before a cut and applied to the time from then on."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,7 +41,7 @@ def learned_revenue_baseline(
 ) -> DataFrame:
     """Each day's revenue against a forecast, for days on which both feeds are wrong together."""
     mart = materialize(daily_revenue(read_payments(spark, folder, PAID)))
-    is_past = F.col("day") < cut.date()
+    is_past = F.col("day") < cut.astimezone(UTC).date()
     later = mart.where(~is_past).select("day", "paid_amount")
     residual = F.col("paid_amount") - F.col("expected_amount")
     return revenue_baseline.forecast(mart.where(is_past), later).withColumn("residual", residual)

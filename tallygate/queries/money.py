@@ -1,6 +1,6 @@
 """Revenue, and the balances of orders and customers."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +29,7 @@ def audit_sample(spark: SparkSession, folder: str, interval: Decimal = AUDIT_INT
 
 def unpaid_orders(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Orders marked PAID for which no payment came, and how many days ago they were placed."""
-    return balances.aged_unpaid_orders(read_ledger(spark, folder), as_of.date())
+    return balances.aged_unpaid_orders(read_ledger(spark, folder), as_of.astimezone(UTC).date())
 
 
 def order_level_recon(spark: SparkSession, folder: str) -> DataFrame:
