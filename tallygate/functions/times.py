@@ -49,7 +49,7 @@ def shifted(instant: ColumnOrName, span: timedelta) -> Column:
     return F.timestamp_micros(F.unix_micros(instant) + micros(span))
 
 
-def calendar_day(instant: ColumnOrName, zone: Column | str | None = None) -> Column:
+def calendar_day(instant: ColumnOrName, zone: str | None = None) -> Column:
     """The day of an instant in a time zone, by default UTC."""
     local = instant if zone is None else F.from_utc_timestamp(instant, zone)
     return F.date_from_unix_date(period_number(local, DAY).cast("int"))

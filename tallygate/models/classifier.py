@@ -7,6 +7,10 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallygate.scratch import materialize
+
+FEATURE_STEP = 0.05
+
 
 def feature_vector(features: Iterable[Column]) -> Column:
     """Numbers and flags as the `features` column of Spark's estimators."""
@@ -21,13 +25,22 @@ def one_hot(value: Column, size: int) -> list[Column]:
 def train(examples: DataFrame, features: list[Column], label: str, path: str) -> None:
     """Fit a model of a boolean label and save it at a new path.
 
+    Every example counts, but those that are alike to a `FEATURE_STEP` become one weighted row.
+    So the examples are read once, and the fit's many passes go over a small table.
+
     Without examples of both labels there is nothing to learn, and the model says 0.5 to anything.
     """
-    rows = examples.select(feature_vector(features), F.col(label).cast("double").alias("label"))
-    if examples.agg(F.count_distinct(label)).first()[0] < 2:
+    steps = (F.rint(value.cast("double") / FEATURE_STEP) for value in features)
+    coarse = F.array(*(step * FEATURE_STEP for step in steps))
+    kinds = materialize(
+        examples.groupBy(coarse.alias("values"), F.col(label).cast("double").alias("label")).count()
+    )
+    rows = kinds.select(array_to_vector("values").alias("features"), "label", "count")
+    if kinds.agg(F.count_distinct("label")).first()[0] < 2:
         blank = feature_vector(F.lit(0) for _ in features)
-        rows = examples.sparkSession.range(2).select(blank, F.col("id").alias("label"))
-    LogisticRegression(regParam=1e-4, tol=1e-4, maxIter=50).fit(rows).save(path)
+        both_labels = examples.sparkSession.range(2).toDF("label")
+        rows = both_labels.select(blank, "label", F.lit(1).alias("count"))
+    LogisticRegression(weightCol="count", regParam=1e-4, tol=1e-4, maxIter=50).fit(rows).save(path)
 
 
 def score(rows: DataFrame, features: list[Column], path: str) -> DataFrame:

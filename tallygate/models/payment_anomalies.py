@@ -82,4 +82,4 @@ def rank_payments(ledger: Ledger) -> DataFrame:
         F.round(sum(surprises.values()), 6).alias("score"),
         *(F.round(surprise, 6).alias(name) for name, surprise in surprises.items()),
     )
-    return number_rows(scored, [F.desc("score"), "payment_id"])
+    return number_rows(materialize(scored), [F.desc("score"), "payment_id"])

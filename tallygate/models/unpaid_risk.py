@@ -7,7 +7,6 @@ from tallygate.functions.times import hour_of_day
 from tallygate.models import classifier
 from tallygate.operators.joins import skew_join
 from tallygate.plans.ledger import Ledger, paid
-from tallygate.scratch import materialize
 
 FOLDS = 5
 DAY_PARTS = 8
@@ -55,7 +54,7 @@ def train(orders: DataFrame, folder: str) -> None:
     held_out = records.select(
         "customer_id", "fold", risk(in_other_folds("unpaid"), in_other_folds("count"))
     )
-    examples = materialize(skew_join(folded, held_out, ["customer_id", "fold"]))
+    examples = skew_join(folded, held_out, ["customer_id", "fold"])
     classifier.train(examples, _features(), "is_unpaid", f"{folder}/regression")
 
 

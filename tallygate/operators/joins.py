@@ -11,6 +11,7 @@ from tallygate.session import shuffle_partitions
 
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 50
+SALTS_PER_PARTITION = 8
 MAX_BROADCAST_BYTES = 64 * 2**20
 
 _SALT = "_salt"
@@ -40,13 +41,13 @@ def frequent_in_sample(rows: DataFrame, value: Column) -> DataFrame:
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """The keys that are too frequent for one task. They decide balance only, never a result.
 
-    The partitions are shared out among them by frequency, so a join makes fewer than two copies
-    of partners per partition, however many keys are hot.
+    A fixed number of salts is shared out among them by frequency, which bounds the copies of
+    partners that a join makes, however many keys are hot.
     """
     sampled = dict(frequent_in_sample(rows, F.xxhash64(*keys)).collect())
-    rows_per_salt = sum(sampled.values()) / shuffle_partitions(rows.sparkSession)
-    salts = {key_hash: math.ceil(count / rows_per_salt) for key_hash, count in sampled.items()}
-    return {key_hash: count for key_hash, count in salts.items() if count > 1}
+    all_salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    rows_per_salt = sum(sampled.values()) / all_salts
+    return {key_hash: math.ceil(count / rows_per_salt) for key_hash, count in sampled.items()}
 
 
 def _salt_count(keys: Sequence[str], hot: HotKeys) -> Column:
@@ -66,8 +67,10 @@ def _salted_join(
         return large.join(other, list(keys), how)
 
     salts = _salt_count(keys, hot)
-    # Unlike a random salt, the input partition is the same when a lost task is run again.
-    salted = large.withColumn(_SALT, F.pmod(F.spark_partition_id(), salts))
+    # Unlike a random salt, this one is the same when a lost task is run again. The leading columns
+    # usually identify a row, and the input partition also separates exact copies.
+    draw = F.xxhash64(F.spark_partition_id(), *large.drop(*keys).columns[:2])
+    salted = large.withColumn(_SALT, F.pmod(draw, salts).cast("int"))
     copied = other.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
 

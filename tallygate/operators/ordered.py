@@ -132,6 +132,7 @@ def scan(
     """Add a column per fold, computed along `order` within each group of `keys`.
 
     Rows that tie in keys and order stay in one block, so end the order with a unique column.
+    Spark reads the rows twice, first to choose the ranges, so store them if they are costly.
     """
     blocks = _sorted_blocks(rows, [*keys, *order])
     block_count = len(blocks.inputFiles())

@@ -10,6 +10,7 @@ from tallygate.functions.times import calendar_day, seconds_between, shifted
 from tallygate.operators.ordered import following, previous, running_sum, scan
 from tallygate.plans.ledger import Ledger, paid
 from tallygate.rules import PAID, REFUND
+from tallygate.scratch import materialize
 
 
 def aged_unpaid_orders(ledger: Ledger, today: date) -> DataFrame:
@@ -72,7 +73,7 @@ def customer_balances(ledger: Ledger) -> DataFrame:
         (-F.col("amount")).alias("change"),
     )
     running = scan(
-        debits.unionByName(credits),
+        materialize(debits.unionByName(credits)),
         ["customer_id"],
         ["ts", "entry"],
         owed=running_sum("change"),

@@ -67,9 +67,7 @@ def mismatch_sample(mismatches: DataFrame, size: int = 20) -> DataFrame:
     )
 
 
-def daily_totals(
-    ledger: Ledger, zone: Column | str | None = None, within: Sequence[str] = ()
-) -> DataFrame:
+def daily_totals(ledger: Ledger, zone: str | None = None, within: Sequence[str] = ()) -> DataFrame:
     """PAID payments and PAID orders, each on its own `day`, side by side as in `align_totals`."""
     return align_totals(
         ledger.paid_payments.withColumn("day", calendar_day("paid_ts", zone)),
@@ -117,16 +115,16 @@ def tolerance_sweep(totals: DataFrame, basis_points: Sequence[int]) -> DataFrame
 
 def local_day_totals(ledger: Ledger, zones: Sequence[str]) -> DataFrame:
     """Both sides' totals and a joint verdict per calendar day of each time zone, in one pass."""
-    zone = F.explode(F.lit(list(zones)))
-    zoned = Ledger(
-        ledger.orders.withColumn("time_zone", zone),
-        ledger.paid_payments.withColumn("time_zone", zone),
-        (*ledger.by, "time_zone"),
-    )
+
+    def dated(rows: DataFrame, time: str) -> DataFrame:
+        days = F.array(*(F.struct(F.lit(zone), calendar_day(time, zone)) for zone in zones))
+        return rows.select("*", F.inline(days).alias("time_zone", "day"))
+
+    keys = [*ledger.by, "time_zone", "day"]
+    sides = dated(ledger.paid_payments, "paid_ts"), dated(paid(ledger.orders), "order_ts")
     agrees = (F.col("a_count") == F.col("b_count")) & EXACT.allows(amount_delta(), "b_amount")
-    return daily_totals(zoned, F.col("time_zone")).select(
-        *zoned.by,
-        "day",
+    return align_totals(*sides, keys).select(
+        *keys,
         F.col("a_amount").alias("payment_amount"),
         F.col("a_count").alias("payment_count"),
         F.col("b_amount").alias("order_amount"),

@@ -41,17 +41,18 @@ def revenue_from_metrics(metrics: DataFrame, by: Sequence[str] = ()) -> DataFram
 def net_revenue(payments: DataFrame) -> DataFrame:
     """Gross revenue, refunds, their sum and the orders paid, per day, per month and in total."""
     is_paid = F.col("status") == PAID
+    gross, refunded = total("amount", is_paid), total("amount", ~is_paid)
     day = calendar_day("paid_ts")
     rolled_up = (
         payments.where(F.col("status").isin(PAID, REFUND))
         .withColumns({"month": F.trunc(day, "month"), "day": day})
         .rollup("month", "day")
         .agg(
-            total("amount", is_paid).alias("gross_amount"),
+            gross.alias("gross_amount"),
             F.count_if(is_paid).alias("paid_count"),
-            total("amount", ~is_paid).alias("refund_amount"),
+            refunded.alias("refund_amount"),
             F.count_if(~is_paid).alias("refund_count"),
-            total("amount").alias("net_amount"),
+            (gross + refunded).cast(TOTAL).alias("net_amount"),
             F.count_distinct(F.when(is_paid, F.nullif("order_id", F.lit("")))).alias("paid_orders"),
         )
     )

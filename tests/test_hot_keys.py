@@ -53,13 +53,14 @@ def test_a_salted_join_spreads_the_hot_key(spark, skewed):
     unique = partners(spark).groupBy("k").count()
     assert largest_task(skewed.join(unique, "k")) > 4 * FAIR_SHARE
     assert largest_task(joins.skew_join(skewed, unique, ["k"])) < 2 * FAIR_SHARE
+    assert largest_task(joins.skew_join(skewed.repartition(3, "k"), unique, ["k"])) < 2 * FAIR_SHARE
 
 
-def test_hot_keys_share_the_partitions_by_frequency(skewed):
+def test_hot_keys_share_the_salts_by_frequency(skewed):
     key = F.when(F.col("id") % 3 == 0, "third").otherwise("two thirds")
     fewer, more = sorted(joins.hot_keys(skewed.withColumn("k", key), ["k"]).values())
     assert fewer < more
-    assert TASKS <= fewer + more <= TASKS + 1
+    assert fewer + more - TASKS * joins.SALTS_PER_PARTITION in (0, 1)
 
 
 def test_joins_that_salting_would_falsify_are_refused(spark, skewed):
