@@ -19,6 +19,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Accepted and rejected rows are written side by side without sorting them apart first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # One run generates more classes than the default of 100, and would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Scratch tables go when the application ends.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression triples the time to build a plan.

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallygate import filesystem, schemas
+from tallygate.session import shuffle_partitions
 
 INPUT_SCHEMAS = {
     "orders_raw": schemas.ORDERS_RAW,
@@ -18,8 +19,8 @@ INPUT_SCHEMAS = {
     "past_mismatches": schemas.ROW_MISMATCHES,
 }
 
-# A backlog is worked off in batches of this size, so that a restart repeats little.
-MAX_BATCH_BYTES = 2**40
+# A stream works off its backlog in batches that give each shuffle partition about this much.
+BATCH_BYTES_PER_PARTITION = 128 * 2**20
 
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -43,5 +44,6 @@ def _stream_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if filesystem.is_file(spark, path):
         # Spark streams a folder or a pattern, but not a file.
         path = f"{folder}/{{{name}}}.parquet"
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
-    return reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(path)
+    batch_bytes = BATCH_BYTES_PER_PARTITION * shuffle_partitions(spark)
+    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(path)

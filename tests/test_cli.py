@@ -11,6 +11,7 @@ import pytest
 import tallygate
 from tallygate import cli
 from tallygate.cli.commands import VIEWS
+from tallygate.queries.catalog import all_queries
 from tests.support import assert_same, at, raw_payments, rows, stated, write_dataset
 
 ORDER = "A1,ann,2024-05-06T09:00:00Z,PAID,80"
@@ -107,6 +108,11 @@ def test_a_ready_made_query_can_be_saved(spark, tangled_folder, tmp_path):
     assert_same(rows(spark.read.parquet(target)), stated(tangled_folder, "row_funnel"))
 
 
+def test_every_ready_made_query_is_documented():
+    manual = (Path(tallygate.__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert set(re.findall(r"### `(\w+)`", manual)) == set(all_queries())
+
+
 def test_the_process_ends_with_the_exit_code(tmp_path):
     write_dataset(tmp_path / "shop", [ORDER], [STRAY_PAYMENT])
     finished = subprocess.run(
