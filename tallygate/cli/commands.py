@@ -17,6 +17,7 @@ from tallygate.operators.reshape import union_all
 from tallygate.plans import audit, history
 from tallygate.queries.catalog import all_queries
 from tallygate.queries.common import read_raw
+from tallygate.rules import ERROR, EXIT_CODES
 from tallygate.session import local_rows
 from tallygate.sources.inputs import stream_inputs
 from tallygate.streaming.deadlines import PaymentDeadlines
@@ -56,17 +57,19 @@ def run(spark: SparkSession, args: Namespace) -> int:
     else:
         verdicts = run_files(warehouse, folders, options)
 
-    runs, published = verdicts.collect(), warehouse.published()
+    runs = verdicts.collect()
     for finished in sorted(runs, key=lambda row: row.data_dir):
-        print(*describe_run(published, finished), sep="\n")
+        print(*describe_run(warehouse, finished), sep="\n")
     return max(finished.exit_code for finished in runs)
 
 
-def backfill(spark: SparkSession, args: Namespace) -> None:
-    """Run the gate on what had arrived by each date. Dates that are done are not run again."""
+def backfill(spark: SparkSession, args: Namespace) -> int:
+    """Run the gate on what had arrived by each date not yet done. Exits with 2 on any ERROR."""
     warehouse, raw = Warehouse(spark, args.warehouse), read_raw(spark, args.dataset)
     name, options = _dataset_name(args.dataset), _run_options(spark, args)
-    _present(backfill_dates(warehouse, name, *raw, args.dates, options).orderBy("as_of_date"), args)
+    verdicts = backfill_dates(warehouse, name, *raw, args.dates, options)
+    _present(verdicts.orderBy("as_of_date"), args)
+    return 0 if verdicts.where(verdicts.status == ERROR).isEmpty() else EXIT_CODES[ERROR]
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:

@@ -5,20 +5,21 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tallygate.jobs.warehouse import Published
+from tallygate.jobs.warehouse import Warehouse, written_by
 from tallygate.plans.reconcile import drift_report, mismatch_sample
 from tallygate.rules import ERROR
+from tallygate.sources.table import Table
 
 
-def describe_run(published: Published, run: Row) -> Iterator[str]:
+def describe_run(warehouse: Warehouse, run: Row) -> Iterator[str]:
     """Lines about a finished run, given its audit row.
 
     They are few whatever the size of the feeds: a line per check, a sample of the mismatches and
     at most two lines per calendar day.
     """
 
-    def own(results: DataFrame) -> DataFrame:
-        return results.where(F.col("run_id") == run.run_id)
+    def own(table: Table) -> DataFrame:
+        return written_by(table, run.run_id)
 
     yield f"{run.status} {run.data_dir} (run {run.run_id})"
     if run.status == ERROR:
@@ -31,15 +32,15 @@ def describe_run(published: Published, run: Row) -> Iterator[str]:
     )
     if not run.tests_ok:
         yield "  failed checks:"
-        for check in sorted(own(published.test_results()).where(~F.col("passed")).collect()):
+        for check in sorted(own(warehouse.tests).where(~F.col("passed")).collect()):
             yield f"    {check.test_name}: {check.details}"
 
     yield f"  mismatches: {run.mismatch_count} active, {run.suppressed_mismatch_count} suppressed"
     if run.mismatch_count:
-        for mismatch in sorted(mismatch_sample(own(published.recon_row_mismatches())).collect()):
+        for mismatch in sorted(mismatch_sample(own(warehouse.mismatches)).collect()):
             yield f"    {mismatch.mismatch_type} {mismatch.mismatch_key}: {mismatch.details}"
 
     yield f"  failing daily metrics: {run.failing_metric_count}"
     if run.failing_metric_count:
-        drift = drift_report(own(published.recon_summary())).select("metric_date", "line")
+        drift = drift_report(own(warehouse.metrics)).select("metric_date", "line")
         yield from (f"    {metric.line}" for metric in sorted(drift.collect()))

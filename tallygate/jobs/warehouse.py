@@ -10,7 +10,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallygate import schemas
+from tallygate import filesystem, schemas
 from tallygate.jobs.audit_table import AuditTable
 from tallygate.jobs.registry import ExceptionRegistry
 from tallygate.jobs.staging_table import StagingTable
@@ -31,7 +31,7 @@ def run_id_in(batch_id: str) -> Column:
     return F.concat_ws("-", F.lit(batch_id), "dataset_no")
 
 
-def _written_by(table: Table, run_id: str) -> DataFrame:
+def written_by(table: Table, run_id: str) -> DataFrame:
     """The rows that one run wrote to a table, whether or not they were published."""
     return table.read_tagged(run_id.partition("-")[0]).where(F.col("run_id") == run_id)
 
@@ -69,12 +69,12 @@ class Warehouse:
 
     def refused_lines(self, run_id: str) -> DataFrame:
         """The CSV lines that made a run's load fail, with file, line number and reason."""
-        return csv_feeds.refused_lines(_written_by(self.raw, run_id))
+        return csv_feeds.refused_lines(written_by(self.raw, run_id))
 
     def broken_rows(self, run_id: str) -> DataFrame:
         """The rows in which a run found a constraint broken, also if that ended it in ERROR."""
         tables = self.staging.values()
-        rows = union_all(staged.quarantine(_written_by(staged.table, run_id)) for staged in tables)
+        rows = union_all(staged.quarantine(written_by(staged.table, run_id)) for staged in tables)
         return rows.drop("dataset_no", "run_id")
 
     def published(self) -> "Published":
@@ -84,14 +84,16 @@ class Warehouse:
     def superseded_folders(self) -> list[str]:
         """The raw, staging and mart folders that no reader will be sent to again.
 
-        Nothing here deletes them; that is left to whoever manages the storage.
+        Nothing here deletes them; that is left to whoever manages the storage. A RUNNING run may
+        still be alive, so its folders are never listed.
         """
         runs = self.audit.read()
         running = runs.where(F.col("status") == RUNNING)
         tables = [self.raw, *(staged.table for staged in self.staging.values()), self.revenue]
         needed = _runs_per_batch(union_all([current_runs(runs), running]))
         finished_with = _runs_per_batch(runs).keys() - needed.keys()
-        return [folder for table in tables for folder in table.folders(*finished_with)]
+        folders = (folder for table in tables for folder in table.folders(*finished_with))
+        return [folder for folder in folders if filesystem.has_content(self.spark, folder)]
 
 
 class _RunOutput:

@@ -77,7 +77,9 @@ def test_parquet_tables_can_be_run_and_backfilled(command, tangled_folder):
     assert f"{verdict.mismatch_count} active, {verdict.suppressed_mismatch_count} supp" in report
     assert report.count("payment_order_missing") == 20
 
-    assert re.search("2020-01-01.*SUCCESS", command("backfill", tangled_folder, "2020-01-01")[1])
+    code, verdicts = command("backfill", tangled_folder, "2020-01-01", "2025-01-01")
+    assert code == 2
+    assert re.search(r"2020-01-01.*SUCCESS.*\n.2025-01-01.*ERROR", verdicts)
 
 
 def test_a_stream_catches_up_from_where_it_stopped(spark, command, tmp_path):
