@@ -1,12 +1,14 @@
 """Creating a Spark session and doing small things with it."""
 
+import functools
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import Any
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -41,6 +43,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def share_library(spark: SparkSession) -> None:
+    """Let local workers import a library that isn't installed. Clusters get it by `--py-files`."""
+    _share_library(spark.sparkContext)
+
+
+@functools.lru_cache(maxsize=1)
+def _share_library(context: SparkContext) -> None:
+    package = Path(__file__).resolve().parent
+    if context.master.partition("[")[0] == "local" and package.is_dir():
+        context.addFile(str(package), recursive=True)
+
+
 def local_rows(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str) -> DataFrame:
     """A DataFrame of a few parameter rows, which needs no Python worker to be read."""
     struct = StructType.fromDDL(schema)
