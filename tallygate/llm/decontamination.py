@@ -38,8 +38,8 @@ class Matching:
 
     An item's similarity to a stretch of text is the share of its words in their longest common
     subsequence, but at most the share of its IDF weight that occurs there, so that common words
-    alone prove nothing. An item has leaked at `verbatim`, or at `paraphrase` if its answer is
-    there to that degree too. Without a given answer, its last `answer_words` stand for it.
+    alone prove nothing. An item has leaked if it reaches `verbatim`, or if its question and its
+    answer each reach `paraphrase`. Without a given answer, its last `answer_words` stand for it.
 
     Items under `min_words` are too short to prove a leak. The benchmark is broadcast in blocks of
     about `block_bytes`, which never changes the result.
@@ -53,6 +53,10 @@ class Matching:
     min_words: int = 8
     block_bytes: int = 4 * 2**20
 
+    def __post_init__(self) -> None:
+        if not 0 < self.answer_words < self.min_words:
+            raise ValueError("the shortest item must have words for both a question and an answer")
+
 
 def find_leaks(
     docs: DataFrame,
@@ -140,9 +144,10 @@ class _Index:
         fingerprints = words.fingerprints()
         self._space, self._matching, self._ids = space, matching, items["item_id"].to_pylist()
         self._items = np.split(fingerprints, words.offsets[1:-1])
-        self._answers = [
-            given if len(given) else item[-matching.answer_words :]
-            for item, given in zip(self._items, np.split(answers.fingerprints(), answers.offsets[1:]))
+        given = np.split(answers.fingerprints(), answers.offsets[1:-1])
+        self._questions_and_answers = [
+            (item, answer) if len(answer) else np.split(item, [-matching.answer_words])
+            for item, answer in zip(self._items, given)
         ]
 
         slots = term_slots(fingerprints)
@@ -163,10 +168,11 @@ class _Index:
             end = start + len(self._items[item]) + PASSAGE_WORDS
             stretch = own[max(0, start - PASSAGE_WORDS) : end].tolist()
             similarity = self._similarity(self._items[item], stretch)
-            if similarity < self._matching.paraphrase:
-                continue
-            has_answer = self._similarity(self._answers[item], stretch) >= self._matching.paraphrase
-            if has_answer or similarity >= self._matching.verbatim:
+            has_question, has_answer = (
+                self._similarity(part, stretch) >= self._matching.paraphrase
+                for part in self._questions_and_answers[item]
+            )
+            if similarity >= self._matching.verbatim or has_question and has_answer:
                 leak = (self._ids[item], max(0, start), similarity, has_answer)
                 found[text][item] = max(found[text].get(item, leak), leak, key=lambda x: x[2:])
         return pa.array([list(leaks.values()) for leaks in found], pa.list_(_LEAK))
