@@ -106,7 +106,7 @@ def train(
     """Fit a model to the texts whose ids `labels` marks with 0 or 1. Only the text is an input.
 
     Null ids and other labels are ignored, and an id with both labels counts as toxic. Examples
-    with the same text and label count once. Without examples, every text scores 0.5.
+    with the same text and label count once. Unless both labels occur, every text scores 0.5.
     """
     state = np.zeros((2, _SLOTS), np.float32)
     with cached(_shards(docs, labels, settings, id_column, text_column, label_column)) as shards:
@@ -128,8 +128,8 @@ def score(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> D
 def drop_toxic(
     docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD, text_column: str = "text"
 ) -> DataFrame:
-    """Keep, unchanged, the rows that score below `threshold`."""
-    return docs.where(_score(docs.sparkSession, model, text_column) < threshold)
+    """Drop the rows that score above `threshold`. A model that has learnt nothing drops none."""
+    return docs.where(_score(docs.sparkSession, model, text_column) <= threshold)
 
 
 def _score(spark: SparkSession, model: ToxicityModel, text_column: str) -> Column:
@@ -156,7 +156,8 @@ def _shards(
         .orderBy(F.xxhash64("id"), "id")
         .limit(settings.max_examples)
     )
-    count = drawn.count()
+    count, toxic_share = drawn.agg(F.count("*"), F.avg("label")).first()
+    drawn = drawn.where(F.lit(toxic_share not in (0, 1)))
     texts = docs.select(id_column, valid_text(text_column)).toDF("id", "text")
     examples = lookup_join(texts, drawn, ["id"], count * _BYTES_PER_LABEL).drop("id").distinct()
     shards = max(1, math.ceil(count / settings.shard_size))
