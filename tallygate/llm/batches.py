@@ -1,18 +1,16 @@
 """Running vectorised functions in Spark tasks, on batches of bounded size."""
 
-import functools
 import itertools
 from collections.abc import Callable, Iterable, Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygate.llm.arrays import offsets_of, runs
+from tallygate.session import share_library
 
 # Work on a text takes some tens of times its size in memory, so tasks take this much at a time.
 SLICE_BYTES = 2**20
@@ -20,14 +18,6 @@ SLICE_BYTES = 2**20
 Batches = Iterator[pa.RecordBatch]
 
 
-@functools.lru_cache(maxsize=1)
-def _share_library(context: SparkContext) -> None:
-    """Let local workers import a library that isn't installed. Clusters get it by `--py-files`."""
-    package = Path(__file__).resolve().parents[1]
-    if context.master.partition("[")[0] == "local" and package.is_dir():
-        context.addFile(str(package), recursive=True)
-
-
 def valid_text(text: str | Column) -> Column:
     """A text column without nulls, in which bytes that aren't UTF-8 have become U+FFFD."""
     column = F.col(text) if isinstance(text, str) else text
@@ -56,7 +46,7 @@ def vectorised(
 
     They are strings or lists, or structs whose first field is.
     """
-    _share_library(SparkSession.active().sparkContext)
+    share_library(SparkSession.active())
 
     def apply(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for array in arrays:
@@ -69,7 +59,7 @@ def vectorised(
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Turn each partition's batches into others."""
-    _share_library(rows.sparkSession.sparkContext)
+    share_library(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 

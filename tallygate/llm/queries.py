@@ -36,7 +36,7 @@ def tokenizer_path(name: str, tokenizer_folder: str | None = None) -> str:
 
 
 def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, the passages of 50 words or more that occur elsewhere, and what is left."""
+    """Per document, the words in passages of 50 or more that occur elsewhere, and what is left."""
     return _what_is_left(suffix_array.remove_repeated_passages(_texts(spark, folder)))
 
 
@@ -134,4 +134,4 @@ def _fold(folds: int) -> Column:
 def _what_is_left(cut: DataFrame) -> DataFrame:
     spaced = F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \t-\r]{2,}|[\t-\r]", " ")
     digest = F.sha2(F.trim(spaced), 256).alias("kept_sha256")
-    return cut.select("doc_id", "n_words", "n_removed", digest, "removed_spans")
+    return cut.select("doc_id", "n_words", "n_removed", digest)
