@@ -13,7 +13,7 @@ negative, so phase one completes the scores of the heads instead of taking missi
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -33,6 +33,9 @@ _SCORES = "query_id long, vec_id long, score long"
 _SCORES_AT_ONCE = 2**21
 _LONG = np.iinfo(np.int64)
 
+# From a block's lists and the queries' cutoffs, the candidates to resolve for each query.
+_Collector = Callable[[list[np.ndarray], np.ndarray], np.ndarray]
+
 
 def quantise(vector: Column, scale: float) -> Column:
     """`floor(scale * x)` for each component; null if the vector has a null or non-finite one."""
@@ -65,17 +68,18 @@ def top_k(
     candidates, blocks = _in_blocks(candidates, id_column, vector_column, block_components)
     candidate_copies = _block_copies(candidates, query_blocks).toDF("column", "candidates", "row")
 
-    def search(asking: DataFrame, phase: str) -> DataFrame:
+    def search(asking: DataFrame, collect: _Collector) -> DataFrame:
         query_copies = _block_copies(asking, blocks).toDF("row", "queries", "column")
         tiles = query_copies.join(candidate_copies.hint("shuffle_merge"), ["row", "column"])
-        work = partial(_search_tiles, phase=phase, k=k, parts=parts, exclude_own=exclude_own_id)
+        work = partial(_search_tiles, collect=collect, k=k, parts=parts, exclude_own=exclude_own_id)
         best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         scores = map_batches(tiles.select("queries", "candidates"), work, _SCORES)
         return scores.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
 
-    heads = search(queries, "heads").where(F.col("rank") == k)
+    uncut = queries.withColumn("cutoff", F.lit(None).cast("long"))
+    heads = search(uncut, partial(_heads, length=k + exclude_own_id)).where(F.col("rank") == k)
     cutoffs = materialize(heads.select("query_id", "score").toDF("id", "cutoff"))
-    found = search(queries.join(cutoffs, "id", "left"), "above_threshold")
+    found = search(queries.join(cutoffs, "id", "left"), _above_threshold)
     return found.select("query_id", "rank", "vec_id", "score")
 
 
@@ -110,18 +114,15 @@ def _matrices(*sides: pa.Array) -> list[np.ndarray]:
     return [matrix.astype(kind) for matrix in matrices]
 
 
-def _search_tiles(batches: Batches, phase: str, k: int, parts: int, exclude_own: bool) -> Batches:
+def _search_tiles(
+    batches: Batches, collect: _Collector, k: int, parts: int, exclude_own: bool
+) -> Batches:
     for batch in batches:
         for queries, candidates in zip(batch["queries"], batch["candidates"]):
             ids = candidates.values.field("id").to_numpy()
             for asking, lists in _local_lists(queries.values, candidates.values, parts):
-                if phase == "heads":
-                    cutoffs = np.full(len(asking), _LONG.min)
-                    collected = _heads(lists, k + exclude_own)
-                else:
-                    cutoffs = asking.field("cutoff").fill_null(_LONG.min).to_numpy()
-                    collected = _above_threshold(lists, cutoffs)
-                rows, columns, scores = _resolve(lists, collected)
+                cutoffs = asking.field("cutoff").fill_null(_LONG.min).to_numpy()
+                rows, columns, scores = _resolve(lists, collect(lists, cutoffs))
                 query_ids = asking.field("id").to_numpy()[rows]
                 kept = (scores >= cutoffs[rows]) & ~(exclude_own & (query_ids == ids[columns]))
                 yield _best(query_ids[kept], ids[columns[kept]], scores[kept], k)
@@ -139,7 +140,7 @@ def _local_lists(
         yield queries[rows], [asking[rows] @ offered.T for asking, offered in pieces]
 
 
-def _heads(lists: list[np.ndarray], length: int) -> np.ndarray:
+def _heads(lists: list[np.ndarray], _cutoffs: np.ndarray, length: int) -> np.ndarray:
     """Which candidates are among the first `length` of any list, or tie with them."""
     place = max(0, lists[0].shape[1] - length)
     return np.any([scores >= np.partition(scores, place)[:, [place]] for scores in lists], axis=0)

@@ -28,7 +28,9 @@ def table_of(spark, vectors):
     return local_rows(spark, rows_with_clashes, schema)
 
 
-@pytest.mark.parametrize(("k", "parts", "block_components"), [(7, 2, 300), (1, 4, 9999), (999, 3, 900)])
+@pytest.mark.parametrize(
+    ("k", "parts", "block_components"), [(7, 2, 300), (1, 4, 9999), (999, 3, 900)]
+)
 def test_ties_copies_and_odd_vectors_rank_as_by_brute_force(spark, k, parts, block_components):
     draw = random.Random(0)
     vectors = {n: [draw.randint(-4, 3) for _ in range(6)] for n in range(-20, 180)}
