@@ -50,6 +50,11 @@ def _has(pattern: Pattern, *tags: str) -> bool:
     return any(tag_of(below.label) in tags for below in _descendants(pattern))
 
 
+def _has_varying_headline(pattern: Pattern) -> bool:
+    headlines = (below for below in _descendants(pattern) if tag_of(below.label) == "h1")
+    return any(len(slot.texts) > 1 for headline in headlines for slot in _descendants(headline))
+
+
 def _is_box(pattern: Pattern) -> bool:
     return tag_of(pattern.label) in _BOXES or "-" in tag_of(pattern.label)
 
@@ -94,7 +99,7 @@ class _Layout:
 
     def _is_furniture(self, pattern: Pattern, in_article: bool) -> bool:
         marks = furniture_marks(pattern.label)
-        if not marks or marks == {"header"} and in_article:
+        if not marks or marks == {"header"} and (in_article or _has_varying_headline(pattern)):
             return False
         return not any(
             tag_of(below.label) == "main" or tag_of(below.label) == "article" and _has(below, "h1")

@@ -25,7 +25,8 @@ LAYOUTS = {
         <section id="comments"><article><p>{noise} {noise}</p></article></section></main>
         <aside>{noise}</aside><footer>{noise}</footer>""",
     "named": """<div id="topNav">{links}</div><div class="page with-sidebar">
-        <div class="story post-{number}"><h1>{title}</h1><div class="story-body">{paragraphs}</div>
+        <div class="story post-{number}"><div class="story-header"><h1>{title}</h1></div>
+        <div class="story-body">{paragraphs}</div>
         <div class="share-buttons">{noise}</div></div><div class="sidebar"><p>{noise}</p></div>
         </div><div class="site-footer">{noise}</div>""",
     "opaque": """<div class="a"><ul>{links}</ul></div><div class="b">We remember your visit.</div>
@@ -41,7 +42,8 @@ LAYOUTS = {
 
 def page_of(draw, layout):
     """A page and its article."""
-    blocks = [prose(draw, 5), *(prose(draw, draw.randint(8, 40)) for _ in range(draw.randint(1, 6)))]
+    blocks = [prose(draw, 5)]
+    blocks += [prose(draw, draw.randint(8, 40)) for _ in range(draw.randint(1, 6))]
     forms = ["<p>{}</p>", "<P>\n {} ", "<p><b>{}<br>", '<p title="a > b"><a href=/x></a>{}</p>']
     comment = '<div class="g"><div class="h">{}</div><p>{}</p></div>'
     html = LAYOUTS[layout].format(
@@ -90,7 +92,7 @@ def test_a_wrapper_matches_all_its_pages_however_they_were_divided(sequences):
     assert {item.label[-1] for item in wrapper.items() if item.repeated} == repeated
 
 
-@pytest.mark.parametrize("layouts", [*([name] for name in LAYOUTS), ["semantic", "opaque"]], ids=str)
+@pytest.mark.parametrize("layouts", [*zip(LAYOUTS), ("semantic", "opaque")], ids=str)
 def test_only_the_article_is_extracted(layouts):
     draw = random.Random(0)
     pages, articles = zip(*(page_of(draw, layout) for layout in layouts * 20))
