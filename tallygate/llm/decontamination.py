@@ -26,7 +26,12 @@ from tallygate.scratch import materialize
 
 _LEAKS = "array<struct<item_id: long, start: int, similarity: double, has_answer: boolean>>"
 _LEAK = pa.struct(
-    {"item_id": pa.int64(), "start": pa.int32(), "similarity": pa.float64(), "has_answer": pa.bool_()}
+    {
+        "item_id": pa.int64(),
+        "start": pa.int32(),
+        "similarity": pa.float64(),
+        "has_answer": pa.bool_(),
+    }
 )
 _COSINES_AT_ONCE = 2**19
 _CANDIDATES_AT_ONCE = 2**12
@@ -191,7 +196,8 @@ class _Index:
             close = shared >= self._matching.paraphrase / 2
             starts, targets = starts[close], targets[close]
             begins = words.places(starts) - self._starts[targets]
-            yield from zip(words.owners[starts].tolist(), self._owners[targets].tolist(), begins.tolist())
+            texts, items = words.owners[starts], self._owners[targets]
+            yield from zip(texts.tolist(), items.tolist(), begins.tolist())
 
     def _neighbours(self, words: Words, slots: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """The first word of a passage of the texts, and a passage of an item with a high cosine.

@@ -59,11 +59,9 @@ def split_tokens(texts: pa.Array) -> Words:
     """Each text's words and its end, which is a word without bytes."""
     words = split_words(texts, lower=True)
     after = words.offsets[1:]
-    ends = np.append(words.starts, len(words.data))[after]
-    offsets = words.offsets + np.arange(len(words.offsets))
-    return Words(
-        words.data, np.insert(words.starts, after, ends), np.insert(words.ends, after, ends), offsets
-    )
+    next_bytes = np.append(words.starts, len(words.data))[after]
+    starts, ends = (np.insert(edges, after, next_bytes) for edges in (words.starts, words.ends))
+    return Words(words.data, starts, ends, words.offsets + np.arange(len(words.offsets)))
 
 
 def train(
@@ -80,10 +78,10 @@ def train(
     texts = docs.select(F.col(text_column).cast("string").alias("text"))
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     count = max(1, math.ceil(order * text_bytes / shard_text_bytes))
-    grams = map_batches(texts, partial(_deal_grams, order=order, shards=count), packed.schema(_GRAM))
-    entries = map_large_groups(
-        grams, "group", partial(_discount, shards=count), packed.schema(_ENTRY)
-    )
+    deal = partial(_deal_grams, order=order, shards=count)
+    discount = partial(_discount, shards=count)
+    grams = map_batches(texts, deal, packed.schema(_GRAM))
+    entries = map_large_groups(grams, "group", discount, packed.schema(_ENTRY))
     shards = materialize(
         map_large_groups(entries, "group", _build_shard, "shard long, words binary, tokens long")
     )
@@ -107,7 +105,8 @@ def score(
     order, tokens = model.order, model.tokens
     if model.size_bytes > max_broadcast_bytes:
         key = row_key(docs, id_column, text_column)
-        return attach(docs, key, _score_at_shards(docs.select(key, text).toDF("key", "text"), model))
+        rows = docs.select(key, text).toDF("key", "text")
+        return attach(docs, key, _score_at_shards(rows, model))
 
     shards = [np.zeros(1, np.uint64)] * model.shard_count
     for number, words in model.shards.toLocalIterator():
@@ -142,12 +141,13 @@ def unigram_baseline(
     values = counts.selectExpr(
         "term", "occurrences", "sign(trained) AS known", "log10(trained + 1) AS log_count"
     )
+    log_total = math.log10(tokens + distinct + 1)
     scores = sum_over_terms(rows, split_tokens, values, head_bytes).select(
         "key",
         F.col("terms").alias("n_tokens"),
         F.col("known").cast("long").alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("log_count") - F.col("terms") * math.log10(tokens + distinct + 1)).alias("base_score"),
+        (F.col("log_count") - F.col("terms") * log_total).alias("base_score"),
     )
     return attach(docs, key, scores)
 

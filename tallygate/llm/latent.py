@@ -79,7 +79,8 @@ class LatentSpace:
         weights /= np.sqrt(np.bincount(passages.rows, all_weights**2))[rows]
         projected = _sparse_product(rows, columns, weights, self.basis, len(passages))
         order = np.argsort(columns, kind="stable")
-        return _sparse_product(columns[order], rows[order], weights[order], projected, len(self.basis))
+        transposed = columns[order], rows[order], weights[order]
+        return _sparse_product(*transposed, projected, len(self.basis))
 
     def _entries(self, passages: Passages) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         columns = self.columns.take(passages.slots)

@@ -109,7 +109,8 @@ def bpe_round_trip(
 def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Each web page's article as plain text."""
     extracted = html_text.extract_text(read_input(spark, folder, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

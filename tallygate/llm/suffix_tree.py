@@ -91,7 +91,7 @@ class PrefixPlan:
 
     @classmethod
     def of(cls, rows: DataFrame, window: int, group_size: int) -> "PrefixPlan":
-        """Size the subtrees from suffixes drawn evenly from all texts. This decides balance only."""
+        """Size the subtrees by suffixes drawn evenly from all texts. Only balance rests on it."""
         stride = max(1, group_size // _PROBES_PER_GROUP)
         probe = partial(_probe_prefixes, window=window, stride=stride)
         probes = map_texts(rows, probe, "level long, prefix long")

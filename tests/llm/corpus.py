@@ -5,6 +5,7 @@ All its words are made up for the tests.
 
 import base64
 import functools
+import itertools
 import math
 import os
 import random
@@ -104,7 +105,8 @@ def removed_places(texts, window):
 def simhash_of(text, shingle_words=4):
     words = words_of(text, lower=True)
     starts = range(max(1, len(words) - shingle_words + 1) if words else 0)
-    hashes = [xxhash.xxh64_intdigest(" ".join(words[s : s + shingle_words]).encode(), 42) for s in starts]
+    shingles = (" ".join(words[start : start + shingle_words]) for start in starts)
+    hashes = [xxhash.xxh64_intdigest(shingle.encode(), 42) for shingle in shingles]
     columns = zip(*(f"{value:064b}" for value in hashes))
     return int("0" + "".join("01"[2 * column.count("1") > len(hashes)] for column in columns), 2)
 
@@ -121,7 +123,7 @@ def simhash_components(documents, max_distance=4):
 def unigram_scores(texts, trained):
     """Per text: its tokens, those known, all training tokens, and the add-one log10 probability."""
     tokens = [[*words_of(text, lower=True), None] for text in texts]
-    counts = Counter(token for own, is_trained in zip(tokens, trained) if is_trained for token in own)
+    counts = Counter(token for own in itertools.compress(tokens, trained) for token in own)
     total = counts.total()
     return [
         (

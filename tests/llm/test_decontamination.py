@@ -32,7 +32,7 @@ def test_the_common_subsequence_is_that_of_the_full_table(first, second):
 def test_the_randomised_svd_captures_nearly_what_an_exact_one_does(spark):
     draw = random.Random(0)
     topics = [[f"t{topic}w{word}" for word in range(25)] for topic in range(6)]
-    sides = [[" ".join(draw.choices(topics[n % 6], k=30)) for n in range(size)] for size in (300, 30)]
+    sides = [[" ".join(draw.choices(topic, k=30)) for topic in topics * size] for size in (50, 5)]
     tables = [local_rows(spark, list(zip(texts)), "text string").repartition(3) for texts in sides]
     space = latent.fit(*tables, rank=6)
 
@@ -57,10 +57,14 @@ def test_verbatim_and_reworded_items_are_found_and_fragments_are_not(spark, docu
 
     def reworded(text):
         words = text.split()
-        return " ".join(f"{w}ish" if n % 3 == 1 and n < len(words) - 5 else w for n, w in enumerate(words))
+        words[1:-5:3] = [f"{word}ish" for word in words[1:-5:3]]
+        return " ".join(words)
+
+    def reformatted(text):
+        return text.title().replace("Ss", "ß").replace(" ", ",\n")
 
     planted = [(text, [number]) for number, text in items.items()]
-    planted += [(text.title().replace("Ss", "ß").replace(" ", ",\n"), [n]) for n, text in items.items()]
+    planted += [(reformatted(text), [number]) for number, text in items.items()]
     planted += [(reworded(items[number]), [number]) for number in range(3, 25)]
     planted += [(f"{items[9]} {prose(draw, 30_000)} {items[2]} {items[9]}", [2, 9])]
     planted += [(" ".join(text.split()[-5:]), []) for text in items.values()]
@@ -80,7 +84,8 @@ def test_verbatim_and_reworded_items_are_found_and_fragments_are_not(spark, docu
 def test_a_paraphrased_question_has_leaked_only_with_its_answer(spark, documents):
     question = "which river runs through the old walled town of Quill and powers its seven mills"
     paraphrase = "The stream that runs through the ancient town of Quill and drives its seven mills"
-    benchmark = local_rows(spark, [(1, question, "Marrow")], "item_id long, text string, key string")
+    items = [(1, question, "Marrow")]
+    benchmark = local_rows(spark, items, "item_id long, text string, key string")
     texts = [f"{paraphrase} is the Marrow.", f"{paraphrase} is dry in June.", f"{question}?"]
     docs = table_of(spark, [Document(*numbered) for numbered in enumerate(texts)] + documents)
     found = rows(find_leaks(docs, benchmark, answer_column="key"), "doc_id", "leaks.has_answer")

@@ -21,10 +21,11 @@ def exact_scores(texts, order):
     """The model's scores of its own training texts, with no filter in between."""
     tokens = [["", *words_of(text, lower=True), ""] for text in texts]
 
-    def grams(own, end):
-        return [tuple(own[end - n : end + 1]) for n in range(min(order, end + 1))]
+    def grams_by_token(own):
+        for end in range(1, len(own)):
+            yield [tuple(own[end - n : end + 1]) for n in range(min(order, end + 1))]
 
-    counts = Counter(gram for own in tokens for end in range(1, len(own)) for gram in grams(own, end))
+    counts = Counter(gram for own in tokens for grams in grams_by_token(own) for gram in grams)
     total, masses = sum(len(own) - 1 for own in tokens), Counter()
     for gram, count in counts.items():
         masses[gram[:-1]] += count - 1
@@ -38,7 +39,7 @@ def exact_scores(texts, order):
         return result
 
     return [
-        sum(math.log10(probability(*grams(own, end))) for end in range(1, len(own))) for own in tokens
+        sum(math.log10(probability(*grams)) for grams in grams_by_token(own)) for own in tokens
     ]
 
 
@@ -80,7 +81,8 @@ def test_unseen_text_in_the_usual_order_beats_the_same_words_shuffled(spark):
         steps = np.cumsum([draw.randrange(200), *draw.choices([1, 2, 7], k=99)]) % 200
         return [f"w{step}" for step in steps]
 
-    model = language_model.train(table_of(spark, [Document(n, " ".join(walk())) for n in range(99)]))
+    walks = [Document(number, " ".join(walk())) for number in range(99)]
+    model = language_model.train(table_of(spark, walks))
     usual = walk()
     unseen = [Document(1, " ".join(usual)), Document(2, " ".join(draw.sample(usual, len(usual))))]
     scores = dict(rows(language_model.score(table_of(spark, unseen), model), "doc_id", "score"))

@@ -69,7 +69,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, texts, tmp_pat
     assert_same(after["simhash_near_dedup"], kept)
     rests = {"first quote": "first words", "second quote": "last words"}
     kept = [
-        (doc[0], rests[doc[3]], None, doc[3], len(rests[doc[3]]), *doc[5:]) if doc[3] in rests else doc
+        (doc[0], rest, *doc[2:4], len(rest), *doc[5:]) if (rest := rests.get(doc[3])) else doc
         for doc in kept
     ]
     assert_same(after["substring_dedup"], kept)

@@ -117,7 +117,8 @@ def test_benchmark_leaks(result_of, stored, shop_folder):
         words = re.findall(r"\w+", text.lower())
         return set(zip(words, words[1:], words[2:]))
 
-    items = [(item_id, triples(text)) for item_id, text in sorted(duck(shop_folder, "FROM benchmark"))]
+    benchmark = sorted(duck(shop_folder, "FROM benchmark"))
+    items = [(item_id, triples(text)) for item_id, text in benchmark]
     expected = [
         [item_id for item_id, item in items if 2 * len(item & own) > len(item)]
         for own in (triples(doc.text) for doc in stored)

@@ -33,12 +33,12 @@ def assert_cut(result, documents, window):
 
 
 @pytest.mark.parametrize(("min_words", "bucket_size"), [(50, 2000), (35, 8), (3, 50)])
-def test_the_suffix_array_finds_every_repeat_and_nothing_else(docs, documents, min_words, bucket_size):
+def test_the_suffix_array_finds_exactly_the_repeats(docs, documents, min_words, bucket_size):
     assert_cut(remove_repeated_passages(docs, min_words, bucket_size), documents, min_words)
 
 
 @pytest.mark.parametrize(("window", "group_size"), [(35, 2**20), (35, 500), (3, 2000)])
-def test_the_suffix_trees_find_every_repeat_and_nothing_else(docs, documents, window, group_size):
+def test_the_suffix_trees_find_exactly_the_repeats(docs, documents, window, group_size):
     assert_cut(remove_repeated_substrings(docs, window, group_size), documents, window)
 
 
@@ -51,7 +51,8 @@ def test_results_stand_when_too_much_is_crowded_to_list(docs, documents, monkeyp
 
 def test_a_common_prefix_is_lengthened_until_groups_are_even(spark):
     texts = [" ".join(f"the of {doc}_{n}" for n in range(200)) for doc in range(20)]
-    plan = PrefixPlan.of(local_rows(spark, list(enumerate(texts)), "key long, text string"), 35, 500)
+    table = local_rows(spark, list(enumerate(texts)), "key long, text string")
+    plan = PrefixPlan.of(table, window=35, group_size=500)
     words = split_words(pa.array(texts))
     groups = plan.groups_of(path_fingerprints(words, np.flatnonzero(words.remaining >= 35), 35))
     assert [len(prefixes) for prefixes in plan.lengthened] == [2, 1, 0, 0]

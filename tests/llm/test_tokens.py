@@ -16,7 +16,8 @@ from tallygate.llm.token_counts import PieceCounter, count_tokens
 from tests.llm.corpus import assert_adds, library_encoding, library_token_counts, tokenizer_file
 from tests.support import rows
 
-PIECES = [*"' ' s t re ve m ll d r l S é 字 ² 7 ! . <|endoftext|> <| |>".split(), *"   \n\t\x1c\x85\xa0"]
+PIECES = "' ' s t re ve m ll d r l S é 字 ² 7 ! . <|endoftext|> <| |>".split()
+PIECES += "   \n\t\x1c\x85\xa0"
 TRICKY = st.lists(st.sampled_from(PIECES), max_size=25).map("".join)
 TEXTS = st.lists(TRICKY | st.text(st.characters(max_codepoint=0x7FF), max_size=30), max_size=6)
 
