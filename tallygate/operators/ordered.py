@@ -1,8 +1,9 @@
 """Row numbers, running sums and neighbours over groups of any size.
 
-A SQL window sends a whole group through one task. Here rows are range-partitioned on the key and
-the order together, so a large group spans many blocks. Each block is windowed on its own, and what
-it needs from the others arrives as a summary of at most two rows per block.
+A SQL window sends a whole group through one task, which suits ordinary groups. The rows of large
+ones are range-partitioned on the key and the order together, so that they span many blocks. Each
+block is windowed on its own, and what it needs from the others arrives as a summary of at most two
+rows per block.
 
 The sorted blocks are written to the shared folder when an operator is called, which fixes their
 boundaries for the passes that follow, whichever executors are lost in between.
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallygate.functions import ColumnOrName
+from tallygate.operators.joins import hot_keys
 from tallygate.scratch import materialize
 
 _BLOCK = "_block"
@@ -131,6 +133,30 @@ def scan(
 ) -> DataFrame:
     """Add a column per fold, computed along `order` within each group of `keys`.
 
+    Ordinary groups are shuffled once. Those too large for one task go through `scan_in_blocks`.
+    """
+    if not keys:
+        return scan_in_blocks(rows, keys, order, **folds)
+    rows = materialize(rows)
+    hot = hot_keys(rows, keys)
+    is_hot = F.xxhash64(*keys).isin(list(hot))
+    in_group = Window.partitionBy(*keys)
+    ordinary = (
+        rows.where(~is_hot)
+        .withColumn(_PLACE, F.row_number().over(in_group.orderBy(*order)))
+        .withColumns({n: fold.within_block(in_group.orderBy(_PLACE)) for n, fold in folds.items()})
+        .drop(_PLACE)
+    )
+    if not hot:
+        return ordinary
+    return ordinary.unionByName(scan_in_blocks(rows.where(is_hot), keys, order, **folds))
+
+
+def scan_in_blocks(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], **folds: Fold
+) -> DataFrame:
+    """`scan` for groups of any size, at the price of a second shuffle.
+
     Rows that tie in keys and order stay in one block, so end the order with a unique column.
     Spark reads the rows twice, first to choose the ranges, so store them if they are costly.
     """

@@ -2,7 +2,7 @@
 
 Among enough items, some subset adds up to any total by chance, so a search of all subsets would
 be both infeasible and meaningless. Sets are formed by rules that make them plausible instead.
-No rule limits the size of a set, and each finds all the sets that it describes.
+Each rule looks at all items and finds all the sets that it describes.
 """
 
 from datetime import timedelta
@@ -12,17 +12,20 @@ from pyspark.sql import functions as F
 
 from tallygate.functions.money import total
 from tallygate.functions.text import normalize_id
-from tallygate.functions.times import calendar_day, shifted
-from tallygate.operators.intervals import closest_pairs, expand_range
+from tallygate.functions.times import calendar_day, period_number, shifted
+from tallygate.operators.intervals import closest_pairs
 from tallygate.operators.joins import skew_join
-from tallygate.operators.ordered import previous, running_count, running_sum, scan
+from tallygate.operators.pair_sums import only_pairs
 from tallygate.operators.reshape import stack
-from tallygate.plans import matching
+from tallygate.plans import item_sets, matching
 from tallygate.plans.matching import MATCH_WINDOW, ORDER, PAYMENT, OpenItems, is_order
 from tallygate.scratch import materialize
 
 _ITEM = ["item_type", "item_id"]
 
+# The most orders that `sole_explanations` takes together; a whole day's are `paid_together`.
+MAX_CONSECUTIVE_ORDERS = 4
+
 
 def _both_sides(pairs: DataFrame, order: str, payment: str, name: str) -> DataFrame:
     """Each pair as two rows, with `item_type` and that side's value in a column `name`."""
@@ -69,44 +72,55 @@ def paid_together(items: OpenItems, within: timedelta = MATCH_WINDOW) -> DataFra
     return _balanced_bundles(items, F.concat_ws(":", calendar_day("ts"), "customer_id"), within)
 
 
-def balanced_stretches(items: OpenItems, within: timedelta = MATCH_WINDOW) -> DataFrame:
-    """The items of short stretches of the timeline that add up to nothing, each with a `set_id`.
+def sole_explanations(
+    items: OpenItems, within: timedelta = MATCH_WINDOW, max_orders: int = MAX_CONSECUTIVE_ORDERS
+) -> DataFrame:
+    """A customer's consecutive orders and the only one or two payments that add up to them.
 
-    A stretch runs from an order to the next payment that brings the running balance back to where
-    it was, so its items need have nothing in common. It gives way if it overlaps the stretch that
-    ends just before it, which keeps stretches disjoint.
+    The payments need have nothing in common, however many other items lie between. They must be the
+    only single one, or the only pair, with that total in the period of the last order and the next,
+    because among several any might fit by chance. And they must follow that order `within` the
+    span. Competing sets are chosen by `item_sets.disjoint`. Every item gets its `set_id`.
     """
-    timeline = materialize(
-        scan(
-            items.rows,
-            [],
-            ["ts", *_ITEM],
-            place=running_count(),
-            balance=running_sum(matching.signed_amount()),
-        )
+    runs = item_sets.consecutive(items.orders, ["customer_id"], max_orders, within)
+    wanted = {"bucket": period_number("last_ts", within), "total": _cents("total")}
+    runs = materialize(runs.withColumns(wanted).dropna(subset="total"))
+
+    period = period_number("ts", within)
+    item = F.struct("ts", matching.item_label().alias("label"))
+    parts = materialize(
+        items.payments.withColumn("bucket", F.explode(F.array(period - 1, period)))
+        .groupBy("bucket", _cents("amount").alias("value"))
+        .agg(F.count("*").alias("count"), F.min(item).alias("one"), F.max(item).alias("other"))
     )
-    level = F.col("balance") + F.when(is_order(), F.col("amount")).otherwise(0)
-    ends = timeline.select("item_type", "ts", "place", level.alias("level"))
+    singles = parts.where("count = 1").withColumnRenamed("value", "total").drop("count")
+    pairs = only_pairs(parts, runs)
+    for value, name in (("low", "one"), ("high", "other")):
+        named = parts.select("bucket", F.col("value").alias(value), name)
+        pairs = pairs.join(named, ["bucket", value]).drop(value)
+
+    paid = F.array_distinct(F.array("one", "other"))
+    first, last = F.array_min(paid["ts"]), F.array_max(paid["ts"])
     candidates = (
-        scan(ends, ["level"], ["place"], start=previous(F.struct("item_type", "ts", "place")))
-        .where((F.col("start.item_type") == ORDER) & ~is_order())
-        .where(F.col("ts") <= shifted("start.ts", within))
-        .select(F.col("start.place").alias("first"), F.col("place").alias("last"))
-    )
-    disjoint = scan(candidates, [], ["last"], taken=previous("last")).where(
-        F.col("first") > F.coalesce("taken", F.lit(0))
-    )
-    places = expand_range(disjoint, "first", "last", "place")
-    return timeline.join(places, "place").select(
-        *items.rows.columns, F.col("first").cast("string").alias("set_id")
+        skew_join(runs, singles.unionByName(pairs), ["bucket", "total"])
+        .where((first >= F.col("last_ts")) & (last <= shifted("last_ts", within)))
+        .select(
+            F.concat("items", paid["label"]).alias("items"),
+            (F.unix_micros(last) - F.unix_micros("first_ts")).alias("delay"),
+        )
     )
+    return item_sets.members(items, item_sets.disjoint(candidates))
+
+
+def _cents(amount: str) -> Column:
+    return (F.col(amount) * 100).try_cast("long")
 
 
 # The ways of forming sets, from the strongest evidence to the weakest.
 RULES = {
     "instalments": paid_in_instalments,
     "customer_day": paid_together,
-    "stretch": balanced_stretches,
+    "sole_explanation": sole_explanations,
 }
 
 
@@ -121,21 +135,4 @@ def many_to_many(items: OpenItems, within: timedelta = MATCH_WINDOW) -> DataFram
     for rule, find_sets in RULES.items():
         found[rule] = materialize(find_sets(remaining, within))
         remaining = OpenItems(remaining.rows.join(found[rule], _ITEM, "left_anti"))
-
-    settled = stack("rule", found)
-    settlements = settled.groupBy("rule", "set_id").agg(
-        F.min(matching.item_label()).alias("settlement_id"),
-        total("amount", is_order()).alias("settled_amount"),
-        F.count_if(is_order()).alias("order_count"),
-        F.count_if(~is_order()).alias("payment_count"),
-    )
-    return skew_join(settled, settlements, ["rule", "set_id"]).select(
-        "settlement_id",
-        "rule",
-        *_ITEM,
-        F.col("ts").alias("event_ts"),
-        "amount",
-        "settled_amount",
-        "order_count",
-        "payment_count",
-    )
+    return item_sets.describe(stack("rule", found), ["rule"])

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallygate.plans import matching, settlements
+from tallygate.plans import accounts, matching, settlements
 from tallygate.queries.common import read_ledger
+from tallygate.sources.inputs import read_inputs
 
 
 def _open_items(spark: SparkSession, folder: str) -> matching.OpenItems:
@@ -36,11 +37,23 @@ def match_many_to_many(spark: SparkSession, folder: str) -> DataFrame:
     """Sets of unpaired orphans and unpaid orders whose totals agree, with one row per member.
 
     The `rule` says what makes a set plausible: 'instalments' of one order, payments for a whole
-    'customer_day' of orders, or a 'stretch' of at most an hour in which everything cancels out.
+    'customer_day' of orders, or the 'sole_explanation' of a customer's consecutive orders by one or
+    two payments of the next hour, whatever references they state.
     """
     return settlements.many_to_many(_open_items(spark, folder))
 
 
+def settle_account_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Account customers' unreferenced transfers, settled against their unpaid orders.
+
+    Finds one transfer for several orders, instalments under different references, and both at
+    once: up to six consecutive orders and six consecutive payments of one customer with exactly the
+    same total, paid within 60 days. One row per member of a settlement.
+    """
+    tables = read_inputs(spark, folder, "account_orders", "account_payments")
+    return accounts.settle(accounts.open_items(*tables))
+
+
 def open_item_cases(spark: SparkSession, folder: str) -> DataFrame:
     """Related open items gathered into cases, so that one ticket can cover each tangle.
 

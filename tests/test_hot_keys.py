@@ -1,6 +1,7 @@
 """A key with a third of all rows changes no result and overloads no task."""
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallygate.operators import joins, ordered
@@ -82,6 +83,8 @@ def test_a_lookup_is_broadcast_only_if_it_fits(spark, skewed):
 def test_a_scan_spreads_a_large_group(skewed, keys):
     scanned = ordered.scan(skewed, keys, ["id"], place=ordered.running_count())
     assert largest_task(scanned.where(F.col("place") > 0)) < 2 * FAIR_SHARE
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy("id"))
+    assert_same(rows(scanned), rows(skewed.select("*", place)))
 
 
 def test_repeats_are_flagged_without_gathering_the_hot_key(skewed):

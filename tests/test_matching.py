@@ -1,16 +1,18 @@
 """Clearing open items, against a look at every pair in plain Python."""
 
 import random
+from collections import Counter, defaultdict
 from datetime import timedelta
 from decimal import Decimal
-from itertools import product
+from itertools import combinations, product
 
 import pytest
 
 from tallygate.functions.times import HOUR, SECOND
 from tallygate.operators.components import connected_components
+from tallygate.operators.pair_sums import only_pairs
 from tallygate.operators.similarity import within_one_edit
-from tallygate.plans import settlements
+from tallygate.plans import item_sets, settlements
 from tallygate.plans.matching import OpenItems
 from tallygate.queries import matching
 from tallygate.session import local_rows
@@ -116,7 +118,8 @@ def test_settlements_take_what_simpler_matches_leave(spark):
         ("A2", "ann", 2, 45),
         ("A3", "bo", 1, 99),
         ("A4", "bo", 300, 11),
-        ("A5", "cy", 301, 13),
+        ("A5", "bo", 302, 13),
+        ("A9", "cy", 301, 500),
         ("A6", "di", 600, 17),
         ("A7", "ed", 601, 19),
         ("A8", "ann", 1430, 64),
@@ -134,12 +137,72 @@ def test_settlements_take_what_simpler_matches_leave(spark):
     assert settle(spark, orders, payments) == [
         ("customer_day", "A1", "A2", "B1", "B2"),
         ("instalments", "A8", "B7", "B8"),
-        ("stretch", "A4", "A5", "B4", "B5"),
+        ("sole_explanation", "A4", "A5", "B4", "B5"),
     ]
 
 
-def test_settlements_balance_and_use_each_item_once(result_of):
+def test_sets_without_a_shared_reference_are_found_among_thousands_of_other_items(spark):
+    draw = random.Random(0)
+
+    def crowd(prefix, cents):
+        amounts = {f"{prefix}{n}": f"{draw.randrange(5000)}.{cents}" for n in range(3000)}
+        return [(name, name, draw.uniform(0, 60), amount) for name, amount in amounts.items()]
+
+    orders = [("A1", "ann", 3, "11.03"), ("A2", "ann", 9, "13.04"), ("A3", "ann", 200, "1.99")]
+    orders += [("A4", "bo", 5, "70.31"), ("A5", "cy", 1, "20.40"), ("A6", "cy", 30, "30.45")]
+    payments = [("B1", "V", 40, "24.07"), ("B2", "W", 6, "50.11"), ("B3", "X", 59, "20.20")]
+    payments += [("B4", "Y", 31, "10.60"), ("B5", "Z", 80, "40.25")]
+    assert settle(spark, orders + crowd("O", "01"), payments + crowd("P", "00")) == [
+        ("sole_explanation", "A1", "A2", "B1"),
+        ("sole_explanation", "A4", "B2", "B3"),
+        ("sole_explanation", "A5", "A6", "B4", "B5"),
+    ]
+
+
+@pytest.mark.parametrize("block_size", [3, 4096])
+def test_only_pairs_are_those_of_a_look_at_every_pair(spark, block_size):
+    draw = random.Random(1)
+    parts = [(draw.randrange(2), draw.randrange(1, 150)) for _ in range(70)]
+    ways = defaultdict(list)
+    for (bucket, low), (other, high) in combinations(sorted(parts), 2):
+        ways[bucket, low + high] += [(low, high)] * (bucket == other)
+
+    counted = [(*part, count) for part, count in Counter(parts).items()]
+    found = only_pairs(
+        local_rows(spark, counted, "bucket long, value long, count long"),
+        local_rows(spark, list(product(range(3), range(300))), "bucket long, total long"),
+        block_size,
+    )
+    assert_same(rows(found), [(*key, *own[0]) for key, own in ways.items() if len(own) == 1])
+
+
+def test_competing_sets_are_chosen_greedily(spark):
+    draw = random.Random(2)
+    sets = [(sorted(draw.sample("abcdefghijklmnop", draw.randint(2, 3))), n) for n in range(25)]
+    expected = []
+    for items, _ in sorted(sets, key=lambda own: (len(own[0]), own[1])):
+        expected += [frozenset(items)] * all(taken.isdisjoint(items) for taken in expected)
+    chosen = item_sets.disjoint(local_rows(spark, sets, "items array<string>, delay long"))
+    assert set(grouped(rows(chosen, "set_id", "label"))) == set(expected)
+
+
+def test_settlements_balance_and_use_each_item_once(result_of, folder, shop_folder):
     found = result_of(matching.match_many_to_many).rows
+    assert found or folder != shop_folder
+    assert_balanced(found)
+
+
+def test_account_transfers_settle_several_orders_of_their_own_payer(spark, shop_folder):
+    found = rows(matching.settle_account_payments(spark, shop_folder))
+    assert_balanced(found)
+    assert {(1, 2), (2, 1), (2, 2)} <= {(row.order_count, row.payment_count) for row in found}
+    for members in grouped((row.settlement_id, row) for row in found):
+        assert len({row.customer_id for row in members}) == 1
+        kinds = [kind for _, kind in sorted((row.event_ts, row.item_type) for row in members)]
+        assert kinds == sorted(kinds)
+
+
+def assert_balanced(found):
     assert len({(row.item_type, row.item_id) for row in found}) == len(found)
     for members in grouped((row.settlement_id, row) for row in found):
         due = [row.amount for row in members if row.item_type == "order"]

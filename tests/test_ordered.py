@@ -26,8 +26,10 @@ def crowded_events(seed, count):
 
 
 @pytest.mark.parametrize("blocks", [1, 13])
-@pytest.mark.parametrize("keys", [["k"], []])
-def test_a_scan_equals_a_window_however_groups_are_cut(spark, keys, blocks):
+@pytest.mark.parametrize(
+    ("scan", "keys"), [(ordered.scan, ["k"]), (ordered.scan_in_blocks, ["k"]), (ordered.scan, [])]
+)
+def test_a_scan_equals_a_window_however_groups_are_cut(spark, scan, keys, blocks):
     draw = random.Random(1)
     values = [
         (draw.choice(["hot"] * 9 + [None, "", *"abcxyz"]), n, draw.randint(-5, 5), draw.random())
@@ -47,7 +49,7 @@ def test_a_scan_equals_a_window_however_groups_are_cut(spark, keys, blocks):
         F.bool_or(rare.isNotNull()).over(group),
     )
     with setting(spark, "spark.sql.shuffle.partitions", blocks):
-        scanned = ordered.scan(
+        scanned = scan(
             table,
             keys,
             [F.desc("n")],
