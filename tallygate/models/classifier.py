@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallygate.scratch import materialize
 
-FEATURE_STEP = 0.05
+MAX_EXAMPLES = 5_000_000
 
 
 def feature_vector(features: Iterable[Column]) -> Column:
@@ -22,25 +22,26 @@ def one_hot(value: Column, size: int) -> list[Column]:
     return [value == option for option in range(size)]
 
 
-def train(examples: DataFrame, features: list[Column], label: str, path: str) -> None:
+def train(
+    examples: DataFrame,
+    features: list[Column],
+    label: str,
+    path: str,
+    max_examples: int = MAX_EXAMPLES,
+) -> None:
     """Fit a model of a boolean label and save it at a new path.
 
-    Every example counts, but those that are alike to a `FEATURE_STEP` become one weighted row.
-    So the examples are read once, and the fit's many passes go over a small table.
-
-    Without examples of both labels there is nothing to learn, and the model says 0.5 to anything.
+    The fit makes many passes, so of more than `max_examples` a random sample of about that size is
+    used. Without examples of both labels there is nothing to learn, and the model says 0.5.
     """
-    steps = (F.rint(value.cast("double") / FEATURE_STEP) for value in features)
-    coarse = F.array(*(step * FEATURE_STEP for step in steps))
-    kinds = materialize(
-        examples.groupBy(coarse.alias("values"), F.col(label).cast("double").alias("label")).count()
-    )
-    rows = kinds.select(array_to_vector("values").alias("features"), "label", "count")
-    if kinds.agg(F.count_distinct("label")).first()[0] < 2:
+    rows = materialize(examples.select(feature_vector(features), F.col(label).cast("double")))
+    rows = rows.toDF("features", "label")
+    count, mean = rows.agg(F.count("*"), F.avg("label")).first()
+    if mean in (None, 0, 1):
         blank = feature_vector(F.lit(0) for _ in features)
-        both_labels = examples.sparkSession.range(2).toDF("label")
-        rows = both_labels.select(blank, "label", F.lit(1).alias("count"))
-    LogisticRegression(weightCol="count", regParam=1e-4, tol=1e-4, maxIter=50).fit(rows).save(path)
+        rows = examples.sparkSession.range(2).toDF("label").select(blank, "label")
+    sample = rows.sample(max_examples / max(count, max_examples), seed=0)
+    LogisticRegression(regParam=1e-4, tol=1e-4, maxIter=50).fit(sample).save(path)
 
 
 def score(rows: DataFrame, features: list[Column], path: str) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from tallygate.models.classifier import feature_vector, one_hot
 
-# A slope fitted to fewer days than this says more about noise than about growth.
-MIN_DAYS_FOR_TREND = 56
+# On unscaled features this penalty all but removes a slope that only a few weeks speak for, and
+# hardly touches one that is seen over many months.
+RIDGE = 0.001
 REWEIGHTINGS = 2
 
 # Days further from the fit than this many median residuals lose weight in proportion.
@@ -26,15 +27,17 @@ def forecast(history: DataFrame, days: DataFrame) -> DataFrame:
     Each weekday has its own level and linear growth, and the first of a month a supplement. The
     fit is repeated with Huber weights, so that a sale or an outage doesn't shift a whole weekday.
     """
-    day_count, middle, unit = history.agg(
-        F.count("*"), F.avg(F.unix_date("day")), F.avg(F.abs("paid_amount")).cast("double")
+    middle, unit = history.agg(
+        F.avg(F.unix_date("day")), F.avg(F.abs("paid_amount")).cast("double")
     ).first()
     if not unit:
         return days.withColumn("expected_amount", F.lit(0.0))
 
-    years = (F.unix_date("day") - middle) / 365 if day_count >= MIN_DAYS_FOR_TREND else F.lit(0)
+    years = (F.unix_date("day") - middle) / 365
     examples = history.select(_features(years), (F.col("paid_amount") / unit).alias("label"))
-    regression = LinearRegression(solver="normal", regParam=0.01, weightCol="weight")
+    regression = LinearRegression(
+        solver="normal", regParam=RIDGE, standardization=False, weightCol="weight"
+    )
     model = regression.fit(examples.withColumn("weight", F.lit(1.0)))
     for _ in range(REWEIGHTINGS):
         fitted = model.transform(examples)

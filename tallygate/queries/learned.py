@@ -5,12 +5,18 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallygate.models import match_scores, payment_anomalies, revenue_baseline, unpaid_risk
+from tallygate.models import (
+    account_anomalies,
+    match_scores,
+    payment_anomalies,
+    revenue_baseline,
+    unpaid_risk,
+)
 from tallygate.plans.revenue import daily_revenue
 from tallygate.queries.common import LAST_QUARTER, read_ledger, read_payments
 from tallygate.rules import PAID
 from tallygate.scratch import materialize, scratch_path
-from tallygate.sources.inputs import read_input
+from tallygate.sources.inputs import read_input, read_inputs
 
 
 def learned_match_scores(
@@ -54,3 +60,17 @@ def learned_payment_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     the time of day and the delay after the order are. No labels are needed, so there is no cut.
     """
     return payment_anomalies.rank_payments(read_ledger(spark, folder))
+
+
+def learned_account_anomalies(
+    spark: SparkSession, folder: str, cut: datetime = LAST_QUARTER
+) -> DataFrame:
+    """The chance that analysts would call each PAID account payment unusual for its payer.
+
+    It is learned from their verdicts before `cut`, and orders the queue of payments to review.
+    """
+    tables = read_inputs(spark, folder, "account_orders", "account_payments")
+    departures = materialize(account_anomalies.with_departures(*tables))
+    reviews, model = read_input(spark, folder, "payment_reviews"), scratch_path(spark, "model")
+    account_anomalies.train(departures, reviews.where(F.col("reviewed_ts") < cut), model)
+    return account_anomalies.score(departures, model)

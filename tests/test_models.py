@@ -49,6 +49,17 @@ def test_unpaid_risk_separates_later_orders(spark, larger_shop):
     assert area_under_curve([row[1:] for row in scored]) >= 0.6
 
 
+def test_account_anomalies_separate_the_verdicts_on_payments_reviewed_later(spark, shop_folder):
+    later = """
+        SELECT payment_id, bool_or(is_anomaly) FROM payment_reviews
+        GROUP BY payment_id HAVING min(reviewed_ts) >= '2024-10-01'"""
+    paid = duck(shop_folder, "SELECT payment_id FROM account_payments WHERE status = 'PAID'")
+    scored = rows(learned.learned_account_anomalies(spark, shop_folder), "payment_id", "score")
+    assert sorted(row[:1] for row in scored) == sorted(paid)
+    verdicts = dict(duck(shop_folder, later))
+    assert area_under_curve([(verdicts.get(key), score) for key, score in scored]) >= 0.85
+
+
 @pytest.mark.parametrize("query", CLASSIFIERS)
 def test_without_examples_every_score_is_a_half(spark, tangled_folder, query):
     assert {row.score for row in rows(query(spark, tangled_folder, at("2000-01-01")))} == {0.5}
@@ -68,6 +79,20 @@ def test_later_verdicts_do_not_move_match_scores(spark, tangled_folder, tmp_path
     assert after == pytest.approx(before, abs=1e-3)
 
 
+def test_later_payments_do_not_move_unpaid_risks(spark, tangled_folder, tmp_path):
+    before = rows(learned.learned_unpaid_risk(spark, tangled_folder))
+    tables, later = tangled.tables(seed=1), {row.order_id for row in before}
+    tables["payments_raw"] = [
+        (key, "another" if order in later else order, *rest)
+        for key, order, *rest in tables["payments_raw"]
+    ]
+    after = rows(learned.learned_unpaid_risk(spark, tangled.write_tables(tmp_path, tables)))
+    assert all(row.is_unpaid for row in after) and not all(row.is_unpaid for row in before)
+    scores = {row.order_id: row.score for row in before}
+    assert len(set(scores.values())) > 1
+    assert {row.order_id: row.score for row in after} == pytest.approx(scores, abs=1e-3)
+
+
 def test_revenue_baseline_beats_the_training_mean(spark, shop_folder):
     mart = {day: float(amount) for day, amount, _ in stated(shop_folder, "revenue_mart")}
     later = sorted(day for day in mart if day >= LAST_QUARTER.date())
@@ -89,6 +114,20 @@ def test_forecasts_from_little_history_or_past_a_sale(spark, amounts, expected):
     assert forecasts == pytest.approx([expected] * 7, rel=0.1)
 
 
+def test_an_unusual_hour_and_an_unusual_delay_each_stand_out(spark):
+    hours = [(12, 12)] * 100 + [(3, 3), (-84, 12)]
+    orders, payments = [], []
+    for number, pair in enumerate(hours):
+        ordered, paid = (at("2024-01-01") + timedelta(days=number, hours=hour) for hour in pair)
+        orders.append((f"A{number}", "ann", ordered, "PAID", "10", paid))
+        payments.append((f"B{number}", f"A{number}", paid, "PAID", "10", paid))
+
+    ledger = Ledger.from_raw(raw_orders(spark, *orders), raw_payments(spark, *payments))
+    ranked = rows(payment_anomalies.rank_payments(ledger))
+    assert [row.payment_id for row in ranked if row.hour_surprise > 1] == ["B100"]
+    assert [row.payment_id for row in ranked if row.lag_surprise > 1] == ["B101"]
+
+
 def test_the_same_amount_is_unusual_for_one_customer_and_not_for_another(spark):
     draw = random.Random(0)
     sales = [(name, draw.randint(low, 2 * low)) for name, low in [("ann", 10), ("bo", 900)] * 100]
