@@ -49,6 +49,7 @@ def _gate_options(option: Callable) -> None:
     option("--time-zone", type=_zone, help="whose calendar days to compare (default: UTC)")
     option("--exceptions", metavar="TABLE", help="Parquet exceptions to use instead of the stored")
     option("--git-sha", default=code_version(), help="code version (default: %(default)s)")
+    option("--decimals", type=int, help="of amounts in a new warehouse (default: 2)")
 
 
 def _as_of_option(option: Callable) -> None:
@@ -76,6 +77,8 @@ def build_parser() -> argparse.ArgumentParser:
     option = command(commands.run, _warehouse_option, _gate_options, _as_of_option)
     option("datasets", nargs="+", metavar="DATASET", help="folder with orders and payments as CSV")
     option("--parquet", action="store_true", help="read orders_raw and payments_raw tables instead")
+    option("--multiline", action="store_true", help="let quoted CSV fields span lines")
+    option("--any-time-spelling", action="store_true", help="accept times as databases export them")
 
     option = command(commands.backfill, _warehouse_option, _gate_options, _output_options)
     option("dataset", help=_TABLES)
@@ -84,7 +87,7 @@ def build_parser() -> argparse.ArgumentParser:
     option = command(commands.stream, _warehouse_option, _output_options)
     option("job", choices=commands.STREAM_JOBS)
     option("folder", help=_TABLES)
-    option("--every", metavar="INTERVAL", help="keep running, with a batch every '5 minutes', say")
+    option("--every", type=float, metavar="SECONDS", help="keep catching up, with such pauses")
 
     option = command(commands.suppress, _warehouse_option)
     option("keys", nargs="+", metavar="KEY", help="key of a mismatch, such as a payment id")
@@ -96,6 +99,9 @@ def build_parser() -> argparse.ArgumentParser:
     option = command(commands.show, _warehouse_option, _output_options)
     option("view", choices=commands.VIEWS)
 
+    option = command(commands.report, _warehouse_option, _output_options)
+    option("run_ids", nargs="+", metavar="RUN_ID", help="as printed by `run` and by `show runs`")
+
     option = command(commands.sql, _warehouse_option, _output_options)
     option("statement", help=f"a query on {', '.join(Published.TABLES)}")
 
@@ -107,4 +113,5 @@ def build_parser() -> argparse.ArgumentParser:
     option = command(commands.query, _as_of_option, _output_options)
     option("name", choices=all_queries(), metavar="NAME", help="one of %(choices)s")
     option("folder", help=_TABLES)
+    option("--output", metavar="FOLDER", help="where a job keeps its tables from call to call")
     return parser

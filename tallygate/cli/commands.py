@@ -3,7 +3,8 @@
 import inspect
 from argparse import Namespace
 from collections.abc import Callable
-from datetime import UTC, datetime
+from dataclasses import replace
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,7 @@ from tallygate.queries.catalog import all_queries
 from tallygate.queries.common import read_raw
 from tallygate.rules import ERROR, EXIT_CODES
 from tallygate.session import local_rows
+from tallygate.sources.csv_feeds import CsvFormat
 from tallygate.sources.inputs import stream_inputs
 from tallygate.streaming.deadlines import PaymentDeadlines
 from tallygate.streaming.monitor import QualityMonitor
@@ -47,7 +49,9 @@ STREAM_JOBS = {
 
 def run(spark: SparkSession, args: Namespace) -> int:
     """Take datasets through the gate. Exits with 0 on SUCCESS, 1 on FAIL and 2 on ERROR."""
-    warehouse, options = Warehouse(spark, args.warehouse), _run_options(spark, args, args.as_of)
+    warehouse = Warehouse(spark, args.warehouse, args.decimals)
+    csv = CsvFormat(args.multiline, args.any_time_spelling)
+    options = replace(_run_options(spark, args), as_of=args.as_of, csv=csv)
     folders = {_dataset_name(folder): folder for folder in args.datasets}
     if args.parquet:
         verdicts = union_all(
@@ -65,7 +69,7 @@ def run(spark: SparkSession, args: Namespace) -> int:
 
 def backfill(spark: SparkSession, args: Namespace) -> int:
     """Run the gate on what had arrived by each date not yet done. Exits with 2 on any ERROR."""
-    warehouse, raw = Warehouse(spark, args.warehouse), read_raw(spark, args.dataset)
+    warehouse, raw = Warehouse(spark, args.warehouse, args.decimals), read_raw(spark, args.dataset)
     name, options = _dataset_name(args.dataset), _run_options(spark, args)
     verdicts = backfill_dates(warehouse, name, *raw, args.dates, options)
     _present(verdicts.orderBy("as_of_date"), args)
@@ -77,7 +81,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     job = STREAM_JOBS[args.job](spark, f"{args.warehouse}/streams/{args.job}")
     sources = stream_inputs(spark, args.folder, *job.inputs)
     if args.every:
-        job.start(*sources, processingTime=args.every).awaitTermination()
+        job.follow(*sources, pause=timedelta(seconds=args.every))
     else:
         job.catch_up(*sources)
     _present(job.result(), args)
@@ -100,6 +104,12 @@ def show(spark: SparkSession, args: Namespace) -> None:
     _present(VIEWS[args.view](Warehouse(spark, args.warehouse).published()), args)
 
 
+def report(spark: SparkSession, args: Namespace) -> None:
+    """Show all checks, mismatches and daily metrics of some runs, the failed ones first."""
+    results = Warehouse(spark, args.warehouse).report(*args.run_ids)
+    _present(results.orderBy("run_id", "passed", "kind", "name", "subject"), args)
+
+
 def sql(spark: SparkSession, args: Namespace) -> None:
     """Run Spark SQL on the published tables of a warehouse."""
     Warehouse(spark, args.warehouse).published().create_views()
@@ -122,8 +132,8 @@ def superseded(spark: SparkSession, args: Namespace) -> None:
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made job or report on a folder of Parquet tables."""
     function = all_queries()[args.name]
-    depends_on_time = "as_of" in inspect.signature(function).parameters
-    options = {"as_of": args.as_of} if args.as_of and depends_on_time else {}
+    given, taken = {"as_of": args.as_of, "output": args.output}, inspect.signature(function)
+    options = {name: value for name, value in given.items() if value and name in taken.parameters}
     _present(function(spark, args.folder, **options), args)
 
 
@@ -131,13 +141,12 @@ def _dataset_name(folder: str) -> str:
     return folder.rstrip("/")
 
 
-def _run_options(spark: SparkSession, args: Namespace, as_of: datetime | None = None) -> RunOptions:
+def _run_options(spark: SparkSession, args: Namespace) -> RunOptions:
     reader = spark.read.schema(schemas.EXCEPTIONS)
     return RunOptions(
         strict=not args.quarantine,
         tolerance=Tolerance(args.tolerance, pass_zero_baseline=not args.fail_zero_baseline),
         time_zone=args.time_zone,
-        as_of=as_of,
         exceptions=reader.parquet(args.exceptions) if args.exceptions else None,
         git_sha=args.git_sha,
     )

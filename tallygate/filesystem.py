@@ -1,15 +1,23 @@
 """Folder operations through Hadoop, so that they work on every store that Spark can read."""
 
+import functools
 import re
 from collections.abc import Iterator
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
+@functools.lru_cache(maxsize=1)
+def _hadoop(context: SparkContext) -> tuple[JavaClass, JavaObject]:
+    return getattr(context._jvm, "org.apache.hadoop.fs.Path"), context._jsc.hadoopConfiguration()
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+    path_class, configuration = _hadoop(spark.sparkContext)
+    hadoop_path = path_class(path)
+    return hadoop_path.getFileSystem(configuration), hadoop_path
 
 
 def _visible_names(spark: SparkSession, folder: str) -> Iterator[str]:
@@ -29,6 +37,12 @@ def has_content(spark: SparkSession, path: str) -> bool:
     return any(_visible_names(spark, path))
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
+    store, hadoop_path = _resolve(spark, path)
+    return store.exists(hadoop_path)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether a path is a file, as opposed to a folder or nothing."""
     store, hadoop_path = _resolve(spark, path)
@@ -60,3 +74,9 @@ def make_temporary_folder(spark: SparkSession, folder: str) -> None:
         raise FileExistsError(folder)
     store.mkdirs(path)
     store.deleteOnExit(path)
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller has itself created in this application."""
+    store, path = _resolve(spark, folder)
+    store.delete(path, True)

@@ -1,26 +1,47 @@
 """Expressions on amounts. Money is decimal throughout, so sums and verdicts are exact."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygate.functions import ColumnOrName, column
 from tallygate.functions.text import is_blank
 
-AMOUNT = "decimal(18,2)"
-TOTAL = "decimal(28,2)"
+# How many decimals amounts have, unless a warehouse is set up for more, and the most it can be.
+CENTS = 2
+MAX_DECIMALS = 8
 
-# Text that fits AMOUNT without rounding. A cast alone would round 1.005 and accept 1e3.
-_PLAIN_DECIMAL = r"\A *[+-]?(?:[0-9]{1,16}(?:\.[0-9]{0,2})?|\.[0-9]{1,2}) *\z"
 
+def amount_type(decimals: int = CENTS) -> str:
+    """The type of one amount."""
+    return f"decimal({16 + decimals},{decimals})"
 
-def is_malformed(text: ColumnOrName) -> Column:
-    """True for amount text that is neither blank nor a plain decimal."""
-    return ~is_blank(text) & ~column(text).rlike(_PLAIN_DECIMAL)
 
+def total_type(decimals: int = CENTS) -> str:
+    """The type of a sum of amounts."""
+    return f"decimal({26 + decimals},{decimals})"
 
-def parse_amount(text: ColumnOrName) -> Column:
+
+AMOUNT, TOTAL = amount_type(), total_type()
+
+
+def decimals_of(rows: DataFrame, name: str = "amount") -> int:
+    """How many decimals a column of amounts has."""
+    return max(CENTS, getattr(rows.schema[name].dataType, "scale", 0))
+
+
+def is_malformed(text: ColumnOrName, decimals: int = CENTS) -> Column:
+    """True for amount text that is neither blank nor a plain decimal that needs no rounding.
+
+    A cast alone would round 1.005 and accept 1e3.
+    """
+    plain = rf"\A *[+-]?(?:[0-9]{{1,16}}(?:\.[0-9]{{0,{decimals}}})?|\.[0-9]{{1,{decimals}}}) *\z"
+    return ~is_blank(text) & ~column(text).rlike(plain)
+
+
+def parse_amount(text: ColumnOrName, decimals: int = CENTS) -> Column:
     """The value of amount text that isn't malformed; blank is 0."""
-    return F.coalesce(column(text).try_cast(AMOUNT), F.lit(0).cast(AMOUNT))
+    kind = amount_type(decimals)
+    return F.coalesce(column(text).try_cast(kind), F.lit(0).cast(kind))
 
 
 def written_decimals(text: ColumnOrName) -> Column:
@@ -33,8 +54,8 @@ def written_decimals(text: ColumnOrName) -> Column:
 def format_amount(amount: ColumnOrName, decimals: ColumnOrName) -> Column:
     """An amount as text, with the number of decimals that its sender wrote."""
     text = column(amount).cast("string")
-    surplus = F.when(column(decimals) == 0, len(".00")).otherwise(2 - column(decimals))
-    return F.left(text, F.length(text) - surplus)
+    point = F.instr(text, ".")
+    return F.left(text, F.when(column(decimals) > 0, point + column(decimals)).otherwise(point - 1))
 
 
 def round_to_amount(number: ColumnOrName) -> Column:
@@ -42,7 +63,7 @@ def round_to_amount(number: ColumnOrName) -> Column:
     return F.when(F.abs(number) < 1e16, column(number)).otherwise(0).cast(AMOUNT)
 
 
-def total(amount: ColumnOrName, where: Column | None = None) -> Column:
+def total(amount: ColumnOrName, where: Column | None = None, decimals: int = CENTS) -> Column:
     """Aggregate: the sum of the amounts that meet a condition, 0 if there are none."""
     counted = amount if where is None else F.when(where, column(amount))
-    return F.coalesce(F.sum(counted), F.lit(0)).cast(TOTAL)
+    return F.coalesce(F.sum(counted), F.lit(0)).cast(total_type(decimals))

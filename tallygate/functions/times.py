@@ -18,6 +18,13 @@ _ISO_INSTANT = (
     r"(?:Z|[+-](?:0[0-9]|1[0-5]):[0-5][0-9])? *\z"
 )
 
+# A date, then perhaps a time, then perhaps a zone, as databases and spreadsheets export them.
+_EXPORTED_INSTANT = (
+    r"\A *((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2})"
+    r"(?:[T ]((?:[01]?[0-9]|2[0-3]):[0-5][0-9])(:[0-5][0-9](?:\.[0-9]{1,6})?)?)? ?"
+    r"(Z|UTC|GMT|[+-](?:0[0-9]|1[0-5])(?::?[0-5][0-9])?|[A-Z][a-z]+/[A-Za-z_/-]+)? *\z"
+)
+
 
 def midnight(day: date) -> datetime:
     """The instant at which a UTC day begins."""
@@ -76,3 +83,17 @@ def parse_instant(text: ColumnOrName) -> Column:
     has_offset = trimmed.endswith("Z") | F.substring(trimmed, -6, 1).isin("+", "-")
     zoned = F.when(has_offset, trimmed).otherwise(F.concat(trimmed, F.lit("Z")))
     return F.when(column(text).rlike(_ISO_INSTANT), zoned.try_cast("timestamp"))
+
+
+def parse_exported_instant(text: ColumnOrName) -> Column:
+    """Like `parse_instant`, but seconds or the whole time may be missing.
+
+    The zone may also follow a space, and be `UTC`, `+01`, `+0530` or a name like `Europe/Paris`.
+    """
+
+    def part(group: int, default: str) -> Column:
+        found = F.regexp_extract(text, _EXPORTED_INSTANT, group)
+        return F.when(found != "", found).otherwise(default)
+
+    parts = [part(1, "no date"), F.lit("T"), part(2, "00:00"), part(3, ":00"), part(4, "Z")]
+    return F.concat(*parts).try_cast("timestamp")

@@ -22,7 +22,7 @@ class AuditTable:
     def record(self, runs: DataFrame) -> DataFrame:
         """Insert or replace the rows of these runs, with null for the columns that they lack."""
         every_column = local_rows(self.table.spark, [], self.table.schema)
-        return self.table.append(union_all([every_column, runs]))
+        return self.table.upsert(union_all([every_column, runs]))
 
     def merge(self, updates: DataFrame) -> None:
         """Apply start and finish messages. Merging the same ones again changes nothing."""

@@ -51,12 +51,12 @@ class LatestOrders:
     def __init__(self, spark: SparkSession, path: str) -> None:
         state = self._STATE_SCHEMA
         schema = f"order_id string, {state}, reason string, replaced struct<{state}>"
-        self.table = Table(spark, path, schema, key=["order_id"])
+        self.table = Table(spark, path, schema, key=["order_id"], lookup_by="order_id")
 
     def merge(self, delivered: DataFrame, tag: str | None = None) -> DataFrame:
         """Upsert the orders that raw rows change; return those with the version they `replaced`."""
         state = F.struct(*self._STATE)
-        stored = self.table.read(matching=delivered).withColumn("replaced", state)
+        stored = self.table.lookup(delivered).withColumn("replaced", state)
         arrived = delivered.withColumnRenamed("loaded_ts", "first_loaded_ts")
         winners = staging.summarize_orders(
             union_all([stored, staging.with_key(arrived, ORDERS)]),
@@ -90,7 +90,9 @@ class RevenueMart:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         schema = f"payment_id string, day date, amount {AMOUNT}, sign int"
-        self.bookings = Table(spark, f"{folder}/bookings", schema, key=["payment_id"])
+        self.bookings = Table(
+            spark, f"{folder}/bookings", schema, key=["payment_id"], lookup_by="payment_id"
+        )
         self.days = DailyTotals(spark, f"{folder}/fact_revenue_daily", schemas.REVENUE_DAILY)
 
     def refresh(self, delivered: DataFrame, delivery: str) -> None:
@@ -101,7 +103,7 @@ class RevenueMart:
             F.col("qualifies").cast("int").alias("sign"),
         )
         reversal = F.struct("day", "amount", (-F.col("sign")).alias("sign")).alias("reversal")
-        known = self.bookings.read(matching=delivered).select("payment_id", reversal)
+        known = self.bookings.lookup(delivered).select("payment_id", reversal)
         bookings = (
             staging.payments_by_id(delivered, PAID)
             .join(known, "payment_id", "left")

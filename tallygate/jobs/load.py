@@ -1,21 +1,22 @@
 """Loading the CSV files of datasets into a raw table. A dataset loads whole or not at all."""
 
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallygate.operators.joins import lookup_join
-from tallygate.rules import FEEDS
-from tallygate.scratch import materialize
+from tallygate import filesystem
+from tallygate.jobs.run_table import RunTable
+from tallygate.rules import FEEDS, RECORD_COLUMNS
 from tallygate.session import local_rows
-from tallygate.sources.csv_feeds import FeedPath, find_feeds, read_feeds, refused_lines
+from tallygate.sources import csv_feeds
+from tallygate.sources.csv_feeds import CsvFormat, FeedPath
 from tallygate.sources.table import Table
 
-RAW_RECORDS = """
-    data_dir string, feed string, record_id string, ref_id string, event_ts timestamp,
-    status string, amount string"""
-
 
 def describe_faults(faults: DataFrame, summary: str, order: Column, text: Column) -> dict[int, str]:
     """One message per `dataset_no` with faulty rows: how many, and the text of the first."""
@@ -23,37 +24,86 @@ def describe_faults(faults: DataFrame, summary: str, order: Column, text: Column
     return dict(faults.groupBy("dataset_no").agg(message).collect())
 
 
-def load_failures(
-    folders: Sequence[str], found: Sequence[FeedPath], parsed: DataFrame
-) -> dict[int, str]:
-    """Why datasets don't load, by `dataset_no`, given their feeds and the stored parsed lines."""
-    refused = describe_faults(
-        refused_lines(parsed, ["dataset_no"]),
+def describe_refusals(refused: DataFrame) -> dict[int, str]:
+    """One message per `dataset_no` with refused lines."""
+    return describe_faults(
+        refused,
         "lines that cannot be loaded",
         F.struct("source_file", "line_no"),
         F.format_string("%s in line %d of %s", "reason", "line_no", "source_file"),
     )
+
+
+def store_feeds(
+    spark: SparkSession,
+    folders: Sequence[str],
+    csv: CsvFormat,
+    store: Callable[[DataFrame], DataFrame],
+) -> tuple[DataFrame, dict[int, str]]:
+    """Parse and `store` the datasets' files. Also say which datasets lack a feed or can't be read.
+
+    An unreadable file is charged to its own dataset, and the others are read again without it.
+    """
+    found = csv_feeds.find_feeds(spark, folders)
     present = {(path.dataset_no, path.feed) for path in found}
-    incomplete = {
+    failures = {
         dataset_no: f"no {feed.name} file in {folder}"
         for dataset_no, folder in enumerate(folders)
         for feed in FEEDS
         if (dataset_no, feed.name) not in present
     }
-    return refused | incomplete
+    while True:
+        try:
+            return store(csv_feeds.read_feeds(spark, found, csv)), failures
+        except (Py4JJavaError, PySparkException) as error:
+            unreadable = _unreadable(spark, found, str(error))
+            if not unreadable:
+                raise
+            failures |= unreadable
+            found = [path for path in found if path.dataset_no not in unreadable]
+
 
+def _unreadable(spark: SparkSession, feeds: Sequence[FeedPath], message: str) -> dict[int, str]:
+    """The datasets whose file Spark names in a FAILED_READ_FILE message."""
+    message = message.replace(":///", ":/")
+    return {
+        feed.dataset_no: f"cannot read the {feed.feed} in {feed.path}"
+        for feed in feeds
+        for ending in ("/", ". ")
+        if f"reading file {filesystem.uri(spark, feed.path)}{ending}" in message
+    }
 
-def load_datasets(spark: SparkSession, folders: Mapping[str, str], path: str) -> DataFrame:
-    """Only load: replace the table at `path` with the records of the datasets that are loadable.
 
-    The table has one partition per feed. Returns its rows.
+class RawLayer:
+    """Only the loading step: the records of the datasets that the last load could take whole.
+
+    Lines are written once. A load is published by replacing the small list of its sound datasets.
     """
-    paths = list(folders.values())
-    found = find_feeds(spark, paths)
-    parsed = materialize(read_feeds(spark, found))
-    failures = load_failures(paths, found, parsed)
-    names = [(number, name) for number, name in enumerate(folders) if number not in failures]
-    loadable = local_rows(spark, names, "dataset_no int, data_dir string")
-    size = sum(len(name.encode()) + 32 for name in folders)
-    table = Table(spark, path, RAW_RECORDS, partition_by=["feed"])
-    return table.replace(lookup_join(parsed.where("loaded"), loadable, ["dataset_no"], size))
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark = spark
+        schema = f"dataset_no int, {csv_feeds.PARSED_LINES}"
+        self._lines = RunTable(spark, f"{folder}/feeds", schema, ["feed", "loaded"])
+        self._datasets = Table(
+            spark, f"{folder}/datasets", "load_id string, dataset_no int, data_dir string"
+        )
+
+    def load(self, folders: Mapping[str, str], csv: CsvFormat = CsvFormat()) -> DataFrame:
+        """Replace the records by those of these dataset folders, given by name, and return them."""
+        load_id = uuid.uuid4().hex
+        store = partial(self._lines.write, batch_id=load_id)
+        parsed, failures = store_feeds(self._spark, list(folders.values()), csv, store)
+        failures |= describe_refusals(csv_feeds.refused_lines(parsed, ["dataset_no"]))
+        sound = [(load_id, *named) for named in enumerate(folders) if named[0] not in failures]
+        datasets = self._datasets.replace(local_rows(self._spark, sound, self._datasets.schema))
+        return _records(parsed, datasets)
+
+    def read(self) -> DataFrame:
+        """The records of the last load."""
+        datasets = self._datasets.read()
+        return _records(self._lines.read(row.load_id for row in datasets.take(1)), datasets)
+
+
+def _records(parsed: DataFrame, datasets: DataFrame) -> DataFrame:
+    records = parsed.where("loaded").join(datasets, "dataset_no")
+    return records.select("data_dir", "feed", *RECORD_COLUMNS)

@@ -5,10 +5,10 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tallygate.jobs.warehouse import Warehouse, written_by
+from tallygate.jobs.run_table import RunTable
+from tallygate.jobs.warehouse import Warehouse
 from tallygate.plans.reconcile import drift_report, mismatch_sample
 from tallygate.rules import ERROR
-from tallygate.sources.table import Table
 
 
 def describe_run(warehouse: Warehouse, run: Row) -> Iterator[str]:
@@ -18,8 +18,8 @@ def describe_run(warehouse: Warehouse, run: Row) -> Iterator[str]:
     at most two lines per calendar day.
     """
 
-    def own(table: Table) -> DataFrame:
-        return written_by(table, run.run_id)
+    def own(table: RunTable) -> DataFrame:
+        return table.read_runs(run.run_id)
 
     yield f"{run.status} {run.data_dir} (run {run.run_id})"
     if run.status == ERROR:

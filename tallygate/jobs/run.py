@@ -13,17 +13,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygate import __version__
-from tallygate.jobs.load import describe_faults, load_failures
-from tallygate.jobs.warehouse import Warehouse, run_id_in
+from tallygate.jobs.load import describe_faults, describe_refusals, store_feeds
+from tallygate.jobs.run_table import RunTable, run_id_in
+from tallygate.jobs.warehouse import Warehouse
 from tallygate.operators.compare import Tolerance
-from tallygate.operators.reshape import Tally, count_together
+from tallygate.operators.reshape import Tally, count_together, union_all
 from tallygate.plans import quality, reconcile, revenue, staging
 from tallygate.plans.audit import exit_code, stamp
 from tallygate.plans.ledger import Ledger
 from tallygate.rules import ERROR, FAIL, ORDERS, PAYMENTS, RUNNING, SUCCESS, Feed
 from tallygate.session import concurrently, local_rows
 from tallygate.sources import csv_feeds
-from tallygate.sources.table import Table
+from tallygate.sources.csv_feeds import BAD_TIMESTAMP, CsvFormat
 
 logger = logging.getLogger(__name__)
 
@@ -39,9 +40,9 @@ def code_version() -> str:
 class RunOptions:
     """How a run judges its data.
 
-    In a `strict` run a broken constraint is an ERROR. Otherwise the rows are quarantined, all
-    other work goes on, and the verdict is FAIL. Exceptions must outlast `as_of`, by default the
-    start of the run, and come from the warehouse's registry unless `exceptions` is given.
+    In a `strict` run a broken constraint or a line with a bad time is an ERROR. Otherwise they are
+    set aside, all other work goes on, and the verdict is FAIL. Exceptions must outlast `as_of`, by
+    default the start of the run, and come from the warehouse unless `exceptions` is given.
     """
 
     strict: bool = True
@@ -50,6 +51,7 @@ class RunOptions:
     as_of: datetime | None = None
     exceptions: DataFrame | None = None
     git_sha: str = field(default_factory=code_version)
+    csv: CsvFormat = CsvFormat()
 
     def exceptions_for(self, warehouse: Warehouse) -> DataFrame:
         """The exceptions that apply to a run into this warehouse."""
@@ -78,13 +80,18 @@ class RunBatch:
         self._id = uuid.uuid4().hex
         self._started = datetime.now(UTC)
         self._errors: dict[int, str] = {}
+        self._lines_set_aside: list[DataFrame] = []
         warehouse.audit.record(self._runs().withColumn("status", F.lit(RUNNING)))
 
     def load(self, folders: Sequence[str]) -> tuple[DataFrame, DataFrame]:
         """Store the datasets' CSV files in the raw layer; return raw orders and raw payments."""
-        found = csv_feeds.find_feeds(self._spark, folders)
-        parsed = self._store(self._warehouse.raw, csv_feeds.read_feeds(self._spark, found))
-        self._errors |= load_failures(folders, found, parsed)
+        store = partial(self._store, self._warehouse.raw)
+        parsed, failures = store_feeds(self._spark, folders, self._options.csv, store)
+        refused = csv_feeds.refused_lines(parsed, _BY)
+        is_tolerated = (F.col("reason") == BAD_TIMESTAMP) & F.lit(not self._options.strict)
+        self._errors |= describe_refusals(refused.where(~is_tolerated)) | failures
+        if not self._options.strict:
+            self._lines_set_aside.append(self._without_failed(refused))
         loadable = self._without_failed(parsed)
         return (
             csv_feeds.loaded_records(loadable, ORDERS, _BY),
@@ -95,14 +102,15 @@ class RunBatch:
         """Clean both feeds into staging and quarantine, and enforce the constraints if strict."""
 
         def write(feed: Feed, judged: DataFrame) -> tuple[DataFrame, DataFrame]:
-            staged = self._warehouse.staging[feed]
-            stored = staged.table.append(staged.layout(self._stamp(judged)), self._id)
-            return staged.clean(stored, "amount_decimals"), staged.quarantine(stored)
+            layout = self._warehouse.layouts[feed]
+            stored = self._store(self._warehouse.staging[feed], layout.stored(self._stamp(judged)))
+            return layout.clean(stored, "amount_decimals"), layout.quarantine(stored)
 
+        decimals = self._warehouse.decimals
         (orders, broken_orders), (payments, broken_payments) = concurrently(
             self._spark,
-            lambda: write(ORDERS, staging.judge_orders(orders_raw, _BY)),
-            lambda: write(PAYMENTS, staging.judge_payments(payments_raw, _BY)),
+            lambda: write(ORDERS, staging.judge_orders(orders_raw, _BY, decimals)),
+            lambda: write(PAYMENTS, staging.judge_payments(payments_raw, _BY, decimals)),
         )
         broken = broken_orders.unionByName(broken_payments)
         if self._options.strict:
@@ -141,10 +149,13 @@ class RunBatch:
     ) -> DataFrame:
         """Record each run's verdict, counted from what it stored; return the audit rows."""
         tallies = [
-            Tally(tests, failed_tests=~F.col("passed")),
-            Tally(staged.ledger.orders, clean_order_count=True),
-            Tally(staged.ledger.payments, clean_payment_count=True),
-            Tally(staged.quarantine, quarantined_count=True),
+            Tally(
+                tests,
+                failed_tests=~F.col("passed"),
+                clean_order_count=quality.checked_rows(ORDERS),
+                clean_payment_count=quality.checked_rows(PAYMENTS),
+            ),
+            Tally(union_all([staged.quarantine, *self._lines_set_aside]), quarantined_count=True),
             *reconcile.findings(mismatches, metrics),
         ]
         counters = count_together(tallies, _BY).withColumns(
@@ -193,8 +204,8 @@ class RunBatch:
     def _stamp(self, rows: DataFrame) -> DataFrame:
         return stamp(rows, run_id_in(self._id), self._started)
 
-    def _store(self, table: Table, rows: DataFrame) -> DataFrame:
-        return table.append(self._stamp(rows), self._id)
+    def _store(self, table: RunTable, rows: DataFrame) -> DataFrame:
+        return table.write(self._stamp(rows), self._id)
 
     def _without_failed(self, rows: DataFrame) -> DataFrame:
         return rows.where(~F.col("dataset_no").isin(*self._errors)) if self._errors else rows

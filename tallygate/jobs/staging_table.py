@@ -1,38 +1,38 @@
-"""A feed's staging table and its quarantine, written in one pass."""
+"""How a feed's staging table and its quarantine are stored, so that one pass writes both."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallygate.functions.money import AMOUNT
+from tallygate.functions.money import CENTS, amount_type
 from tallygate.plans import staging
 from tallygate.rules import Feed
-from tallygate.sources.table import Table
 
 
-class StagingTable:
+class StagingLayout:
     """Judged rows of a feed, stored in the partitions `quarantined=false` and `quarantined=true`.
 
     `scope` is the schema of any further columns that say where a row came from.
     """
 
-    def __init__(self, spark: SparkSession, path: str, feed: Feed, scope: str = "") -> None:
+    partition_by = ("quarantined",)
+
+    def __init__(self, feed: Feed, scope: str = "", decimals: int = CENTS) -> None:
         columns = f"""
             {feed.key} string, {feed.ref} string, {feed.time} timestamp, status string,
-            amount {AMOUNT}, amount_decimals int,
+            amount {amount_type(decimals)}, amount_decimals int,
             raw_status string, raw_amount string, reason string, quarantined boolean"""
         self.feed = feed
         self.scope = StructType.fromDDL(scope).names if scope else []
-        self.table = Table(
-            spark, path, f"{scope}, {columns}" if scope else columns, partition_by=["quarantined"]
-        )
+        self.schema = f"{scope}, {columns}" if scope else columns
+        self.decimals = decimals
 
-    def layout(self, judged: DataFrame) -> DataFrame:
-        """Judged rows as `table` stores them. Quarantined ones keep their text as received."""
+    def stored(self, judged: DataFrame) -> DataFrame:
+        """Judged rows in this layout. Quarantined ones keep their text as received."""
         is_faulty = F.isnotnull("reason")
         return judged.select(
             *self.scope,
-            *staging.typed_columns(self.feed),
+            *staging.typed_columns(self.feed, self.decimals),
             staging.amount_decimals(),
             F.when(is_faulty, F.col("status")).alias("raw_status"),
             F.when(is_faulty, F.col("amount")).alias("raw_amount"),
@@ -40,10 +40,6 @@ class StagingTable:
             is_faulty.alias("quarantined"),
         )
 
-    def replace(self, judged: DataFrame) -> DataFrame:
-        """Make these rows the staging table and its quarantine, and return them as stored."""
-        return self.table.replace(self.layout(judged))
-
     def clean(self, stored: DataFrame, *extra: str) -> DataFrame:
         """The staged rows among stored ones."""
         return stored.where(~F.col("quarantined")).select(*self.scope, *self.feed.columns, *extra)

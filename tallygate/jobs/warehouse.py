@@ -7,17 +7,19 @@ the output of a run that was killed or ended in ERROR is never seen.
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygate import filesystem, schemas
+from tallygate.functions.money import CENTS, MAX_DECIMALS
 from tallygate.jobs.audit_table import AuditTable
 from tallygate.jobs.registry import ExceptionRegistry
-from tallygate.jobs.staging_table import StagingTable
+from tallygate.jobs.run_table import RunTable, batch_of_run
+from tallygate.jobs.staging_table import StagingLayout
 from tallygate.operators.joins import lookup_join
 from tallygate.operators.reshape import union_all
 from tallygate.plans.audit import completed_runs, current_runs
-from tallygate.plans.history import MISMATCH_DEFAULTS
+from tallygate.plans.history import MISMATCH_DEFAULTS, run_report
 from tallygate.rules import FEEDS, ORDERS, PAYMENTS, RUNNING, Feed
 from tallygate.sources import csv_feeds
 from tallygate.sources.table import Table
@@ -26,57 +28,51 @@ from tallygate.sources.table import Table
 RUN_NAME_BYTES = 512
 
 
-def run_id_in(batch_id: str) -> Column:
-    """The run id of a row's `dataset_no`. Runs made together share a batch, and so its files."""
-    return F.concat_ws("-", F.lit(batch_id), "dataset_no")
-
-
-def written_by(table: Table, run_id: str) -> DataFrame:
-    """The rows that one run wrote to a table, whether or not they were published."""
-    return table.read_tagged(run_id.partition("-")[0]).where(F.col("run_id") == run_id)
-
-
-def _runs_per_batch(runs: DataFrame) -> dict[str, int]:
-    """How many of the runs each batch has. A batch is one folder per table, so they are few."""
-    return dict(runs.groupBy(F.substring_index("run_id", "-", 1)).count().collect())
-
-
 class Warehouse:
-    """The raw, staging, quality and mart tables under one root. Missing tables are empty."""
+    """The raw, staging, quality and mart tables under one root. Missing tables are empty.
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        def table(path: str, schema: str, **options) -> Table:
-            return Table(spark, f"{root}/{path}", f"dataset_no int, {schema}", **options)
+    Amounts have two decimals, unless the warehouse is first opened with more. It then keeps those.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, decimals: int | None = None) -> None:
+        def table(path: str, schema: str, *partition_by: str) -> RunTable:
+            schema = schemas.with_decimals(f"dataset_no int, {schema}", self.decimals)
+            return RunTable(spark, f"{root}/{path}", schema, partition_by)
 
         self.spark = spark
-        self.raw = table(
-            "raw/feeds", f"run_id string, {csv_feeds.PARSED_LINES}", partition_by=["feed", "loaded"]
-        )
+        self.decimals = _settle_decimals(spark, root, decimals)
+        self.raw = table("raw/feeds", f"run_id string, {csv_feeds.PARSED_LINES}", "feed", "loaded")
+        scope = "dataset_no int, run_id string"
+        self.layouts = {feed: StagingLayout(feed, scope, self.decimals) for feed in FEEDS}
         self.staging = {
-            feed: StagingTable(
-                spark, f"{root}/staging/{feed.name}_clean", feed, "dataset_no int, run_id string"
-            )
-            for feed in FEEDS
+            feed: RunTable(spark, f"{root}/staging/{feed.name}_clean", own.schema, own.partition_by)
+            for feed, own in self.layouts.items()
         }
-        self.tests = table("quality/test_results", schemas.TEST_RESULTS)
-        self.mismatches = table(
-            "quality/recon_row_mismatches", schemas.ROW_MISMATCHES, defaults=MISMATCH_DEFAULTS
-        )
+        self.tests = table("quality/test_results", f"{schemas.TEST_RESULTS}, checked_rows bigint")
+        self.mismatches = table("quality/recon_row_mismatches", schemas.ROW_MISMATCHES)
         self.metrics = table("quality/recon_summary", schemas.RECON_SUMMARY)
         self.revenue = table("marts/fact_revenue_daily", f"run_id string, {schemas.REVENUE_DAILY}")
         self.audit = AuditTable(spark, f"{root}/quality/runs")
         self.exceptions = ExceptionRegistry(spark, f"{root}/quality")
+        self.corrections = Table(spark, f"{root}/quality/corrections", schemas.CORRECTIONS)
 
     def refused_lines(self, run_id: str) -> DataFrame:
-        """The CSV lines that made a run's load fail, with file, line number and reason."""
-        return csv_feeds.refused_lines(written_by(self.raw, run_id))
+        """The CSV lines that a run couldn't load, with file, line number and reason."""
+        return csv_feeds.refused_lines(self.raw.read_runs(run_id))
 
     def broken_rows(self, run_id: str) -> DataFrame:
         """The rows in which a run found a constraint broken, also if that ended it in ERROR."""
-        tables = self.staging.values()
-        rows = union_all(staged.quarantine(written_by(staged.table, run_id)) for staged in tables)
+        rows = union_all(
+            self.layouts[feed].quarantine(self.staging[feed].read_runs(run_id)) for feed in FEEDS
+        )
         return rows.drop("dataset_no", "run_id")
 
+    def report(self, *run_ids: str) -> DataFrame:
+        """Every check, mismatch and metric of some completed runs, from their own folders."""
+        runs = completed_runs(self.audit.read()).where(F.col("run_id").isin(*run_ids))
+        results = (self.tests, self.mismatches, self.metrics)
+        return run_report(runs, *(table.read_runs(*run_ids) for table in results))
+
     def published(self) -> "Published":
         """What readers see now."""
         return Published(self)
@@ -84,40 +80,89 @@ class Warehouse:
     def superseded_folders(self) -> list[str]:
         """The raw, staging and mart folders that no reader will be sent to again.
 
-        Nothing here deletes them; that is left to whoever manages the storage. A RUNNING run may
-        still be alive, so its folders are never listed.
+        A RUNNING run may still be alive, so its folders are never listed.
         """
+        # A run is on record before it writes, so any batch listed first is in the audit table.
+        stored = [folder for table in self._snapshots for folder in table.batch_folders().items()]
+        needed = {row[0] for row in self._needed_runs().select(batch_of_run()).distinct().collect()}
+        return [folder for batch_id, folder in stored if batch_id not in needed]
+
+    def prune(self) -> list[str]:
+        """Free the raw, staging and mart rows of replaced and failed runs; return the folders gone.
+
+        Only what runs wrote through this very object is deleted. What other processes wrote is left
+        to whoever manages the storage, who can ask for the `superseded_folders`. Rows still
+        needed move to a new folder before their old one goes, so stopping halfway harms nothing.
+        """
+        batches = [own for table in self._snapshots for own in list(table.own_batches.values())]
+        needed, freed = self._needed_runs(), []
+        for batch in batches:
+            rows = batch.read()
+            if not rows.select("run_id").distinct().join(needed, "run_id", "left_anti").isEmpty():
+                batch.replace(rows.join(needed, "run_id", "left_semi"))
+            freed += batch.free_replaced()
+        return freed
+
+    @property
+    def _snapshots(self) -> list[RunTable]:
+        return [self.raw, *self.staging.values(), self.revenue]
+
+    def _needed_runs(self) -> DataFrame:
         runs = self.audit.read()
         running = runs.where(F.col("status") == RUNNING)
-        tables = [self.raw, *(staged.table for staged in self.staging.values()), self.revenue]
-        needed = _runs_per_batch(union_all([current_runs(runs), running]))
-        finished_with = _runs_per_batch(runs).keys() - needed.keys()
-        folders = (folder for table in tables for folder in table.folders(*finished_with))
-        return [folder for folder in folders if filesystem.has_content(self.spark, folder)]
+        return union_all([current_runs(runs), running]).select("run_id")
+
+
+def _settle_decimals(spark: SparkSession, root: str, wanted: int | None) -> int:
+    """The decimals of a warehouse's amounts, which an empty file's name records unless it's two."""
+    folder = f"{root}/amount_decimals"
+    stored = int(next(iter(filesystem.children(spark, folder)), CENTS))
+    if wanted is None or wanted == stored:
+        return stored
+    if not CENTS <= wanted <= MAX_DECIMALS:
+        raise ValueError(f"amounts have {CENTS} to {MAX_DECIMALS} decimals")
+    if stored != CENTS or filesystem.exists(spark, f"{root}/staging"):
+        raise ValueError(f"{root} holds amounts with {stored} decimals, not {wanted}")
+    filesystem.touch(spark, f"{folder}/{wanted}")
+    return wanted
 
 
 class _RunOutput:
-    """Reads what a set of runs wrote, opening only the folders of their batches."""
+    """Picks what a set of runs wrote out of stored rows."""
 
     def __init__(self, runs: DataFrame) -> None:
         self._runs = runs.select("data_dir", "run_id")
 
     @cached_property
-    def _batches(self) -> dict[str, int]:
-        return _runs_per_batch(self._runs)
+    def _count(self) -> int:
+        return self._runs.count()
 
-    def stored(self, table: Table) -> DataFrame:
-        return table.read_tagged(*self._batches)
+    def stored(self, table: RunTable) -> DataFrame:
+        return table.read_all()
 
     def visible(self, rows: DataFrame) -> DataFrame:
-        size = sum(self._batches.values()) * RUN_NAME_BYTES
-        joined = lookup_join(rows, self._runs, ["run_id"], size)
+        joined = lookup_join(rows, self._runs, ["run_id"], self._count * RUN_NAME_BYTES)
         return joined.select("data_dir", *rows.columns).drop("dataset_no")
 
-    def read(self, table: Table) -> DataFrame:
+    def read(self, table: RunTable) -> DataFrame:
         return self.visible(self.stored(table))
 
 
+class _CurrentOutput(_RunOutput):
+    """The same for one run per dataset, which are few enough to open only their folders."""
+
+    @cached_property
+    def _runs_per_batch(self) -> dict[str, int]:
+        return dict(self._runs.groupBy(batch_of_run()).count().collect())
+
+    @property
+    def _count(self) -> int:
+        return sum(self._runs_per_batch.values())
+
+    def stored(self, table: RunTable) -> DataFrame:
+        return table.read(self._runs_per_batch)
+
+
 class Published:
     """The tables of a warehouse at one moment, unaffected by runs that finish afterwards.
 
@@ -142,7 +187,7 @@ class Published:
     def __init__(self, warehouse: Warehouse) -> None:
         self._warehouse = warehouse
         self._runs = warehouse.audit.read()
-        self._current = _RunOutput(current_runs(self._runs))
+        self._current = _CurrentOutput(current_runs(self._runs))
         self._completed = _RunOutput(completed_runs(self._runs))
 
     def table(self, name: str) -> DataFrame:
@@ -160,9 +205,11 @@ class Published:
         parsed = self._current.stored(self._warehouse.raw)
         return self._current.visible(csv_feeds.loaded_records(parsed, feed, ["run_id"]))
 
+    def _staged(self, feed: Feed) -> DataFrame:
+        return self._current.stored(self._warehouse.staging[feed])
+
     def _clean(self, feed: Feed) -> DataFrame:
-        staged = self._warehouse.staging[feed]
-        return self._current.visible(staged.clean(self._current.stored(staged.table)))
+        return self._current.visible(self._warehouse.layouts[feed].clean(self._staged(feed)))
 
     def orders_raw(self) -> DataFrame:
         """Orders as loaded from CSV. A run on tables has none, since it copies nothing."""
@@ -182,8 +229,8 @@ class Published:
 
     def quarantined_rows(self) -> DataFrame:
         """The rows that a quarantining run set aside, with their reasons."""
-        tables = self._warehouse.staging.values()
-        rows = union_all(staged.quarantine(self._current.stored(staged.table)) for staged in tables)
+        layouts = self._warehouse.layouts
+        rows = union_all(layouts[feed].quarantine(self._staged(feed)) for feed in FEEDS)
         return self._current.visible(rows)
 
     def fact_revenue_daily(self) -> DataFrame:
@@ -196,7 +243,7 @@ class Published:
 
     def recon_row_mismatches(self) -> DataFrame:
         """One row per run and mismatch, suppressed or not."""
-        return self._completed.read(self._warehouse.mismatches)
+        return self._completed.read(self._warehouse.mismatches).fillna(MISMATCH_DEFAULTS)
 
     def recon_summary(self) -> DataFrame:
         """One row per run, day and metric, passing or not."""

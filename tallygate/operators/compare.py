@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygate.functions import ColumnOrName, column
-from tallygate.functions.money import TOTAL, total
+from tallygate.functions.money import CENTS, decimals_of, total, total_type
 
 
 @dataclass(frozen=True)
@@ -23,7 +23,7 @@ class Tolerance:
     pass_zero_baseline: bool = True
 
     def __post_init__(self) -> None:
-        # Within these limits, the product with a total fits Spark's 38 digits without rounding.
+        # Within these limits, the product with a total in cents fits Spark's 38 digits exactly.
         if not 0 <= self.fraction < 10 or self.fraction != round(self.fraction, 8):
             raise ValueError("a tolerance is at least 0, below 10, and has at most 8 decimals")
 
@@ -42,23 +42,26 @@ def align_totals(a: DataFrame, b: DataFrame, keys: Sequence[str]) -> DataFrame:
     sides = a.select(*keys, "amount", F.lit(True).alias("_in_a")).unionByName(
         b.select(*keys, "amount", F.lit(False).alias("_in_a"))
     )
-    in_a = F.col("_in_a")
+    in_a, decimals = F.col("_in_a"), decimals_of(sides)
     return sides.groupBy(*keys).agg(
-        total("amount", in_a).alias("a_amount"),
+        total("amount", in_a, decimals).alias("a_amount"),
         F.count_if(in_a).alias("a_count"),
-        total("amount", ~in_a).alias("b_amount"),
+        total("amount", ~in_a, decimals).alias("b_amount"),
         F.count_if(~in_a).alias("b_count"),
     )
 
 
-def comparison(a: ColumnOrName, b: ColumnOrName, tolerance: Tolerance | None) -> list[Column]:
+def comparison(
+    a: ColumnOrName, b: ColumnOrName, tolerance: Tolerance | None, decimals: int = CENTS
+) -> list[Column]:
     """The columns `system_a_value`, `system_b_value`, `delta`, `delta_pct` and `passed`.
 
     Without a tolerance the values must be equal and `delta_pct` is null. With one, `delta_pct`
     is the difference as a fraction of the baseline, or 0 for a zero baseline.
     """
-    a, b = column(a).cast(TOTAL), column(b).cast(TOTAL)
-    delta = (a - b).cast(TOTAL)
+    kind = total_type(decimals)
+    a, b = column(a).cast(kind), column(b).cast(kind)
+    delta = (a - b).cast(kind)
     if tolerance is None:
         fraction, passed = F.lit(None).cast("double"), delta == 0
     else:

@@ -28,11 +28,11 @@ def one_side(rows: DataFrame, name: str) -> DataFrame:
 
 
 class Tally:
-    """A table and the conditions to count in it, by the names of their counters."""
+    """A table and the conditions to count or numbers to add up in it, by name."""
 
     def __init__(self, rows: DataFrame, **conditions: Column | bool) -> None:
         self.rows = rows
-        self.conditions = {name: F.lit(condition) for name, condition in conditions.items()}
+        self.conditions = {name: F.lit(value).cast("long") for name, value in conditions.items()}
 
 
 def count_together(tallies: Sequence[Tally], by: Sequence[str] = ()) -> DataFrame:
@@ -42,7 +42,7 @@ def count_together(tallies: Sequence[Tally], by: Sequence[str] = ()) -> DataFram
         for tally in tallies
     )
     names = (name for tally in tallies for name in tally.conditions)
-    return flags.groupBy(*by).agg(*(F.count_if(name).alias(name) for name in names))
+    return flags.groupBy(*by).agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in names))
 
 
 def fill_calendar(daily: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallygate.functions.money import TOTAL
 from tallygate.operators.joins import skew_join
 from tallygate.operators.ordered import following, number_rows, previous, scan, top_rows
+from tallygate.operators.reshape import stack
 from tallygate.plans.audit import RUN_ORDER, completed_runs, current_runs
 from tallygate.plans.reconcile import MISMATCH_KEY
 
@@ -139,3 +140,38 @@ def metric_restatements(runs: DataFrame, metrics: DataFrame) -> DataFrame:
         )
         .where((F.col("a_change") != 0) | (F.col("b_change") != 0))
     )
+
+
+def run_report(
+    runs: DataFrame, tests: DataFrame, mismatches: DataFrame, metrics: DataFrame
+) -> DataFrame:
+    """Everything stored about some runs, passing or not, in one layout.
+
+    `kind` is 'test', 'mismatch' or 'metric'. The `subject` of a mismatch is its key and that of a
+    metric its day. A mismatch counts as passed if it was suppressed.
+    """
+    kinds = {
+        "test": tests.withColumns({"name": F.col("test_name"), "subject": F.lit("")}),
+        "mismatch": mismatches.fillna(MISMATCH_DEFAULTS).withColumnsRenamed(
+            {"mismatch_type": "name", "mismatch_key": "subject", "suppressed": "passed"}
+        ),
+        "metric": metrics.withColumns(
+            {"name": F.col("metric_name"), "subject": F.col("metric_date").cast("string")}
+        ),
+    }
+    return skew_join(stack("kind", kinds), runs.select("run_id", "data_dir"), ["run_id"]).select(
+        "run_id",
+        "data_dir",
+        "kind",
+        "name",
+        "subject",
+        "passed",
+        "details",
+        "system_a_value",
+        "system_b_value",
+        "delta",
+        "delta_pct",
+        "exception_ticket_id",
+        "exception_expires_at",
+        "run_ts",
+    )

@@ -47,6 +47,11 @@ def check_suite(
     )
 
 
+def checked_rows(feed: Feed) -> Column:
+    """In one of the results of `check_suite`, how many rows the feed has; null in the others."""
+    return F.when(F.col("test_name") == f"{feed.name}_status_accepted", F.col("checked_rows"))
+
+
 def checks_per_load_day(orders_raw: DataFrame, payments_raw: DataFrame) -> DataFrame:
     """The four checks on what each UTC day delivered, before any cleaning."""
     prepared = {"load_day": calendar_day("loaded_ts"), "status": F.upper("status")}

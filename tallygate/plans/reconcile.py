@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygate.functions.money import TOTAL, format_amount
+from tallygate.functions.money import TOTAL, decimals_of, format_amount
 from tallygate.functions.times import calendar_day
 from tallygate.operators.compare import Tolerance, align_totals, comparison
 from tallygate.operators.joins import HotKeys, skew_join
@@ -89,9 +89,10 @@ def daily_metrics(
     def metric(name: str, values: list[Column]) -> Column:
         return F.struct(F.lit(name).alias("metric_name"), *values)
 
+    decimals = decimals_of(totals, "a_amount")
     metrics = F.array(
-        metric(AMOUNT_METRIC, comparison("a_amount", "b_amount", tolerance)),
-        metric(COUNT_METRIC, comparison("a_count", "b_count", None)),
+        metric(AMOUNT_METRIC, comparison("a_amount", "b_amount", tolerance, decimals)),
+        metric(COUNT_METRIC, comparison("a_count", "b_count", None, decimals)),
     )
     return totals.select(*keep, F.col("day").alias("metric_date"), F.inline(metrics))
 
@@ -138,7 +139,7 @@ def drift_report(metrics: DataFrame) -> DataFrame:
     is_amount = F.col("metric_name") == AMOUNT_METRIC
 
     def shown(value: str) -> Column:
-        return format_amount(value, F.when(is_amount, 2).otherwise(0))
+        return format_amount(value, F.when(is_amount, decimals_of(metrics, value)).otherwise(0))
 
     line = F.format_string(
         "%s %s: payments=%s orders=%s delta=%s%s",

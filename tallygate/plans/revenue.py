@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygate.functions.money import TOTAL, total
+from tallygate.functions.money import TOTAL, decimals_of, total
 from tallygate.functions.times import calendar_day
 from tallygate.operators.ordered import running_sum, scan
 from tallygate.plans.ledger import paid
@@ -26,7 +26,8 @@ def revenue_from_metrics(metrics: DataFrame, by: Sequence[str] = ()) -> DataFram
     """The same table from the payment side of the daily metrics, which saves a run one scan."""
 
     def payment_side(metric: str) -> Column:
-        return total("system_a_value", F.col("metric_name") == metric)
+        decimals = decimals_of(metrics, "system_a_value")
+        return total("system_a_value", F.col("metric_name") == metric, decimals)
 
     return (
         metrics.groupBy(*by, F.col("metric_date").alias("day"))

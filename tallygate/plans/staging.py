@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygate.functions.money import is_malformed, parse_amount, written_decimals
+from tallygate.functions.money import CENTS, is_malformed, parse_amount, written_decimals
 from tallygate.functions.text import is_blank
 from tallygate.operators.keys import (
     collapse_keys,
@@ -38,22 +38,24 @@ def lacks_required(feed: Feed) -> Column:
     return F.isnull(feed.ref) | F.isnull(feed.time) | F.isnull("status")
 
 
-def violation(feed: Feed) -> Column:
+def violation(feed: Feed, decimals: int = CENTS) -> Column:
     """The first constraint that a raw row breaks by itself, or null."""
-    return F.when(lacks_required(feed), NULL_REQUIRED).when(is_malformed("amount"), BAD_AMOUNT)
+    has_bad_amount = is_malformed("amount", decimals)
+    return F.when(lacks_required(feed), NULL_REQUIRED).when(has_bad_amount, BAD_AMOUNT)
 
 
-def typed_columns(feed: Feed) -> list[Column]:
+def typed_columns(feed: Feed, decimals: int = CENTS) -> list[Column]:
     """The staging columns of a raw row that breaks no constraint. Nothing is trimmed."""
     unchanged = [F.col(name) for name in (feed.key, feed.ref, feed.time)]
-    return [*unchanged, F.upper("status").alias("status"), parse_amount("amount").alias("amount")]
+    amount = parse_amount("amount", decimals)
+    return [*unchanged, F.upper("status").alias("status"), amount.alias("amount")]
 
 
-def judge_orders(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def judge_orders(raw: DataFrame, by: Sequence[str] = (), decimals: int = CENTS) -> DataFrame:
     """The latest raw version of every order, judged. Faults of older versions don't count."""
     rows = with_key(raw, ORDERS)
     latest = latest_per_key(rows, [ORDERS.key, *by], ORDERS.time, ORDER_TIE_BREAKERS)
-    return latest.withColumn("reason", violation(ORDERS))
+    return latest.withColumn("reason", violation(ORDERS, decimals))
 
 
 def summarize_orders(raw: DataFrame, **aggregates: Column) -> DataFrame:
@@ -62,10 +64,10 @@ def summarize_orders(raw: DataFrame, **aggregates: Column) -> DataFrame:
     return rows.withColumn("reason", violation(ORDERS))
 
 
-def judge_payments(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def judge_payments(raw: DataFrame, by: Sequence[str] = (), decimals: int = CENTS) -> DataFrame:
     """Every raw payment, judged. Payments have no versions: a repeated id faults all its rows."""
     rows = with_key(raw, PAYMENTS).select(*by, *PAYMENTS.columns)
-    reason = F.when(F.col("is_repeated"), DUPLICATE_KEY).otherwise(violation(PAYMENTS))
+    reason = F.when(F.col("is_repeated"), DUPLICATE_KEY).otherwise(violation(PAYMENTS, decimals))
     return flag_repeats(rows, [PAYMENTS.key, *by]).withColumn("reason", reason).drop("is_repeated")
 
 

@@ -1,5 +1,6 @@
 """Ready-made jobs and reports, each a function of a session and a folder of input tables.
 
-Those that store something write to a new folder under `spark.checkpoint.dir` and return what they
-read back. To keep tables between calls, use `tallygate.jobs` and `tallygate.streaming` directly.
+Those that store something return what they read back. They work in a new folder under
+`spark.checkpoint.dir`, or in an `output` folder, where a later call replaces, extends or resumes
+what an earlier one left.
 """

@@ -8,36 +8,39 @@ from pyspark.sql import functions as F
 from tallygate.jobs.incremental import LatestOrders, RevenueMart
 from tallygate.operators.compare import diff_snapshots
 from tallygate.plans import staging, versions
-from tallygate.queries.common import LAST_QUARTER, publish, read_payments
+from tallygate.queries.common import LAST_QUARTER, output_path, publish, read_payments
 from tallygate.rules import PAID
-from tallygate.scratch import scratch_path
 from tallygate.sources.inputs import read_input
 
 LAST_MONTH = datetime(2024, 12, 1, tzinfo=UTC)
 
 
 def incremental_order_merge(
-    spark: SparkSession, folder: str, cuts: tuple[datetime, datetime] = (LAST_QUARTER, LAST_MONTH)
+    spark: SparkSession,
+    folder: str,
+    cuts: tuple[datetime, datetime] = (LAST_QUARTER, LAST_MONTH),
+    output: str | None = None,
 ) -> DataFrame:
     """Build the staging orders by merging three deliveries, the second of which comes twice."""
     raw, loaded = read_input(spark, folder, "orders_raw"), F.col("loaded_ts")
     first, third = loaded < cuts[0], loaded >= cuts[1]
     second = ~first & ~third
-    orders = LatestOrders(spark, scratch_path(spark, "orders_clean"))
+    orders = LatestOrders(spark, output_path(spark, output, "orders_clean"))
     for delivery in (first, second, third, second):
         orders.merge(raw.where(delivery))
     return orders.read()
 
 
 def incremental_mart_refresh(
-    spark: SparkSession, folder: str, cut: datetime = LAST_QUARTER
+    spark: SparkSession, folder: str, cut: datetime = LAST_QUARTER, output: str | None = None
 ) -> DataFrame:
     """Publish revenue from deliveries before `cut`, apply the rest, and show each day's change.
 
     The result equals a rebuild, so a later row that repeats a payment id withdraws that payment.
+    A second call into the same `output` finds both deliveries applied, and changes nothing.
     """
     raw = read_input(spark, folder, "payments_raw")
-    mart = RevenueMart(spark, scratch_path(spark, "revenue"))
+    mart = RevenueMart(spark, output_path(spark, output, "revenue"))
     mart.refresh(raw.where(F.col("loaded_ts") < cut), "earlier")
     old = mart.read()
     mart.refresh(raw.where(F.col("loaded_ts") >= cut), "later")
@@ -65,10 +68,10 @@ def staging_snapshot_diff(
     return changes.where(F.col("change_type") != "unchanged")
 
 
-def order_version_history(spark: SparkSession, folder: str) -> DataFrame:
+def order_version_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Build the table of all versions of every order, each with its period of validity."""
     order_versions = versions.order_versions(read_input(spark, folder, "orders_raw"))
-    return publish(versions.version_history(order_versions), "order_versions")
+    return publish(versions.version_history(order_versions), "order_versions", output)
 
 
 def payment_order_as_of(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,42 +3,40 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallygate import schemas
-from tallygate.jobs.staging_table import StagingTable
+from tallygate.jobs.staging_table import StagingLayout
 from tallygate.plans import quality, staging
 from tallygate.plans.quality import per_feed
-from tallygate.queries.common import publish, read_ledger, read_raw, record
-from tallygate.rules import ORDERS, PAYMENTS
-from tallygate.scratch import scratch_path
+from tallygate.queries.common import output_path, publish, read_ledger, read_raw, record
+from tallygate.rules import ORDERS, PAYMENTS, Feed
 from tallygate.sources.inputs import read_input
+from tallygate.sources.table import Table
 
 
-def clean_orders(spark: SparkSession, folder: str) -> DataFrame:
+def clean_orders(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Stage the latest version of every order, quarantining those that break a constraint.
 
     A null time counts as latest. An order whose latest version is faulty is left out; an older
     version doesn't stand in for it.
     """
-    table = StagingTable(spark, scratch_path(spark, "orders_clean"), ORDERS)
     judged = staging.judge_orders(read_input(spark, folder, "orders_raw"))
-    return table.clean(table.replace(judged))
+    return _stage(judged, ORDERS, output)
 
 
-def clean_payments(spark: SparkSession, folder: str) -> DataFrame:
+def clean_payments(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Stage the payments, quarantining repeated ids and rows that break a constraint.
 
     Payments have no versions, so all rows of a repeated id are quarantined, exact copies too.
     """
-    table = StagingTable(spark, scratch_path(spark, "payments_clean"), PAYMENTS)
     judged = staging.judge_payments(read_input(spark, folder, "payments_raw"))
-    return table.clean(table.replace(judged))
+    return _stage(judged, PAYMENTS, output)
 
 
-def quarantined_rows(spark: SparkSession, folder: str) -> DataFrame:
+def quarantined_rows(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Every raw row that would end a strict run in ERROR, with the constraint that it breaks."""
     orders_raw, payments_raw = read_raw(spark, folder)
     orders = staging.quarantined(staging.judge_orders(orders_raw), ORDERS)
     payments = staging.quarantined(staging.judge_payments(payments_raw), PAYMENTS)
-    return publish(orders.unionByName(payments), "quarantined_rows")
+    return publish(orders.unionByName(payments), "quarantined_rows", output)
 
 
 def row_funnel(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,11 +49,11 @@ def key_violations(spark: SparkSession, folder: str) -> DataFrame:
     return per_feed(quality.key_violations, *read_raw(spark, folder))
 
 
-def check_suite(spark: SparkSession, folder: str) -> DataFrame:
+def check_suite(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Run and record the four quality checks on the clean feeds."""
     ledger = read_ledger(spark, folder)
     results = quality.check_suite(ledger.orders, ledger.payments)
-    return record(results, "test_results", schemas.TEST_RESULTS)
+    return record(results, "test_results", schemas.TEST_RESULTS, output)
 
 
 def checks_per_load_day(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,3 +86,10 @@ def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
     A row is late if it was loaded more than 24 hours after its own time, and early if before it.
     """
     return quality.late_arrival_profile(*read_raw(spark, folder))
+
+
+def _stage(judged: DataFrame, feed: Feed, output: str | None) -> DataFrame:
+    spark, layout = judged.sparkSession, StagingLayout(feed)
+    path = output_path(spark, output, f"{feed.name}_clean")
+    table = Table(spark, path, layout.schema, partition_by=layout.partition_by)
+    return layout.clean(table.replace(layout.stored(judged)))

@@ -32,16 +32,21 @@ def read_payments(spark: SparkSession, folder: str, status: str | None = None) -
     return staging.clean_payments(read_input(spark, folder, "payments_raw"), status)
 
 
-def publish(rows: DataFrame, name: str) -> DataFrame:
+def output_path(spark: SparkSession, output: str | None, name: str) -> str:
+    """Where a query keeps something: under its name in `output`, or in a new scratch folder."""
+    return f"{output}/{name}" if output else scratch_path(spark, name)
+
+
+def publish(rows: DataFrame, name: str, output: str | None) -> DataFrame:
     """Make rows the contents of a table, and read that table."""
     spark = rows.sparkSession
-    table = Table(spark, scratch_path(spark, name), rows.schema.toNullable().toDDL())
+    table = Table(spark, output_path(spark, output, name), rows.schema.toNullable().toDDL())
     table.replace(rows)
     return table.read()
 
 
-def record(rows: DataFrame, name: str, schema: str) -> DataFrame:
+def record(rows: DataFrame, name: str, schema: str, output: str | None) -> DataFrame:
     """Append rows to a result table as a run of their own, and read them back without the stamp."""
     spark = rows.sparkSession
-    table = Table(spark, scratch_path(spark, name), schema)
+    table = Table(spark, output_path(spark, output, name), schema)
     return table.append(stamp(rows, str(uuid.uuid4()), datetime.now(UTC))).drop("run_id", "run_ts")

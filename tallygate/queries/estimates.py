@@ -10,10 +10,10 @@ from tallygate.rules import ORDERS
 from tallygate.scratch import scratch_path
 
 
-def approx_distinct_keys(spark: SparkSession, folder: str) -> DataFrame:
+def approx_distinct_keys(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Distinct ids per raw id column and month, and in total by merging the stored months."""
     monthly = per_feed(estimates.monthly_key_sketches, *read_raw(spark, folder))
-    return estimates.key_cardinalities(publish(monthly, "key_sketches"))
+    return estimates.key_cardinalities(publish(monthly, "key_sketches", output))
 
 
 def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,57 +5,56 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallygate.jobs.load import load_datasets
+from tallygate.jobs.load import RawLayer
 from tallygate.jobs.run import RunOptions, run_files
 from tallygate.jobs.warehouse import Warehouse
-from tallygate.operators.reshape import stack
-from tallygate.queries.common import AS_OF, publish
+from tallygate.queries.common import AS_OF, output_path, publish
 from tallygate.scratch import scratch_path
-from tallygate.session import concurrently
 from tallygate.sources import archive
 from tallygate.sources.inputs import read_input
 
 
 def _restore(spark: SparkSession, folder: str) -> dict[str, str]:
-    """Restore the archived files, and return the datasets' folders by name."""
-    lines, root = read_input(spark, folder, "feed_lines"), scratch_path(spark, "datasets")
-    datasets, _ = concurrently(
-        spark, archive.restored_datasets(lines).collect, lambda: archive.restore_files(lines, root)
-    )
-    return {name: f"{root}/{dataset}" for name, dataset in sorted(datasets)}
+    lines = read_input(spark, folder, "feed_lines")
+    return archive.restore_datasets(lines, scratch_path(spark, "datasets"))
 
 
-def _run(spark: SparkSession, folder: str, as_of: datetime) -> tuple[Warehouse, DataFrame]:
-    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
+def _run(
+    spark: SparkSession, folder: str, as_of: datetime, output: str | None
+) -> tuple[Warehouse, DataFrame]:
+    warehouse = Warehouse(spark, output_path(spark, output, "warehouse"))
     options = RunOptions(as_of=as_of, exceptions=read_input(spark, folder, "recon_exceptions"))
     return warehouse, run_files(warehouse, _restore(spark, folder), options)
 
 
-def load_raw_layer(spark: SparkSession, folder: str) -> DataFrame:
+def load_raw_layer(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Load every dataset's CSV files by header name, and return the records of those that load.
 
     Times are typed and everything else stays as written. A dataset that lacks a feed or has a line
     that `load_errors` lists gives no rows at all.
     """
-    return load_datasets(spark, _restore(spark, folder), scratch_path(spark, "raw"))
+    return RawLayer(spark, output_path(spark, output, "raw")).load(_restore(spark, folder))
 
 
-def load_errors(spark: SparkSession, folder: str) -> DataFrame:
+def load_errors(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The CSV lines that stop a load, with their place and reason, for the sender to correct.
 
     The reason is 'missing_column' if the file's header lacks one of the feed's five columns, and
     'bad_timestamp' if the time is there but isn't an ISO 8601 instant.
     """
-    return publish(archive.unloadable_lines(read_input(spark, folder, "feed_lines")), "load_errors")
+    refused = archive.unloadable_lines(read_input(spark, folder, "feed_lines"))
+    return publish(refused, "load_errors", output)
 
 
-def gated_run(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+def gated_run(
+    spark: SparkSession, folder: str, as_of: datetime = AS_OF, output: str | None = None
+) -> DataFrame:
     """Take every dataset through a strict run, and return its verdict and exit code.
 
     A dataset ends in ERROR if it doesn't load or breaks a constraint, in FAIL if a check or daily
     metric fails or a mismatch is active, and otherwise in SUCCESS. No dataset affects another.
     """
-    _, verdicts = _run(spark, folder, as_of)
+    _, verdicts = _run(spark, folder, as_of, output)
     return verdicts.select(
         "data_dir",
         "run_id",
@@ -70,42 +69,24 @@ def gated_run(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> Data
     )
 
 
-def files_to_findings(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+def files_to_findings(
+    spark: SparkSession, folder: str, as_of: datetime = AS_OF, output: str | None = None
+) -> DataFrame:
     """Run every dataset, and list the checks, mismatches and metrics stored as its evidence.
 
     `kind` is 'test', 'mismatch' or 'metric'. The `subject` of a mismatch is its payment id and that
     of a metric its day. A mismatch counts as passed if it is suppressed.
     """
-    warehouse, _ = _run(spark, folder, as_of)
-    published = warehouse.published()
-    tests = published.test_results().select(
-        "data_dir",
-        F.col("test_name").alias("name"),
-        F.lit("").alias("subject"),
-        "passed",
-        "details",
-    )
-    mismatches = published.recon_row_mismatches().select(
-        "data_dir",
-        F.col("mismatch_type").alias("name"),
-        F.col("mismatch_key").alias("subject"),
-        F.col("suppressed").alias("passed"),
-        "details",
-    )
-    metrics = published.recon_summary().select(
-        "data_dir",
-        F.col("metric_name").alias("name"),
-        F.col("metric_date").cast("string").alias("subject"),
-        "passed",
-        "system_a_value",
-        "system_b_value",
-    )
-    findings = stack("kind", {"test": tests, "mismatch": mismatches, "metric": metrics})
-    return findings.select("data_dir", *findings.drop("data_dir").columns)
+    warehouse, verdicts = _run(spark, folder, as_of, output)
+    report = warehouse.report(*(run.run_id for run in verdicts.collect()))
+    values = ["details", "system_a_value", "system_b_value"]
+    return report.select("data_dir", "kind", "name", "subject", "passed", *values)
 
 
-def files_to_revenue_mart(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+def files_to_revenue_mart(
+    spark: SparkSession, folder: str, as_of: datetime = AS_OF, output: str | None = None
+) -> DataFrame:
     """Run every dataset, and return its published daily revenue beside the run's verdict."""
-    warehouse, verdicts = _run(spark, folder, as_of)
+    warehouse, verdicts = _run(spark, folder, as_of, output)
     statuses = verdicts.select("run_id", F.col("status").alias("run_status"))
     return warehouse.published().fact_revenue_daily().join(statuses, "run_id").drop("run_id")

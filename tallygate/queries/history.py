@@ -1,5 +1,6 @@
 """The records about checking: the run audit, the results of past runs and the exceptions."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,15 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tallygate.jobs.audit_table import STAGING_COUNTERS, AuditTable
 from tallygate.jobs.registry import ExceptionRegistry
 from tallygate.plans import audit, exceptions, history
-from tallygate.queries.common import AS_OF, read_ledger
-from tallygate.scratch import scratch_path
+from tallygate.queries.common import AS_OF, output_path, read_ledger
+from tallygate.rules import FAIL
 from tallygate.sources.inputs import read_input, read_inputs
 
 
-def upsert_exceptions(spark: SparkSession, folder: str) -> DataFrame:
+def upsert_exceptions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Apply the exception requests to the stored registry, and return the registry."""
-    registry = ExceptionRegistry(spark, scratch_path(spark, "registry"))
-    registry.entries.replace(read_input(spark, folder, "recon_exceptions"))
+    registry = ExceptionRegistry(spark, output_path(spark, output, "registry"))
+    if not registry.entries.folders():
+        registry.entries.replace(read_input(spark, folder, "recon_exceptions"))
     registry.apply(read_input(spark, folder, "exception_requests"))
     return registry.entries.read()
 
@@ -32,10 +34,11 @@ def ticket_exposure(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -
     return exceptions.ticket_exposure(registry, read_ledger(spark, folder), as_of)
 
 
-def merge_run_updates(spark: SparkSession, folder: str) -> DataFrame:
+def merge_run_updates(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Merge start and finish messages into the stored audit table, and return that table."""
-    runs = AuditTable(spark, scratch_path(spark, "runs"))
-    runs.record(read_input(spark, folder, "run_audit"))
+    runs = AuditTable(spark, output_path(spark, output, "runs"))
+    if not runs.table.folders():
+        runs.record(read_input(spark, folder, "run_audit"))
     runs.merge(read_input(spark, folder, "run_updates"))
     return runs.read().drop(*STAGING_COUNTERS)
 
@@ -51,6 +54,15 @@ def run_history(spark: SparkSession, folder: str) -> DataFrame:
     return audit.newest_runs(read_input(spark, folder, "run_audit"))
 
 
+def run_report(spark: SparkSession, folder: str, run_ids: Sequence[str] = ()) -> DataFrame:
+    """All stored results of the named runs, by default of each dataset's last failed one."""
+    tables = ("run_audit", "past_tests", "past_mismatches", "past_metrics")
+    runs, *results = read_inputs(spark, folder, *tables)
+    failed = audit.current_runs(runs.where(runs.status == FAIL))
+    named = runs.where(runs.run_id.isin(*run_ids)) if run_ids else failed
+    return history.run_report(named, *results)
+
+
 def dataset_health(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each dataset's track record: verdicts, stuck runs, failure streak and weakest check."""
     return audit.dataset_health(*read_inputs(spark, folder, "run_audit", "past_tests"), as_of)

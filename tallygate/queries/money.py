@@ -12,14 +12,15 @@ from tallygate.rules import PAID
 AUDIT_INTERVAL = Decimal("10000.00")
 
 
-def revenue_mart(spark: SparkSession, folder: str) -> DataFrame:
+def revenue_mart(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Build the table of gross revenue per UTC day."""
-    return publish(revenue.daily_revenue(read_payments(spark, folder, PAID)), "fact_revenue_daily")
+    days = revenue.daily_revenue(read_payments(spark, folder, PAID))
+    return publish(days, "fact_revenue_daily", output)
 
 
-def net_revenue_rollup(spark: SparkSession, folder: str) -> DataFrame:
+def net_revenue_rollup(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Build the table of revenue net of refunds, per day, per month and in total."""
-    return publish(revenue.net_revenue(read_payments(spark, folder)), "net_revenue")
+    return publish(revenue.net_revenue(read_payments(spark, folder)), "net_revenue", output)
 
 
 def audit_sample(spark: SparkSession, folder: str, interval: Decimal = AUDIT_INTERVAL) -> DataFrame:

@@ -19,11 +19,13 @@ def _daily_totals(spark: SparkSession, folder: str) -> DataFrame:
     return reconcile.daily_totals(read_ledger(spark, folder))
 
 
-def row_mismatches(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+def row_mismatches(
+    spark: SparkSession, folder: str, as_of: datetime = AS_OF, output: str | None = None
+) -> DataFrame:
     """Record every PAID payment that has no order, flagging those with a live exception."""
     exceptions = read_input(spark, folder, "recon_exceptions")
     mismatches = reconcile.row_mismatches(read_ledger(spark, folder), exceptions, as_of)
-    return record(mismatches, "recon_row_mismatches", schemas.ROW_MISMATCHES)
+    return record(mismatches, "recon_row_mismatches", schemas.ROW_MISMATCHES, output)
 
 
 def mismatch_sample(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -41,14 +43,14 @@ def order_wait_profile(spark: SparkSession, folder: str) -> DataFrame:
     return orphans.order_waits(*read_raw(spark, folder))
 
 
-def recon_summary(spark: SparkSession, folder: str) -> DataFrame:
+def recon_summary(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Record for each day whether payments and orders agree in paid amount and in paid count.
 
     Each side counts on the day of its own time, so a payment made the day after its order moves two
     days. `delta_pct` is a fraction of the orders; an amount passes whenever that total is 0.
     """
     metrics = reconcile.daily_metrics(_daily_totals(spark, folder))
-    return record(metrics, "recon_summary", schemas.RECON_SUMMARY)
+    return record(metrics, "recon_summary", schemas.RECON_SUMMARY, output)
 
 
 def recon_tolerance_sweep(

@@ -14,9 +14,10 @@ from tallygate.jobs.run import RunBatch, RunOptions, only_dataset, run_tables
 from tallygate.jobs.warehouse import Published, Warehouse
 from tallygate.operators.ordered import top_rows
 from tallygate.operators.reshape import Tally, count_together, stack
+from tallygate.plans import corrections
 from tallygate.plans.audit import RUN_ORDER, current_runs
-from tallygate.queries.common import AS_OF, read_raw
-from tallygate.scratch import scratch_path
+from tallygate.plans.ledger import Ledger
+from tallygate.queries.common import AS_OF, output_path, read_raw
 from tallygate.sources.inputs import read_input
 
 PERIOD_ENDS = (date(2024, 4, 1), date(2024, 7, 1), date(2024, 10, 1), AS_OF.date())
@@ -32,12 +33,14 @@ _VERDICT = (
 
 
 class _Gate:
-    """A folder's raw tables as one dataset, with a new warehouse to run it into."""
+    """A folder's raw tables as one dataset, with a warehouse to run it into."""
 
-    def __init__(self, spark: SparkSession, folder: str, as_of: datetime | None) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, as_of: datetime | None, output: str | None = None
+    ) -> None:
         self.dataset = folder
         self.raw = read_raw(spark, folder)
-        self.warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
+        self.warehouse = Warehouse(spark, output_path(spark, output, "warehouse"))
         exceptions = read_input(spark, folder, "recon_exceptions")
         self.options = RunOptions(strict=False, as_of=as_of, exceptions=exceptions)
 
@@ -61,13 +64,17 @@ def _both_runs(published: Published) -> DataFrame:
     return numbered.join(current, "run_id", "left").fillna({"is_current": False})
 
 
-def quarantine_run(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+def quarantine_run(
+    spark: SparkSession, folder: str, as_of: datetime = AS_OF, output: str | None = None
+) -> DataFrame:
     """Run the whole gate, setting aside rows that break a constraint; return verdict and counts.
 
     A large feed nearly always has a few such rows, which would cost a strict run all its results.
     Here every stage runs on the rest, and the verdict is FAIL if anything was set aside.
     """
-    return _Gate(spark, folder, as_of).run().runs().select("run_id", *_VERDICT, *STAGING_COUNTERS)
+    gate = _Gate(spark, folder, as_of, output)
+    verdict = run_tables(gate.warehouse, gate.dataset, *gate.raw, gate.options)
+    return verdict.select("run_id", *_VERDICT, *STAGING_COUNTERS)
 
 
 def rerun_same_input(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -150,10 +157,31 @@ def suppress_and_rerun(spark: SparkSession, folder: str, as_of: datetime = AS_OF
     )
 
 
+def correct_and_rerun(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Run, point orphans at the orders that analysts confirmed, run again, and show what cleared.
+
+    An orphan's `outcome` is 'corrected' if exactly one existing order is confirmed for it, else
+    'conflict' or 'unconfirmed'. Its `state_after` is 'cleared', 'suppressed' or 'active'.
+    """
+    gate = _Gate(spark, folder, as_of)
+    first = gate.run()
+    ledger = Ledger(first.orders_clean(), first.payments_clean())
+    reviews = read_input(spark, folder, "match_reviews")
+    judged = gate.warehouse.corrections.replace(corrections.judge_orphans(ledger, reviews))
+
+    orders_raw, payments_raw = gate.raw
+    gate.raw = [orders_raw, corrections.corrected(payments_raw, judged)]
+    second = gate.run()
+    state = F.when(F.col("suppressed"), "suppressed").otherwise("active").alias("state_after")
+    logged = second.recon_row_mismatches().join(F.broadcast(current_runs(second.runs())), "run_id")
+    states = logged.select(F.col("mismatch_key").alias("payment_id"), state)
+    return judged.join(states, "payment_id", "left").fillna({"state_after": "cleared"})
+
+
 def backfill_runs(
-    spark: SparkSession, folder: str, dates: Sequence[date] = PERIOD_ENDS
+    spark: SparkSession, folder: str, dates: Sequence[date] = PERIOD_ENDS, output: str | None = None
 ) -> DataFrame:
     """The verdict that the gate would have given at each period end, on what had arrived."""
-    gate = _Gate(spark, folder, as_of=None)
+    gate = _Gate(spark, folder, None, output)
     verdicts = backfill_dates(gate.warehouse, gate.dataset, *gate.raw, dates, gate.options)
     return verdicts.select("as_of_date", *_VERDICT, "quarantined_count")

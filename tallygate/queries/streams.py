@@ -2,6 +2,7 @@
 
 With one wave, a job streams the tables' files where they lie. With more, the rows are replayed in
 order of delivery, and the job is stopped after each wave and resumes from its checkpoint.
+A job with an `output` folder always reads in place, so that a later call takes only new files.
 """
 
 from datetime import datetime
@@ -9,8 +10,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallygate import filesystem
+from tallygate.operators.pruning import SMALL_PAGES
 from tallygate.plans import staging
-from tallygate.queries.common import AS_OF
+from tallygate.queries.common import AS_OF, output_path
 from tallygate.scratch import materialize, scratch_path
 from tallygate.sources import archive
 from tallygate.sources.inputs import read_input, read_inputs, stream_inputs
@@ -20,23 +23,30 @@ from tallygate.streaming.job import StreamJob
 from tallygate.streaming.monitor import QualityMonitor
 from tallygate.streaming.orders import LiveOrders, LiveReconciliation
 from tallygate.streaming.payments import ClosedRevenue, LiveRevenue, OrphanAlerts, PaymentIntake
-from tallygate.streaming.replay import replay, split_in_waves
+from tallygate.streaming.replay import replay, wave_number
 
 
-def _catch_up(job: StreamJob, folder: str, waves: int) -> None:
+def _catch_up(job: StreamJob, folder: str, waves: int, output: str | None) -> None:
     spark = job.spark
-    if waves == 1:
+    if waves == 1 or output:
         job.catch_up(*stream_inputs(spark, folder, *job.inputs))
     else:
         replay(job, read_inputs(spark, folder, *job.inputs), scratch_path(spark, "landing"), waves)
 
 
-def stream_file_ingest(spark: SparkSession, folder: str, waves: int = 2) -> DataFrame:
+def stream_file_ingest(
+    spark: SparkSession, folder: str, waves: int = 2, output: str | None = None
+) -> DataFrame:
     """Load archived CSV files as they land, and count each file's loaded and refused records."""
     lines = read_input(spark, folder, "feed_lines")
-    job = FileIngest(spark, scratch_path(spark, "ingest"), scratch_path(spark, "landing"))
-    for wave in split_in_waves(lines, F.col("file_id"), waves):
-        archive.restore_files(lines.where(wave), job.landing)
+    job = FileIngest(spark, *(output_path(spark, output, name) for name in ("ingest", "landing")))
+    unlanded = lines
+    if filesystem.exists(spark, job.landing):
+        job.catch_up()
+        unlanded = archive.without_restored(lines, job.lines.read())
+    number = wave_number(unlanded, F.col("file_id"), waves)
+    for wave in range(waves):
+        archive.restore_files(unlanded.where(number == wave), job.landing)
         job.catch_up()
     files = (
         job.result()
@@ -51,67 +61,85 @@ def stream_file_ingest(spark: SparkSession, folder: str, waves: int = 2) -> Data
     return archive.restored_datasets(lines).join(files, "dataset").drop("dataset")
 
 
-def stream_payment_intake(spark: SparkSession, folder: str, waves: int = 1) -> DataFrame:
+def stream_payment_intake(
+    spark: SparkSession, folder: str, waves: int = 1, output: str | None = None
+) -> DataFrame:
     """Validate and type a payment stream, accepting redeliveries once and diverting bad rows."""
-    job = PaymentIntake(spark, scratch_path(spark, "intake"))
-    _catch_up(job, folder, waves)
+    job = PaymentIntake(spark, output_path(spark, output, "intake"))
+    _catch_up(job, folder, waves, output)
     return job.result()
 
 
-def stream_latest_orders(spark: SparkSession, folder: str, waves: int = 3) -> DataFrame:
+def stream_latest_orders(
+    spark: SparkSession, folder: str, waves: int = 3, output: str | None = None
+) -> DataFrame:
     """Keep the staging orders current from a stream of late and repeated versions."""
-    job = LiveOrders(spark, scratch_path(spark, "orders"))
-    _catch_up(job, folder, waves)
+    job = LiveOrders(spark, output_path(spark, output, "orders"))
+    _catch_up(job, folder, waves, output)
     return job.result()
 
 
-def stream_revenue_mart(spark: SparkSession, folder: str, waves: int = 3) -> DataFrame:
+def stream_revenue_mart(
+    spark: SparkSession, folder: str, waves: int = 3, output: str | None = None
+) -> DataFrame:
     """Keep daily gross revenue current, correcting old days when their payments come late."""
-    job = LiveRevenue(spark, scratch_path(spark, "revenue"))
-    _catch_up(job, folder, waves)
+    job = LiveRevenue(spark, output_path(spark, output, "revenue"))
+    _catch_up(job, folder, waves, output)
     return job.result()
 
 
-def stream_daily_recon(spark: SparkSession, folder: str, waves: int = 1) -> DataFrame:
+def stream_daily_recon(
+    spark: SparkSession, folder: str, waves: int = 1, output: str | None = None
+) -> DataFrame:
     """Keep the daily metrics current as orders change and payments arrive."""
-    job = LiveReconciliation(spark, scratch_path(spark, "reconciliation"))
-    _catch_up(job, folder, waves)
+    job = LiveReconciliation(spark, output_path(spark, output, "reconciliation"))
+    _catch_up(job, folder, waves, output)
     return job.result()
 
 
 def stream_orphan_alerts(
-    spark: SparkSession, folder: str, waves: int = 1, as_of: datetime = AS_OF
+    spark: SparkSession,
+    folder: str,
+    waves: int = 1,
+    as_of: datetime = AS_OF,
+    output: str | None = None,
 ) -> DataFrame:
     """Raise an alert for each PAID payment that streams in and matches no staged order."""
     orders = staging.clean_orders(read_input(spark, folder, "orders_raw"))
-    order_ids = materialize(orders.select("order_id"))
+    order_ids = materialize(orders.select("order_id").sort("order_id"), **SMALL_PAGES)
     exceptions = read_input(spark, folder, "recon_exceptions")
-    job = OrphanAlerts(spark, scratch_path(spark, "alerts"), order_ids, exceptions, as_of)
-    _catch_up(job, folder, waves)
+    job = OrphanAlerts(spark, output_path(spark, output, "alerts"), order_ids, exceptions, as_of)
+    _catch_up(job, folder, waves, output)
     return job.result()
 
 
-def stream_payment_deadline(spark: SparkSession, folder: str, waves: int = 1) -> DataFrame:
+def stream_payment_deadline(
+    spark: SparkSession, folder: str, waves: int = 1, output: str | None = None
+) -> DataFrame:
     """Match both streams in event time, and alert on PAID orders not paid within a day.
 
     A payment that was made in time but delivered late withdraws its alert. Orders that are still
     waiting when the input ends are reported too.
     """
-    job = PaymentDeadlines(spark, scratch_path(spark, "deadlines"))
-    _catch_up(job, folder, waves)
+    job = PaymentDeadlines(spark, output_path(spark, output, "deadlines"))
+    _catch_up(job, folder, waves, output)
     job.close()
     return job.result()
 
 
-def stream_check_windows(spark: SparkSession, folder: str, waves: int = 1) -> DataFrame:
+def stream_check_windows(
+    spark: SparkSession, folder: str, waves: int = 1, output: str | None = None
+) -> DataFrame:
     """Count the faults of both incoming feeds over 24-hour windows that start every six hours."""
-    job = QualityMonitor(spark, scratch_path(spark, "monitor"))
-    _catch_up(job, folder, waves)
+    job = QualityMonitor(spark, output_path(spark, output, "monitor"))
+    _catch_up(job, folder, waves, output)
     return job.result()
 
 
-def stream_late_payments(spark: SparkSession, folder: str, waves: int = 2) -> DataFrame:
+def stream_late_payments(
+    spark: SparkSession, folder: str, waves: int = 2, output: str | None = None
+) -> DataFrame:
     """Close each revenue day after 48 hours, and book what comes later as adjustments."""
-    job = ClosedRevenue(spark, scratch_path(spark, "closing"))
-    _catch_up(job, folder, waves)
+    job = ClosedRevenue(spark, output_path(spark, output, "closing"))
+    _catch_up(job, folder, waves, output)
     return job.result()

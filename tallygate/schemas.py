@@ -1,5 +1,7 @@
 """Schemas of the stored tables. They are always stated, never inferred from the data."""
 
+from tallygate.functions.money import AMOUNT, TOTAL, amount_type, total_type
+
 ORDERS_RAW = """
     order_id string, customer_id string, order_ts timestamp, status string, amount string,
     loaded_ts timestamp"""
@@ -42,6 +44,10 @@ EXCEPTION_REQUESTS = """
 MATCH_REVIEWS = """
     review_id bigint, payment_id string, order_id string, is_match boolean, reviewed_ts timestamp"""
 
+CORRECTIONS = """
+    payment_id string, stated_order_id string, outcome string, corrected_order_id string,
+    review_id bigint"""
+
 _VERDICT = """
     status string, tests_ok boolean, recon_ok boolean, mismatch_count bigint,
     failing_metric_count bigint, error_message string, suppressed_mismatch_count bigint"""
@@ -53,3 +59,8 @@ RUNS = f"""
 RUN_UPDATES = f"""
     update_id bigint, run_id string, update_ts timestamp, data_dir string, git_sha string,
     {_VERDICT}"""
+
+
+def with_decimals(schema: str, decimals: int) -> str:
+    """A schema whose amounts and totals have so many decimals."""
+    return schema.replace(AMOUNT, amount_type(decimals)).replace(TOTAL, total_type(decimals))

@@ -45,9 +45,9 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_session_folder(spark, _shared_folder(spark))}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, **options: object) -> DataFrame:
     """Compute rows once and read them back, which cuts lineage and tells Spark their real size."""
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(filesystem.escape_glob(path))

@@ -1,12 +1,12 @@
 """CSV files that are archived as a table with one row per line (`schemas.FEED_LINES`)."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallygate.functions import ColumnOrName
 from tallygate.operators.joins import lookup_join, skew_join
 from tallygate.rules import FEEDS
-from tallygate.session import shuffle_partitions
+from tallygate.session import concurrently, shuffle_partitions
 from tallygate.sources.csv_feeds import column_positions, parse_records
 
 MIN_LINES_PER_FILE = 25_000
@@ -15,6 +15,7 @@ MAX_LINES_PER_FILE = 2_000_000
 # A header and the name of its file, with room to spare.
 HEADER_BYTES = 2048
 
+_SIGNATURE = "\ufeff"
 _FILE = ["data_dir", "feed", "file_id"]
 
 
@@ -53,13 +54,17 @@ def _in_parts(archive: DataFrame) -> DataFrame:
 def restore_files(archive: DataFrame, folder: str) -> None:
     """Add the archived files to a folder, laid out as one dataset folder per `data_dir`.
 
-    A long file comes back as several, so that no task writes all of it.
+    A long file comes back as several, so that no task writes all of it. Readers take a file's first
+    U+FEFF for the signature of UTF-8, so a header that itself begins with one is given a signature
+    and reads back exactly as it was archived.
     """
     layout = ["dataset", "feed", "file"]
+    is_header = F.row_number().over(Window.partitionBy(*layout).orderBy("line_no")) == 1
+    signature = F.when(is_header & F.col("line_text").startswith(_SIGNATURE), _SIGNATURE)
     (
         _in_parts(archive)
         .withColumns({"dataset": F.md5("data_dir"), "file": F.concat_ws("_", "file_id", "part")})
-        .repartition(*layout)
+        .withColumn("line_text", F.concat_ws("", signature, "line_text"))
         .sortWithinPartitions(*layout, "line_no")
         .select(*layout, "line_text")
         .write.partitionBy(*layout)
@@ -75,11 +80,29 @@ def restored_datasets(archive: DataFrame) -> DataFrame:
     return archive.select("data_dir").distinct().withColumn("dataset", folder)
 
 
+def restore_datasets(archive: DataFrame, folder: str) -> dict[str, str]:
+    """Restore the archived files, and return the datasets' folders by name."""
+    datasets, _ = concurrently(
+        archive.sparkSession,
+        restored_datasets(archive).collect,
+        lambda: restore_files(archive, folder),
+    )
+    return {name: f"{folder}/{dataset}" for name, dataset in sorted(datasets)}
+
+
 def restored_file_id(path: ColumnOrName) -> Column:
     """The archive's `file_id` of a restored file."""
     return F.regexp_extract(path, r"/file=(-?\d+)_\d+/[^/]+$", 1).cast("long")
 
 
+def without_restored(archive: DataFrame, restored: DataFrame) -> DataFrame:
+    """The archived lines of all but some files, given by `dataset`, `feed` and `source_file`."""
+    file_id = restored_file_id("source_file").alias("file_id")
+    files = restored.select("dataset", "feed", file_id).distinct()
+    known = files.join(restored_datasets(archive), "dataset")
+    return skew_join(archive, known.select(*_FILE), _FILE, "left_anti")
+
+
 def unloadable_lines(archive: DataFrame) -> DataFrame:
     """The archived records that a load would refuse, each with its `reason`."""
     lines = _feed_lines(archive)

@@ -2,11 +2,12 @@
 
 A dataset is a folder that holds each feed as one file, such as `orders.csv` or `orders.csv.gz`,
 or as a folder of files named `orders` or `feed=orders`. Files are read as splittable text, so a
-large one is parsed by many tasks.
+large one is parsed by many tasks. They are UTF-8, with or without its signature.
 """
 
 import re
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,10 +16,11 @@ from pyspark.sql import functions as F
 from tallygate import filesystem
 from tallygate.functions import ColumnOrName
 from tallygate.functions.text import split_csv, unquote_csv
-from tallygate.functions.times import parse_instant
-from tallygate.operators.joins import lookup_join
+from tallygate.functions.times import parse_exported_instant, parse_instant
+from tallygate.operators.joins import lookup_join, skew_join
 from tallygate.rules import FEEDS, RECORD_COLUMNS, Feed
 from tallygate.session import local_rows
+from tallygate.sources.first_rows import first_row_of_each_file
 
 MISSING_COLUMN = "missing_column"
 BAD_TIMESTAMP = "bad_timestamp"
@@ -35,6 +37,21 @@ PARSED_LINES = """
 # A file's layout is its path, its labels and five integers.
 LAYOUT_BYTES = 512
 
+# Up to so many files are picked out of a stored table by a filter on their names, not by a join.
+MAX_NAMED_FILES = 1000
+
+
+@dataclass(frozen=True)
+class CsvFormat:
+    """What files may contain beyond one record per line and ISO 8601 times.
+
+    With `multiline`, a quoted field may span lines. Each file is then read by one task, and line
+    numbers count records. `any_time_spelling` admits the times of `parse_exported_instant`.
+    """
+
+    multiline: bool = False
+    any_time_spelling: bool = False
+
 
 class FeedPath(NamedTuple):
     """Where one of several datasets keeps a feed."""
@@ -58,8 +75,9 @@ def column_positions(header: ColumnOrName) -> Column:
     return F.transform(columns_of[F.col("feed")], last_place)
 
 
-def parse_records(lines: DataFrame) -> DataFrame:
+def parse_records(lines: DataFrame, csv: CsvFormat = CsvFormat()) -> DataFrame:
     """Add the record columns and a `reason` for refusal to rows of `line_text` and `positions`."""
+    parse_time = parse_exported_instant if csv.any_time_spelling else parse_instant
     positions = {name: F.col("positions")[i] for i, name in enumerate(RECORD_COLUMNS)}
     fields = {name: F.get("_fields", position) for name, position in positions.items()}
     lacks_column = F.array_contains(F.array(*map(F.isnull, positions.values())), True)
@@ -69,43 +87,51 @@ def parse_records(lines: DataFrame) -> DataFrame:
         lines.withColumn("_fields", split_csv("line_text"))
         .withColumns(fields)
         .withColumns({name: unquote_csv(name) for name in RECORD_COLUMNS})
-        .withColumns({"_time_text": F.col("event_ts"), "event_ts": parse_instant("event_ts")})
+        .withColumns({"_time_text": F.col("event_ts"), "event_ts": parse_time("event_ts")})
         .withColumn("reason", reason)
         .drop("positions", "_fields", "_time_text")
     )
 
 
-def file_lines(text: DataFrame) -> DataFrame:
-    """The lines of a text source, batch or stream, with the file and split that they came from."""
+def _file_lines(spark: SparkSession, paths: Sequence[str], csv: CsvFormat) -> DataFrame:
+    """The text of each record, with the file and split that it came from."""
+    reader = spark.read.option("recursiveFileLookup", True)
+    patterns = sorted(set(map(filesystem.escape_glob, paths)))
+    if csv.multiline:
+        # Spark's CSV reader only finds where records end: one that doesn't fit the single column
+        # is handed over as it was written.
+        reader = reader.schema("single string, whole string")
+        text = reader.csv(patterns, multiLine=True, escape='"', columnNameOfCorruptRecord="whole")
+        line = F.coalesce("whole", "single", F.lit(""))
+    else:
+        text, line = reader.text(patterns), F.col("value")
     return text.select(
         F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line_text"),
+        line.alias("line_text"),
     )
 
 
 def parse_files(
-    lines: DataFrame, label: Callable[[DataFrame], DataFrame], max_files: int
+    spark: SparkSession,
+    paths: Sequence[str],
+    label: Callable[[DataFrame], DataFrame],
+    csv: CsvFormat = CsvFormat(),
 ) -> DataFrame:
-    """Parse the `file_lines` of at most `max_files` files; `loaded` marks the good records.
+    """Parse the files at or below some paths; `loaded` marks the good records.
 
     `label` is given one row per `source_file`. It adds the file's `feed` and whatever else the
     caller wants on its lines, and drops files that are to be ignored.
     """
-    line_id = F.monotonically_increasing_id()
-    headers = (
-        lines.where(F.col("split_start") == 0)
-        .withColumn("line_id", line_id)
-        .groupBy("source_file")
-        .agg(F.min_by("line_text", "line_id").alias("header"))
-    )
-    layouts = label(headers).withColumn("positions", column_positions("header")).drop("header")
-    numbered = lines.withColumn("line_id", line_id)
-    laid_out = lookup_join(numbered, layouts, ["source_file"], max_files * LAYOUT_BYTES)
+    first_lines, files = first_row_of_each_file(spark, lambda own: _file_lines(own, paths, csv))
+    headers = label(first_lines.select("source_file", F.col("line_text").alias("header")))
+    layouts = headers.withColumn("positions", column_positions("header")).drop("header")
+    numbered = _file_lines(spark, paths, csv).withColumn("line_id", F.monotonically_increasing_id())
+    laid_out = lookup_join(numbered, layouts, ["source_file"], files * LAYOUT_BYTES)
 
     # A header never loads: either it lacks a column, or its time is the time column's name.
     loaded = F.isnull("reason") & (F.col("line_text") != "")
-    return parse_records(laid_out).withColumns(
+    return parse_records(laid_out, csv).withColumns(
         {"loaded": loaded, "line_text": F.when(~loaded, F.col("line_text"))}
     )
 
@@ -121,7 +147,9 @@ def find_feeds(spark: SparkSession, folders: Sequence[str]) -> list[FeedPath]:
     ]
 
 
-def read_feeds(spark: SparkSession, feeds: Sequence[FeedPath]) -> DataFrame:
+def read_feeds(
+    spark: SparkSession, feeds: Sequence[FeedPath], csv: CsvFormat = CsvFormat()
+) -> DataFrame:
     """Parse all files of all the feeds in one job: `PARSED_LINES` and `dataset_no`."""
     if not feeds:
         return local_rows(spark, [], f"dataset_no int, {PARSED_LINES}")
@@ -136,9 +164,7 @@ def read_feeds(spark: SparkSession, feeds: Sequence[FeedPath]) -> DataFrame:
         ancestors = F.transform(steps, lambda _, i: F.array_join(F.slice(steps, 1, i + 1), "/"))
         return files.withColumn("root", F.explode(ancestors)).join(roots, "root").drop("root")
 
-    paths = sorted({filesystem.escape_glob(feed.path) for feed in feeds})
-    text = spark.read.text(paths, recursiveFileLookup=True)
-    return parse_files(file_lines(text), label, len(text.inputFiles()))
+    return parse_files(spark, [feed.path for feed in feeds], label, csv)
 
 
 def loaded_records(parsed: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFrame:
@@ -148,8 +174,21 @@ def loaded_records(parsed: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> D
 
 
 def refused_lines(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """From stored `PARSED_LINES`, the records that didn't load, with their place and reason."""
-    split = ["source_file", "split_start"]
+    """From stored `PARSED_LINES`, the records that didn't load, with their place and reason.
+
+    Lines are counted only in the files that have such a record.
+    """
+    file, split = [*keep, "source_file"], ["source_file", "split_start"]
+    place = F.struct("split_start", "line_id")
+    follows_header = F.max(F.when(F.col("line_text") != "", place)) > F.min(place)
+    judged = parsed.where(~F.col("loaded")).groupBy(*file).agg(follows_header.alias("is_faulty"))
+    faulty = judged.where("is_faulty").select(*file)
+    names = [row.source_file for row in faulty.take(MAX_NAMED_FILES + 1)]
+    if len(names) <= MAX_NAMED_FILES:
+        parsed = parsed.where(F.col("source_file").isin(names))
+    else:
+        parsed = skew_join(parsed, faulty, file, "left_semi")
+
     splits = parsed.groupBy(*keep, *split).agg(
         F.count("*").alias("lines"), F.min("line_id").alias("first_id")
     )

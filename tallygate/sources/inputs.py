@@ -1,6 +1,8 @@
 """The Parquet tables that queries read, each stored as `<folder>/<name>.parquet`."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from tallygate import filesystem, schemas
 from tallygate.session import shuffle_partitions
@@ -22,6 +24,10 @@ INPUT_SCHEMAS = {
 # A stream works off its backlog in batches that give each shuffle partition about this much.
 BATCH_BYTES_PER_PARTITION = 128 * 2**20
 
+# By default Spark ignores a file that was modified a week before the newest one. A file keeps its
+# time when it is delivered by renaming, so here none is too old.
+_ANY_FILE_AGE = "36500d"
+
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the gate's tables under its fixed schema, or any other under the schema it has."""
@@ -44,6 +50,15 @@ def _stream_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if filesystem.is_file(spark, path):
         # Spark streams a folder or a pattern, but not a file.
         path = f"{folder}/{{{name}}}.parquet"
+    return stream_parquet(spark, path, INPUT_SCHEMAS[name])
+
+
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes every new file once, whatever its modification time."""
+    return spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
+
+
+def stream_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The Parquet files of a folder or pattern as a stream, in batches of bounded size."""
     batch_bytes = BATCH_BYTES_PER_PARTITION * shuffle_partitions(spark)
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(path)
+    return file_stream(spark).schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)

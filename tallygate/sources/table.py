@@ -1,50 +1,75 @@
 """Parquet tables that a killed or retried job can't leave half written or doubled.
 
 Every write goes to a new folder, and counts only once an empty marker file names that folder.
-Nothing is overwritten or deleted, so a job can replace the very table that it is reading.
+Nothing is overwritten, so a job can replace the very table that it is reading. Markers lie in
+numbered pages and tags are found by name, so no operation lists a table's whole past.
 
-    <table>/commit=0000000001-base-<tag>-<attempt>/part-*.parquet
-    <table>/_commits/0000000001-base-<tag>-<attempt>
+    <table>/commit=0000000001-base-<attempt>/part-*.parquet
+    <table>/_commits/<page>/0000000001-base-<attempt>
+    <table>/_tags/<tag>/0000000001-base-<attempt>
 """
 
 import re
 import uuid
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from bisect import bisect_left
+from collections.abc import Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallygate import filesystem
+from tallygate.operators.joins import skew_join
+from tallygate.operators.pruning import SMALL_PAGES, near_ids
 
 BASE, DELTA = "base", "delta"
-MAX_UNCOMPACTED_COMMITS = 32
+MAX_UNCOMPACTED_COMMITS = 48
+COMMITS_PER_PAGE = 64
 
 _NUMBER_WIDTH = 10
 
 
-@dataclass(frozen=True)
-class _Commit:
-    number: str
+class _Commit(NamedTuple):
+    number: int
     kind: str
-    tag: str
     attempt: str
 
+    @classmethod
+    def named(cls, name: str) -> "_Commit":
+        number, kind, attempt = name.split("-")
+        return cls(int(number), kind, attempt)
+
     @property
     def name(self) -> str:
-        return f"{self.number}-{self.kind}-{self.tag}-{self.attempt}"
+        return f"{self.number:0{_NUMBER_WIDTH}}-{self.kind}-{self.attempt}"
+
+
+def _spared_commits() -> int:
+    """How many of the newest numbers a compaction leaves alone, since writers may hold them."""
+    return max(1, MAX_UNCOMPACTED_COMMITS // 3)
+
+
+def read_folders(spark: SparkSession, root: str, schema: str, folders: Sequence[str]) -> DataFrame:
+    """The rows of some partition folders below a root; of none, an empty table."""
+    fields = StructType.fromDDL(schema)
+    if not folders:
+        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in fields)
+        return spark.range(0).limit(0).select(*nulls)
+    reader = spark.read.schema(fields).option("basePath", root)
+    return reader.parquet(*map(filesystem.escape_glob, folders)).select(*fields.names)
 
 
 class Table:
     """A table that reads as its last replacement plus everything written since.
 
     With a `key`, a later row takes the place of an earlier one; one write holds a key only once.
+    Rows are sorted by the text column `lookup_by`, if any, so that `lookup` reads few others.
     Columns that older files lack read as null, or as their entry in `defaults`.
 
     A write may carry a `tag`, such as a batch id, and is skipped if that tag is already committed.
-    It returns the rows stored under the tag. Appends may run concurrently; any other write needs
-    the table to itself.
+    It returns the rows stored under the tag. Appends may run concurrently, and so may upserts of
+    different keys. A replacement needs the table to itself.
     """
 
     def __init__(
@@ -55,6 +80,7 @@ class Table:
         key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
         defaults: Mapping[str, object] | None = None,
+        lookup_by: str | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
@@ -62,88 +88,135 @@ class Table:
         self.key = list(key)
         self.partition_by = list(partition_by)
         self.defaults = dict(defaults or {})
+        self.lookup_by = lookup_by
         self._fields = StructType.fromDDL(schema)
+        self._own_commits: set[_Commit] = set()
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Make these rows the whole table."""
-        return self._write(rows, BASE, tag)
+        return self._merged([self._tagged(tag) or self._write(rows, BASE, tag)])
 
     def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Add rows to the table."""
-        return self._write(rows, DELTA, tag)
+        return self._merged([self._tagged(tag) or self._write(rows, DELTA, tag)])
 
     def upsert(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Insert or update rows by key. Only they are written, but for a periodic compaction."""
         if not self.key:
             raise ValueError(f"{self.path} has no key to upsert by")
-        if len(self._live()) >= MAX_UNCOMPACTED_COMMITS and not self.has(tag):
-            self.compact()
-        return self.append(rows, tag)
-
-    def compact(self) -> None:
-        """Rewrite the table as one commit, which is read without merging."""
-        self.replace(self.read())
-
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or just those whose key occurs in `matching`."""
-        live = self._live()
-        rows = self._scan(live)
-        if matching is not None:
-            rows = rows.join(matching.select(*self.key).distinct(), self.key, "left_semi")
-        if self.key and len(live) > 1:
-            values = F.struct(*(name for name in self._fields.names if name not in self.key))
-            number = F.substring("commit", 1, _NUMBER_WIDTH).cast("long")
-            newest = rows.groupBy(*self.key).agg(F.max_by(values, number).alias("_newest"))
-            rows = newest.select(*self.key, "_newest.*")
-        return rows.select(*self._fields.names)
+        commit = self._tagged(tag)
+        if commit is None:
+            self.compact_if_due()
+            commit = self._write(rows, DELTA, tag)
+            # If many writers overtook this one, a compaction may have passed it by.
+            while self._last_number() >= commit.number + _spared_commits():
+                commit = self._write(self._merged([commit]), DELTA)
+        return self._merged([commit])
+
+    def compact_if_due(self) -> None:
+        """Once commits are too many, rewrite all but the newest as one."""
+        if len(self._live()) < MAX_UNCOMPACTED_COMMITS:
+            return
+        number = self._last_number() - _spared_commits()
+        if older := [commit for commit in self._live() if commit.number <= number]:
+            rows = self._merged(older)
+            rows = rows.repartitionByRange(self.lookup_by) if self.lookup_by else rows
+            self._write(rows, BASE, number=number)
+
+    def free_replaced(self) -> list[str]:
+        """Delete the replaced folders that this very object wrote, and return their paths."""
+        replaced = self._own_commits - set(self._live())
+        for commit in replaced:
+            filesystem.remove_own_folder(self.spark, self._folder(commit))
+            self._own_commits.remove(commit)
+        return sorted(map(self._folder, replaced))
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._merged(self._live())
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The current rows whose `lookup_by` occurs in that column of `wanted`."""
+        return self._merged(self._live(), wanted.select(self.lookup_by))
+
+    def read_tagged(self, tag: str) -> DataFrame:
+        """The rows written under a tag."""
+        return self._merged(list(filter(None, [self._tagged(tag)])))
+
+    def has(self, tag: str) -> bool:
+        """Whether a write with this tag is committed."""
+        return self._tagged(tag) is not None
 
-    def read_tagged(self, *tags: str) -> DataFrame:
-        """The rows written under these tags. No other folder is listed or opened."""
-        return self._scan(self._tagged(tags)).drop("commit")
+    def folders(self) -> list[str]:
+        """The folders that a read opens."""
+        return list(map(self._folder, self._live()))
 
-    def has(self, tag: str | None) -> bool:
-        """Whether a write with this tag is committed."""
-        return any(commit.tag == tag for commit in self._commits())
+    def _folder(self, commit: _Commit) -> str:
+        return f"{self.path}/commit={commit.name}"
 
-    def folders(self, *tags: str) -> list[str]:
-        """Where the rows written under these tags lie."""
-        return [self._folder(commit) for commit in self._tagged(tags)]
+    def _page(self, number: int) -> str:
+        return f"{self.path}/_commits/{number}"
 
-    def _tagged(self, tags: Sequence[str]) -> list[_Commit]:
-        wanted = set(tags)
-        return [commit for commit in self._commits() if commit.tag in wanted]
+    def _marker(self, commit: _Commit) -> str:
+        return f"{self._page(commit.number // COMMITS_PER_PAGE)}/{commit.name}"
 
-    def _commits(self) -> list[_Commit]:
-        names = filesystem.children(self.spark, f"{self.path}/_commits")
-        return [_Commit(*name.split("-")) for name in names]
+    def _tagged(self, tag: str | None) -> _Commit | None:
+        if tag is None:
+            return None
+        if not re.fullmatch(r"[A-Za-z0-9_]+", tag):
+            raise ValueError(f"a tag has only letters, digits and underscores, unlike {tag!r}")
+        attempts = map(_Commit.named, filesystem.children(self.spark, f"{self.path}/_tags/{tag}"))
+        return next((c for c in attempts if filesystem.exists(self.spark, self._marker(c))), None)
 
-    def _live(self) -> list[_Commit]:
-        commits = self._commits()
-        last_base = max((i for i, c in enumerate(commits) if c.kind == BASE), default=0)
-        return commits[last_base:]
+    def _newest_first(self) -> Iterator[_Commit]:
+        def is_unused(page: int) -> bool:
+            return not filesystem.exists(self.spark, self._page(page))
 
-    def _folder(self, commit: _Commit) -> str:
-        return f"{self.path}/commit={commit.name}"
+        beyond = 1
+        while not is_unused(beyond):
+            beyond *= 2
+        pages = bisect_left(range(beyond), True, beyond // 2 + 1, key=is_unused)
+        for page in reversed(range(pages)):
+            commits = map(_Commit.named, filesystem.children(self.spark, self._page(page)))
+            yield from sorted(commits, key=lambda c: (c.number, c.kind == BASE), reverse=True)
+
+    def _last_number(self) -> int:
+        return next((commit.number for commit in self._newest_first()), 0)
 
-    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
-        if not commits:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._fields)
-            return self.spark.range(0).limit(0).select(*nulls, F.lit("").alias("commit"))
-        reader = self.spark.read.schema(f"{self.schema}, commit string")
-        folders = (filesystem.escape_glob(self._folder(commit)) for commit in commits)
-        rows = reader.option("basePath", self.path).parquet(*folders)
-        rows = rows.select(*self._fields.names, "commit")
+    def _live(self) -> list[_Commit]:
+        live = []
+        for commit in self._newest_first():
+            live.append(commit)
+            if commit.kind == BASE:
+                break
+        return live
+
+    def _merged(self, commits: Sequence[_Commit], wanted: DataFrame | None = None) -> DataFrame:
+        folders = list(map(self._folder, commits))
+        rows = read_folders(self.spark, self.path, f"{self.schema}, commit string", folders)
+        if commits and wanted is not None:
+            near = rows.where(near_ids(wanted, self.lookup_by))
+            hot = {} if self.key == [self.lookup_by] else None
+            rows = skew_join(near, wanted.distinct(), [self.lookup_by], "left_semi", hot)
+        if self.key and len(commits) > 1:
+            values = F.struct(*(name for name in self._fields.names if name not in self.key))
+            number = F.substring("commit", 1, _NUMBER_WIDTH).cast("long")
+            newest = rows.groupBy(*self.key).agg(F.max_by(values, number).alias("_newest"))
+            rows = newest.select(*self.key, "_newest.*")
+        rows = rows.select(*self._fields.names)
         return rows.fillna(self.defaults) if self.defaults else rows
 
-    def _write(self, rows: DataFrame, kind: str, tag: str | None) -> DataFrame:
-        if tag is not None and not re.fullmatch(r"[A-Za-z0-9_]+", tag):
-            raise ValueError(f"a tag has only letters, digits and underscores, unlike {tag!r}")
-        commits = self._commits()
-        commit = next((c for c in commits if c.tag == tag), None)
-        if commit is None:
-            number = int(commits[-1].number) + 1 if commits else 1
-            commit = _Commit(f"{number:0{_NUMBER_WIDTH}}", kind, tag or "", uuid.uuid4().hex[:12])
-            typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._fields))
-            typed.write.parquet(self._folder(commit), partitionBy=self.partition_by)
-            filesystem.touch(self.spark, f"{self.path}/_commits/{commit.name}")
-        return self._scan([commit]).drop("commit")
+    def _write(
+        self, rows: DataFrame, kind: str, tag: str | None = None, number: int | None = None
+    ) -> _Commit:
+        commit = _Commit(number or self._last_number() + 1, kind, uuid.uuid4().hex[:12])
+        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._fields))
+        writer = typed.write
+        if self.lookup_by:
+            writer = typed.sortWithinPartitions(self.lookup_by).write.options(**SMALL_PAGES)
+        writer.parquet(self._folder(commit), partitionBy=self.partition_by)
+        if tag is not None:
+            filesystem.touch(self.spark, f"{self.path}/_tags/{tag}/{commit.name}")
+        filesystem.touch(self.spark, self._marker(commit))
+        self._own_commits.add(commit)
+        return commit

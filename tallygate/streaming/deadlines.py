@@ -10,6 +10,7 @@ from tallygate.operators.joins import skew_join
 from tallygate.operators.reshape import stack, union_all
 from tallygate.plans import staging
 from tallygate.rules import ORDERS, PAID, PAYMENTS
+from tallygate.scratch import materialize
 from tallygate.session import concurrently
 from tallygate.sources.table import Table
 from tallygate.streaming.job import StreamClock, StreamJob
@@ -23,7 +24,8 @@ class PaymentDeadlines(StreamJob):
     A version is overdue once deliveries have passed its deadline, and a payment that was made in
     time but delivered late withdraws the alert. A stream-stream join could do neither that nor
     cope with an order of many versions and many payments, so the state is kept in tables: the
-    versions that were unpaid on arrival, and each order's first and last payment per period.
+    versions that were unpaid on arrival, and each order's first and last payment per period. A
+    batch revisits only the orders that it names and the deadlines that it passes.
     """
 
     inputs = ("orders_raw", "payments_raw")
@@ -37,12 +39,14 @@ class PaymentDeadlines(StreamJob):
             spark,
             f"{folder}/payment_times",
             "order_id string, period bigint, first_ts timestamp, last_ts timestamp",
+            lookup_by="order_id",
         )
         self.watches = Table(
             spark,
             f"{folder}/watches",
             "order_id string, ts timestamp, state string",
             key=["order_id", "ts"],
+            lookup_by="order_id",
         )
 
     def plan(self, orders_raw: DataFrame, payments_raw: DataFrame) -> DataFrame:
@@ -62,14 +66,20 @@ class PaymentDeadlines(StreamJob):
             .groupBy("order_id", self._period())
             .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
         )
-        concurrently(
+        self.payment_times.compact_if_due()
+        before, now, _ = concurrently(
             self.spark,
-            lambda: self.clock.advance(batch, tag),
+            self.clock.now,
+            lambda: self.clock.now(batch),
             lambda: self.payment_times.append(payment_times, tag),
         )
-        unsettled = self.watches.read().where(F.col("state") != SETTLED)
+        falls_due = F.col("ts").between(*(shifted(time, -self.deadline) for time in (before, now)))
+        touched = union_all([self.watches.lookup(batch), self.watches.read().where(falls_due)])
+        unsettled = touched.where(F.col("state") != SETTLED)
         watched = union_all([unsettled, batch.where("is_order").select("order_id", "ts")])
-        self.watches.upsert(self._changes(watched.select("*", self._period())), tag)
+        changes = self._changes(materialize(watched.select("*", self._period())), now)
+        self.watches.upsert(changes, tag)
+        self.clock.advance(batch, tag)
 
     def close(self) -> None:
         """Decide the versions that are still waiting, for when no more input will come."""
@@ -91,11 +101,9 @@ class PaymentDeadlines(StreamJob):
         A period is as long as the deadline. So if any payment is in time for a version, then so is
         the last one in the version's own period, or else the first one in the next.
         """
-        order_ids = watched.select("order_id").distinct()
         is_own = F.col("periods_back") == 0
         return (
-            self.payment_times.read()
-            .join(order_ids, "order_id", "left_semi")
+            self.payment_times.lookup(watched)
             .withColumn("periods_back", F.explode(F.lit([0, 1])))
             .groupBy("order_id", (F.col("period") - F.col("periods_back")).alias("period"))
             .agg(
@@ -104,11 +112,11 @@ class PaymentDeadlines(StreamJob):
             )
         )
 
-    def _changes(self, watched: DataFrame) -> DataFrame:
+    def _changes(self, watched: DataFrame, now: Column) -> DataFrame:
         """The versions whose state changes. Those that arrive already paid are never stored."""
         due = shifted("ts", self.deadline)
         is_paid = ((F.col("last_ts") >= F.col("ts")) | (F.col("next_ts") <= due)).eqNullSafe(True)
-        is_past_due = (due < self.clock.now()) | (F.col("was") == OVERDUE)
+        is_past_due = (due < now) | (F.col("was") == OVERDUE)
         state = F.when(F.col("is_paid"), SETTLED).when(is_past_due, OVERDUE).otherwise(WAITING)
         return (
             skew_join(watched, self._nearest_payments(watched), ["order_id", "period"], "left")

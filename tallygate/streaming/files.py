@@ -7,11 +7,14 @@ from tallygate import filesystem
 from tallygate.operators.reshape import union_all
 from tallygate.rules import Feed
 from tallygate.sources import csv_feeds
+from tallygate.sources.inputs import file_stream
 from tallygate.sources.table import Table
 from tallygate.streaming.job import StreamJob
 
 MAX_FILES_PER_BATCH = 10_000
 
+_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
 
 class FileIngest(StreamJob):
     """Watches a folder of dataset folders. A refused line is set aside and blocks nothing.
@@ -32,11 +35,14 @@ class FileIngest(StreamJob):
         )
 
     def plan(self) -> DataFrame:
-        reader = self.spark.readStream.option("maxFilesPerTrigger", MAX_FILES_PER_BATCH)
-        return csv_feeds.file_lines(reader.text(self.landing, recursiveFileLookup=True))
+        """The paths of new files. Their content is read once their headers are known."""
+        reader = file_stream(self.spark).format("binaryFile").schema(_FILE_SCHEMA)
+        options = {"maxFilesPerTrigger": MAX_FILES_PER_BATCH, "recursiveFileLookup": True}
+        return reader.load(self.landing, **options).select("path")
 
     def commit(self, batch: DataFrame, tag: str) -> None:
-        self.lines.append(csv_feeds.parse_files(batch, self._label, MAX_FILES_PER_BATCH), tag)
+        if paths := [file.path for file in batch.collect()]:
+            self.lines.append(csv_feeds.parse_files(self.spark, paths, self._label), tag)
 
     def raw(self, feed: Feed) -> DataFrame:
         """The loaded records of a feed, with their `dataset` folder and `source_file`."""

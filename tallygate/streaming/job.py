@@ -1,9 +1,11 @@
 """What all streaming jobs share: a checkpoint, and writes that take effect exactly once."""
 
 import threading
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,6 +82,12 @@ class StreamJob(ABC):
         """Process everything that the sources hold now, then stop."""
         self.start(*sources, availableNow=True).awaitTermination()
 
+    def follow(self, *sources: DataFrame, pause: timedelta) -> None:
+        """Catch up again and again, until the process is stopped."""
+        while True:
+            self.catch_up(*sources)
+            time.sleep(pause.total_seconds())
+
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         tag = f"batch_{batch_id}"
         if not self.is_stateful:
@@ -98,12 +106,19 @@ class StreamClock:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._table = Table(spark, path, "loaded_ts timestamp")
 
-    def now(self) -> Column:
-        """The time on the clock; null before the first row."""
-        microseconds = self._table.read().agg(F.unix_micros(F.max("loaded_ts"))).first()[0]
+    def read(self) -> DataFrame:
+        """The time on the clock as a column `loaded_ts`, in one row at most."""
+        return self._table.read()
+
+    def now(self, batch: DataFrame | None = None) -> Column:
+        """The time on the clock, or what it will be after a batch; null before the first row."""
+        microseconds = self._latest(batch).select(F.unix_micros("loaded_ts")).first()[0]
         return F.timestamp_micros(F.lit(microseconds).cast("long"))
 
-    def advance(self, batch: DataFrame, tag: str) -> None:
+    def advance(self, batch: DataFrame, tag: str | None = None) -> None:
         """Move the clock forward to the batch's latest `loaded_ts`."""
-        times = self._table.read().unionByName(batch.select("loaded_ts"))
-        self._table.replace(times.agg(F.max("loaded_ts").alias("loaded_ts")), tag)
+        self._table.replace(self._latest(batch), tag)
+
+    def _latest(self, batch: DataFrame | None) -> DataFrame:
+        times = self.read() if batch is None else self.read().union(batch.select("loaded_ts"))
+        return times.agg(F.max("loaded_ts").alias("loaded_ts"))

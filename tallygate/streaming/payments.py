@@ -14,13 +14,14 @@ from tallygate.functions.money import TOTAL, total
 from tallygate.functions.times import DAY, calendar_day, day_start, shifted
 from tallygate.jobs.incremental import DailyTotals
 from tallygate.operators.joins import hot_keys
+from tallygate.operators.pruning import near_ids
 from tallygate.operators.reshape import one_side, side_by_side
 from tallygate.plans import staging
 from tallygate.plans.ledger import Ledger, paid
 from tallygate.plans.reconcile import MISMATCH_KEY, as_mismatches, suppress
 from tallygate.plans.revenue import daily_revenue
 from tallygate.rules import PAYMENTS
-from tallygate.session import cached
+from tallygate.scratch import materialize
 from tallygate.sources.table import Table
 from tallygate.streaming.job import StreamClock, StreamJob
 
@@ -95,8 +96,9 @@ class LiveRevenue(StreamJob):
 class ClosedRevenue(StreamJob):
     """Closes each revenue day after a grace period, and books later payments as `adjustments`.
 
-    `days` has the on-time and late totals. Should deliveries come out of order, a payment counts
-    as arriving no earlier than those before it, so a closed day's on-time figures never change.
+    `days` has the on-time and late totals. Days close when `catch_up` has read all that had landed,
+    so it doesn't matter how a backlog is cut into batches. A payment that lands afterwards counts
+    as arriving no earlier than those, so a closed day's on-time figures never change.
     """
 
     inputs = ("payments_raw",)
@@ -104,6 +106,7 @@ class ClosedRevenue(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, grace: timedelta = 2 * DAY) -> None:
         super().__init__(spark, folder)
         self.grace = grace
+        self.seen = StreamClock(spark, f"{folder}/seen")
         self.clock = StreamClock(spark, f"{folder}/clock")
         self.adjustments = Table(
             spark,
@@ -131,7 +134,11 @@ class ClosedRevenue(StreamJob):
         )
         self.adjustments.append(batch.where(is_late), tag)
         self.days.add(changes, tag)
-        self.clock.advance(batch, tag)
+        self.seen.advance(batch, tag)
+
+    def catch_up(self, *sources: DataFrame) -> None:
+        super().catch_up(*sources)
+        self.clock.advance(self.seen.read())
 
     def result(self) -> DataFrame:
         return self.days.read()
@@ -140,7 +147,8 @@ class ClosedRevenue(StreamJob):
 class OrphanAlerts(StreamJob):
     """Appends to `alerts` every PAID payment that a fixed table of clean orders doesn't know.
 
-    Only orphans need to be remembered, so redeliveries are recognised in `alerts` itself.
+    Only orphans need to be remembered, so redeliveries are recognised in `alerts` itself. If
+    the orders are stored sorted by id, a batch reads only those near its own ids.
     """
 
     inputs = ("payments_raw",)
@@ -161,18 +169,20 @@ class OrphanAlerts(StreamJob):
             spark,
             f"{folder}/alerts",
             f"{schemas.PAYMENTS_CLEAN}, suppressed boolean, exception_ticket_id string",
+            lookup_by="payment_id",
         )
 
     def plan(self, payments_raw: DataFrame) -> DataFrame:
         return paid(staging.accepted(_judged(payments_raw), PAYMENTS))
 
     def commit(self, batch: DataFrame, tag: str) -> None:
-        orphans = Ledger(self.orders, batch).orphans().distinct()
-        unreported = orphans.join(self.alerts.read(), list(PAYMENTS.columns), "left_anti")
+        self.alerts.compact_if_due()
+        orders = self.orders.where(near_ids(batch, "order_id"))
+        orphans = materialize(Ledger(orders, batch).orphans().distinct())
+        unreported = orphans.join(self.alerts.lookup(orphans), list(PAYMENTS.columns), "left_anti")
         as_of = self.as_of or datetime.now(UTC)
-        with cached(as_mismatches(unreported)) as mismatches:
-            hot = hot_keys(mismatches, MISMATCH_KEY)
-            self.alerts.append(suppress(mismatches, self.exceptions, as_of, hot), tag)
+        hot = hot_keys(as_mismatches(orphans), MISMATCH_KEY)
+        self.alerts.append(suppress(as_mismatches(unreported), self.exceptions, as_of, hot), tag)
 
     def result(self) -> DataFrame:
         return self.alerts.read().drop("status")

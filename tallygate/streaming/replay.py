@@ -2,37 +2,39 @@
 
 from collections.abc import Sequence
 from functools import partial
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallygate import filesystem
 from tallygate.operators.reshape import union_all
 from tallygate.session import concurrently
+from tallygate.sources.inputs import stream_parquet
 from tallygate.streaming.job import StreamJob
 
 
-def split_in_waves(rows: DataFrame, number: Column, waves: int) -> list[Column]:
-    """Conditions that split all rows into equally wide ranges of a non-null integer, in order."""
-    least, greatest = rows.agg(F.min(number), F.max(number)).first()
-    if least is None:
-        return []
-    cuts = [least + (greatest + 1 - least) * wave // waves for wave in range(waves + 1)]
-    return [number.between(start, end - 1) for start, end in pairwise(cuts) if start < end]
+def wave_number(rows: DataFrame, number: Column, waves: int) -> Column:
+    """Into which of so many equally wide ranges, from 0, a row's non-null integer falls."""
+    least, greatest = (bound or 0 for bound in rows.agg(F.min(number), F.max(number)).first())
+    cuts = (least + (greatest - least) * wave // waves for wave in range(1, waves))
+    return sum(((number > cut).cast("int") for cut in cuts), F.lit(0))
 
 
 def replay(job: StreamJob, tables: Sequence[DataFrame], landing: str, waves: int = 3) -> None:
-    """Land raw tables in order of `loaded_ts`, and restart the job on them after each wave."""
-    spark = job.spark
-    folders = [f"{landing}/source_{number}" for number in range(len(tables))]
-    sources = list(zip(tables, folders, strict=True))
-
-    def land(rows: DataFrame, folder: str) -> None:
-        rows.write.mode("append").parquet(folder)
-
-    for wave in split_in_waves(union_all(tables), F.unix_micros("loaded_ts"), waves):
-        landings = [partial(land, table.where(wave), folder) for table, folder in sources]
-        concurrently(spark, *landings)
-        job.catch_up(
-            *(spark.readStream.schema(table.schema).parquet(folder) for table, folder in sources)
-        )
+    """Let a job take raw tables in order of `loaded_ts`, restarting it after each wave.
+
+    All waves are landed in one pass, and each restart is shown one more of their folders.
+    """
+    wave = wave_number(union_all(tables), F.unix_micros("loaded_ts"), waves)
+    sources = {f"{landing}/source_{number}": table for number, table in enumerate(tables)}
+
+    def land(folder: str, rows: DataFrame) -> None:
+        rows.withColumn("wave", wave).write.parquet(folder, partitionBy="wave")
+
+    def landed(folder: str, rows: DataFrame, count: int) -> DataFrame:
+        pattern = f"{filesystem.escape_glob(folder)}/wave={{{','.join(map(str, range(count)))}}}"
+        return stream_parquet(job.spark, pattern, rows.schema)
+
+    concurrently(job.spark, *(partial(land, *source) for source in sources.items()))
+    for count in range(1, waves + 1):
+        job.catch_up(*(landed(*source, count) for source in sources.items()))

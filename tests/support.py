@@ -132,3 +132,24 @@ def setting(spark, name, value):
 def plan_of(frame):
     """The physical plan as text."""
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def executed_plans(spark):
+    """The plans of the SQL actions that the session still remembers, writes included."""
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList().iterator()
+    while executions.hasNext():
+        yield executions.next().physicalPlanDescription()
+
+
+def records_read(spark, action):
+    """How many records an action reads from files. Nothing else may be running."""
+    context = spark.sparkContext
+
+    def next_stage():
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        return context._jsc.sc().dagScheduler().nextStageId()
+
+    first = next_stage()
+    action()
+    store = context._jsc.sc().statusStore()
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in range(first, next_stage()))

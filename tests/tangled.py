@@ -214,6 +214,10 @@ def _feed_lines(draw):
         for file_id, (data_dir, feed, texts) in enumerate(files)
         for place, text in enumerate(texts)
     ]
+    # A byte order mark that was archived as text is part of the first column's name.
+    for file_id, feed in enumerate(FEEDS, 9000):
+        texts = ["\ufeff" + ",".join(feed.columns), "M1,M2,2024-05-06T09:00:00Z,PAID,1"]
+        lines += [(file_id, n, "marked", feed.name, text) for n, text in enumerate(texts)]
     return {"feed_lines": draw.sample(lines, len(lines))}
 
 

@@ -4,14 +4,17 @@ import os
 import re
 import subprocess
 import sys
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 import tallygate
-from tallygate import cli
+from tallygate import cli, schemas
 from tallygate.cli.commands import VIEWS
 from tallygate.queries.catalog import all_queries
+from tallygate.session import concurrently
+from tallygate.sources.table import Table
 from tests.support import assert_same, at, raw_payments, rows, stated, write_dataset
 
 ORDER = "A1,ann,2024-05-06T09:00:00Z,PAID,80"
@@ -34,6 +37,7 @@ def test_run_investigate_suppress_and_run_again(command, tmp_path):
     assert "payment_order_missing B1: order_id=A9, amount=80.40" in report
     assert "paid_amount_daily 2024-05-06: payments=80.40 orders=80.00 delta=0.40" in report
 
+    first_run = re.search(r"\(run (.+)\)", report)[1]
     assert command("suppress", "B1", "--ticket", "FIN-7", "--reason", "typing error")[0] == 0
     code, report = command("run", shop, "--tolerance", "0.005")
     assert code == 0
@@ -50,6 +54,8 @@ def test_run_investigate_suppress_and_run_again(command, tmp_path):
     for view in VIEWS:
         assert re.search(expected[view], command("show", view)[1]), view
     assert "|ann " in command("sql", "SELECT customer_id FROM orders_clean")[1]
+    kinds = re.findall(r"\|(test|mismatch|metric) *\|", command("report", first_run)[1])
+    assert kinds == ["metric", "mismatch", "metric", "test", "test", "test", "test"]
 
 
 def test_the_worst_dataset_decides_the_exit_code_and_faults_can_be_listed(command, tmp_path):
@@ -110,6 +116,21 @@ def test_a_ready_made_query_can_be_saved(spark, tangled_folder, tmp_path):
     assert_same(rows(spark.read.parquet(target)), stated(tangled_folder, "row_funnel"))
 
 
+def test_calls_into_one_output_folder_replace_append_or_resume(spark, tangled_folder, tmp_path):
+    def twice(name):
+        results = [f"{tmp_path}/{attempt}/{name}" for attempt in ("first", "second")]
+        for result in results:
+            folders = ["--output", str(tmp_path), "--save", result]
+            assert cli.main(["query", name, tangled_folder, *folders]) == 0
+        assert_same(*(rows(spark.read.parquet(result)) for result in results))
+
+    names = ["revenue_mart", "check_suite", "stream_revenue_mart", "stream_file_ingest"]
+    concurrently(spark, *(partial(twice, name) for name in names))
+    mart = Table(spark, f"{tmp_path}/fact_revenue_daily", schemas.REVENUE_DAILY)
+    assert_same(rows(mart.read()), stated(tangled_folder, "revenue_mart"))
+    assert Table(spark, f"{tmp_path}/test_results", schemas.TEST_RESULTS).read().count() == 2 * 4
+
+
 def test_every_ready_made_query_is_documented():
     manual = (Path(tallygate.__file__).parents[1] / "docs" / "queries.md").read_text()
     assert set(re.findall(r"### `(\w+)`", manual)) == set(all_queries())

@@ -3,7 +3,7 @@
 import gzip
 
 from tallygate import schemas
-from tallygate.jobs.load import load_datasets
+from tallygate.jobs.load import RawLayer
 from tallygate.rules import ORDERS, PAYMENTS
 from tallygate.scratch import materialize
 from tallygate.session import local_rows
@@ -13,6 +13,7 @@ from tests.support import (
     PAYMENT_HEADER,
     assert_same,
     at,
+    records_read,
     rows,
     setting,
     write_dataset,
@@ -21,8 +22,9 @@ from tests.support import (
 NOON = "2024-05-01T12:00:00"
 
 
-def parse(spark, folder):
-    return materialize(csv_feeds.read_feeds(spark, csv_feeds.find_feeds(spark, [str(folder)])))
+def parse(spark, folder, csv=csv_feeds.CsvFormat()):
+    found = csv_feeds.find_feeds(spark, [str(folder)])
+    return materialize(csv_feeds.read_feeds(spark, found, csv))
 
 
 def test_an_empty_field_is_not_a_missing_one(spark, tmp_path):
@@ -90,5 +92,28 @@ def test_a_dataset_loads_whole_or_not_at_all_and_a_reload_doubles_nothing(spark,
         "absent": str(tmp_path / "absent"),
     }
     for _ in range(2):
-        loaded = load_datasets(spark, folders, str(tmp_path / "raw"))
+        loaded = RawLayer(spark, str(tmp_path / "raw")).load(folders)
         assert rows(loaded, "data_dir", "feed", "record_id") == [("sound", "orders", "A1")]
+    assert rows(RawLayer(spark, str(tmp_path / "raw")).read()) == rows(loaded)
+
+
+def test_a_file_in_many_splits_is_read_once(spark, tmp_path):
+    lines = [f"A{n},ann,{NOON},PAID,1" for n in range(20_000)]
+    folders = {"shop": write_dataset(tmp_path, lines, [])}
+    layer = RawLayer(spark, f"{tmp_path}/raw")
+    with setting(spark, "spark.sql.files.maxPartitionBytes", 200_000):
+        assert len(lines) < records_read(spark, lambda: layer.load(folders)) < 1.01 * len(lines)
+
+
+def test_exports_may_have_fields_of_several_lines_and_other_time_spellings(spark, tmp_path):
+    times = ["12:00:00+00", "07:00:00.000-05", "17:30 +0530", "12:00:00 UTC", "14:00 Europe/Paris"]
+    records = [f'A{n},"a ""b"",\r\nc",ann,2024-05-01 {time},PAID,' for n, time in enumerate(times)]
+    records += ['"A\n5",5" nail,,2024-05-01', "A6", "A7,,bo,2024-05-01 12:00 Mars/Base"]
+    header = ORDER_HEADER.replace(",", ",memo,", 1)
+    (tmp_path / "orders.csv").write_text("\n".join([header, *records]))
+    parsed = parse(spark, tmp_path, csv_feeds.CsvFormat(multiline=True, any_time_spelling=True))
+
+    expected = [(f"A{n}", "ann", at(NOON), "PAID", "") for n in range(5)]
+    expected += [("A\n5", "", at("2024-05-01"), None, None), ("A6", None, None, None, None)]
+    assert_same(rows(csv_feeds.loaded_records(parsed, ORDERS)), expected)
+    assert rows(csv_feeds.refused_lines(parsed), "line_no", "reason") == [(9, "bad_timestamp")]

@@ -13,7 +13,7 @@ from tallygate.jobs.registry import ExceptionRegistry
 from tallygate.session import local_rows
 from tallygate.sources.inputs import read_input, read_inputs
 from tallygate.sources.table import Table
-from tests.support import assert_same, at, raw_payments, rows, stated
+from tests.support import assert_same, at, raw_orders, raw_payments, records_read, rows, stated
 
 
 def scattered(raw, parts):
@@ -39,6 +39,25 @@ def test_a_refreshed_mart_equals_a_rebuilt_one(spark, tangled_folder, tmp_path):
     assert_same(rows(mart.read()), stated(tangled_folder, "revenue_mart"))
 
 
+def test_a_small_delivery_costs_the_same_after_ten_times_the_history(spark, tmp_path):
+    time = at("2024-05-06")
+    delivery = [(f"K{number:07}", "x", time, "PAID", "10", time) for number in (7, 15_000, 999_999)]
+
+    def cost(size):
+        history = spark.range(size, numPartitions=2).select(
+            F.format_string("K%07d", "id"), *map(F.lit, delivery[0][1:])
+        )
+        orders = LatestOrders(spark, f"{tmp_path}/{size}/orders")
+        mart = RevenueMart(spark, f"{tmp_path}/{size}/mart")
+        new_orders, new_payments = raw_orders(spark, *delivery), raw_payments(spark, *delivery)
+        orders.merge(history.toDF(*new_orders.columns))
+        mart.refresh(history.toDF(*new_payments.columns), "history")
+        merging = records_read(spark, lambda: orders.merge(new_orders))
+        return merging + records_read(spark, lambda: mart.refresh(new_payments, "new"))
+
+    assert cost(200_000) < 1.2 * cost(20_000)
+
+
 def test_an_interrupted_refresh_is_completed_by_its_retry(spark, tmp_path, monkeypatch):
     def payment(key, day):
         return (key, "A1", at(f"2024-05-0{day}"), "PAID", "10", at("2024-05-09"))

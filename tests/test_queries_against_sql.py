@@ -4,7 +4,7 @@ import pytest
 
 from tallygate.queries.catalog import all_queries
 from tallygate.queries.sql import has_statement
-from tests.support import assert_same, started, stated
+from tests.support import assert_same, executed_plans, started, stated
 
 QUERIES = {name: query for name, query in all_queries().items() if has_statement(name)}
 
@@ -18,8 +18,12 @@ UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython",
 def result_of(request, spark, folder):
     selected = [item for item in request.session.items if item.module is request.module]
     queries = dict.fromkeys(QUERIES[test.callspec.params["name"]] for test in selected)
+    earlier = set(executed_plans(spark))
     with started(queries, spark, folder) as result_of:
         yield result_of
+    # A query that writes ends in a bare scan, so the plans on the way there are inspected too.
+    for plan in set(executed_plans(spark)) - earlier:
+        assert not [step for step in UNSCALABLE_STEPS if step in plan], plan
 
 
 @pytest.mark.parametrize("name", QUERIES)

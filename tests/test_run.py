@@ -1,5 +1,6 @@
 """The gate's verdicts, and what readers see of them. The faulty lines are made up for the tests."""
 
+import gzip
 from datetime import date, timedelta
 from decimal import Decimal
 
@@ -184,6 +185,38 @@ def test_only_a_completed_run_replaces_the_tables(warehouse, tmp_path, monkeypat
     stale = warehouse.spark.read.schema("run_id string").option("recursiveFileLookup", True)
     assert set(rows(stale.parquet(*superseded))) == {(first.run_id,), (crashed.run_id,)}
 
+    assert Warehouse(warehouse.spark, str(tmp_path / "warehouse")).prune() == []
+    assert len(warehouse.prune()) == len(superseded)
+    assert set(rows(warehouse.raw.read_all(), "run_id")) == {(run.run_id,) for run in history[2:]}
+    assert seen() == ([(70,)], 8)
+
+
+def test_an_unreadable_file_fails_only_its_own_dataset(warehouse, tmp_path):
+    names = ["sound", "no archive", "cut short"]
+    folders = {name: write_dataset(tmp_path / name, [ORDER], [PAYMENT]) for name in names}
+    many = "\n".join(f"A{number},ann,{MON},PAID,1" for number in range(50_000))
+    (tmp_path / "no archive" / "orders.csv.gz").write_bytes(b"corrupted for the test")
+    (tmp_path / "cut short" / "orders.csv.gz").write_bytes(gzip.compress(many.encode())[:-999])
+
+    runs = {run.data_dir: run for run in rows(run_files(warehouse, folders))}
+    assert [runs[name].exit_code for name in names] == [0, 2, 2]
+    assert all("cannot read the orders" in runs[name].error_message for name in names[1:])
+
+
+def test_a_warehouse_keeps_the_decimals_that_it_was_set_up_with(spark, tmp_path):
+    root = str(tmp_path / "warehouse")
+    payments = [f"B1,A9,{MON},PAID,80.0005", f"B2,A1,{MON},PAID,1.00001", "B3,A1,,PAID,1"]
+    folders = {"shop": write_dataset(tmp_path / "shop", [ORDER], payments)}
+    run = run_files(Warehouse(spark, root, decimals=4), folders, RunOptions(strict=False))
+    assert rows(run, "status", "quarantined_count") == [("FAIL", 2)]
+
+    published = Warehouse(spark, root).published()
+    assert rows(published.fact_revenue_daily(), "paid_amount") == [(Decimal("80.0005"),)]
+    assert rows(published.recon_summary().where("NOT passed"), "delta") == [(Decimal("0.0005"),)]
+    assert rows(published.recon_row_mismatches(), "details") == [("order_id=A9, amount=80.0005",)]
+    with pytest.raises(ValueError, match="4 decimals"):
+        Warehouse(spark, root, decimals=2)
+
 
 def test_a_backfill_sees_only_what_had_arrived_and_skips_finished_dates(spark, warehouse):
     dates = [date(2024, month, 1) for month in range(5, 9)]

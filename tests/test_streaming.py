@@ -1,5 +1,6 @@
 """Streaming jobs between batches, and after being killed in the middle of one."""
 
+import os
 from datetime import date, timedelta
 from functools import partial
 
@@ -9,12 +10,13 @@ from pyspark.errors import StreamingQueryException
 from tallygate import filesystem, schemas
 from tallygate.queries import streams
 from tallygate.rules import ORDERS
-from tallygate.session import local_rows
+from tallygate.session import concurrently, local_rows
+from tallygate.sources import inputs
 from tallygate.streaming.deadlines import PaymentDeadlines
 from tallygate.streaming.files import FileIngest
 from tallygate.streaming.orders import LiveOrders, LiveReconciliation
 from tallygate.streaming.payments import ClosedRevenue, PaymentIntake
-from tests.support import assert_same, at, rows, started, stated, write_dataset
+from tests.support import assert_same, at, raw_payments, rows, started, stated, write_dataset
 
 MONDAY, TUESDAY = date(2024, 5, 6), date(2024, 5, 7)
 
@@ -27,6 +29,12 @@ def record(key, ref, made, loaded, amount="10", status="PAID"):
     return (key, ref, hour(made), status, amount, hour(loaded))
 
 
+def backdate(folder):
+    """Make a folder's files look as if they had been written years ago."""
+    for path in folder.iterdir():
+        os.utime(path, (at("2020-01-01").timestamp(),) * 2)
+
+
 class Landing:
     """Folders of raw rows that a job is restarted on after each delivery."""
 
@@ -84,6 +92,51 @@ def test_restarts_and_batch_boundaries_change_no_result(spark, tangled_folder):
             assert_same(result_of(query).rows, stated(tangled_folder, query.__name__))
 
 
+def test_a_resumed_job_takes_files_of_any_age(spark, tangled_folder, tmp_path):
+    folder, output = tmp_path / "tables", str(tmp_path / "output")
+    queries = {
+        streams.stream_payment_intake: "stream_payment_intake",
+        streams.stream_latest_orders: "clean_orders",
+        streams.stream_revenue_mart: "stream_revenue_mart",
+        streams.stream_daily_recon: "stream_daily_recon",
+        streams.stream_payment_deadline: "stream_payment_deadline",
+        streams.stream_check_windows: "stream_check_windows",
+        streams.stream_late_payments: "stream_late_payments",
+        streams.stream_orphan_alerts: "stream_orphan_alerts",
+    }
+    # Alerts are raised against a fixed table of orders, so that job has them all from the start.
+    fixed = tmp_path / "fixed"
+    fixed.mkdir()
+    (fixed / "payments_raw.parquet").symlink_to(folder / "payments_raw.parquet")
+    for name in ("orders_raw.parquet", "recon_exceptions.parquet"):
+        (fixed / name).symlink_to(f"{tangled_folder}/{name}")
+    folders = dict.fromkeys(queries, folder) | {streams.stream_orphan_alerts: fixed}
+
+    def deliver(condition, is_old):
+        for name in ("orders_raw", "payments_raw"):
+            delivery = inputs.read_input(spark, tangled_folder, name).where(condition)
+            delivery.write.mode("append").parquet(f"{folder}/{name}.parquet")
+            if is_old:
+                backdate(folder / f"{name}.parquet")
+        calls = (partial(query, spark, str(own), output=output) for query, own in folders.items())
+        return concurrently(spark, *calls)
+
+    deliver("loaded_ts < '2024-08-01'", is_old=False)
+    for result, name in zip(deliver("loaded_ts >= '2024-08-01'", is_old=True), queries.values()):
+        assert_same(rows(result), stated(tangled_folder, name))
+
+
+def test_a_backlog_cut_by_size_books_nothing_late(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(inputs, "BATCH_BYTES_PER_PARTITION", 1)
+    for file in "abc":
+        interleaved = [record(f"{file}1", "A1", 1, 2), record(f"{file}2", "A2", 25, 500)]
+        writer = raw_payments(spark, *interleaved).write.mode("append")
+        writer.parquet(f"{tmp_path}/payments_raw.parquet")
+    days = streams.stream_late_payments(spark, str(tmp_path), output=f"{tmp_path}/output")
+    assert_same(rows(days), [(MONDAY, 30, 3, 0, 0), (TUESDAY, 0, 0, 30, 3)])
+    assert any(tmp_path.rglob("batch_2")), "the backlog was not cut"
+
+
 def test_a_faulty_newer_version_withdraws_an_order_for_good(spark, tmp_path):
     landing = Landing(spark, tmp_path, LiveOrders, schemas.ORDERS_RAW)
     assert landing.deliver([record("A1", "ann", 1, 1)]).orders.read().count() == 1
@@ -120,6 +173,7 @@ def test_a_closed_day_changes_only_by_adjustments(spark, tmp_path, killed_before
     landing = Landing(spark, tmp_path, ClosedRevenue, schemas.PAYMENTS_RAW)
     first = [record("B1", "A1", 1, 71), record("B2", "A2", 1, 72, "5")]
     killed_before_writing("days", lambda: landing.deliver(first))
+    landing.restart()
 
     job = landing.deliver([record("B1", "A1", 1, 99), record("B3", "A3", 1, 2, "1")])
     assert rows(job.days.read()) == [(MONDAY, 10, 1, 6, 2)]
@@ -151,6 +205,8 @@ def test_a_running_ingest_picks_up_new_files_and_sets_bad_lines_aside(spark, tmp
     try:
         for dataset in ("north", "south"):
             write_dataset(tmp_path / dataset, lines, [])
+            if dataset == "south":
+                backdate(tmp_path / dataset)
             (tmp_path / dataset).rename(landing / dataset)
             query.processAllAvailable()
     finally:

@@ -1,16 +1,18 @@
 """Stored tables under retries and failures, and the folder for intermediate ones."""
 
+from functools import partial
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tallygate import scratch
-from tallygate.session import local_rows
+from tallygate import filesystem, scratch
+from tallygate.session import concurrently, local_rows
 from tallygate.sources import table as table_module
 from tallygate.sources.table import Table
-from tests.support import assert_same, rows
+from tests.support import assert_same, records_read, rows
 
 SCHEMA = "k int, v string"
 
@@ -65,7 +67,46 @@ def test_upserts_keep_the_last_value_through_compactions(spark, tmp_path, pairs,
     table.upsert(pairs(*writes[0]), "batch_0")
 
     assert_same(rows(table.read()), [(1, None), (2, "b"), (3, "d")])
-    assert rows(table.read(matching=pairs((3, "x"), (3, "y"), (4, "z")))) == [(3, "d")]
+    assert len(table.folders()) < len(writes)
+
+
+def test_concurrent_upserts_survive_compactions_and_reads_stay_small(
+    spark, tmp_path, pairs, monkeypatch
+):
+    monkeypatch.setattr(table_module, "MAX_UNCOMPACTED_COMMITS", 9)
+    monkeypatch.setattr(table_module, "COMMITS_PER_PAGE", 2)
+    table = Table(spark, str(tmp_path), SCHEMA, key=["k"])
+    concurrently(spark, *(partial(table.upsert, pairs((k, "v"))) for k in range(48)))
+    assert_same(rows(table.read()), [(k, "v") for k in range(48)])
+
+    monkeypatch.setattr(filesystem, "children", Mock(wraps=filesystem.children))
+    assert len(table.folders()) < 24
+    assert filesystem.children.call_count <= 6
+
+
+@pytest.mark.parametrize("wanted", [range(5000, 100_000, 30_000), range(70_000, 72_500)])
+def test_a_lookup_reads_little_besides_the_wanted_rows(spark, tmp_path, wanted):
+    table = Table(spark, str(tmp_path), "id string, v long", key=["id"], lookup_by="id")
+    table.upsert(spark.range(200_000).selectExpr("format_string('P%07d', id) AS id", "id AS v"))
+    table.upsert(local_rows(spark, [(f"P{wanted[0]:07}", -1)], table.schema))
+    names = [None, *(f"P{number:07}" for number in [*wanted, wanted[0], 10**6])]
+    ids = local_rows(spark, list(zip(names)), "id string")
+
+    found = []
+    assert records_read(spark, lambda: found.extend(rows(table.lookup(ids)))) < 20_000
+    assert sorted(row.v for row in found) == [-1, *wanted[1:]]
+
+
+def test_only_its_own_replaced_folders_are_freed(spark, table, pairs):
+    Table(spark, table.path, SCHEMA).replace(pairs((0, "another's")))
+    foreign = table.folders()
+    table.replace(pairs((1, "old")))
+    old = table.folders()
+    table.replace(pairs((2, "new")))
+
+    assert (table.free_replaced(), table.free_replaced()) == (old, [])
+    assert [filesystem.exists(spark, folder) for folder in foreign + old] == [True, False]
+    assert rows(table.read()) == [(2, "new")]
 
 
 def test_older_files_read_under_a_wider_schema(spark, table, pairs):
