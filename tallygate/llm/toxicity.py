@@ -2,8 +2,9 @@
 
 It is trained by FTRL-proximal (McMahan et al., "Ad click prediction", KDD 2013), which gives each
 feature its own learning rate and leaves most weights at exactly zero. In every epoch each shard of
-the examples continues from the shared state, and the terms that the shards add to the FTRL
-objective are summed. Shards and their order are fixed by hash, so training is repeatable.
+the examples continues from the shared state as if it stood for all of them, and their states
+are averaged. Merely summing the shards' steps would make each correction once per shard, and
+oscillate. Shards and their order are fixed by hash, so training is repeatable.
 """
 
 import math
@@ -108,13 +109,22 @@ def train(
     Null ids and other labels are ignored, and an id with both labels counts as toxic. Examples
     with the same text and label count once. Unless both labels occur, every text scores 0.5.
     """
+    drawn = _drawn_labels(labels.select(id_column, label_column), settings.max_examples)
+    count, toxic_share = drawn.agg(F.count("*"), F.avg("label")).first()
+    if toxic_share in (None, 0, 1):
+        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0, np.float32))
+
+    texts = docs.select(id_column, valid_text(text_column)).toDF("id", "text")
+    examples = lookup_join(texts, drawn, ["id"], count * _BYTES_PER_LABEL).drop("id").distinct()
+    shards, turn = math.ceil(count / settings.shard_size), F.xxhash64("text", "label")
+    dealt = examples.repartitionById(shards, F.pmod(turn, F.lit(shards)).cast("int"))
     state = np.zeros((2, _SLOTS), np.float32)
-    with cached(_shards(docs, labels, settings, id_column, text_column, label_column)) as shards:
+    with cached(dealt.sortWithinPartitions(turn)) as in_turn:
         for epoch in range(1, settings.epochs + 1):
             seen = np.flatnonzero(state.any(axis=0))
             shared = docs.sparkSession.sparkContext.broadcast((seen, state[:, seen]))
-            learn = partial(_learn_shard, shared=shared, settings=settings, epoch=epoch)
-            state += vectors.total(map_batches(shards, learn, vectors.PARTS), state.shape)
+            learn = partial(_learn, shared=shared, settings=settings, epoch=epoch, shards=shards)
+            state += vectors.total(map_batches(in_turn, learn, vectors.PARTS), state.shape) / shards
             shared.destroy()
     weights = settings.weights(*state, settings.epochs)
     return ToxicityModel(np.flatnonzero(weights), weights[weights != 0])
@@ -139,29 +149,16 @@ def _score(spark: SparkSession, model: ToxicityModel, text_column: str) -> Colum
     )
 
 
-def _shards(
-    docs: DataFrame,
-    labels: DataFrame,
-    settings: Training,
-    id_column: str,
-    text_column: str,
-    label_column: str,
-) -> DataFrame:
-    """The distinct examples, with a shard in each partition."""
-    marks = labels.select(id_column, F.col(label_column).cast("int")).toDF("id", "label")
-    drawn = materialize(
-        marks.where("id IS NOT NULL AND label IN (0, 1)")
+def _drawn_labels(labels: DataFrame, limit: int) -> DataFrame:
+    return materialize(
+        labels.toDF("id", "label")
+        .withColumn("label", F.col("label").cast("int"))
+        .where("id IS NOT NULL AND label IN (0, 1)")
         .groupBy("id")
         .agg(F.max("label").alias("label"))
         .orderBy(F.xxhash64("id"), "id")
-        .limit(settings.max_examples)
+        .limit(limit)
     )
-    count, toxic_share = drawn.agg(F.count("*"), F.avg("label")).first()
-    drawn = drawn.where(F.lit(toxic_share not in (0, 1)))
-    texts = docs.select(id_column, valid_text(text_column)).toDF("id", "text")
-    examples = lookup_join(texts, drawn, ["id"], count * _BYTES_PER_LABEL).drop("id").distinct()
-    shards = max(1, math.ceil(count / settings.shard_size))
-    return examples.repartition(shards, "text").sortWithinPartitions(F.xxhash64("text", "label"))
 
 
 def _logistic(margins: np.ndarray) -> np.ndarray:
@@ -194,7 +191,9 @@ def _values(slots: np.ndarray) -> np.ndarray:
     return np.where(is_pair, np.float32(_PAIR_VALUE), np.float32(1))
 
 
-def _learn_shard(batches: Batches, shared: Broadcast, settings: Training, epoch: int) -> Batches:
+def _learn(
+    batches: Batches, shared: Broadcast, settings: Training, epoch: int, shards: int
+) -> Batches:
     """Run FTRL over a shard, an example at a time, and return what that added to the state."""
     seen, before = shared.value
     state = np.zeros((2, _SLOTS), np.float32)
@@ -207,7 +206,7 @@ def _learn_shard(batches: Batches, shared: Broadcast, settings: Training, epoch:
         for (slots, values), label in zip(examples, rows["label"].to_pylist()):
             pull, curvature = pulls[slots], curvatures[slots]
             weights = settings.weights(pull, curvature, epoch)
-            gradient = (_logistic(weights @ values) - label) * values
+            gradient = shards * (_logistic(weights @ values) - label) * values
             steeper = np.sqrt(curvature**2 + gradient**2)
             pulls[slots] = pull + gradient - (steeper - curvature) / settings.rate * weights
             curvatures[slots] = steeper

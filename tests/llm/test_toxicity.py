@@ -44,6 +44,21 @@ def test_words_pairs_and_skip_grams_are_learnt_into_few_weights(spark, model):
     assert len(model.weights) < 500
 
 
+@pytest.mark.parametrize("epochs", [3, 4])
+def test_many_shards_do_not_overshoot_on_the_words_that_all_texts_share(spark, epochs):
+    draw = random.Random(2)
+
+    def text(number):
+        common = " ".join(f"common{word}" for word in draw.sample(range(40), 30))
+        return f"{common} {prose(draw, 5)}" + f" offence{number % 30}" * (number % 10 == 0)
+
+    docs = table_of(spark, [Document(number, text(number)) for number in range(4500)])
+    labels = labels_of(spark, [(number, int(number % 10 == 0)) for number in range(4000)])
+    model = toxicity.train(docs, labels, Training(epochs=epochs, shard_size=500))
+    kept = {row.doc_id for row in rows(toxicity.drop_toxic(docs.where("doc_id >= 4000"), model))}
+    assert kept == {number for number in range(4000, 4500) if number % 10}
+
+
 def test_odd_rows_are_scored_by_their_whole_text_alone(spark, docs, documents, model):
     scores = dict(rows(toxicity.score(docs, model), "text", "score"))
     assert scores[None] == scores[""] == scores[" \t\r\n"]
