@@ -9,7 +9,7 @@ from tallygate.models.classifier import feature_vector, one_hot
 # On unscaled features this penalty all but removes a slope that only a few weeks speak for, and
 # hardly touches one that is seen over many months.
 RIDGE = 0.001
-REWEIGHTINGS = 2
+REWEIGHTINGS = 3
 
 # Days further from the fit than this many median residuals lose weight in proportion.
 OUTLIER_RESIDUALS = 2.0
