@@ -99,13 +99,11 @@ def _partial_rows(wrappers: Iterable[tuple[str, Pattern | None]]) -> pa.RecordBa
 def _align_pages(batches: Batches, max_patterns: int) -> Batches:
     wrappers: dict[str, Pattern | None] = {}
     for rows in sliced(batches, "html"):
-        hosts = rows["host"].to_pylist()
-        for host, page in zip(hosts, rows["html"].to_pylist()):
+        for host, page in zip(rows["host"].to_pylist(), rows["html"].to_pylist()):
             if wrapper := wrappers.setdefault(host, Pattern()):
                 wrapper.add_page(page)
-        for host in set(hosts):
-            if wrappers[host] and wrappers[host].size() > max_patterns:
-                wrappers[host] = None
+                if wrapper.size() > max_patterns:
+                    wrappers[host] = None
         if len(wrappers) > _HOSTS_AT_ONCE:
             yield _partial_rows(wrappers.items())
             wrappers = {}

@@ -8,6 +8,7 @@ like a wrapper and a page, so a host's pages can be taken in anywhere and in any
 
 import functools
 import itertools
+from collections import deque
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -32,7 +33,7 @@ Term = tuple[Item, ...]
 Expression = tuple[Term, ...]
 
 
-@functools.lru_cache(maxsize=2**12)
+@functools.lru_cache(maxsize=2**10)
 def align(left: Expression, right: Expression) -> Expression:
     """An expression that matches whatever either matches.
 
@@ -40,34 +41,38 @@ def align(left: Expression, right: Expression) -> Expression:
     further on is skipped as optional. If each side has the other's term further on, skipping makes
     a label recur, which `fold` resolves.
     """
-    aligned, left, right = [], list(left), list(right)
-    while left or right:
-        if left and right and _overlap(left[0], right[0]):
-            aligned.append(_matched(left.pop(0), right.pop(0)))
+    aligned, ours, theirs, to_come = [], deque(left), deque(right), _labels(*left)
+    while ours or theirs:
+        if theirs and to_come.isdisjoint(_labels(theirs[0])):
+            aligned.append(_optional(theirs.popleft()))
+            continue
+        term = ours.popleft()
+        to_come -= _labels(term)
+        if theirs and _labels(term) & _labels(theirs[0]):
+            aligned.append(_matched(term, theirs.popleft()))
         else:
-            only_right = right and not any(_overlap(term, right[0]) for term in left)
-            aligned.append(_optional((right if only_right else left).pop(0)))
+            aligned.append(_optional(term))
     return fold(aligned, in_one_page=False)
 
 
 def fold(terms: list[Term], in_one_page: bool) -> Expression:
-    """Where a label recurs, make everything from its first term to the latest a repeated group."""
-    folded: list[Term] = []
-    for term in terms:
-        first = next((at for at, earlier in enumerate(folded) if _overlap(earlier, term)), None)
-        if first is None:
-            folded.append(term)
-        else:
-            folded[first:] = [_group([*folded[first:], term], in_one_page)]
+    """Where a label recurs, make everything from its first term to its last a repeated group."""
+    last = {item.label: place for place, term in enumerate(terms) for item in term}
+    folded, first, end = [], 0, 0
+    for place, term in enumerate(terms):
+        end = max(end, *(last[item.label] for item in term))
+        if place == end:
+            folded.append(term if first == end else _group(terms[first : end + 1], in_one_page))
+            first = end + 1
     return tuple(folded)
 
 
-def _overlap(left: Term, right: Term) -> bool:
-    return not {item.label for item in left}.isdisjoint(item.label for item in right)
+def _labels(*terms: Term) -> set[str]:
+    return {item.label for term in terms for item in term}
 
 
 def _optional(term: Term) -> Term:
-    return tuple(item._replace(optional=True) for item in term)
+    return term if term[0].optional else (term[0]._replace(optional=True),)
 
 
 def _matched(left: Term, right: Term) -> Term:
@@ -86,7 +91,7 @@ def _group(terms: list[Term], in_one_page: bool) -> Term:
     return tuple(Item(label, True, flag) for label, flag in repeated.items())
 
 
-@functools.lru_cache(maxsize=2**12)
+@functools.lru_cache(maxsize=2**10)
 def _expression_of(runs: tuple[tuple[str, bool], ...]) -> Expression:
     return fold([(Item(label, False, repeated),) for label, repeated in runs], in_one_page=True)
 

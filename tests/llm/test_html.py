@@ -3,6 +3,7 @@
 import json
 import random
 import re
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -116,6 +117,11 @@ def test_a_page_alone(page, text):
     assert texts_of([page]) == [text]
 
 
+def test_a_long_page_whose_paragraphs_all_have_names_of_their_own():
+    names = ["".join(letters) for letters in product("klmnopqrstuv", repeat=4)]
+    assert texts_of(["".join(f"<p id=x{name}>{name}" for name in names)]) == ["\n\n".join(names)]
+
+
 def test_an_article_that_all_pages_share_is_not_taken_for_the_template():
     pages = [f"<div class=ad>{n}</div><article><h1>Same</h1><p>again</article>" for n in range(9)]
     assert set(texts_of(pages)) == {"Same\n\nagain"}
