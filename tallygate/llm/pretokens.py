@@ -6,6 +6,8 @@ import sys
 import numpy as np
 import pyarrow as pa
 import regex
+from tokenizers import Regex
+from tokenizers.normalizers import Replace
 
 from tallygate.llm.arrays import bytes_of
 from tallygate.llm.words import Words
@@ -15,7 +17,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 _LETTER, _NUMBER, _SPACE = 1, 2, 3
-_CLASS_PATTERNS = {_LETTER: r"\p{L}+", _NUMBER: r"\p{N}+", _SPACE: r"\p{White_Space}+"}
+_CLASS_PATTERNS = {_LETTER: r"\p{L}", _NUMBER: r"\p{N}", _SPACE: r"\s"}
 
 
 @functools.cache
@@ -25,8 +27,10 @@ def _classes() -> np.ndarray:
     characters = points.tobytes().decode("utf-32-le", "surrogatepass")
     classes = np.zeros(len(points), np.uint8)
     for number, pattern in _CLASS_PATTERNS.items():
-        for match in regex.finditer(pattern, characters):
-            classes[match.start() : match.end()] = number
+        members = "".join(regex.findall(f"{pattern}+", characters))
+        # Tokenizers follow an older Unicode than `regex`, and take newer characters for others.
+        known = Replace(Regex(f"[^{pattern}]+"), "").normalize_str(members)
+        classes[np.frombuffer(known.encode("utf-32-le"), "<u4")] = number
     return classes
 
 

@@ -45,6 +45,12 @@ def test_ids_are_the_librarys_and_decode_to_the_text(name, texts):
     assert vocabulary(name).decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+def test_characters_from_all_of_unicode_split_as_the_library_splits_them():
+    texts = [f"{chr(point)}'s" for point in range(0, 0x110000, 23) if not 0xD800 <= point < 0xE000]
+    expected = list(map(library_encoding().encode_ordinary, texts))
+    assert vocabulary().encode(pa.array(texts)).to_pylist() == expected
+
+
 @pytest.mark.parametrize("size", [1, 2, 5000])
 def test_the_perfect_hash_fills_every_slot_and_rejects_strangers(size):
     keys = pa.array([str(number).encode() for number in range(size)])
