@@ -1,5 +1,6 @@
 """Operators that prepare text for training language models. Nothing else imports this package.
 
 Unless an operator says otherwise, it returns every input row with all its columns, and a column
-that it adds replaces an input column of the same name. A null text counts as an empty one.
+that it adds replaces an input column of the same name. A null text counts as an empty one, a long
+one is read whole, and an empty table gives an empty result.
 """

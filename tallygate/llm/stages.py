@@ -1,8 +1,8 @@
 """The steps from raw documents to token ids, and running such steps one after another.
 
 A stage takes a session, the documents that the stage before it kept, and the folder of the other
-tables. All but `tokenize` return the columns that they were given. Nulls, empty texts, repeated
-rows and empty tables get what the stage's operator defines for them.
+tables. All but `tokenize` return the columns that they were given, whatever their names. Any column
+may be null, long texts are read whole, and an empty table stays empty.
 """
 
 from collections.abc import Callable, Iterable
@@ -19,19 +19,27 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents that a classifier trained on the table `labels` takes for toxic."""
+    """Drop the documents that a classifier trained on the table `labels` takes for toxic.
+
+    Null and empty texts are judged as texts without words, and repeated rows alike. Unless both
+    labels occur, all documents stay.
+    """
     return toxicity.drop_toxic(docs, toxicity.train(docs, read_input(spark, folder, "labels")))
 
 
 def drop_near_duplicates(_spark: SparkSession, docs: DataFrame, _folder: str) -> DataFrame:
-    """Keep the document with the least id of each group that SimHash links."""
+    """Keep the document with the least id of each group that SimHash links.
+
+    Null and empty texts form one group. Of repeated rows one stays, and a null id comes last.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def cut_repeated_substrings(_spark: SparkSession, docs: DataFrame, _folder: str) -> DataFrame:
     """Cut repeated runs of 35 words out of the texts and bring `n_chars` up to date.
 
-    Every document stays, if need be with an empty text.
+    Every document stays, if need be with an empty text. Null and empty texts are unchanged, and
+    repeated rows repeat each other.
     """
     others = docs.drop("doc_id", "text").columns
     rows = docs.select("doc_id", "text", F.struct(*others).alias("others"))
@@ -42,12 +50,18 @@ def cut_repeated_substrings(_spark: SparkSession, docs: DataFrame, _folder: str)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents that contain an item of the table `benchmark`."""
+    """Drop the documents that contain an item of the table `benchmark`.
+
+    Null and empty texts stay, repeated rows are judged alike, and an empty benchmark drops nothing.
+    """
     return decontamination.drop_contaminated(docs, read_input(spark, folder, "benchmark"))
 
 
 def tokenize(_spark: SparkSession, docs: DataFrame, _folder: str) -> DataFrame:
-    """Replace each document's text by its token `ids` and their number `n_tokens`."""
+    """Replace each document's text by its token `ids` and their number `n_tokens`.
+
+    Null and empty texts have no ids, and repeated rows stay. Columns of those names are replaced.
+    """
     encoded = bpe.encode(docs, bpe.Vocabulary.from_rank_file(tokenizer_path(RANK_FILE)))
     return encoded.withColumn("n_tokens", F.size("ids").cast("long")).drop("text")
 
