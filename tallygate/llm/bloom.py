@@ -6,18 +6,26 @@ read it back, the levels are probed in turn until one is absent. A false positiv
 level, and each further step is as unlikely as the first.
 """
 
-from collections.abc import Iterator
+import functools
 from dataclasses import dataclass
 
 import numpy as np
 
-from tallygate.llm.arrays import GOLDEN, chain, offsets_of, ranges, slot_of
+from tallygate.llm.arrays import GOLDEN, chain, mix, offsets_of, ranges, slot_of
 
-# An entry sets eight bits, four in each of two words. About 0.15% of probes are false positives.
+# An entry sets four bits in each of two words of a cache line. About 0.2% of probes are false hits.
 BITS_PER_ENTRY = 16
-_WORDS_PER_ENTRY = 2
+_WORDS_PER_LINE = 8
 _BITS_PER_WORD = 4
 _MAX_LEVEL = 64
+_PATTERN_BITS = 12
+# So many keys are probed together, which keeps all but the filter itself in the processor's cache.
+_KEYS_AT_ONCE = 2**16
+# Common keys take the most probes, so a worker remembers the answers from this level up.
+_REMEMBERED_LEVEL = 3
+_REMEMBERED_KEYS = 2**20
+
+EMPTY_SHARD = np.zeros(_WORDS_PER_LINE, np.uint64)
 
 
 def level_of(counts: np.ndarray) -> np.ndarray:
@@ -33,10 +41,11 @@ def count_at(levels: np.ndarray) -> np.ndarray:
 def build_shard(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The words of a filter that is just large enough for these positive counts."""
     levels = level_of(counts)
-    entries = chain(keys.repeat(levels), ranges(1, levels).view(np.uint64))
-    words = np.zeros(len(entries) * BITS_PER_ENTRY // 64 + _WORDS_PER_ENTRY, np.uint64)
-    for hashes in _hashes(entries):
-        np.bitwise_or.at(words, slot_of(hashes, len(words)), _bit_pattern(hashes))
+    keys, levels = keys.repeat(levels), ranges(1, levels).view(np.uint64)
+    lines = 1 + len(keys) * BITS_PER_ENTRY // (64 * _WORDS_PER_LINE)
+    words = np.zeros(lines * _WORDS_PER_LINE, np.uint64)
+    for places, patterns in _entry(keys, levels, len(words)):
+        np.bitwise_or.at(words, places, patterns)
     return words
 
 
@@ -54,17 +63,36 @@ class LogFrequencyFilter:
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """Each key's level, zero if it is absent."""
+        blocks = np.split(keys, range(_KEYS_AT_ONCE, len(keys), _KEYS_AT_ONCE))
+        return np.concatenate(list(map(self._recall, blocks)))
+
+    @functools.cached_property
+    def _answers(self) -> np.ndarray:
+        """At the place that a key's lower bits name, its upper bits and its level."""
+        return np.full(_REMEMBERED_KEYS, _MAX_LEVEL + 1, np.uint64)
+
+    def _recall(self, keys: np.ndarray) -> np.ndarray:
+        places = keys.view(np.int64) & (_REMEMBERED_KEYS - 1)
+        upper = keys - places.view(np.uint64)
+        levels = self._answers[places] ^ upper
+        unknown = np.flatnonzero(levels > _MAX_LEVEL)
+        levels[unknown] = probed = self._probe(keys[unknown])
+        common = unknown[probed >= _REMEMBERED_LEVEL]
+        self._answers[places[common]] = upper[common] | levels[common]
+        return levels.astype(np.int8)
+
+    def _probe(self, keys: np.ndarray) -> np.ndarray:
         shards = shard_of(keys, len(self.offsets) - 1)
-        firsts, sizes = self.offsets[shards], np.diff(self.offsets)[shards]
+        firsts, sizes = self.offsets[shards], np.diff(self.offsets).view(np.uint64)[shards]
         levels, present = np.zeros(len(keys), np.int8), np.arange(len(keys))
         for level in range(1, _MAX_LEVEL + 1):
-            found = np.ones(len(present), bool)
-            for hashes in _hashes(chain(keys[present], level)):
-                words = self.words[firsts[present] + slot_of(hashes, sizes[present])]
-                found &= _bit_pattern(hashes) & ~words == 0
-            present = present[found]
-            if not len(present):
+            unset = np.uint64(0)
+            for places, patterns in _entry(keys, level, sizes):
+                unset |= patterns & ~self.words.take(firsts + places, mode="clip")
+            found = np.flatnonzero(unset == 0)
+            if not len(found):
                 break
+            present, keys, firsts, sizes = (a[found] for a in (present, keys, firsts, sizes))
             levels[present] = level
         return levels
 
@@ -74,15 +102,22 @@ def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     return slot_of(chain(keys, 0), shards).astype(np.min_scalar_type(shards))
 
 
-def _hashes(entries: np.ndarray) -> Iterator[np.ndarray]:
-    """One hash per word of an entry. Its upper half chooses the word, and its lower the bits."""
-    for _ in range(_WORDS_PER_ENTRY):
-        yield entries
-        entries = (entries ^ entries >> 32) * GOLDEN
-
-
-def _bit_pattern(hashes: np.ndarray) -> np.ndarray:
-    pattern = np.zeros(len(hashes), np.uint64)
-    for bit in range(_BITS_PER_WORD):
-        pattern |= np.uint64(1) << (hashes >> (8 + 6 * bit) & 63)
-    return pattern
+def _entry(
+    keys: np.ndarray, level: np.ndarray | int, words: np.ndarray | int
+) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Which two of so many words each key's entry at a level changes, and the bits that it sets."""
+    hashes = chain(keys, level)
+    first, draws, patterns = slot_of(hashes, words), hashes.view(np.int64), _patterns()
+    second = first ^ draws >> 2 * _PATTERN_BITS & (_WORDS_PER_LINE - 1)
+    return [
+        (places, patterns[draws >> shift & (len(patterns) - 1)])
+        for places, shift in ((first, 0), (second, _PATTERN_BITS))
+    ]
+
+
+@functools.cache
+def _patterns() -> np.ndarray:
+    """Words with a few bits set, each at places of its own."""
+    draws = mix(np.arange(2**_PATTERN_BITS * 64, dtype=np.uint64) + GOLDEN).reshape(-1, 64)
+    places = np.argsort(draws)[:, :_BITS_PER_WORD].view(np.uint64)
+    return np.bitwise_or.reduce(np.uint64(1) << places, axis=1)

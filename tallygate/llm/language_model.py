@@ -26,21 +26,23 @@ from tallygate.llm.batches import (
     vectorised,
 )
 from tallygate.llm.packed import Records
-from tallygate.llm.rows import attach, row_key
+from tallygate.llm.rows import attach, materialize_and_free, row_key
 from tallygate.llm.terms import HEAD_BYTES, count_terms, sum_over_terms
 from tallygate.llm.words import Words, split_words
 from tallygate.operators.joins import MAX_BROADCAST_BYTES, skew_join
-from tallygate.scratch import materialize
 
 ORDER = 2
 SHARD_TEXT_BYTES = 8 * 2**20
 
 # However sure a history seems after quantisation, shorter ones keep the rest of the weight.
 _MAX_WEIGHT = 0.9
-_SLICE_BYTES = 2 * 2**20
-_NO_HISTORY = _ALL_TOKENS = np.uint64(0)
+_ALL_TOKENS = np.uint64(0)
 _LEVEL_BITS = 8
-_GRAM = {"key": np.uint64, "history": np.uint64, "count": np.int32}
+
+# An n-gram travels as the fingerprint of its history, which compresses well, and 32 bits of its
+# last token. Two endings that no token has stand for a token by itself, and for a history's mass.
+_ALONE, _MASS = 0, 1
+_GRAM = {"history": np.uint64, "ending": np.uint32, "count": np.int32}
 _ENTRY = {"key": np.uint64, "count": np.int64}
 
 
@@ -82,7 +84,7 @@ def train(
     discount = partial(_discount, shards=count)
     grams = map_batches(texts, deal, packed.schema(_GRAM))
     entries = map_large_groups(grams, "group", discount, packed.schema(_ENTRY))
-    shards = materialize(
+    shards = materialize_and_free(
         map_large_groups(entries, "group", _build_shard, "shard long, words binary, tokens long")
     )
     size_bytes, tokens = shards.agg(F.sum(F.length("words")), F.sum("tokens")).first()
@@ -108,18 +110,17 @@ def score(
         rows = docs.select(key, text).toDF("key", "text")
         return attach(docs, key, _score_at_shards(rows, model))
 
-    shards = [np.zeros(1, np.uint64)] * model.shard_count
+    shards = [bloom.EMPTY_SHARD] * model.shard_count
     for number, words in model.shards.toLocalIterator():
         shards[number] = np.frombuffer(words, np.uint64)
     shared = docs.sparkSession.sparkContext.broadcast(bloom.LogFrequencyFilter.of(shards))
 
     def probe(texts: pa.Array) -> pa.Array:
         words = split_tokens(texts)
-        numbered = pa.array(_probe_keys(words, order)).dictionary_encode()
-        levels = shared.value.levels(numbered.dictionary.to_numpy())[numbered.indices.to_numpy()]
+        levels = shared.value.levels(_probe_keys(words, order))
         return _log_probabilities(levels, words.counts, order, tokens)
 
-    return docs.withColumn("score", vectorised(probe, text, "double", _SLICE_BYTES))
+    return docs.withColumn("score", vectorised(probe, text, "double"))
 
 
 def unigram_baseline(
@@ -136,7 +137,7 @@ def unigram_baseline(
     """
     key, text = row_key(docs, id_column, text_column), F.col(text_column).cast("string")
     rows = docs.select(key, text, training).toDF("key", "text", "trained")
-    counts = materialize(count_terms(rows.drop("key"), split_tokens))
+    counts = materialize_and_free(count_terms(rows.drop("key"), split_tokens))
     tokens, distinct = counts.selectExpr("ifnull(sum(trained), 0)", "count_if(trained > 0)").first()
     values = counts.selectExpr(
         "term", "occurrences", "sign(trained) AS known", "log10(trained + 1) AS log_count"
@@ -153,12 +154,12 @@ def unigram_baseline(
 
 
 def _grams(words: Words, order: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Per order, the key of the n-gram that ends at each token, and that of its history's mass."""
+    """Per order, the history and ending of the n-gram at each token. Chained, they are its key."""
     tokens = words.fingerprints()
-    grams = [(chain(tokens, 1), np.full(len(tokens), _NO_HISTORY))]
+    endings = np.maximum(tokens.astype(np.uint32), _MASS + 1)
+    grams = [(tokens + 1, np.full_like(endings, _ALONE))]
     while len(grams) < order:
-        history = ahead(grams[-1][0], -1)
-        grams.append((chain(history, grams[0][0]), chain(history, 1)))
+        grams.append((ahead(chain(*grams[-1]), -1), endings))
     return grams
 
 
@@ -176,31 +177,36 @@ def _summed(records: Records) -> Records:
     return packed.take(records, order[starts]) | {"count": counts}
 
 
+def _summed_grams(grams: Records) -> Records:
+    """One record per n-gram, in an order that keeps those of a history together."""
+    summed = _summed(grams | {"key": grams["history"] ^ grams["ending"]})
+    return {name: summed[name] for name in _GRAM}
+
+
 def _deal_grams(batches: Batches, order: int, shards: int) -> Batches:
-    def counted(rows: pa.RecordBatch) -> Records:
+    def grams_of(rows: pa.RecordBatch) -> Records:
         words = split_tokens(rows["text"])
         parts = [
-            {"key": keys[whole], "history": histories[whole], "count": whole[whole]}
-            for (keys, histories), whole in zip(_grams(words, order), _whole(words.counts, order))
+            {"history": history[whole], "ending": ending[whole], "count": whole[whole]}
+            for (history, ending), whole in zip(_grams(words, order), _whole(words.counts, order))
         ]
-        return _summed(packed.concatenate(parts))
+        return packed.concatenate([_summed_grams(parts[0]), *parts[1:]])
 
-    for chunk in packed.chunks(map(counted, sliced(batches, "text", _SLICE_BYTES))):
-        grams = _summed(chunk)
-        # Equal histories compress well when they lie together.
-        grams = packed.take(grams, np.argsort(grams["history"]))
-        yield packed.pack(grams | {"group": bloom.shard_of(grams["key"], shards)}, _GRAM)
+    for grams in map(_summed_grams, packed.chunks(map(grams_of, sliced(batches, "text")))):
+        groups = bloom.shard_of(grams["history"] ^ grams["ending"], shards)
+        yield packed.pack(grams | {"group": groups}, _GRAM)
 
 
 def _discount(_shard: int, batches: Batches, shards: int) -> Batches:
-    """A shard's discounted counts, and its share of each history's mass and of all tokens."""
-    grams = packed.gather(batches, _GRAM, _summed)
-    is_token, repeated = grams["history"] == _NO_HISTORY, grams["count"] > 1
-    discounted = grams["count"] - 1
+    """A group's discounted counts, and its share of each history's mass and of all tokens."""
+    grams = packed.gather(batches, _GRAM, _summed_grams)
+    tokens = grams["count"][grams["ending"] == _ALONE]
+    repeated = packed.take(grams, grams["count"] > 1)
+    longer = packed.take(repeated, repeated["ending"] != _ALONE)
     parts = [
-        {"key": grams["key"][repeated], "count": discounted[repeated]},
-        {"key": grams["history"][repeated & ~is_token], "count": discounted[repeated & ~is_token]},
-        {"key": np.full(is_token.sum(), _ALL_TOKENS), "count": grams["count"][is_token]},
+        {"key": chain(repeated["history"], repeated["ending"]), "count": repeated["count"] - 1},
+        {"key": chain(longer["history"], _MASS), "count": longer["count"] - 1},
+        {"key": np.full(len(tokens), _ALL_TOKENS), "count": tokens},
     ]
     entries = _summed(packed.concatenate(parts))
     yield packed.pack(entries | {"group": bloom.shard_of(entries["key"], shards)}, _ENTRY)
@@ -215,8 +221,9 @@ def _build_shard(shard: int, batches: Batches) -> Batches:
 
 def _probe_keys(words: Words, order: int) -> np.ndarray:
     """Token by token: its own key, then for each higher order the n-gram's and the history's."""
-    (tokens, _), *longer = _grams(words, order)
-    return np.column_stack([tokens, *(keys for pair in longer for keys in pair)]).ravel()
+    tokens, *longer = _grams(words, order)
+    keys = [chain(history, own) for history, ending in longer for own in (ending, _MASS)]
+    return np.column_stack([chain(*tokens), *keys]).ravel()
 
 
 def _log_probabilities(levels: np.ndarray, counts: np.ndarray, order: int, tokens: int) -> pa.Array:
@@ -268,7 +275,7 @@ def _score_at_shards(rows: DataFrame, model: NgramModel) -> DataFrame:
 
 def _answer(_shard: int, batches: Batches) -> Batches:
     """The levels above zero of a shard's probes. Its own row has no probe, so it comes first."""
-    shard = bloom.LogFrequencyFilter.of([np.zeros(1, np.uint64)])
+    shard = bloom.LogFrequencyFilter.of([bloom.EMPTY_SHARD])
     for batch in batches:
         for words in batch["words"].drop_null():
             shard = bloom.LogFrequencyFilter.of([np.frombuffer(words.as_py(), np.uint64)])

@@ -1,9 +1,24 @@
-"""Finding the way back from a result to the input rows that it belongs to."""
+"""Storing results, and finding the way back from them to the input rows."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from tallygate.scratch import materialize
+
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def materialize_and_free(rows: DataFrame) -> DataFrame:
+    """Store rows, and let Spark drop their shuffle files then, not at some garbage collection."""
+    settings = rows.sparkSession.conf
+    before = settings.get(_FREE_SHUFFLES)
+    settings.set(_FREE_SHUFFLES, True)
+    try:
+        return materialize(rows)
+    finally:
+        settings.set(_FREE_SHUFFLES, before)
+
 
 def row_key(docs: DataFrame, id_column: str, text_column: str) -> Column:
     """A non-null long that two rows share only if they have the same id and text.
