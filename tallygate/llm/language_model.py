@@ -7,6 +7,7 @@ count of each other n-gram, and for each history the sum of those counts: its ma
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,33 +18,29 @@ from pyspark.sql import functions as F
 
 from tallygate.llm import bloom, packed
 from tallygate.llm.arrays import ahead, chain, ranges, runs
-from tallygate.llm.batches import (
-    Batches,
-    map_batches,
-    map_large_groups,
-    map_texts,
-    sliced,
-    vectorised,
-)
+from tallygate.llm.batches import Batches, map_batches, map_large_groups, sliced, vectorised
 from tallygate.llm.packed import Records
 from tallygate.llm.rows import attach, materialize_and_free, row_key
 from tallygate.llm.terms import HEAD_BYTES, count_terms, sum_over_terms
 from tallygate.llm.words import Words, split_words
-from tallygate.operators.joins import MAX_BROADCAST_BYTES, skew_join
+from tallygate.operators.joins import MAX_BROADCAST_BYTES
+from tallygate.operators.reshape import stack
 
 ORDER = 2
 SHARD_TEXT_BYTES = 8 * 2**20
+LOT_TEXT_BYTES = 4 * 2**20
 
 # However sure a history seems after quantisation, shorter ones keep the rest of the weight.
 _MAX_WEIGHT = 0.9
 _ALL_TOKENS = np.uint64(0)
-_LEVEL_BITS = 8
 
 # An n-gram travels as the fingerprint of its history, which compresses well, and 32 bits of its
 # last token. Two endings that no token has stand for a token by itself, and for a history's mass.
 _ALONE, _MASS = 0, 1
 _GRAM = {"history": np.uint64, "ending": np.uint32, "count": np.int32}
 _ENTRY = {"key": np.uint64, "count": np.int64}
+_PROBE = {"probe": np.uint64, "lot": np.int64}
+_ANSWER = {"probe": np.uint64, "level": np.int8}
 
 
 @dataclass(frozen=True)
@@ -243,42 +240,57 @@ def _log_probabilities(levels: np.ndarray, counts: np.ndarray, order: int, token
 
 
 def _score_at_shards(rows: DataFrame, model: NgramModel) -> DataFrame:
-    """Send each distinct probe to its shard, and gather the levels by document."""
-    order, tokens, shard_count = model.order, model.tokens, model.shard_count
-
-    def probes_of(batch: pa.RecordBatch) -> pa.RecordBatch:
-        words = split_tokens(batch["text"])
-        keys, counts = _probe_keys(words, order), words.counts * (2 * order - 1)
-        return pa.record_batch(
-            {
-                "key": batch["key"].to_numpy().repeat(counts),
-                "place": ranges(0, counts),
-                "probe": keys.view(np.int64),
-                "shard": bloom.shard_of(keys, shard_count).astype(np.int64),
-            }
-        )
-
-    def scores_of(cells: pa.Array) -> pa.Array:
-        levels = cells.flatten().to_numpy() % 2**_LEVEL_BITS
-        counts = cells.value_lengths().to_numpy() // (2 * order - 1)
-        return _log_probabilities(levels, counts, order, tokens)
-
-    probes = map_texts(rows, probes_of, "key long, place long, probe long, shard long")
-    asked = probes.select("shard", "probe").distinct()
-    meeting = asked.unionByName(model.shards, allowMissingColumns=True)
-    levels = map_large_groups(meeting, "shard", _answer, "probe long, level byte", ["probe"])
-    answered = skew_join(probes.drop("shard"), levels, ["probe"], "left").fillna({"level": 0})
-    cell = F.shiftleft("place", _LEVEL_BITS) + F.col("level")
-    cells = answered.groupBy("key").agg(F.sort_array(F.collect_set(cell)).alias("cells"))
-    return cells.select("key", vectorised(scores_of, F.col("cells"), "double").alias("score"))
+    """Deal the texts into lots, and send each lot's distinct probes to their shards and back."""
+    size = rows.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 1)).first()[0] or 1
+    lot = F.pmod(F.xxhash64("key"), F.lit(math.ceil(size / LOT_TEXT_BYTES)))
+    lots = rows.withColumn("group", lot)
+
+    def meet(first: DataFrame, then: DataFrame, work: Callable, schema: str) -> DataFrame:
+        return map_large_groups(stack("turn", {0: first, 1: then}), "group", work, schema, ["turn"])
+
+    ask = partial(_ask, order=model.order, shards=model.shard_count)
+    probes = map_large_groups(lots, "group", ask, packed.schema(_PROBE))
+    shards = model.shards.withColumnRenamed("shard", "group")
+    answers = meet(shards, probes, _answer, packed.schema(_ANSWER))
+    score_lot = partial(_score_lot, order=model.order, tokens=model.tokens)
+    return meet(answers, lots, score_lot, "key long, score double").dropDuplicates(["key"])
+
+
+def _ask(lot: int, batches: Batches, order: int, shards: int) -> Batches:
+    def keys_of(rows: pa.RecordBatch) -> Records:
+        return _distinct({"probe": _probe_keys(split_tokens(rows["text"]), order)})
+
+    for probes in map(_distinct, packed.chunks(map(keys_of, sliced(batches, "text")))):
+        groups = bloom.shard_of(probes["probe"], shards)
+        yield packed.pack(probes | {"group": groups, "lot": np.full(len(groups), lot)}, _PROBE)
 
 
 def _answer(_shard: int, batches: Batches) -> Batches:
-    """The levels above zero of a shard's probes. Its own row has no probe, so it comes first."""
+    """The levels above zero of a shard's probes, which follow the shard's own row."""
     shard = bloom.LogFrequencyFilter.of([bloom.EMPTY_SHARD])
     for batch in batches:
         for words in batch["words"].drop_null():
             shard = bloom.LogFrequencyFilter.of([np.frombuffer(words.as_py(), np.uint64)])
-        probes = batch["probe"].drop_null().to_numpy()
-        levels = shard.levels(probes.view(np.uint64))
-        yield pa.record_batch({"probe": probes[levels > 0], "level": levels[levels > 0]})
+        probes = packed.unpack(batch, _PROBE)
+        answers = probes | {"group": probes["lot"], "level": shard.levels(probes["probe"])}
+        yield packed.pack(packed.take(answers, answers["level"] > 0), _ANSWER)
+
+
+def _score_lot(_lot: int, batches: Batches, order: int, tokens: int) -> Batches:
+    """The scores of a lot's texts, which follow the answers to its probes."""
+    known = {name: np.zeros(1, kind) for name, kind in _ANSWER.items()}
+    for batch in batches:
+        known = _distinct(packed.concatenate([known, packed.unpack(batch, _ANSWER)]))
+        for rows in sliced([batch.filter(batch["key"].is_valid())], "text"):
+            words = split_tokens(rows["text"])
+            probes = _probe_keys(words, order)
+            nearest = np.searchsorted(known["probe"], probes, "right") - 1
+            levels = known["level"][nearest] * (known["probe"][nearest] == probes)
+            scores = _log_probabilities(levels, words.counts, order, tokens)
+            yield pa.record_batch({"key": rows["key"], "score": scores})
+
+
+def _distinct(records: Records) -> Records:
+    """One record per `probe`, in order."""
+    order = np.argsort(records["probe"])
+    return packed.take(records, order[runs(records["probe"][order])[0]])

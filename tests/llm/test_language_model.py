@@ -59,7 +59,10 @@ def test_the_filter_never_understates_a_level_and_rarely_overstates_one():
 
 
 @pytest.mark.parametrize("order", [2, 3])
-def test_scores_are_those_of_exact_counts_however_the_filter_is_reached(docs, documents, order):
+def test_scores_are_those_of_exact_counts_however_the_filter_is_reached(
+    docs, documents, order, monkeypatch
+):
+    monkeypatch.setattr(language_model, "LOT_TEXT_BYTES", 50_000)
     model = language_model.train(docs, order, shard_text_bytes=100_000)
     texts = [document.text for document in documents]
     assert model.shard_count > 3
