@@ -97,7 +97,8 @@ def assert_same(actual, expected):
             for values in tuples
         )
 
-    surplus, missing = counted(actual) - counted(expected), counted(expected) - counted(actual)
+    actual, expected = counted(actual), counted(expected)
+    surplus, missing = actual - expected, expected - actual
     assert not (surplus or missing), f"surplus {list(surplus)[:3]}, missing {list(missing)[:3]}"
 
 
