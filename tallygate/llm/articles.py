@@ -50,9 +50,11 @@ def _has(pattern: Pattern, *tags: str) -> bool:
     return any(tag_of(below.label) in tags for below in _descendants(pattern))
 
 
-def _has_varying_headline(pattern: Pattern) -> bool:
+def _has_own_headline(pattern: Pattern) -> bool:
+    """Whether it holds a headline other than one that several pages are known to share."""
     headlines = (below for below in _descendants(pattern) if tag_of(below.label) == "h1")
-    return any(len(slot.texts) > 1 for headline in headlines for slot in _descendants(headline))
+    slots = (slot for headline in headlines for slot in _descendants(headline))
+    return any(len(slot.texts) > 1 or slot.pages == 1 for slot in slots)
 
 
 def _is_box(pattern: Pattern) -> bool:
@@ -99,7 +101,7 @@ class _Layout:
 
     def _is_furniture(self, pattern: Pattern, in_article: bool) -> bool:
         marks = furniture_marks(pattern.label)
-        if not marks or marks == {"header"} and (in_article or _has_varying_headline(pattern)):
+        if not marks or marks == {"header"} and (in_article or _has_own_headline(pattern)):
             return False
         return not any(
             tag_of(below.label) == "main" or tag_of(below.label) == "article" and _has(below, "h1")

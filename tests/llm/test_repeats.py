@@ -1,10 +1,13 @@
 """Both searches for repeated passages, against counting every window."""
 
+from collections import Counter
+from types import SimpleNamespace
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallygate.llm import suffix_array, suffix_tree
+from tallygate.llm import packed, suffix_array, suffix_tree
 from tallygate.llm.suffix_array import remove_repeated_passages
 from tallygate.llm.suffix_tree import PrefixPlan, path_fingerprints, remove_repeated_substrings
 from tallygate.llm.words import split_words
@@ -49,6 +52,21 @@ def test_results_stand_when_too_much_is_crowded_to_list(docs, documents, monkeyp
     assert_cut(remove_repeated_substrings(docs, group_size=500), documents, 35)
 
 
+def test_leaves_fold_alike_in_however_many_pieces_they_arrive(monkeypatch):
+    monkeypatch.setattr(packed, "CHUNK_RECORDS", 7)
+    draw = np.random.default_rng(0)
+    texts = [" ".join(draw.choice(["a", "b"], 40)) for _ in range(30)]
+    unknown = pa.nulls(len(texts), pa.list_(pa.int32()))
+    table = pa.table({"key": range(30), "text": texts, "starts": unknown, "ends": unknown})
+    plan = SimpleNamespace(value=PrefixPlan(10, 1, [None] * 4))
+    (found,) = suffix_tree._shallow_leaves(0, suffix_tree._deal_leaves(table.to_batches(1), plan))
+
+    windows = {(key, n): text[2 * n :][:19] for key, text in enumerate(texts) for n in range(31)}
+    counts = Counter(windows.values())
+    expected = [place for place, window in windows.items() if counts[window] == 1]
+    assert_same(zip(found["key"].to_pylist(), found["start"].to_pylist()), expected)
+
+
 def test_a_common_prefix_is_lengthened_until_groups_are_even(spark):
     texts = [" ".join(f"the of {doc}_{n}" for n in range(200)) for doc in range(20)]
     table = local_rows(spark, list(enumerate(texts)), "key long, text string")
