@@ -1,4 +1,4 @@
-"""Summing one vector of fixed size per task, through a shuffle so the driver receives only one."""
+"""Summing one vector of fixed size per task, through a shuffle so that only one is collected."""
 
 import numpy as np
 import pyarrow as pa
@@ -13,12 +13,11 @@ _BLOCK = 2**16
 PARTS = packed.schema(_ENTRY)
 
 
-def parts_of(vector: np.ndarray, first_block: int = 0) -> pa.RecordBatch:
-    """An array's non-zero entries, as one row per block."""
+def parts_of(vector: np.ndarray) -> pa.RecordBatch:
+    """An array's non-zero entries, dealt to blocks in turn so that a dense stretch fills none."""
     indices = np.flatnonzero(vector)
-    blocks, places = np.divmod(indices, _BLOCK)
-    groups = (first_block + blocks).astype(np.uint16)
-    return packed.pack({"group": groups, "place": places, "value": vector.flat[indices]}, _ENTRY)
+    places, blocks = np.divmod(indices, _blocks(vector))
+    return _packed(blocks, places, vector.flat[indices])
 
 
 def total(parts: DataFrame, shape: int | tuple[int, ...]) -> np.ndarray:
@@ -26,13 +25,24 @@ def total(parts: DataFrame, shape: int | tuple[int, ...]) -> np.ndarray:
     summed = np.zeros(shape, np.float32)
     for batch in map_large_groups(parts, "group", _sum_block, PARTS).toArrow().to_batches(1):
         entries = packed.unpack(batch, _ENTRY)
-        summed.ravel()[batch["group"][0].as_py() * _BLOCK :][entries["place"]] = entries["value"]
+        for block in batch["group"].to_pylist():
+            summed.ravel()[block :: _blocks(summed)][entries["place"]] = entries["value"]
     return summed
 
 
+def _blocks(vector: np.ndarray) -> int:
+    return 1 + vector.size // _BLOCK
+
+
+def _packed(blocks: np.ndarray, places: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+    entries = {"group": blocks.astype(np.uint16), "place": places, "value": values}
+    return packed.pack(entries, _ENTRY)
+
+
 def _sum_block(block: int, batches: Batches) -> Batches:
     sums = np.zeros(_BLOCK)
     for batch in batches:
         entries = packed.unpack(batch, _ENTRY)
         sums += np.bincount(entries["place"], entries["value"], _BLOCK)
-    yield parts_of(sums, block)
+    places = np.flatnonzero(sums)
+    yield _packed(np.full(len(places), block), places, sums[places])
