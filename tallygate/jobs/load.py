@@ -93,8 +93,9 @@ class RawLayer:
         load_id = uuid.uuid4().hex
         store = partial(self._lines.write, batch_id=load_id)
         parsed, failures = store_feeds(self._spark, list(folders.values()), csv, store)
-        failures |= describe_refusals(csv_feeds.refused_lines(parsed, ["dataset_no"]))
-        sound = [(load_id, *named) for named in enumerate(folders) if named[0] not in failures]
+        faulty = csv_feeds.faulty_files(parsed, ["dataset_no"]).select("dataset_no").distinct()
+        failed = {*failures, *(dataset.dataset_no for dataset in faulty.collect())}
+        sound = [(load_id, *named) for named in enumerate(folders) if named[0] not in failed]
         datasets = self._datasets.replace(local_rows(self._spark, sound, self._datasets.schema))
         return _records(parsed, datasets)
 

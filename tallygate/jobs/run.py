@@ -80,19 +80,15 @@ class RunBatch:
         self._id = uuid.uuid4().hex
         self._started = datetime.now(UTC)
         self._errors: dict[int, str] = {}
+        self._parsed: DataFrame | None = None
         self._lines_set_aside: list[DataFrame] = []
         warehouse.audit.record(self._runs().withColumn("status", F.lit(RUNNING)))
 
     def load(self, folders: Sequence[str]) -> tuple[DataFrame, DataFrame]:
         """Store the datasets' CSV files in the raw layer; return raw orders and raw payments."""
         store = partial(self._store, self._warehouse.raw)
-        parsed, failures = store_feeds(self._spark, folders, self._options.csv, store)
-        refused = csv_feeds.refused_lines(parsed, _BY)
-        is_tolerated = (F.col("reason") == BAD_TIMESTAMP) & F.lit(not self._options.strict)
-        self._errors |= describe_refusals(refused.where(~is_tolerated)) | failures
-        if not self._options.strict:
-            self._lines_set_aside.append(self._without_failed(refused))
-        loadable = self._without_failed(parsed)
+        self._parsed, self._errors = store_feeds(self._spark, folders, self._options.csv, store)
+        loadable = self._without_failed(self._parsed)
         return (
             csv_feeds.loaded_records(loadable, ORDERS, _BY),
             csv_feeds.loaded_records(loadable, PAYMENTS, _BY),
@@ -107,12 +103,14 @@ class RunBatch:
             return layout.clean(stored, "amount_decimals"), layout.quarantine(stored)
 
         decimals = self._warehouse.decimals
-        (orders, broken_orders), (payments, broken_payments) = concurrently(
+        (orders, broken_orders), (payments, broken_payments), refusals = concurrently(
             self._spark,
             lambda: write(ORDERS, staging.judge_orders(orders_raw, _BY, decimals)),
             lambda: write(PAYMENTS, staging.judge_payments(payments_raw, _BY, decimals)),
+            self._judge_refused_lines,
         )
-        broken = broken_orders.unionByName(broken_payments)
+        self._errors = refusals | self._errors
+        broken = self._without_failed(broken_orders.unionByName(broken_payments))
         if self._options.strict:
             self._errors |= describe_faults(
                 broken,
@@ -148,6 +146,7 @@ class RunBatch:
         self, staged: Staged, tests: DataFrame, mismatches: DataFrame, metrics: DataFrame
     ) -> DataFrame:
         """Record each run's verdict, counted from what it stored; return the audit rows."""
+        set_aside = self._without_failed(union_all([staged.quarantine, *self._lines_set_aside]))
         tallies = [
             Tally(
                 tests,
@@ -155,7 +154,7 @@ class RunBatch:
                 clean_order_count=quality.checked_rows(ORDERS),
                 clean_payment_count=quality.checked_rows(PAYMENTS),
             ),
-            Tally(union_all([staged.quarantine, *self._lines_set_aside]), quarantined_count=True),
+            Tally(set_aside, quarantined_count=True),
             *reconcile.findings(mismatches, metrics),
         ]
         counters = count_together(tallies, _BY).withColumns(
@@ -187,6 +186,16 @@ class RunBatch:
             logger.exception("batch %s did not finish", self._id)
             return self.abort(f"{type(error).__name__}: {error}")
 
+    def _judge_refused_lines(self) -> dict[int, str]:
+        """Set aside the lines that the run tolerates, and say which datasets have others."""
+        if self._parsed is None:
+            return {}
+        refused = csv_feeds.refused_lines(self._parsed, _BY)
+        if self._options.strict:
+            return describe_refusals(refused)
+        self._lines_set_aside.append(refused)
+        return describe_refusals(refused.where(F.col("reason") != BAD_TIMESTAMP))
+
     def _runs(self) -> DataFrame:
         rows = [
             (number, name, self._options.git_sha, self._started, self._errors.get(number))

@@ -4,13 +4,15 @@ The table is written sorted by id and in small pages. The delivery's ids are sum
 ranges, which Spark pushes into the scan, so Parquet's statistics skip the pages outside them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import pairwise
 from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallygate.session import local_rows
+
 # Options for writing a table that will be looked up in.
 SMALL_PAGES = {"parquet.page.row.count.limit": 1000}
 
@@ -20,18 +22,20 @@ MAX_RANGES = 64
 Range = tuple[str, str]
 
 
-def near_ids(wanted: DataFrame, name: str) -> Column:
-    """A condition on the text column `name` that holds for all ids in `wanted`, and few others."""
-    ids = wanted.select(F.col(name).alias("id")).dropna()
-    listed = [row.id for row in ids.take(MAX_LISTED_IDS + 1)]
-    ranges = [(value, value) for value in set(listed)]
-    if len(listed) > MAX_LISTED_IDS:
-        prefix = F.left("id", F.lit(_prefix_length(listed))).alias("prefix")
-        spans = ids.groupBy(prefix).agg(F.min("id"), F.max("id"))
-        ranges = [span[1:] for span in spans.take(MAX_LISTED_IDS + 1)]
-    if len(ranges) > MAX_LISTED_IDS:
-        return F.lit(True)
-    return _within_any(F.col(name), _fewer(sorted(ranges)))
+def near_ids(stored: DataFrame, wanted: DataFrame, name: str) -> DataFrame:
+    """The stored rows whose text `name` occurs in `wanted`; for many ids, some others too."""
+    ids = wanted.select(name).dropna()
+    listed = [row[0] for row in ids.take(MAX_LISTED_IDS + 1)]
+    if len(listed) <= MAX_LISTED_IDS:
+        exact = local_rows(stored.sparkSession, list(zip(listed)), f"{name} string")
+        near = stored.where(_within_any(F.col(name), _fewer(zip(listed, listed))))
+        return near.join(F.broadcast(exact), name, "left_semi")
+
+    prefix = F.left(name, F.lit(_prefix_length(listed))).alias("prefix")
+    spans = ids.groupBy(prefix).agg(F.min(name), F.max(name)).take(MAX_LISTED_IDS + 1)
+    if len(spans) > MAX_LISTED_IDS:
+        return stored
+    return stored.where(_within_any(F.col(name), _fewer(span[1:] for span in spans)))
 
 
 def _prefix_length(ids: Sequence[str]) -> int:
@@ -40,8 +44,9 @@ def _prefix_length(ids: Sequence[str]) -> int:
     return shared[MAX_RANGES - 1] if len(shared) >= MAX_RANGES else max(map(len, ids))
 
 
-def _fewer(ranges: Sequence[Range]) -> list[Range]:
-    """Join sorted ranges, leaving open only the gaps whose two sides are least alike."""
+def _fewer(disjoint: Iterable[Range]) -> list[Range]:
+    """Join ranges, leaving open only the gaps whose two sides are least alike."""
+    ranges = sorted(set(disjoint))
     gaps = sorted(
         range(1, len(ranges)), key=lambda at: len(commonprefix([ranges[at - 1][1], ranges[at][0]]))
     )

@@ -46,7 +46,7 @@ def stream_file_ingest(
         unlanded = archive.without_restored(lines, job.lines.read())
     number = wave_number(unlanded, F.col("file_id"), waves)
     for wave in range(waves):
-        archive.restore_files(unlanded.where(number == wave), job.landing)
+        archive.restore_datasets(unlanded.where(number == wave), job.landing)
         job.catch_up()
     files = (
         job.result()
@@ -58,7 +58,7 @@ def stream_file_ingest(
             F.max("event_ts").alias("last_event_ts"),
         )
     )
-    return archive.restored_datasets(lines).join(files, "dataset").drop("dataset")
+    return archive.restored_datasets(lines).join(files, "dataset").drop("dataset", "count")
 
 
 def stream_payment_intake(

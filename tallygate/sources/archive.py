@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallygate.functions import ColumnOrName
 from tallygate.operators.joins import lookup_join, skew_join
 from tallygate.rules import FEEDS
-from tallygate.session import concurrently, shuffle_partitions
+from tallygate.session import shuffle_partitions
 from tallygate.sources.csv_feeds import column_positions, parse_records
 
 MIN_LINES_PER_FILE = 25_000
@@ -33,9 +33,9 @@ def _lines_per_file(spark: SparkSession, line_count: int) -> int:
     return min(max(share // 4, MIN_LINES_PER_FILE), MAX_LINES_PER_FILE)
 
 
-def _in_parts(archive: DataFrame) -> DataFrame:
+def _in_parts(archive: DataFrame, line_count: int) -> DataFrame:
     """The lines, with those of a long file dealt out to parts that each get the header."""
-    lines, line_count = _feed_lines(archive), archive.count()
+    lines = _feed_lines(archive)
     limit = _lines_per_file(archive.sparkSession, line_count)
     long_files = (
         lines.groupBy(*_FILE)
@@ -51,18 +51,19 @@ def _in_parts(archive: DataFrame) -> DataFrame:
     )
 
 
-def restore_files(archive: DataFrame, folder: str) -> None:
-    """Add the archived files to a folder, laid out as one dataset folder per `data_dir`.
+def restore_datasets(archive: DataFrame, folder: str) -> dict[str, str]:
+    """Add the archived files to a folder, and return each `data_dir` with its dataset folder.
 
     A long file comes back as several, so that no task writes all of it. Readers take a file's first
     U+FEFF for the signature of UTF-8, so a header that itself begins with one is given a signature
     and reads back exactly as it was archived.
     """
+    datasets = sorted(restored_datasets(archive).collect())
     layout = ["dataset", "feed", "file"]
     is_header = F.row_number().over(Window.partitionBy(*layout).orderBy("line_no")) == 1
     signature = F.when(is_header & F.col("line_text").startswith(_SIGNATURE), _SIGNATURE)
     (
-        _in_parts(archive)
+        _in_parts(archive, sum(lines for *_, lines in datasets))
         .withColumns({"dataset": F.md5("data_dir"), "file": F.concat_ws("_", "file_id", "part")})
         .withColumn("line_text", F.concat_ws("", signature, "line_text"))
         .sortWithinPartitions(*layout, "line_no")
@@ -72,22 +73,13 @@ def restore_files(archive: DataFrame, folder: str) -> None:
         .mode("append")
         .text(folder)
     )
+    return {name: f"{folder}/{dataset}" for name, dataset, _ in datasets}
 
 
 def restored_datasets(archive: DataFrame) -> DataFrame:
-    """Each `data_dir` with the name of its `dataset` folder, a digest that any store accepts."""
+    """Each `data_dir`, its `dataset` folder, a digest that any store accepts, and its `count`."""
     folder = F.concat(F.lit("dataset="), F.md5("data_dir"))
-    return archive.select("data_dir").distinct().withColumn("dataset", folder)
-
-
-def restore_datasets(archive: DataFrame, folder: str) -> dict[str, str]:
-    """Restore the archived files, and return the datasets' folders by name."""
-    datasets, _ = concurrently(
-        archive.sparkSession,
-        restored_datasets(archive).collect,
-        lambda: restore_files(archive, folder),
-    )
-    return {name: f"{folder}/{dataset}" for name, dataset in sorted(datasets)}
+    return archive.groupBy("data_dir").count().select("data_dir", folder.alias("dataset"), "count")
 
 
 def restored_file_id(path: ColumnOrName) -> Column:

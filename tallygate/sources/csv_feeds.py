@@ -173,21 +173,25 @@ def loaded_records(parsed: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> D
     return parsed.where(F.col("loaded") & (F.col("feed") == feed.name)).select(*keep, *named)
 
 
+def faulty_files(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """From stored `PARSED_LINES`, each `source_file` with a record that didn't load."""
+    file, place = [*keep, "source_file"], F.struct("split_start", "line_id")
+    follows_header = F.max(F.when(F.col("line_text") != "", place)) > F.min(place)
+    judged = parsed.where(~F.col("loaded")).groupBy(*file).agg(follows_header.alias("is_faulty"))
+    return judged.where("is_faulty").select(*file)
+
+
 def refused_lines(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """From stored `PARSED_LINES`, the records that didn't load, with their place and reason.
 
-    Lines are counted only in the files that have such a record.
+    Lines are counted only in the `faulty_files`.
     """
-    file, split = [*keep, "source_file"], ["source_file", "split_start"]
-    place = F.struct("split_start", "line_id")
-    follows_header = F.max(F.when(F.col("line_text") != "", place)) > F.min(place)
-    judged = parsed.where(~F.col("loaded")).groupBy(*file).agg(follows_header.alias("is_faulty"))
-    faulty = judged.where("is_faulty").select(*file)
+    faulty, split = faulty_files(parsed, keep), ["source_file", "split_start"]
     names = [row.source_file for row in faulty.take(MAX_NAMED_FILES + 1)]
     if len(names) <= MAX_NAMED_FILES:
         parsed = parsed.where(F.col("source_file").isin(names))
     else:
-        parsed = skew_join(parsed, faulty, file, "left_semi")
+        parsed = skew_join(parsed, faulty, faulty.columns, "left_semi")
 
     splits = parsed.groupBy(*keep, *split).agg(
         F.count("*").alias("lines"), F.min("line_id").alias("first_id")

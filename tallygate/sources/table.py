@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallygate import filesystem
-from tallygate.operators.joins import skew_join
 from tallygate.operators.pruning import SMALL_PAGES, near_ids
 
 BASE, DELTA = "base", "delta"
@@ -136,8 +135,8 @@ class Table:
         return self._merged(self._live())
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows whose `lookup_by` occurs in that column of `wanted`."""
-        return self._merged(self._live(), wanted.select(self.lookup_by))
+        """The current rows whose `lookup_by` occurs in `wanted`, and perhaps some near them."""
+        return self._merged(self._live(), wanted)
 
     def read_tagged(self, tag: str) -> DataFrame:
         """The rows written under a tag."""
@@ -195,9 +194,7 @@ class Table:
         folders = list(map(self._folder, commits))
         rows = read_folders(self.spark, self.path, f"{self.schema}, commit string", folders)
         if commits and wanted is not None:
-            near = rows.where(near_ids(wanted, self.lookup_by))
-            hot = {} if self.key == [self.lookup_by] else None
-            rows = skew_join(near, wanted.distinct(), [self.lookup_by], "left_semi", hot)
+            rows = near_ids(rows, wanted, self.lookup_by)
         if self.key and len(commits) > 1:
             values = F.struct(*(name for name in self._fields.names if name not in self.key))
             number = F.substring("commit", 1, _NUMBER_WIDTH).cast("long")

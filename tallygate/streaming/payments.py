@@ -177,7 +177,7 @@ class OrphanAlerts(StreamJob):
 
     def commit(self, batch: DataFrame, tag: str) -> None:
         self.alerts.compact_if_due()
-        orders = self.orders.where(near_ids(batch, "order_id"))
+        orders = near_ids(self.orders, batch, "order_id")
         orphans = materialize(Ledger(orders, batch).orphans().distinct())
         unreported = orphans.join(self.alerts.lookup(orphans), list(PAYMENTS.columns), "left_anti")
         as_of = self.as_of or datetime.now(UTC)

@@ -77,7 +77,7 @@ def test_a_long_archived_file_is_restored_in_parts_with_headers(spark, tmp_path,
     monkeypatch.setattr(archive, "MAX_LINES_PER_FILE", 10)
     texts = [ORDER_HEADER, *(f"A{n},ann,{NOON},PAID,1" for n in range(25))]
     lines = [(7, 10**9 * place, "shop", "orders", text) for place, text in enumerate(texts)]
-    archive.restore_files(local_rows(spark, lines[::-1], schemas.FEED_LINES), str(tmp_path))
+    archive.restore_datasets(local_rows(spark, lines[::-1], schemas.FEED_LINES), str(tmp_path))
 
     parts = [path.read_text().splitlines() for path in tmp_path.rglob("part-*.txt")]
     assert [part[0] for part in parts] == [ORDER_HEADER] * 3
