@@ -7,7 +7,6 @@ count of each other n-gram, and for each history the sum of those counts: its ma
 """
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygate.llm import bloom, packed
-from tallygate.llm.arrays import ahead, chain, ranges, runs
+from tallygate.llm.arrays import ahead, binary_array, bytes_of, chain, ranges, runs
 from tallygate.llm.batches import Batches, map_batches, map_large_groups, sliced, vectorised
 from tallygate.llm.packed import Records
 from tallygate.llm.rows import attach, materialize_and_free, row_key
@@ -39,8 +38,8 @@ _ALL_TOKENS = np.uint64(0)
 _ALONE, _MASS = 0, 1
 _GRAM = {"history": np.uint64, "ending": np.uint32, "count": np.int32}
 _ENTRY = {"key": np.uint64, "count": np.int64}
-_PROBE = {"probe": np.uint64, "lot": np.int64}
-_ANSWER = {"probe": np.uint64, "level": np.int8}
+_PROBE = {"probes": np.uint64}
+_ANSWERS = "shard long, lot long, levels binary"
 
 
 @dataclass(frozen=True)
@@ -240,57 +239,58 @@ def _log_probabilities(levels: np.ndarray, counts: np.ndarray, order: int, token
 
 
 def _score_at_shards(rows: DataFrame, model: NgramModel) -> DataFrame:
-    """Deal the texts into lots, and send each lot's distinct probes to their shards and back."""
+    """Deal the texts into lots, and send each lot's distinct probes to their shards and back.
+
+    An answer is a single byte, since a lot can work out again what it has asked. Asking and scoring
+    read the same shuffle of the texts, in which repeated rows count once.
+    """
     size = rows.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 1)).first()[0] or 1
     lot = F.pmod(F.xxhash64("key"), F.lit(math.ceil(size / LOT_TEXT_BYTES)))
-    lots = rows.withColumn("group", lot)
+    lots = rows.withColumn("lot", lot).repartition("lot").dropDuplicates(["lot", "key"])
+    order, shard_count, tokens = model.order, model.shard_count, model.tokens
 
-    def meet(first: DataFrame, then: DataFrame, work: Callable, schema: str) -> DataFrame:
-        return map_large_groups(stack("turn", {0: first, 1: then}), "group", work, schema, ["turn"])
+    def ask(texts: pa.Table) -> pa.Table:
+        return _questions(texts, order, shard_count)
 
-    ask = partial(_ask, order=model.order, shards=model.shard_count)
-    probes = map_large_groups(lots, "group", ask, packed.schema(_PROBE))
-    shards = model.shards.withColumnRenamed("shard", "group")
-    answers = meet(shards, probes, _answer, packed.schema(_ANSWER))
-    score_lot = partial(_score_lot, order=model.order, tokens=model.tokens)
-    return meet(answers, lots, score_lot, "key long, score double").dropDuplicates(["key"])
+    def score_lot(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        return _lot_scores(texts, answers, order, shard_count, tokens)
 
+    probes = lots.groupBy("lot").applyInArrow(ask, "shard long, lot long, probes binary")
+    meeting = stack("turn", {0: model.shards, 1: probes})
+    answers = map_large_groups(meeting, "shard", _answer, _ANSWERS, ["turn"])
+    both = lots.groupBy("lot").cogroup(answers.groupBy("lot"))
+    return both.applyInArrow(score_lot, "key long, score double")
 
-def _ask(lot: int, batches: Batches, order: int, shards: int) -> Batches:
-    def keys_of(rows: pa.RecordBatch) -> Records:
-        return _distinct({"probe": _probe_keys(split_tokens(rows["text"]), order)})
 
-    for probes in map(_distinct, packed.chunks(map(keys_of, sliced(batches, "text")))):
-        groups = bloom.shard_of(probes["probe"], shards)
-        yield packed.pack(probes | {"group": groups, "lot": np.full(len(groups), lot)}, _PROBE)
+def _questions(texts: pa.Table, order: int, shards: int) -> pa.Table:
+    """Per shard, the distinct keys that a lot asks it for, in order."""
+    keys = np.sort(_probe_keys(split_tokens(texts["text"].combine_chunks()), order))
+    distinct = keys[runs(keys)[0]]
+    asked = packed.pack({"group": bloom.shard_of(distinct, shards), "probes": distinct}, _PROBE)
+    lot = pa.repeat(texts["lot"][0], len(asked))
+    return pa.table({"shard": asked["group"], "lot": lot, "probes": asked["probes"]})
 
 
 def _answer(_shard: int, batches: Batches) -> Batches:
-    """The levels above zero of a shard's probes, which follow the shard's own row."""
+    """A level for each probe in the rows that follow the shard's own."""
     shard = bloom.LogFrequencyFilter.of([bloom.EMPTY_SHARD])
     for batch in batches:
         for words in batch["words"].drop_null():
             shard = bloom.LogFrequencyFilter.of([np.frombuffer(words.as_py(), np.uint64)])
-        probes = packed.unpack(batch, _PROBE)
-        answers = probes | {"group": probes["lot"], "level": shard.levels(probes["probe"])}
-        yield packed.pack(packed.take(answers, answers["level"] > 0), _ANSWER)
-
-
-def _score_lot(_lot: int, batches: Batches, order: int, tokens: int) -> Batches:
-    """The scores of a lot's texts, which follow the answers to its probes."""
-    known = {name: np.zeros(1, kind) for name, kind in _ANSWER.items()}
-    for batch in batches:
-        known = _distinct(packed.concatenate([known, packed.unpack(batch, _ANSWER)]))
-        for rows in sliced([batch.filter(batch["key"].is_valid())], "text"):
-            words = split_tokens(rows["text"])
-            probes = _probe_keys(words, order)
-            nearest = np.searchsorted(known["probe"], probes, "right") - 1
-            levels = known["level"][nearest] * (known["probe"][nearest] == probes)
-            scores = _log_probabilities(levels, words.counts, order, tokens)
-            yield pa.record_batch({"key": rows["key"], "score": scores})
-
-
-def _distinct(records: Records) -> Records:
-    """One record per `probe`, in order."""
-    order = np.argsort(records["probe"])
-    return packed.take(records, order[runs(records["probe"][order])[0]])
+        for asked in sliced([batch.filter(batch["lot"].is_valid())], "probes"):
+            probes, (_, offsets) = packed.unpack(asked, _PROBE)["probes"], bytes_of(asked["probes"])
+            levels = binary_array(shard.levels(probes), offsets // probes.itemsize)
+            yield asked.select(["shard", "lot"]).append_column("levels", levels)
+
+
+def _lot_scores(
+    texts: pa.Table, answers: pa.Table, order: int, shards: int, tokens: int
+) -> pa.Table:
+    """The scores of a lot's texts, from the answers to its `_questions`."""
+    words = split_tokens(texts["text"].combine_chunks())
+    distinct, places = np.unique(_probe_keys(words, order), return_inverse=True)
+    as_asked = np.argsort(bloom.shard_of(distinct, shards), kind="stable")
+    levels = np.empty(len(distinct), np.int8)
+    levels[as_asked], _ = bytes_of(answers.sort_by("shard")["levels"].combine_chunks())
+    scores = _log_probabilities(levels[places], words.counts, order, tokens)
+    return pa.table({"key": texts["key"], "score": scores})

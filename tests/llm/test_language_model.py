@@ -101,3 +101,11 @@ def test_the_baseline_is_exact_whatever_is_broadcast(docs, documents, head_bytes
     found = rows(scored, "text", "n_tokens", "n_known", "train_tokens", "base_score")
     assert len(found) == len(documents)
     assert all(row[1:] == pytest.approx(expected[row.text], rel=1e-11) for row in found)
+
+
+def test_a_model_without_texts_scores_zero_however_the_filter_is_reached(spark, docs):
+    nothing = table_of(spark, [])
+    model = language_model.train(nothing)
+    for limit in (0, -1):
+        assert {row.score for row in rows(language_model.score(docs, model, limit))} == {0}
+        assert rows(language_model.score(nothing, model, limit)) == []
