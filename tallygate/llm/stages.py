@@ -36,17 +36,18 @@ def drop_near_duplicates(_spark: SparkSession, docs: DataFrame, _folder: str) ->
 
 
 def cut_repeated_substrings(_spark: SparkSession, docs: DataFrame, _folder: str) -> DataFrame:
-    """Cut repeated runs of 35 words out of the texts and bring `n_chars` up to date.
+    """Cut repeated runs of 35 words out of the texts and bring any `n_chars` up to date.
 
     Every document stays, if need be with an empty text. Null and empty texts are unchanged, and
     repeated rows repeat each other.
     """
-    others = docs.drop("doc_id", "text").columns
-    rows = docs.select("doc_id", "text", F.struct(*others).alias("others"))
-    cut = suffix_tree.remove_repeated_substrings(rows)
-    n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("others.n_chars"))
-    cut = cut.withColumn("others", F.col("others").withField("n_chars", n_chars))
-    return cut.select("doc_id", "text", "others.*").select(docs.columns)
+    used = ("doc_id", "text", "n_chars")
+    names = [name if name in used else f"other_{place}" for place, name in enumerate(docs.columns)]
+    cut = suffix_tree.remove_repeated_substrings(docs.toDF(*names))
+    if "n_chars" in names:
+        n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
+        cut = cut.withColumn("n_chars", n_chars)
+    return cut.select(names).toDF(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

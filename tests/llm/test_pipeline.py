@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tallygate.scratch import materialize
@@ -88,3 +89,23 @@ def test_without_labels_or_benchmark_no_clean_document_goes(spark, texts, tmp_pa
     documents = [(n, texts[f"labelled {n}"], *[None] * 8) for n in range(5)]
     encoded = corpus_pipeline.run(spark, write_folder(spark, tmp_path, documents, [], []))
     assert sorted(row.doc_id for row in rows(encoded)) == list(range(5))
+
+
+@pytest.mark.parametrize(
+    "extra",
+    [
+        [],
+        ["meta.url", "a b", "back`tick", "KEY", "Score", "spans", "n_words", "fingerprint", "id"],
+    ],
+)
+def test_stages_hand_on_any_other_columns_or_none(spark, texts, tmp_path, extra):
+    folder = write_folder(spark, tmp_path, [], [], [])
+    quotes = [(1, texts["first quote"]), (2, texts["second quote"])]
+    docs = local_rows(spark, quotes, "doc_id long, text string")
+    docs = docs.select(*(F.lit(name).alias(name) for name in extra), "*")
+    for _name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = materialize(stage(spark, docs, folder))
+        assert docs.columns == [*extra, "doc_id", "text"]
+    assert_same(rows(docs), [(*extra, 1, "first words"), (*extra, 2, "last words")])
+    encoded = corpus_pipeline.STAGES[-1][1](spark, docs, folder).drop("ids")
+    assert_same(rows(encoded), [(*extra, 1, 2), (*extra, 2, 2)])
