@@ -12,7 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygate.llm import bloom, packed
@@ -24,6 +24,7 @@ from tallygate.llm.terms import HEAD_BYTES, count_terms, sum_over_terms
 from tallygate.llm.words import Words, split_words
 from tallygate.operators.joins import MAX_BROADCAST_BYTES
 from tallygate.operators.reshape import stack
+from tallygate.session import local_rows
 
 ORDER = 2
 SHARD_TEXT_BYTES = 8 * 2**20
@@ -40,6 +41,7 @@ _GRAM = {"history": np.uint64, "ending": np.uint32, "count": np.int32}
 _ENTRY = {"key": np.uint64, "count": np.int64}
 _PROBE = {"probes": np.uint64}
 _ANSWERS = "shard long, lot long, levels binary"
+_SHAPE = "shard_count long, size_bytes long, order int, tokens long"
 
 
 @dataclass(frozen=True)
@@ -52,6 +54,18 @@ class NgramModel:
     order: int
     tokens: int
 
+    def save(self, folder: str) -> None:
+        """Write the model into a new folder, so that it outlasts the session that trained it."""
+        self.shards.write.parquet(f"{folder}/shards")
+        shape = (self.shard_count, self.size_bytes, self.order, self.tokens)
+        local_rows(self.shards.sparkSession, [shape], _SHAPE).write.parquet(f"{folder}/shape")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "NgramModel":
+        """Read what `save` wrote."""
+        shape = spark.read.parquet(f"{folder}/shape").first()
+        return cls(spark.read.parquet(f"{folder}/shards"), **shape.asDict())
+
 
 def split_tokens(texts: pa.Array) -> Words:
     """Each text's words and its end, which is a word without bytes."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallygate.llm import bloom, language_model
 from tests.llm.corpus import Document, assert_adds, table_of, unigram_scores, words_of
-from tests.support import rows
+from tests.support import assert_same, rows
 
 
 def quantised(count):
@@ -109,3 +109,10 @@ def test_a_model_without_texts_scores_zero_however_the_filter_is_reached(spark,
     for limit in (0, -1):
         assert {row.score for row in rows(language_model.score(docs, model, limit))} == {0}
         assert rows(language_model.score(nothing, model, limit)) == []
+
+
+def test_a_saved_model_gives_the_same_scores(spark, docs, tmp_path):
+    model = language_model.train(docs, order=3, shard_text_bytes=100_000)
+    model.save(str(tmp_path))
+    loaded = language_model.NgramModel.load(spark, str(tmp_path))
+    assert_same(rows(language_model.score(docs, loaded)), rows(language_model.score(docs, model)))
