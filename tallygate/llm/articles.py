@@ -10,6 +10,8 @@ KEEP, DROP, SEARCH = "keep", "drop", "search"
 
 # Elements that arrange a page, as opposed to those that are part of a running text.
 _BOXES = frozenset([PAGE, *"article center div form main section table td tr".split()])
+# Marks of furniture that pages also put on a frame around everything, the article included.
+_FRAME_MARKS = frozenset(["form", "sidebar", "widget"])
 _MAX_LINK_SHARE = 0.8
 _HEADLINE_BONUS = 3
 
@@ -50,11 +52,17 @@ def _has(pattern: Pattern, *tags: str) -> bool:
     return any(tag_of(below.label) in tags for below in _descendants(pattern))
 
 
+def _varies(pattern: Pattern) -> bool:
+    """Whether it holds a text other than one that several pages are known to share."""
+    return any(len(slot.texts) > 1 or slot.pages == 1 for slot in _descendants(pattern))
+
+
 def _has_own_headline(pattern: Pattern) -> bool:
-    """Whether it holds a headline other than one that several pages are known to share."""
-    headlines = (below for below in _descendants(pattern) if tag_of(below.label) == "h1")
-    slots = (slot for headline in headlines for slot in _descendants(headline))
-    return any(len(slot.texts) > 1 or slot.pages == 1 for slot in slots)
+    return any(tag_of(below.label) == "h1" and _varies(below) for below in _descendants(pattern))
+
+
+def _all_prose(pattern: Pattern) -> int:
+    return sum(slot.characters - slot.linked for slot in _descendants(pattern))
 
 
 def _is_box(pattern: Pattern) -> bool:
@@ -65,7 +73,7 @@ class _Layout:
     """Finds the article among a wrapper's boxes: the one in which most varying prose lies."""
 
     def __init__(self, wrapper: Pattern):
-        self._pages = wrapper.pages
+        self._pages, self._page_prose = wrapper.pages, _all_prose(wrapper)
         self._parents: dict[int, Pattern] = {}
         self._content = {id(pattern): pattern for pattern in self._walk(wrapper, in_article=False)}
         self._roots: set[int] = set()
@@ -77,7 +85,8 @@ class _Layout:
             if self._prose(box) and box.pages <= unexplained:
                 unexplained -= box.pages
                 self._bodies.update(map(id, self._lineage(box)))
-                self._roots.add(id(self._root_around(box)))
+                root = self._root_around(box)
+                self._roots.update(map(id, [*self._lead_in(root), root]))
 
     def rule(self, pattern: Pattern, inside: bool) -> Rule:
         """The rule for a pattern that lies `inside` an article or not."""
@@ -103,11 +112,18 @@ class _Layout:
         marks = furniture_marks(pattern.label)
         if not marks or marks == {"header"} and (in_article or _has_own_headline(pattern)):
             return False
+        if marks <= _FRAME_MARKS and self._is_frame(pattern):
+            return False
         return not any(
             tag_of(below.label) == "main" or tag_of(below.label) == "article" and _has(below, "h1")
             for below in _descendants(pattern)
         )
 
+    def _is_frame(self, pattern: Pattern) -> bool:
+        """Whether it holds most of the pages' prose, and a box with their headline."""
+        boxes = filter(_is_box, pattern.children.values())
+        return 2 * _all_prose(pattern) > self._page_prose and any(map(_has_own_headline, boxes))
+
     def _is_boilerplate(self, pattern: Pattern) -> bool:
         """A literal on most pages. An article's own paragraphs may be that if pages are copies."""
         if not pattern.is_template_text or 2 * pattern.pages < self._pages:
@@ -166,3 +182,16 @@ class _Layout:
         articles = [pattern for pattern in lineage if tag_of(pattern.label) == "article"]
         headed = [box for box in lineage[:2] if box.label != PAGE and self._is_headed(box)]
         return [*articles, *headed, body][0]
+
+    def _lead_in(self, root: Pattern) -> list[Pattern]:
+        """For a body without a headline, what its box holds from the nearest one up to the body."""
+        parent = self._parents.get(id(root), root)
+        if parent.label == PAGE or _has(root, "article", "h1"):
+            return []
+        labels = [item.label for item in parent.items()]
+        before = [parent.children[label] for label in labels[: labels.index(root.label)]]
+        before = [sibling for sibling in before if id(sibling) in self._content]
+        for place, sibling in reversed(list(enumerate(before))):
+            if _has_own_headline(sibling) or tag_of(sibling.label) in HEADINGS and _varies(sibling):
+                return before[place:]
+        return []

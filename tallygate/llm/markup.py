@@ -31,11 +31,15 @@ _IMPLIED_ENDS = {
 
 # Tags, and words in classes, ids and roles, by which pages mark what isn't their article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies dialog footer header hidden masthead menu
-    modal nav navbar navigation newsletter notice pagination popup promo related replies share
-    sidebar social sponsor sponsored subscribe widget""".split()
+_FURNITURE_WORDS = """
+    ad ads adsbygoogle advert advertisement adverts alert banner breadcrumb breadcrumbs comment
+    comments complementary consent contentinfo cookie cookies dialog disqus footer header hidden
+    masthead menu modal nav navbar navigation newsletter notice pagination popup promo related
+    replies share sidebar social sponsor sponsored subscribe widget""".split()
+# Such a word may be run together with a place or a kind of box, as in `topnav` and `commentlist`.
+_FURNITURE_WORD = re.compile(
+    rf"(?:bottom|left|main|right|site|top)?({'|'.join(_FURNITURE_WORDS)})"
+    r"(?:area|bar|box|container|links|list|posts|slot|wrap|wrapper)?"
 )
 _MODIFIER_WORDS = frozenset("category has no open show tag with without".split())
 
@@ -52,6 +56,8 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _SERIAL_NUMBER = re.compile(r"[-_]\d+|\d{3,}")
+_NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
+_MAY_BE_MARKED = re.compile("class|hidden|style")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z\d]+|[A-Z]+")
 
 
@@ -81,7 +87,7 @@ def furniture_marks(label: str) -> frozenset[str]:
     for name in names:
         words = {word.lower() for word in _NAME_WORD.findall(name)}
         if words.isdisjoint(_MODIFIER_WORDS):
-            marks |= words & _FURNITURE_WORDS
+            marks |= {match[1] for match in map(_FURNITURE_WORD.fullmatch, words) if match}
     return marks
 
 
@@ -102,11 +108,14 @@ def parse(page: str) -> Node:
 
 @functools.lru_cache(maxsize=2**12)
 def _label(tag: str, attributes: str) -> str:
+    # The id of a heading, or of an anchor in one, repeats its words and says nothing of its role.
+    naming = ("class", "role") if tag in {"a", "span", *HEADINGS} else ("class", "id", "role")
     names = set()
     for name, *values in _ATTRIBUTE.findall(attributes):
-        if name.lower() in ("class", "id", "role"):
-            names.update(_SERIAL_NUMBER.sub("", "".join(values)).split())
-        elif name.lower() == "hidden":
+        name, value = name.lower(), "".join(values)
+        if name in naming:
+            names.update(_SERIAL_NUMBER.sub("", value).split())
+        elif name == "hidden" or name == "style" and _NOT_DISPLAYED.search(value):
             names.add("hidden")
     return ".".join([tag, *sorted(names)])
 
@@ -137,7 +146,7 @@ class _Builder:
         elif tag in self._muted:
             self._muted.append(tag)
         elif not self._muted and tag not in _VOID and not attributes.endswith("/"):
-            named = "class" in attributes and tag not in ("body", "html")
+            named = _MAY_BE_MARKED.search(attributes) and tag not in ("body", "html")
             if tag in _NEVER_PROSE or named and furniture_marks(_label(tag, attributes)):
                 self._muted, self._muted_depth = [tag], len(self._tags)
         self._in_link |= tag == "a"

@@ -38,6 +38,15 @@ LAYOUTS = {
         {comments}</div></main><div>{noise}</div></form>""",
     "table": """<table><tr><td><ul>{links}</ul><td><h1>{title}</h1>{paragraphs}
         <tr><td>{noise}</table>""",
+    "framed": """<form id="page"><div id="topnav">{links} {noise}</div>
+        <div class="content-sidebar-wrap"><div class="entry"><h1>{title}</h1>{paragraphs}</div>
+        <div class="sidebar"><p>{noise}</p></div></div></form>""",
+    "cluttered": """<article><h1 id="social-history">{title}</h1>{paragraphs}
+        <div style="color: red; DISPLAY: none">{noise}</div><span hidden>{noise}</span>
+        <ins class="adsbygoogle">{noise}</ins><div class="relatedposts">{noise}</div>
+        <ol class="commentlist"><li><p>{noise}</ol><div id="disqus_thread">{noise}</div>""",
+    "subheaded": """<div class="top"><h1>Site</h1></div><div class="story"><h2>{title}</h2>
+        <div class="body">{paragraphs}</div></div>""",
 }
 
 
@@ -110,8 +119,10 @@ def test_only_the_article_is_extracted(layouts):
         ("<article><h1>a</h1><ul><li>b<li>c</ul><table><tr><td>d</table>", "a\n\nb\n\nc\n\nd"),
         ("<nav>menu</nav><footer>foot</footer><script>never closed <p>x", ""),
         ("<div>" * 5000 + "deep", "deep"),
+        ("<form><h1>Sign in</h1><p>Your name</p></form>", ""),
+        ("<div><div id=a><h1>a</div><div id=b>b</div><div id=c>c c c</div>d", "a\n\nb\n\nc c c"),
     ],
-    ids=range(7),
+    ids=range(9),
 )
 def test_a_page_alone(page, text):
     assert texts_of([page]) == [text]
