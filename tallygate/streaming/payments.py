@@ -34,19 +34,14 @@ def _judged(payments_raw: DataFrame) -> DataFrame:
 def first_deliveries(payments_raw: DataFrame) -> DataFrame:
     """Each distinct valid payment, typed, in the batch that first brings it, with its `loaded_ts`.
 
-    This is an aggregation because `dropDuplicates` would shuffle every copy of a payment to one
-    task and keep the time of any of them. A group is new while all its rows are of one batch.
+    By itself `dropDuplicates` would shuffle every copy of a payment to one task and keep the time
+    of any of them. So it follows an aggregation, whose shuffle it shares.
     """
-    batch_ts = F.current_timestamp().alias("batch_ts")
     return (
-        staging.accepted(_judged(payments_raw), PAYMENTS, "loaded_ts", batch_ts)
+        staging.accepted(_judged(payments_raw), PAYMENTS, "loaded_ts")
         .groupBy(*PAYMENTS.columns)
-        .agg(
-            F.min("loaded_ts").alias("loaded_ts"),
-            (F.min("batch_ts") == F.max("batch_ts")).alias("is_new"),
-        )
-        .where("is_new")
-        .drop("is_new")
+        .agg(F.min("loaded_ts").alias("loaded_ts"))
+        .dropDuplicates(list(PAYMENTS.columns))
     )
 
 

@@ -1,6 +1,7 @@
 """Streaming jobs between batches, and after being killed in the middle of one."""
 
 import os
+import re
 from datetime import date, timedelta
 from functools import partial
 
@@ -158,6 +159,22 @@ def test_intake_resumes_without_losing_or_doubling(spark, tmp_path, killed_befor
     assert any(tmp_path.rglob("*.changelog")), "the state is not kept in RocksDB"
 
 
+def test_a_redelivery_counts_once_although_two_batches_have_one_time(
+    spark, tmp_path, killed_before_writing
+):
+    landing = Landing(spark, tmp_path, PaymentIntake, schemas.PAYMENTS_RAW)
+    landing.deliver([record("B1", "A1", 1, 1)])
+    again = [record("B1", "A1", 1, 2), record("B2", "A2", 1, 2)]
+    killed_before_writing("accepted", lambda: landing.deliver(again))
+
+    # Spark repeats the second batch at the time in its log, which is made that of the first.
+    log, time = tmp_path / "job" / "checkpoint" / "offsets", re.compile(r'"batchTimestampMs":\d+')
+    stopped = time.sub(time.search((log / "0").read_text())[0], (log / "1").read_text())
+    (log / "1").write_text(stopped)
+    (log / ".1.crc").unlink()
+    assert_same(rows(landing.restart().accepted.read(), "payment_id"), [("B1",), ("B2",)])
+
+
 def test_a_moved_order_leaves_its_day_once_despite_a_crash(spark, tmp_path, killed_before_writing):
     landing = Landing(spark, tmp_path, LiveReconciliation, schemas.ORDERS_RAW, schemas.PAYMENTS_RAW)
     job = landing.deliver([record("A1", "ann", 1, 1)], [])
