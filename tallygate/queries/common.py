@@ -27,6 +27,11 @@ def read_ledger(spark: SparkSession, folder: str) -> Ledger:
     return Ledger.from_raw(*read_raw(spark, folder))
 
 
+def read_accounts(spark: SparkSession, folder: str) -> Ledger:
+    """The staged orders and payments of the customers who buy on account."""
+    return Ledger(*read_inputs(spark, folder, "account_orders", "account_payments"))
+
+
 def read_payments(spark: SparkSession, folder: str, status: str | None = None) -> DataFrame:
     """Clean payments, optionally of one status."""
     return staging.clean_payments(read_input(spark, folder, "payments_raw"), status)
@@ -37,6 +42,12 @@ def output_path(spark: SparkSession, output: str | None, name: str) -> str:
     return f"{output}/{name}" if output else scratch_path(spark, name)
 
 
+def new_version(spark: SparkSession, output: str | None, name: str) -> str:
+    """An unused folder below `output_path`. Versions sort by age, and earlier ones stay."""
+    version = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    return f"{output_path(spark, output, name)}/{version}"
+
+
 def publish(rows: DataFrame, name: str, output: str | None) -> DataFrame:
     """Make rows the contents of a table, and read that table."""
     spark = rows.sparkSession

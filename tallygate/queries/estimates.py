@@ -5,9 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallygate.operators.sketches import KeyFilter
 from tallygate.plans import estimates, staging
 from tallygate.plans.quality import per_feed
-from tallygate.queries.common import publish, read_ledger, read_raw
+from tallygate.queries.common import new_version, publish, read_ledger, read_raw
 from tallygate.rules import ORDERS
-from tallygate.scratch import scratch_path
 
 
 def approx_distinct_keys(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -37,13 +36,13 @@ def approx_key_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return estimates.order_id_overlap(*read_raw(spark, folder))
 
 
-def approx_orphan_screen(spark: SparkSession, folder: str) -> DataFrame:
+def approx_orphan_screen(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """An early list of order ids that payments name in vain, with no false alarm among them.
 
     Payments are looked up in a stored Bloom filter of the order ids, which misses about one in a
-    hundred of the absent ones.
+    hundred of the absent ones. Each call leaves a new version of the filter in `output`.
     """
     orders_raw, payments_raw = read_raw(spark, folder)
     orders = staging.with_key(orders_raw, ORDERS)
-    order_ids = KeyFilter.build(orders, "order_id", scratch_path(spark, "order_ids"))
+    order_ids = KeyFilter.build(orders, "order_id", new_version(spark, output, "order_ids"))
     return estimates.certain_orphans(payments_raw, order_ids)

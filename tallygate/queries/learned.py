@@ -1,4 +1,7 @@
-"""The models, trained on the time before a cut and applied to the time from then on."""
+"""The models, trained on the time before a cut and applied to the time from then on.
+
+Given an `output` folder, each call saves a new version of its model there, for later scoring.
+"""
 
 from datetime import UTC, datetime
 
@@ -13,30 +16,30 @@ from tallygate.models import (
     unpaid_risk,
 )
 from tallygate.plans.revenue import daily_revenue
-from tallygate.queries.common import LAST_QUARTER, read_ledger, read_payments
+from tallygate.queries.common import LAST_QUARTER, new_version, read_ledger, read_payments
 from tallygate.rules import PAID
-from tallygate.scratch import materialize, scratch_path
+from tallygate.scratch import materialize
 from tallygate.sources.inputs import read_input, read_inputs
 
 
 def learned_match_scores(
-    spark: SparkSession, folder: str, cut: datetime = LAST_QUARTER
+    spark: SparkSession, folder: str, cut: datetime = LAST_QUARTER, output: str | None = None
 ) -> DataFrame:
     """The chance that each proposed payment and order belong together, going by past verdicts."""
     proposals = read_input(spark, folder, "match_reviews")
     pairs = materialize(match_scores.with_records(proposals, read_ledger(spark, folder)))
-    model = scratch_path(spark, "match_model")
+    model = new_version(spark, output, "match_model")
     match_scores.train(pairs.where(F.col("reviewed_ts") < cut), model)
     scored = match_scores.score(pairs.where(F.col("reviewed_ts") >= cut), model)
     return scored.select("review_id", "payment_id", "order_id", "score")
 
 
 def learned_unpaid_risk(
-    spark: SparkSession, folder: str, cut: datetime = LAST_QUARTER
+    spark: SparkSession, folder: str, cut: datetime = LAST_QUARTER, output: str | None = None
 ) -> DataFrame:
     """The chance that each order marked PAID has no payment, so the likeliest are checked first."""
     orders = materialize(unpaid_risk.labelled_orders(read_ledger(spark, folder)))
-    model = scratch_path(spark, "risk_model")
+    model = new_version(spark, output, "risk_model")
     unpaid_risk.train(orders.where(F.col("order_ts") < cut), model)
     scored = unpaid_risk.score(orders.where(F.col("order_ts") >= cut), model)
     return scored.select("order_id", "is_unpaid", "score")
@@ -63,7 +66,7 @@ def learned_payment_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def learned_account_anomalies(
-    spark: SparkSession, folder: str, cut: datetime = LAST_QUARTER
+    spark: SparkSession, folder: str, cut: datetime = LAST_QUARTER, output: str | None = None
 ) -> DataFrame:
     """The chance that analysts would call each PAID account payment unusual for its payer.
 
@@ -71,6 +74,7 @@ def learned_account_anomalies(
     """
     tables = read_inputs(spark, folder, "account_orders", "account_payments")
     departures = materialize(account_anomalies.with_departures(*tables))
-    reviews, model = read_input(spark, folder, "payment_reviews"), scratch_path(spark, "model")
+    reviews = read_input(spark, folder, "payment_reviews")
+    model = new_version(spark, output, "anomaly_model")
     account_anomalies.train(departures, reviews.where(F.col("reviewed_ts") < cut), model)
     return account_anomalies.score(departures, model)

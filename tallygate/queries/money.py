@@ -5,8 +5,8 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallygate.plans import balances, revenue
-from tallygate.queries.common import AS_OF, publish, read_ledger, read_payments
+from tallygate.plans import balances, receivables, revenue
+from tallygate.queries.common import AS_OF, publish, read_accounts, read_ledger, read_payments
 from tallygate.rules import PAID
 
 AUDIT_INTERVAL = Decimal("10000.00")
@@ -55,3 +55,26 @@ def double_charges(spark: SparkSession, folder: str) -> DataFrame:
 def over_refunds(spark: SparkSession, folder: str) -> DataFrame:
     """Refunds that leave an order with more refunded than paid."""
     return balances.over_refunds(read_payments(spark, folder))
+
+
+def account_statements(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Build each account customer's monthly statements: balances, orders, payments and refunds."""
+    statements = receivables.monthly_statements(read_accounts(spark, folder))
+    return publish(statements, "account_statements", output)
+
+
+def receivables_aging(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """What each account customer owes for orders up to 30, 60 and 90 days old, and for older ones.
+
+    Money pays the oldest orders first, so transfers without a reference count too. A negative
+    balance is the customer's credit.
+    """
+    return receivables.aging(read_accounts(spark, folder), as_of.astimezone(UTC).date())
+
+
+def misapplied_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Account payments that are no orphans, yet can hardly belong to the order that they name.
+
+    The reason is 'other_payer', 'order_not_due' (its status isn't PAID) or 'before_order'.
+    """
+    return receivables.misapplied_payments(read_accounts(spark, folder))

@@ -1,4 +1,7 @@
-"""Whole runs over the raw tables, and drills of what happens when runs repeat, fail or die."""
+"""Whole runs over the raw tables, and drills of what happens when runs repeat, fail or die.
+
+A drill needs an empty warehouse, so it makes a new one below `output` and leaves real runs alone.
+"""
 
 from collections.abc import Sequence
 from dataclasses import replace
@@ -17,7 +20,7 @@ from tallygate.operators.reshape import Tally, count_together, stack
 from tallygate.plans import corrections
 from tallygate.plans.audit import RUN_ORDER, current_runs
 from tallygate.plans.ledger import Ledger
-from tallygate.queries.common import AS_OF, output_path, read_raw
+from tallygate.queries.common import AS_OF, new_version, output_path, read_raw
 from tallygate.sources.inputs import read_input
 
 PERIOD_ENDS = (date(2024, 4, 1), date(2024, 7, 1), date(2024, 10, 1), AS_OF.date())
@@ -77,7 +80,9 @@ def quarantine_run(
     return verdict.select("run_id", *_VERDICT, *STAGING_COUNTERS)
 
 
-def rerun_same_input(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+def rerun_same_input(
+    spark: SparkSession, folder: str, as_of: datetime = AS_OF, output: str | None = None
+) -> DataFrame:
     """Run twice and count each table's rows: staging and mart are replaced, results accumulate."""
     tables = (
         "orders_clean",
@@ -88,7 +93,7 @@ def rerun_same_input(spark: SparkSession, folder: str, as_of: datetime = AS_OF)
         "recon_summary",
         "runs",
     )
-    gate = _Gate(spark, folder, as_of)
+    gate = _Gate(spark, folder, as_of, new_version(spark, output, "drills"))
     first, second = gate.run(), gate.run()
 
     def sizes(table: str) -> DataFrame:
@@ -98,9 +103,11 @@ def rerun_same_input(spark: SparkSession, folder: str, as_of: datetime = AS_OF)
     return stack("table_name", {table: sizes(table) for table in tables})
 
 
-def error_run_rollback(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+def error_run_rollback(
+    spark: SparkSession, folder: str, as_of: datetime = AS_OF, output: str | None = None
+) -> DataFrame:
     """Follow a quarantining run with a strict one, whose ERROR leaves the first one's results."""
-    gate = _Gate(spark, folder, as_of)
+    gate = _Gate(spark, folder, as_of, new_version(spark, output, "drills"))
     after = {1: gate.run(), 2: gate.run(strict=True)}
     mart_size = [F.count("*").alias("mart_days"), total("paid_amount").alias("mart_amount")]
     marts = {number: seen.fact_revenue_daily().agg(*mart_size) for number, seen in after.items()}
@@ -115,9 +122,11 @@ def error_run_rollback(spark: SparkSession, folder: str, as_of: datetime = AS_OF
     )
 
 
-def restart_after_stop(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+def restart_after_stop(
+    spark: SparkSession, folder: str, as_of: datetime = AS_OF, output: str | None = None
+) -> DataFrame:
     """Abandon a run after its checks and start again; readers see only the second run's output."""
-    gate = _Gate(spark, folder, as_of)
+    gate = _Gate(spark, folder, as_of, new_version(spark, output, "drills"))
     abandoned = RunBatch(gate.warehouse, [gate.dataset], gate.options)
     abandoned.check(abandoned.stage(*map(only_dataset, gate.raw)).ledger)
 
@@ -135,9 +144,11 @@ def restart_after_stop(spark: SparkSession, folder: str, as_of: datetime = AS_OF
     )
 
 
-def suppress_and_rerun(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+def suppress_and_rerun(
+    spark: SparkSession, folder: str, as_of: datetime = AS_OF, output: str | None = None
+) -> DataFrame:
     """Run, apply the exception requests, run again, and list both runs' mismatches."""
-    gate = _Gate(spark, folder, as_of)
+    gate = _Gate(spark, folder, as_of, new_version(spark, output, "drills"))
     registry = gate.warehouse.exceptions
     registry.entries.replace(read_input(spark, folder, "recon_exceptions"))
     gate.run(exceptions=None)
@@ -157,13 +168,15 @@ def suppress_and_rerun(spark: SparkSession, folder: str, as_of: datetime = AS_OF
     )
 
 
-def correct_and_rerun(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+def correct_and_rerun(
+    spark: SparkSession, folder: str, as_of: datetime = AS_OF, output: str | None = None
+) -> DataFrame:
     """Run, point orphans at the orders that analysts confirmed, run again, and show what cleared.
 
     An orphan's `outcome` is 'corrected' if exactly one existing order is confirmed for it, else
     'conflict' or 'unconfirmed'. Its `state_after` is 'cleared', 'suppressed' or 'active'.
     """
-    gate = _Gate(spark, folder, as_of)
+    gate = _Gate(spark, folder, as_of, new_version(spark, output, "drills"))
     first = gate.run()
     ledger = Ledger(first.orders_clean(), first.payments_clean())
     reviews = read_input(spark, folder, "match_reviews")

@@ -19,6 +19,12 @@ from tests.support import at
 
 SCHEMAS = {
     **INPUT_SCHEMAS,
+    "account_orders": """
+        order_id bigint, customer_id bigint, order_ts timestamp, status string,
+        amount decimal(18,2)""",
+    "account_payments": """
+        payment_id bigint, order_id bigint, customer_id bigint, paid_ts timestamp, status string,
+        amount decimal(18,2)""",
     "lineitem": "l_orderkey bigint, l_partkey bigint, l_suppkey bigint, l_extendedprice double",
     "orders": "o_orderkey bigint, o_custkey bigint, o_totalprice double",
     "customer": "c_custkey bigint, c_nationkey int",
@@ -35,6 +41,7 @@ ARROW_TYPES = {
     "boolean": pa.bool_(),
     "date": pa.date32(),
     "timestamp": pa.timestamp("us", "UTC"),
+    "decimal(18,2)": pa.decimal128(18, 2),
     "decimal(28,2)": pa.decimal128(28, 2),
 }
 
@@ -240,10 +247,26 @@ def _sales(draw):
     }
 
 
+def _accounts(draw):
+    def booking(other_status):
+        customer = draw.mostly([0] * 10 + list(range(20)), [None])
+        moment = draw.near_now() - timedelta(days=draw.choice([0, 30, 60, 90, 200]))
+        status = draw.mostly(["PAID"] * 4 + [other_status], ODD_STATUSES)
+        usual = [("-" if status == "REFUND" else "") + amount for amount in AMOUNTS]
+        amount = draw.mostly(usual, [None, "0", "-5", "9999999999999999.99"], 0.05)
+        return (customer, draw.mostly([moment], [None], 0.03), status, amount and Decimal(amount))
+
+    references = [None, 999, *[0] * 100, *range(400)]
+    payments = [(number, draw.choice(references), *booking("REFUND")) for number in range(300)]
+    orders = [(number, *booking("CANCELLED")) for number in range(400)]
+    return {"account_orders": orders, "account_payments": payments}
+
+
 def tables(seed):
     """The rows of every input table, by its name."""
     draw = _Draw(seed)
-    return _feeds(draw) | _exceptions(draw) | _history(draw) | _feed_lines(draw) | _sales(draw)
+    parts = (_feeds, _exceptions, _history, _feed_lines, _sales, _accounts)
+    return {name: rows for part in parts for name, rows in part(draw).items()}
 
 
 def write_tables(folder, rows_by_table):

@@ -9,10 +9,10 @@ from statistics import fmean
 
 import pytest
 
-from tallygate.models import payment_anomalies, revenue_baseline
+from tallygate.models import payment_anomalies, revenue_baseline, unpaid_risk
 from tallygate.plans.ledger import Ledger
 from tallygate.queries import learned
-from tallygate.queries.common import LAST_QUARTER
+from tallygate.queries.common import LAST_QUARTER, read_ledger
 from tallygate.session import local_rows
 from tests import tangled
 from tests.support import at, duck, raw_orders, raw_payments, rows, stated
@@ -148,3 +148,14 @@ def test_the_same_amount_is_unusual_for_one_customer_and_not_for_another(spark):
 @pytest.mark.parametrize("query", [*CLASSIFIERS, learned.learned_payment_anomalies])
 def test_nothing_to_score_is_no_error(spark, empty_folder, query):
     assert rows(query(spark, empty_folder)) == []
+
+
+def test_each_call_leaves_a_model_in_the_output_folder(spark, tangled_folder, tmp_path):
+    learned.learned_unpaid_risk(spark, tangled_folder, at("2024-06-01"), str(tmp_path))
+    scored = learned.learned_unpaid_risk(spark, tangled_folder, output=str(tmp_path))
+    scores, orders = rows(scored, "order_id", "score"), read_ledger(spark, tangled_folder).orders
+    older, newer = (
+        set(rows(unpaid_risk.score(orders, str(version)), "order_id", "score"))
+        for version in sorted((tmp_path / "risk_model").iterdir())
+    )
+    assert newer.issuperset(scores) and not older.issuperset(scores)

@@ -11,6 +11,7 @@ from tallygate.jobs.backfill import backfill_dates
 from tallygate.jobs.run import RunBatch, RunOptions, run_files
 from tallygate.jobs.warehouse import Warehouse
 from tallygate.operators.compare import Tolerance
+from tallygate.queries.runs import restart_after_stop
 from tallygate.rules import MISSING_ORDER
 from tallygate.session import local_rows
 from tests.support import assert_same, at, raw_orders, raw_payments, rows, write_dataset
@@ -236,3 +237,11 @@ def test_a_backfill_sees_only_what_had_arrived_and_skips_finished_dates(spark, w
         august_1: SUCCESS,
     }
     assert warehouse.audit.read().count() == 4
+
+
+def test_a_drill_leaves_its_runs_in_a_warehouse_of_its_own(spark, tangled_folder, tmp_path):
+    restart_after_stop(spark, tangled_folder, output=str(tmp_path))
+    (drill,) = tmp_path.glob("*/*/warehouse")
+    statuses = rows(Warehouse(spark, str(drill)).published().runs(), "status")
+    assert_same(statuses, [("RUNNING",), ("FAIL",)])
+    assert not (tmp_path / "warehouse").exists()
