@@ -7,6 +7,7 @@ steps, so a large host is shared among tasks and pages are never shuffled to lea
 import functools
 import itertools
 import json
+from collections import Counter
 from collections.abc import Iterable
 
 import pyarrow as pa
@@ -22,19 +23,21 @@ from tallygate.llm.batches import (
     valid_text,
     vectorised,
 )
-from tallygate.llm.markup import parse
+from tallygate.llm.markup import names_in, parse
 from tallygate.llm.rows import unused_name
-from tallygate.llm.wrappers import Pattern
+from tallygate.llm.wrappers import TEMPLATE_PAGES, Pattern
 from tallygate.operators.joins import lookup_join
 from tallygate.scratch import materialize
 
-# A host whose wrapper outgrows this has no common template. Its pages are read one by one.
+# A host whose wrapper outgrows this is aligned anew, without the names that few of its pages use.
 MAX_PATTERNS = 2000
 
+_COMMON_NAME_SHARE = 0.01
 _HOSTS_AT_ONCE = 256
 _MERGING_TASKS_PER_HOST = 16
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
 _PARTIAL = "host string, wrapper string"
+_NAME_COUNTS = "host string, name string, pages long"
 _DESCRIBED = "struct<pages: long, expression: string, rules: string>"
 _BYTES_PER_ROW = 64
 
@@ -47,19 +50,22 @@ def infer_wrappers(
 ) -> DataFrame:
     """A stored table with each `host`, its `pages`, its wrapper's `expression` and its `rules`.
 
-    Every page with a host takes part. Hosts beyond `max_patterns` have no row.
+    Every page with a host takes part, and every such host gets a wrapper. Where that would exceed
+    `max_patterns`, rare names such as a post's slug are left out of the labels, so that their
+    elements align with each other. `names` then lists those that remain; otherwise it is null.
+    A wrapper that is large even so is kept whole.
     """
     rows = pages.select(_host(url_column), valid_text(html_column)).toDF("host", "html")
-    align = functools.partial(_align_pages, max_patterns=max_patterns)
-    merge = functools.partial(_align_wrappers, max_patterns=max_patterns)
-    wrappers = map_batches(rows.where("host != '' AND html != ''"), align, _PARTIAL)
-    for tasks in (_MERGING_TASKS_PER_HOST, 1):
-        group = F.xxhash64("host", F.pmod(F.xxhash64("wrapper"), F.lit(tasks)))
-        grouped = wrappers.withColumn("group", group)
-        wrappers = map_large_groups(grouped, "group", merge, _PARTIAL, ["host"])
-    described = vectorised(_describe, F.col("wrapper"), _DESCRIBED).alias("described")
-    known = wrappers.where(F.isnotnull("wrapper")).select("host", described)
-    return materialize(known.select("host", "described.*"))
+    rows = rows.where("host != '' AND html != ''")
+    all_names = F.lit(None).cast("string")
+    wrappers = _wrappers(rows.withColumn("names", all_names), max_patterns)
+    wrappers = materialize(wrappers.withColumn("names", all_names))
+    overgrown = wrappers.where(F.isnull("rules")).select("host")
+    if overgrown.isEmpty():
+        return wrappers
+    names = materialize(_common_names(_join_hosts(rows, overgrown)))
+    folded = _wrappers(_join_hosts(rows, names), max_patterns=None).join(names, "host")
+    return materialize(wrappers.where(F.isnotnull("rules")).unionByName(folded))
 
 
 def extract_text(
@@ -77,58 +83,115 @@ def extract_text(
     """
     if wrappers is None:
         wrappers = infer_wrappers(pages, url_column=url_column, html_column=html_column)
-    row_bytes = F.octet_length("host") + F.octet_length("rules") + _BYTES_PER_ROW
-    size = wrappers.agg(F.sum(row_bytes)).first()[0] or 0
-    host, rules = unused_name(pages, "host"), unused_name(pages, "rules")
-    known = wrappers.select("host", "rules").toDF(host, rules)
-    ruled = lookup_join(pages.withColumn(host, _host(url_column)), known, [host], size, "left")
-    page = F.struct(valid_text(html_column).alias("html"), F.col(rules).alias("rules"))
-    return ruled.withColumn("text", vectorised(_main_texts, page, "string")).drop(host, rules)
+    host, rules, names = (unused_name(pages, name) for name in ("host", "rules", "names"))
+    known = wrappers.select("host", "rules", "names").toDF(host, rules, names)
+    ruled = _join_hosts(pages.withColumn(host, _host(url_column)), known, "left")
+    page = F.struct(
+        valid_text(html_column).alias("html"),
+        F.col(rules).alias("rules"),
+        F.col(names).alias("names"),
+    )
+    text = vectorised(_main_texts, page, "string")
+    return ruled.withColumn("text", text).drop(host, rules, names)
 
 
 def _host(url_column: str) -> Column:
     return F.lower(F.regexp_extract(valid_text(url_column), _HOST, 1))
 
 
+def _join_hosts(rows: DataFrame, hosts: DataFrame, how: str = "inner") -> DataFrame:
+    """Join a stored table with one row per host, which is its first column."""
+    row_bytes = F.octet_length(F.concat_ws("", *hosts.columns)) + _BYTES_PER_ROW
+    size = hosts.agg(F.sum(row_bytes)).first()[0] or 0
+    return lookup_join(rows, hosts, hosts.columns[:1], size, how)
+
+
+def _wrappers(rows: DataFrame, max_patterns: int | None) -> DataFrame:
+    """From `host`, `html` and `names`, each host's wrapper; all nulls if beyond `max_patterns`."""
+    align = functools.partial(_align_pages, max_patterns=max_patterns)
+    merge = functools.partial(_align_wrappers, max_patterns=max_patterns)
+    wrappers = map_batches(rows, align, _PARTIAL)
+    for tasks in (_MERGING_TASKS_PER_HOST, 1):
+        group = F.xxhash64("host", F.pmod(F.xxhash64("wrapper"), F.lit(tasks)))
+        grouped = wrappers.withColumn("group", group)
+        wrappers = map_large_groups(grouped, "group", merge, _PARTIAL, ["host"])
+    described = vectorised(_describe, F.col("wrapper"), _DESCRIBED).alias("described")
+    return wrappers.select("host", described).select("host", "described.*")
+
+
+def _common_names(rows: DataFrame) -> DataFrame:
+    """Per `host`, the `names` on enough of its pages to belong to a template, as JSON."""
+    counts = map_batches(rows, _count_names, _NAME_COUNTS)
+    counts = materialize(counts.groupBy("host", "name").agg(F.sum("pages").alias("pages")))
+    pages = F.col("pages")
+    needed = F.greatest(pages * _COMMON_NAME_SHARE, F.least(pages / 2, F.lit(TEMPLATE_PAGES)))
+    hosts = counts.where(F.isnull("name")).select("host", needed.alias("needed"))
+    common = _join_hosts(counts, hosts).where("pages >= needed")
+    return common.groupBy("host").agg(F.to_json(F.sort_array(F.array_agg("name"))).alias("names"))
+
+
+def _count_names(batches: Batches) -> Batches:
+    """On how many of a host's pages each name occurs. The null name counts all its pages."""
+    fields = pa.struct({"host": pa.string(), "name": pa.string(), "pages": pa.int64()})
+    for rows in sliced(batches, "html"):
+        counts = Counter(
+            (row["host"], name)
+            for row in rows.to_pylist()
+            for name in (None, *names_in(parse(row["html"])))
+        )
+        counted = [(*key, pages) for key, pages in counts.items()]
+        yield pa.RecordBatch.from_struct_array(pa.array(counted, fields))
+
+
+@functools.lru_cache(maxsize=_HOSTS_AT_ONCE)
+def _read_names(names: str | None) -> frozenset[str] | None:
+    return None if names is None else frozenset(json.loads(names))
+
+
+def _outgrows(wrapper: Pattern, max_patterns: int | None) -> bool:
+    return max_patterns is not None and wrapper.size() > max_patterns
+
+
 def _partial_rows(wrappers: Iterable[tuple[str, Pattern | None]]) -> pa.RecordBatch:
     rows = [(host, wrapper and json.dumps(wrapper.to_plain())) for host, wrapper in wrappers]
     fields = pa.struct({"host": pa.string(), "wrapper": pa.string()})
     return pa.RecordBatch.from_struct_array(pa.array(rows, fields))
 
 
-def _align_pages(batches: Batches, max_patterns: int) -> Batches:
+def _align_pages(batches: Batches, max_patterns: int | None) -> Batches:
     wrappers: dict[str, Pattern | None] = {}
     for rows in sliced(batches, "html"):
-        for host, page in zip(rows["host"].to_pylist(), rows["html"].to_pylist()):
-            if wrapper := wrappers.setdefault(host, Pattern()):
-                wrapper.add_page(page)
-                if wrapper.size() > max_patterns:
-                    wrappers[host] = None
+        for row in rows.to_pylist():
+            if wrapper := wrappers.setdefault(row["host"], Pattern()):
+                wrapper.add_page(row["html"], _read_names(row["names"]))
+                if _outgrows(wrapper, max_patterns):
+                    wrappers[row["host"]] = None
         if len(wrappers) > _HOSTS_AT_ONCE:
             yield _partial_rows(wrappers.items())
             wrappers = {}
     yield _partial_rows(wrappers.items())
 
 
-def _align_wrappers(_group: int, batches: Batches, max_patterns: int) -> Batches:
+def _align_wrappers(_group: int, batches: Batches, max_patterns: int | None) -> Batches:
     rows = (row for batch in batches for row in batch.to_pylist())
     for host, partials in itertools.groupby(rows, lambda row: row["host"]):
         wrapper = Pattern()
         for row in partials:
             if row["wrapper"]:
                 wrapper.merge(Pattern.from_plain(json.loads(row["wrapper"])))
-            if not row["wrapper"] or wrapper.size() > max_patterns:
+            if not row["wrapper"] or _outgrows(wrapper, max_patterns):
                 wrapper = None
                 break
         yield _partial_rows([(host, wrapper)])
 
 
 def _describe(wrappers: pa.Array) -> pa.Array:
-    patterns = (Pattern.from_plain(json.loads(wrapper)) for wrapper in wrappers.to_pylist())
-    return pa.array(
-        {"pages": pattern.pages, "expression": str(pattern), "rules": json.dumps(rules_of(pattern))}
-        for pattern in patterns
-    )
+    def described(wrapper: str) -> tuple[int, str, str]:
+        pattern = Pattern.from_plain(json.loads(wrapper))
+        return pattern.pages, str(pattern), json.dumps(rules_of(pattern))
+
+    fields = pa.struct({"pages": pa.int64(), "expression": pa.string(), "rules": pa.string()})
+    return pa.array([wrapper and described(wrapper) for wrapper in wrappers.to_pylist()], fields)
 
 
 def _own_rules(page: str) -> Rule:
@@ -139,8 +202,9 @@ def _own_rules(page: str) -> Rule:
 
 def _main_texts(pages: pa.Array) -> pa.Array:
     read_rules = functools.cache(json.loads)
-    texts = (
-        "\n\n".join(blocks_of(parse(page), read_rules(rules) if rules else _own_rules(page)))
-        for page, rules in zip(pages.field("html").to_pylist(), pages.field("rules").to_pylist())
-    )
-    return pa.array(texts, pa.string())
+
+    def text_of(html: str, rules: str | None, names: str | None) -> str:
+        rule = read_rules(rules) if rules else _own_rules(html)
+        return "\n\n".join(blocks_of(parse(html, _read_names(names)), rule))
+
+    return pa.array((text_of(**page) for page in pages.to_pylist()), pa.string())

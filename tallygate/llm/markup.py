@@ -3,6 +3,7 @@
 import functools
 import html
 import re
+from collections.abc import Set
 from dataclasses import dataclass, field
 
 TEXT = "#text"
@@ -91,9 +92,17 @@ def furniture_marks(label: str) -> frozenset[str]:
     return marks
 
 
-def parse(page: str) -> Node:
-    """The blocks of a page. Missing end tags are implied and stray ones ignored."""
-    builder = _Builder()
+def names_in(node: Node) -> set[str]:
+    """The names in the labels of an element and of all that it holds."""
+    return set(node.label.split(".")[1:]).union(*map(names_in, node.children))
+
+
+def parse(page: str, names: Set[str] | None = None) -> Node:
+    """The blocks of a page. Missing end tags are implied and stray ones ignored.
+
+    Given `names`, labels keep only those, and of any other name just its marks of furniture.
+    """
+    builder = _Builder(names)
     pieces = _TOKEN.split(page)
     builder.add_text(pieces[0])
     for slash, tag, attributes, text in zip(*(pieces[first::5] for first in range(2, 6))):
@@ -120,10 +129,17 @@ def _label(tag: str, attributes: str) -> str:
     return ".".join([tag, *sorted(names)])
 
 
+def _folded(label: str, kept: Set[str]) -> str:
+    tag, *names = label.split(".")
+    parts = ({name} if name in kept else furniture_marks(f".{name}") for name in names)
+    return ".".join([tag, *sorted(set().union(*parts))])
+
+
 class _Builder:
     """Keeps the open elements and the text of the current block."""
 
-    def __init__(self) -> None:
+    def __init__(self, names: Set[str] | None) -> None:
+        self._names = names
         self._nodes, self._tags = [Node(PAGE)], [PAGE]
         self._pieces: list[str] = []
         self._linked, self._in_link = 0, False
@@ -171,7 +187,7 @@ class _Builder:
         if tag in _IMPLIED_ENDS:
             self._close_nearest(*_IMPLIED_ENDS[tag])
         if len(self._tags) < _MAX_DEPTH:
-            node = Node(label)
+            node = Node(label if self._names is None else _folded(label, self._names))
             self._nodes[-1].children.append(node)
             self._nodes.append(node)
             self._tags.append(tag)

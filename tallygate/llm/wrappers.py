@@ -9,6 +9,7 @@ like a wrapper and a page, so a host's pages can be taken in anywhere and in any
 import functools
 import itertools
 from collections import deque
+from collections.abc import Set
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -125,9 +126,9 @@ class Pattern:
         """The number of patterns in this one, itself included."""
         return 1 + sum(child.size() for child in self.children.values())
 
-    def add_page(self, page: str) -> None:
-        """Generalise the wrapper until it matches a page."""
-        self._add(parse(page), xxh3_64_intdigest(page.encode()), self.pages)
+    def add_page(self, page: str, names: Set[str] | None = None) -> None:
+        """Generalise the wrapper until it matches a page, labelled by `names` alone if given."""
+        self._add(parse(page, names), xxh3_64_intdigest(page.encode()), self.pages)
 
     def merge(self, other: "Pattern") -> None:
         """Generalise the wrapper until it matches all that another does, which is used up."""

@@ -169,8 +169,45 @@ def test_wrappers_are_merged_across_tasks_and_every_row_gets_its_article(crawl):
     assert_same(extracted, rows(crawl, "expected", "host", "rules"))
 
 
-def test_pages_of_a_host_without_a_common_template_are_read_one_by_one(crawl):
+def test_pages_of_a_host_without_a_wrapper_are_read_one_by_one(crawl):
     pages = crawl.where("url ILIKE '%semantic%'")
-    wrappers = infer_wrappers(pages, max_patterns=5)
+    wrappers = infer_wrappers(pages.limit(0))
     assert rows(wrappers) == []
     assert all(row.text == row.expected for row in rows(extract_text(pages, wrappers)))
+
+
+def test_no_host_loses_its_wrapper_however_low_the_limit(crawl):
+    wrappers = infer_wrappers(crawl, max_patterns=5)
+    assert_same(rows(wrappers, "host", "pages"), rows(infer_wrappers(crawl), "host", "pages"))
+    assert all(row.text == row.expected for row in rows(extract_text(crawl, wrappers)))
+
+
+def assert_read_by_one_small_wrapper(spark, pages):
+    schema = "url string, html string, expected string"
+    table = local_rows(spark, [("//one.example", *page) for page in pages], schema).repartition(5)
+    wrappers = infer_wrappers(table)
+    texts = rows(extract_text(table, wrappers), "text", "expected")
+    assert sum(text == expected for text, expected in texts) == len(pages)
+    ((aligned, expression),) = rows(wrappers, "pages", "expression")
+    assert aligned == len(pages)
+    assert expression.count("</") < 50
+
+
+@pytest.mark.parametrize("layout", ["opaque", "nameless"])
+def test_a_host_keeps_its_texts_beside_an_oversized_page(spark, layout):
+    draw = random.Random(2)
+    *pages, (html, article) = (page_of(draw, layout) for _ in range(41))
+    names = ["".join(letters) for letters in product("klmnopqrstuv", repeat=3)]
+    html = html.replace("</h1>", "</h1>" + "".join(f"<p id=x{name}>{name}" for name in names))
+    title, *blocks = article.split("\n\n")
+    oversized = html, "\n\n".join([title, *names, *blocks])
+    assert_read_by_one_small_wrapper(spark, [*pages, oversized])
+
+
+def test_a_host_whose_posts_have_names_of_their_own_keeps_its_texts(spark):
+    draw, pages = random.Random(3), []
+    for slug in map("".join, product("klmnopq", repeat=3)):
+        html, article = page_of(draw, "opaque")
+        post = f'<div class="d post-{slug}"><div id="promo-{slug}">{prose(draw, 9)}</div>'
+        pages.append((html.replace('<div class="d">', post), article))
+    assert_read_by_one_small_wrapper(spark, pages)
