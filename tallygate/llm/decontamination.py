@@ -2,7 +2,8 @@
 
 Passages of both are placed in one latent semantic space. Wherever a document's passage has a high
 cosine with an item's, the words around it are held against the whole item by longest common
-subsequence, and against the item's answer.
+subsequence, and against the item's answer. Cosines can miss an item, so word-for-word copies are
+also searched for exactly.
 """
 
 import functools
@@ -20,6 +21,7 @@ from tallygate.llm import latent
 from tallygate.llm.arrays import ahead
 from tallygate.llm.batches import valid_text, vectorised
 from tallygate.llm.latent import PASSAGE_WORDS, LatentSpace, Passages, term_slots
+from tallygate.llm.phrases import Phrases
 from tallygate.llm.rows import unused_name
 from tallygate.llm.words import Words, split_terms
 from tallygate.scratch import materialize
@@ -45,12 +47,13 @@ class Matching:
     subsequence, but at most the share of its IDF weight that occurs there, so that common words
     alone prove nothing. An item has leaked if it reaches `verbatim`, or if its question and its
     answer each reach `paraphrase`. Without a given answer, its last `answer_words` stand for it.
+    Unless it is given, the `rank` of the latent space follows the size of the benchmark.
 
     Items under `min_words` are too short to prove a leak. The benchmark is broadcast in blocks of
     about `block_bytes`, which never changes the result.
     """
 
-    rank: int = latent.RANK
+    rank: int | None = None
     min_cosine: float = 0.5
     verbatim: float = 0.75
     paraphrase: float = 0.5
@@ -154,6 +157,7 @@ class _Index:
             (item, answer) if len(answer) else np.split(item, [-matching.answer_words])
             for item, answer in zip(self._items, given)
         ]
+        self._phrases = Phrases(words)
 
         slots = term_slots(fingerprints)
         passages = Passages.of(words, slots)
@@ -168,18 +172,29 @@ class _Index:
         words = split_terms(texts)
         fingerprints = words.fingerprints()
         found: list[dict[int, tuple]] = [{} for _ in texts]
-        for text, item, start in sorted(set(self._candidates(words, term_slots(fingerprints)))):
+
+        def around(text: int, item: int, start: int) -> list[int]:
             own = fingerprints[words.offsets[text] : words.offsets[text + 1]]
             end = start + len(self._items[item]) + PASSAGE_WORDS
-            stretch = own[max(0, start - PASSAGE_WORDS) : end].tolist()
+            return own[max(0, start - PASSAGE_WORDS) : end].tolist()
+
+        def report(text: int, item: int, start: int, similarity: float, has_answer: bool) -> None:
+            leak = (self._ids[item], max(0, start), similarity, has_answer)
+            found[text][item] = max(found[text].get(item, leak), leak, key=lambda x: x[2:])
+
+        for text, item, start in sorted(set(self._candidates(words, term_slots(fingerprints)))):
+            stretch = around(text, item, start)
             similarity = self._similarity(self._items[item], stretch)
             has_question, has_answer = (
                 self._similarity(part, stretch) >= self._matching.paraphrase
                 for part in self._questions_and_answers[item]
             )
             if similarity >= self._matching.verbatim or has_question and has_answer:
-                leak = (self._ids[item], max(0, start), similarity, has_answer)
-                found[text][item] = max(found[text].get(item, leak), leak, key=lambda x: x[2:])
+                report(text, item, start, similarity, has_answer)
+        for text, item, start in sorted(self._phrases.find(words)):
+            _, answer = self._questions_and_answers[item]
+            answered = self._similarity(answer, around(text, item, start))
+            report(text, item, start, 1.0, answered >= self._matching.paraphrase)
         return pa.array([list(leaks.values()) for leaks in found], pa.list_(_LEAK))
 
     def _candidates(self, words: Words, slots: np.ndarray) -> Iterator[tuple[int, int, int]]:
@@ -202,14 +217,17 @@ class _Index:
     def _neighbours(self, words: Words, slots: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """The first word of a passage of the texts, and a passage of an item with a high cosine.
 
-        The texts' passages overlap by half, so no item is lost to a boundary.
+        The texts' passages overlap by half, so no item is lost to a boundary. Each half is also
+        compared alone, so that the words around a short item dilute it less.
         """
         halves = Passages.of(words, slots, PASSAGE_WORDS // 2)
         projected, owners = self._space.project(halves), words.owners[halves.starts]
-        projected[:-1] += projected[1:] * (owners == ahead(owners, 1))[:-1, None]
+        paired = projected.copy()
+        paired[:-1] += projected[1:] * (owners == ahead(owners, 1))[:-1, None]
         step = max(1, _COSINES_AT_ONCE // max(1, len(self._owners)))
         for first in range(0, len(halves), step):
-            cosines = _unit(projected[first : first + step]) @ self._directions
+            parts = (_unit(rows[first : first + step]) for rows in (paired, projected))
+            cosines = np.maximum(*(part @ self._directions for part in parts))
             cells = np.flatnonzero(cosines >= self._matching.min_cosine)
             for begin in range(0, len(cells), _CANDIDATES_AT_ONCE):
                 rows, targets = np.divmod(cells[begin:][:_CANDIDATES_AT_ONCE], len(self._owners))

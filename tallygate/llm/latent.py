@@ -5,6 +5,7 @@ rows by a small broadcast matrix and back again, and only the sum of those produ
 (Halko, Martinsson and Tropp, "Finding structure with randomness", SIAM Review 2011).
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
@@ -18,7 +19,7 @@ from tallygate.llm.arrays import ranges, runs, slot_of
 from tallygate.llm.batches import Batches, map_batches, sliced
 from tallygate.llm.words import Words, split_terms
 
-RANK = 128
+MIN_RANK, MAX_RANK = 128, 512
 PASSAGE_WORDS = 32
 TERM_SLOTS = 2**20
 MAX_COLUMNS = 2**15
@@ -89,18 +90,27 @@ class LatentSpace:
         return passages.rows[inside], columns[inside], weights
 
 
-def fit(corpus: DataFrame, targets: DataFrame, rank: int = RANK, passes: int = 1) -> LatentSpace:
+def rank_for(passages: float) -> int:
+    """A rank that grows with the passages to tell apart, as long as tasks can hold the basis."""
+    return min(max(MIN_RANK, math.ceil(6 * math.sqrt(passages))), MAX_RANK)
+
+
+def fit(
+    corpus: DataFrame, targets: DataFrame, rank: int | None = None, passes: int = 1
+) -> LatentSpace:
     """The leading right singular vectors of the passages of two tables with a `text` column.
 
     The space is for finding `targets` in `corpus`. So the two weigh the same in all, and only
     the targets' terms get a column, since no other adds to a product with a target. Beyond
     `MAX_COLUMNS` they share columns. The random start is refined on the targets alone, which is
-    cheap, and then by `passes` power iterations over everything.
+    cheap, and then by `passes` power iterations over everything. The `rank` defaults to
+    `rank_for` the targets' passages.
     """
     in_corpus, in_targets = (
         vectors.total(map_batches(rows, _count_passages, vectors.PARTS), TERM_SLOTS + 1)
         for rows in (corpus, targets)
     )
+    rank = rank or rank_for(in_targets[-1])
     frequencies = in_corpus + in_targets
     idf = np.log((frequencies[-1] + 1) / (frequencies[:-1] + 1)) + _LEAST_IDF
     used = np.flatnonzero(in_targets[:-1])

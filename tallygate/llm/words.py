@@ -62,10 +62,14 @@ class Words:
         """Each word's 64-bit fingerprint."""
         return _fingerprint_ranges(self.data, self.starts, self.ends)
 
+    def joined(self) -> tuple[bytes, np.ndarray]:
+        """All words with a space after each, and the offsets at which they begin."""
+        spaced, offsets = bytes_of(pc.binary_join_element_wise(self.strings(), b"", b" "))
+        return spaced.tobytes(), offsets
+
     def phrases(self, firsts: np.ndarray, lengths: np.ndarray) -> list[bytes]:
         """So many words from each of `firsts` on, joined by single spaces."""
-        spaced, offsets = bytes_of(pc.binary_join_element_wise(self.strings(), b"", b" "))
-        joined = spaced.tobytes()
+        joined, offsets = self.joined()
         starts, ends = offsets[firsts].tolist(), (offsets[firsts + lengths] - 1).tolist()
         return [joined[start:end] for start, end in zip(starts, ends)]
 

@@ -1,6 +1,7 @@
 """Planted benchmark items are found, and look-alikes are not. The items are made up."""
 
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ from hypothesis import strategies as st
 
 from tallygate.llm import latent
 from tallygate.llm.decontamination import Matching, common_subsequence, find_leaks
+from tallygate.llm.phrases import Phrases
 from tallygate.llm.words import split_terms
 from tallygate.session import local_rows
 from tests.llm.corpus import Document, assert_adds, prose, table_of
@@ -29,6 +31,22 @@ def test_the_common_subsequence_is_that_of_the_full_table(first, second):
     assert common_subsequence(first, second) == row[-1]
 
 
+@given(st.lists(st.text("ab ", max_size=150), min_size=1, max_size=4), st.randoms())
+@settings(deadline=None, database=None)
+def test_phrases_are_found_wherever_a_plain_search_finds_them(texts, draw):
+    texts = [" ".join(text.split()) for text in texts]
+    words = [*" ".join(texts).split(), "a"]
+    phrases = [" ".join(words[draw.randrange(len(words)) :][:size]) for size in range(1, 25, 2)]
+    expected = [
+        (number, which, text[: match.start()].count(" "))
+        for number, text in enumerate(texts)
+        for which, phrase in enumerate(phrases)
+        for match in re.finditer(rf"\b(?={phrase}\b)", text)
+    ]
+    index = Phrases(split_terms(pa.array(phrases)))
+    assert sorted(index.find(split_terms(pa.array(texts)))) == expected
+
+
 def test_the_randomised_svd_captures_nearly_what_an_exact_one_does(spark):
     draw = random.Random(0)
     topics = [[f"t{topic}w{word}" for word in range(25)] for topic in range(6)]
@@ -50,6 +68,13 @@ def test_the_randomised_svd_captures_nearly_what_an_exact_one_does(spark):
     assert np.linalg.norm(whole @ space.basis, axis=0) == pytest.approx(exact, rel=0.01)
 
 
+def test_the_rank_grows_with_the_benchmark(spark):
+    draw = random.Random(5)
+    texts = local_rows(spark, [(prose(draw, 20),) for _ in range(900)], "text string")
+    ranks = [latent.fit(texts, items).basis.shape[1] for items in (texts.limit(200), texts)]
+    assert ranks == [128, 180]
+
+
 @pytest.mark.parametrize("block_bytes", [2**22, 6000])
 def test_verbatim_and_reworded_items_are_found_and_fragments_are_not(spark, documents, block_bytes):
     draw = random.Random(3)
@@ -81,6 +106,16 @@ def test_verbatim_and_reworded_items_are_found_and_fragments_are_not(spark, docu
     assert_adds(found, all_documents, ["leaks.item_id"], [(leaked,) for _, leaked in cases])
 
 
+def test_no_verbatim_item_of_a_large_benchmark_is_missed(spark):
+    draw = random.Random(4)
+    items = [prose(draw, 8 + number % 11) for number in range(3000)]
+    texts = [f"{prose(draw, draw.randint(20, 60))} {item} {prose(draw, 40)}" for item in items]
+    benchmark = local_rows(spark, list(enumerate(items)), "item_id long, text string")
+    docs = local_rows(spark, list(enumerate(texts)), "doc_id long, text string")
+    found = rows(find_leaks(docs, benchmark), "doc_id", "leaks.item_id")
+    assert sum(number in leaked for number, leaked in found) == len(items)
+
+
 def test_a_paraphrased_question_has_leaked_only_with_its_answer(spark, documents):
     question = "which river runs through the old walled town of Quill and powers its seven mills"
     paraphrase = "The stream that runs through the ancient town of Quill and drives its seven mills"
