@@ -8,6 +8,7 @@ also searched for exactly.
 
 import functools
 import math
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -49,8 +50,10 @@ class Matching:
     answer each reach `paraphrase`. Without a given answer, its last `answer_words` stand for it.
     Unless it is given, the `rank` of the latent space follows the size of the benchmark.
 
-    Items under `min_words` are too short to prove a leak. The benchmark is broadcast in blocks of
-    about `block_bytes`, which never changes the result.
+    Items under `min_words`, as those in scripts without spaces often are, leak only word for word.
+    One is skipped, with a warning, only if it is under `min_bytes` and the corpus would hold its
+    words together by chance. The benchmark is broadcast in blocks of about `block_bytes`, which
+    never changes the result.
     """
 
     rank: int | None = None
@@ -60,6 +63,7 @@ class Matching:
     answer_words: int = 5
     min_words: int = 8
     block_bytes: int = 4 * 2**20
+    min_bytes: int = 15
 
     def __post_init__(self) -> None:
         if not 0 < self.answer_words < self.min_words:
@@ -141,12 +145,24 @@ def _search(texts: pa.Array, index: Broadcast) -> pa.Array:
     return index.value.leaks(texts)
 
 
+def _telling(items: pa.Table, space: LatentSpace, matching: Matching) -> pa.Table:
+    """The items whose presence in a text is evidence of a leak."""
+    words = split_terms(items["text"].combine_chunks())
+    sizes = np.diff(words.joined()[1][words.offsets]) - 1
+    weights = np.bincount(words.owners, space.idf[term_slots(words.fingerprints())], len(items))
+    # Words that together outweigh an unseen one are expected to meet in less than one passage.
+    rare = weights > space.idf.max()
+    telling = (words.counts >= matching.min_words) | (sizes >= matching.min_bytes) | rare
+    if skipped := items["item_id"].filter(~telling & (words.counts > 0)).to_pylist():
+        warnings.warn(f"benchmark items too short and common to prove a leak: {skipped}")
+    return items.filter(telling)
+
+
 class _Index:
     """A block of benchmark items, with the directions of their passages."""
 
     def __init__(self, items: pa.Table, space: LatentSpace, matching: Matching):
-        long_enough = split_terms(items["text"].combine_chunks()).counts >= matching.min_words
-        items = items.filter(long_enough)
+        items = _telling(items, space, matching)
         words = split_terms(items["text"].combine_chunks())
         answers = split_terms(items["answer"].combine_chunks())
         fingerprints = words.fingerprints()
@@ -157,9 +173,10 @@ class _Index:
             (item, answer) if len(answer) else np.split(item, [-matching.answer_words])
             for item, answer in zip(self._items, given)
         ]
-        self._phrases = Phrases(words)
+        self._phrases, self._holds_answer = Phrases(words), (answers.counts == 0).tolist()
 
-        slots = term_slots(fingerprints)
+        in_long_items = np.flatnonzero(words.counts[words.owners] >= matching.min_words)
+        words, slots = words.only(in_long_items), term_slots(fingerprints[in_long_items])
         passages = Passages.of(words, slots)
         self._owners, self._starts = words.owners[passages.starts], words.places(passages.starts)
         self._directions = _unit(space.project(passages)).T.copy()
@@ -193,8 +210,10 @@ class _Index:
                 report(text, item, start, similarity, has_answer)
         for text, item, start in sorted(self._phrases.find(words)):
             _, answer = self._questions_and_answers[item]
-            answered = self._similarity(answer, around(text, item, start))
-            report(text, item, start, 1.0, answered >= self._matching.paraphrase)
+            has_answer = self._holds_answer[item] or (
+                self._similarity(answer, around(text, item, start)) >= self._matching.paraphrase
+            )
+            report(text, item, start, 1.0, has_answer)
         return pa.array([list(leaks.values()) for leaks in found], pa.list_(_LEAK))
 
     def _candidates(self, words: Words, slots: np.ndarray) -> Iterator[tuple[int, int, int]]:

@@ -10,7 +10,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallygate.llm import latent
-from tallygate.llm.decontamination import Matching, common_subsequence, find_leaks
+from tallygate.llm.decontamination import (
+    Matching,
+    common_subsequence,
+    drop_contaminated,
+    find_leaks,
+)
 from tallygate.llm.phrases import Phrases
 from tallygate.llm.words import split_terms
 from tallygate.session import local_rows
@@ -125,3 +130,27 @@ def test_a_paraphrased_question_has_leaked_only_with_its_answer(spark, documents
     docs = table_of(spark, [Document(*numbered) for numbered in enumerate(texts)] + documents)
     found = rows(find_leaks(docs, benchmark, answer_column="key"), "doc_id", "leaks.has_answer")
     assert {doc_id: own for doc_id, own in found if own} == {0: [True], 2: [False]}
+
+
+def test_short_and_unspaced_items_leak_word_for_word(spark, documents):
+    items = ["Who founded the town of Quill?", "哪条河流经奎尔古城并推动七座磨坊", "Is 17 > 23?"]
+    benchmark = local_rows(spark, list(enumerate(items)), "item_id long, text string")
+    planted = [
+        ("Quiz: “WHO founded the\ntown of Quill”, and when?", [0]),
+        (f"请问{items[1]}呢。", [1]),
+        ("So is 17 > 23? No.", [2]),
+        ("Who founded the town of Quillon, and is 17 > 230?", []),
+        ("The town of Quill, who founded it?", []),
+        (items[1][:-1], []),
+    ]
+    cases = [Document(number, text) for number, (text, _) in enumerate(planted)] + documents
+    expected = [(leaked,) for _, leaked in planted] + [([],)] * len(documents)
+    docs = table_of(spark, cases)
+    assert drop_contaminated(docs, benchmark).count() == len(cases) - 3
+    assert_adds(find_leaks(docs, benchmark), cases, ["leaks.item_id"], expected)
+
+
+def test_an_item_that_texts_hold_by_chance_is_skipped_with_a_warning(spark, docs):
+    benchmark = local_rows(spark, [(7, "ka lo"), (8, None)], "item_id long, text string")
+    with pytest.warns(UserWarning, match=r"prove a leak: \[7\]"):
+        assert drop_contaminated(docs, benchmark).count() == docs.count()
