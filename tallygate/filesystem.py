@@ -3,6 +3,7 @@
 import functools
 import re
 from collections.abc import Iterator
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark import SparkContext
@@ -49,6 +50,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return store.isFile(hadoop_path)
 
 
+def file_size(spark: SparkSession, file_uri: str) -> int:
+    """The bytes of a file that is spelled as in `DataFrame.inputFiles`."""
+    store, hadoop_path = _resolve(spark, unquote(file_uri))
+    return store.getFileStatus(hadoop_path).getLen()
+
+
 def uri(spark: SparkSession, path: str) -> str:
     """A path spelled as Spark spells it in the `_metadata.file_path` column."""
     store, hadoop_path = _resolve(spark, path)

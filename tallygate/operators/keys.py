@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallygate.operators.grouping import aggregate_per_key
 from tallygate.operators.joins import frequent_in_sample
 
 
@@ -45,7 +46,7 @@ def latest_with_aggregates(
 def collapse_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key with its `row_count`. The other columns mean something only if that is 1."""
     others = [F.first(name).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(F.count("*").alias("row_count"), *others)
+    return aggregate_per_key(rows, keys, F.count("*").alias("row_count"), *others)
 
 
 def flag_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

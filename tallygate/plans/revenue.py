@@ -3,14 +3,17 @@
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygate.functions.money import TOTAL, decimals_of, total
 from tallygate.functions.times import calendar_day
+from tallygate.operators.grouping import in_bounded_tasks
 from tallygate.operators.ordered import running_sum, scan
+from tallygate.operators.reshape import union_all
 from tallygate.plans.ledger import paid
 from tallygate.rules import AMOUNT_METRIC, COUNT_METRIC, PAID, REFUND
+from tallygate.scratch import materialize
 
 
 def daily_revenue(payments: DataFrame) -> DataFrame:
@@ -39,22 +42,62 @@ def revenue_from_metrics(metrics: DataFrame, by: Sequence[str] = ()) -> DataFram
     )
 
 
+def _paid_orders_per_day(payments: DataFrame) -> DataFrame:
+    """Per `day`, the orders paid, and those of them that are new to the month and new at all.
+
+    Unlike distinct counts, the counts of new orders add up over days.
+    """
+
+    def with_previous_day(rows: DataFrame) -> DataFrame:
+        previous = F.lag("day").over(Window.partitionBy("order_id").orderBy("day"))
+        return rows.distinct().withColumn("previous", previous)
+
+    named = paid(payments).where(F.col("order_id") != "").select("order_id", "day")
+    is_new = F.isnull("previous")
+    is_new_to_month = is_new | (F.col("previous") < F.trunc("day", "month"))
+    return (
+        in_bounded_tasks(named, ["order_id"], with_previous_day)
+        .groupBy("day")
+        .agg(
+            F.count("*").alias("day_orders"),
+            F.count_if(is_new_to_month).alias("month_orders"),
+            F.count_if(is_new).alias("total_orders"),
+        )
+    )
+
+
 def net_revenue(payments: DataFrame) -> DataFrame:
     """Gross revenue, refunds, their sum and the orders paid, per day, per month and in total."""
+    booked = materialize(
+        payments.where(F.col("status").isin(PAID, REFUND)).select(
+            "order_id", "status", "amount", calendar_day("paid_ts").alias("day")
+        )
+    )
+    sums = booked.groupBy("day", "status").agg(
+        total("amount").alias("amount"), F.count("*").alias("payments")
+    )
+
+    def count(where: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(where, F.col("payments"))))
+
     is_paid = F.col("status") == PAID
     gross, refunded = total("amount", is_paid), total("amount", ~is_paid)
-    day = calendar_day("paid_ts")
+    orders = (
+        F.when(F.grouping("day") == 0, F.sum("day_orders"))
+        .when(F.grouping("month") == 0, F.sum("month_orders"))
+        .otherwise(F.sum("total_orders"))
+    )
     rolled_up = (
-        payments.where(F.col("status").isin(PAID, REFUND))
-        .withColumns({"month": F.trunc(day, "month"), "day": day})
+        union_all([sums, _paid_orders_per_day(booked)])
+        .withColumn("month", F.trunc("day", "month"))
         .rollup("month", "day")
         .agg(
             gross.alias("gross_amount"),
-            F.count_if(is_paid).alias("paid_count"),
+            count(is_paid).alias("paid_count"),
             refunded.alias("refund_amount"),
-            F.count_if(~is_paid).alias("refund_count"),
+            count(~is_paid).alias("refund_count"),
             (gross + refunded).cast(TOTAL).alias("net_amount"),
-            F.count_distinct(F.when(is_paid, F.nullif("order_id", F.lit("")))).alias("paid_orders"),
+            F.zeroifnull(orders).alias("paid_orders"),
         )
     )
     grain = F.when(F.isnotnull("day"), "day").when(F.isnotnull("month"), "month").otherwise("total")

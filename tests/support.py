@@ -142,8 +142,8 @@ def executed_plans(spark):
         yield executions.next().physicalPlanDescription()
 
 
-def records_read(spark, action):
-    """How many records an action reads from files. Nothing else may be running."""
+def stages_of(spark, action):
+    """The metrics of each stage that an action runs. Nothing else may be running."""
     context = spark.sparkContext
 
     def next_stage():
@@ -153,4 +153,9 @@ def records_read(spark, action):
     first = next_stage()
     action()
     store = context._jsc.sc().statusStore()
-    return sum(store.lastStageAttempt(stage).inputRecords() for stage in range(first, next_stage()))
+    return [store.lastStageAttempt(stage) for stage in range(first, next_stage())]
+
+
+def records_read(spark, action):
+    """How many records an action reads from files. Nothing else may be running."""
+    return sum(stage.inputRecords() for stage in stages_of(spark, action))
