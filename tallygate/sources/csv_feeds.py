@@ -17,7 +17,7 @@ from tallygate import filesystem
 from tallygate.functions import ColumnOrName
 from tallygate.functions.text import split_csv, unquote_csv
 from tallygate.functions.times import parse_exported_instant, parse_instant
-from tallygate.operators.joins import lookup_join, skew_join
+from tallygate.operators.joins import lookup_join
 from tallygate.rules import FEEDS, RECORD_COLUMNS, Feed
 from tallygate.session import local_rows
 from tallygate.sources.first_rows import first_row_of_each_file
@@ -191,7 +191,8 @@ def refused_lines(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     if len(names) <= MAX_NAMED_FILES:
         parsed = parsed.where(F.col("source_file").isin(names))
     else:
-        parsed = skew_join(parsed, faulty, faulty.columns, "left_semi")
+        name_bytes = faulty.count() * LAYOUT_BYTES
+        parsed = lookup_join(parsed, faulty, faulty.columns, name_bytes, "left_semi")
 
     splits = parsed.groupBy(*keep, *split).agg(
         F.count("*").alias("lines"), F.min("line_id").alias("first_id")

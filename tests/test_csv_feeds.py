@@ -16,6 +16,7 @@ from tests.support import (
     records_read,
     rows,
     setting,
+    stages_of,
     write_dataset,
 )
 
@@ -117,3 +118,15 @@ def test_exports_may_have_fields_of_several_lines_and_other_time_spellings(spark
     expected += [("A\n5", "", at("2024-05-01"), None, None), ("A6", None, None, None, None)]
     assert_same(rows(csv_feeds.loaded_records(parsed, ORDERS)), expected)
     assert rows(csv_feeds.refused_lines(parsed), "line_no", "reason") == [(9, "bad_timestamp")]
+
+
+def test_many_faulty_files_are_numbered_without_shuffling_their_lines(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_feeds, "MAX_NAMED_FILES", 1)
+    lines = [f"A{n},ann,{'soon' if n == 777 else NOON},PAID,1" for n in range(2, 1501)]
+    parsed = parse(spark, write_dataset(tmp_path, lines, lines))
+    found = []
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        stages = stages_of(spark, lambda: found.extend(rows(csv_feeds.refused_lines(parsed))))
+
+    assert_same([(line.feed, line.line_no) for line in found], [("orders", 777), ("payments", 777)])
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 100
