@@ -31,7 +31,9 @@ def latest_with_aggregates(
     precedence = [(-F.unix_micros(time)).alias("_age")]
     for name in values:
         precedence += [F.isnull(name).alias(f"_no_{name}"), F.col(name)]
-    best = rows.groupBy(*keys).agg(
+    best = aggregate_per_key(
+        rows,
+        keys,
         F.min(F.struct(*precedence)).alias("_best"),
         *(aggregate.alias(name) for name, aggregate in aggregates.items()),
     )

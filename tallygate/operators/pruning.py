@@ -55,7 +55,16 @@ def _fewer(disjoint: Iterable[Range]) -> list[Range]:
 
 
 def _within_any(value: Column, ranges: Sequence[Range]) -> Column:
-    if len(ranges) <= 1:
-        return value.between(*ranges[0]) if ranges else F.lit(False)
+    if not ranges:
+        return F.lit(False)
+    return value.between(ranges[0][0], ranges[-1][1]) & _in_no_gap(value, ranges)
+
+
+def _in_no_gap(value: Column, ranges: Sequence[Range]) -> Column:
+    """A binary search through sorted ranges, so that a row is compared with few of their ends."""
+    if len(ranges) == 1:
+        return F.lit(True)
     middle = len(ranges) // 2
-    return _within_any(value, ranges[:middle]) | _within_any(value, ranges[middle:])
+    in_lower = (value <= ranges[middle - 1][1]) & _in_no_gap(value, ranges[:middle])
+    in_upper = (value >= ranges[middle][0]) & _in_no_gap(value, ranges[middle:])
+    return in_lower | in_upper

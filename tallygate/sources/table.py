@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallygate import filesystem
+from tallygate.operators.grouping import aggregate_per_key
 from tallygate.operators.pruning import SMALL_PAGES, near_ids
 
 BASE, DELTA = "base", "delta"
@@ -198,7 +199,7 @@ class Table:
         if self.key and len(commits) > 1:
             values = F.struct(*(name for name in self._fields.names if name not in self.key))
             number = F.substring("commit", 1, _NUMBER_WIDTH).cast("long")
-            newest = rows.groupBy(*self.key).agg(F.max_by(values, number).alias("_newest"))
+            newest = aggregate_per_key(rows, self.key, F.max_by(values, number).alias("_newest"))
             rows = newest.select(*self.key, "_newest.*")
         rows = rows.select(*self._fields.names)
         return rows.fillna(self.defaults) if self.defaults else rows

@@ -3,10 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tallygate.jobs.incremental import LatestOrders
 from tallygate.operators import grouping
 from tallygate.plans import revenue, staging
 from tallygate.queries import money
-from tallygate.rules import PAYMENTS
+from tallygate.rules import ORDERS, PAYMENTS
 from tallygate.scratch import materialize
 from tests.support import assert_same, rows, stages_of, stated
 
@@ -49,6 +50,17 @@ def test_net_revenue_is_the_same_in_small_tasks(spark, shop_folder, small_tasks)
     assert_same(actual, stated(shop_folder, "net_revenue_rollup"))
 
 
+def test_orders_are_merged_and_read_in_bounded_tasks(spark, tmp_path, small_tasks):
+    raw, orders = stored_feed(spark, ORDERS), LatestOrders(spark, str(tmp_path))
+    older = raw.withColumns({"order_ts": F.timestamp_seconds(F.lit(-1)), "amount": F.lit("1")})
+    for delivery in (older, raw):
+        per_file = orders.merge(delivery).groupBy(F.input_file_name()).count()
+        assert max(size for _, size in rows(per_file)) < 2 * ROWS_PER_TASK
+
+    assert largest_task(orders.read()) < 2 * ROWS_PER_TASK
+    assert_same(rows(orders.read(), *ORDERS.columns), rows(staging.clean_orders(raw)))
+
+
 @pytest.mark.parametrize("hot_key", [-1, None])
 def test_a_hot_key_is_combined_before_the_shuffle(spark, tmp_path, small_tasks, hot_key):
     path = str(tmp_path / "100% a+b")
